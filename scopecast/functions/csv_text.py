@@ -14,7 +14,7 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _SOUND_LINE = rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def line_content(text: Column, is_first: Column) -> Column:

@@ -21,12 +21,6 @@ def squared_distances(vector: str, points: np.ndarray) -> Column:
     return F.expr(array_of(f"greatest({distance}, 0D)" for distance in distances))
 
 
-def dense(vector: str, width: int) -> Column:
-    """The vector as an array of ``width`` numbers."""
-    entries = F.map_from_entries(vector)
-    return F.array(*[F.coalesce(entries[position], F.lit(0.0)) for position in range(width)])
-
-
 def _at_position(constants: np.ndarray) -> str:
     return f"{array_of(map(literal, constants))}[entry.position]"
 

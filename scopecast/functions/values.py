@@ -11,7 +11,7 @@ UNKNOWN = "unknown"
 MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
 # Space, tab, carriage return, line feed and no-break space.
-_PADDING = " \t\r\n "
+_PADDING = " \t\r\n\xa0"
 
 
 def finite(value: str | Column) -> Column:

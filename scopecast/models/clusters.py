@@ -1,38 +1,47 @@
-"""K-means on sparse vectors, given as arrays of ``(position, value)``."""
+"""K-means on sparse vectors, given as arrays of ``(position, value)``.
+
+A sample of fixed size supplies good starting centres. Lloyd's iterations then run over all rows, each as one
+aggregation, and need only a few passes. MLlib's ``KMeans`` is not used because it fails when there are fewer
+different vectors than clusters, and may leave a cluster empty.
+"""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from scopecast.functions.hashing import SEED
-from scopecast.functions.sparse import dense, squared_distances
+from scopecast.functions.hashing import SEED, shuffle_order
+from scopecast.functions.sparse import squared_distances
 from scopecast.operators.small import collect_small
 
 # The fit is done when no centre is farther than this from the mean of its members.
 CENTRE_TOLERANCE = 1e-3
-MAX_ITERATIONS = 200
+MAX_PASSES = 200
+SEEDING_ROWS = 10_000
+
+_SEEDING_TRIALS = 8
+_SEEDING_STEPS = 20
+# A smaller squared distance is rounding noise.
+_SAME_POINT = 1e-14
 
 
-def fit_centres(df: DataFrame, vector: str, width: int, k: int, seed: int = SEED) -> np.ndarray:
+def fit_centres(df: DataFrame, key: str, vector: str, width: int, k: int, seed: int = SEED) -> np.ndarray:
     """``k`` centres that all have members, or fewer if there are fewer different vectors. Largest cluster first."""
-    if df.isEmpty():
-        return np.empty((0, width))
-    points = df.groupBy(vector).count().select(array_to_vector(dense(vector, width)).alias("features"), "count")
-    learner = KMeans(k=k, seed=seed, weightCol="count", tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS)
-    centres = np.array(learner.fit(points).clusterCenters())
-    # MLlib may leave a centre without members, or start with too few. Such a centre moves to the farthest row.
-    for _ in range(MAX_ITERATIONS):
+    sample = _dense(df.orderBy(shuffle_order(key, seed)).select(vector).take(SEEDING_ROWS), width)
+    if not len(sample):
+        return sample
+    centres = _starting_centres(sample, k, np.random.default_rng(seed))
+    for _ in range(MAX_PASSES):
         assigned = assign_clusters(df, vector, centres)
         sizes, sums = _cluster_totals(assigned, vector, centres)
         in_use = [cluster for cluster in np.argsort(-sizes, kind="stable") if sizes[cluster]]
         means = sums[in_use] / sizes[in_use, None]
-        outlier = _farthest_vector(assigned, vector, width) if len(in_use) < k else None
-        if outlier is None and np.linalg.norm(means - centres[in_use], axis=1).max() <= CENTRE_TOLERANCE:
+        # A missing cluster is founded on the row that is served worst.
+        apart = assigned.where(F.col("squared_distance") > _SAME_POINT).orderBy(F.desc("squared_distance"), key)
+        founders = apart.select(vector).take(1) if len(in_use) < k else []
+        if not founders and np.linalg.norm(means - centres[in_use], axis=1).max() <= CENTRE_TOLERANCE:
             return centres[in_use]
-        centres = means if outlier is None else np.vstack([means, outlier])
-    raise RuntimeError(f"The clusters did not settle within {MAX_ITERATIONS} iterations.")
+        centres = np.vstack([means, _dense(founders, width)])
+    raise RuntimeError(f"The clusters did not settle within {MAX_PASSES} passes.")
 
 
 def assign_clusters(df: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
@@ -58,8 +67,26 @@ def _cluster_totals(assigned: DataFrame, vector: str, centres: np.ndarray) -> tu
     return totals[:, -1], totals[:, :-1]
 
 
-def _farthest_vector(assigned: DataFrame, vector: str, width: int) -> np.ndarray | None:
-    """The row farthest from its centre; ``None`` if all rows lie on theirs, up to rounding."""
-    apart = assigned.where(F.col("squared_distance") > 1e-14)
-    row = apart.orderBy(F.desc("squared_distance")).select(dense(vector, width)).first()
-    return None if row is None else np.array(row[0])
+def _starting_centres(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on the sample, improved by some of Lloyd's steps."""
+
+    def distances_to(points: np.ndarray) -> np.ndarray:
+        return np.square(sample).sum(axis=1)[:, None] - 2 * sample @ points.T + np.square(points).sum(axis=1)
+
+    centres = sample[:1]
+    while len(centres) < k and (nearest := distances_to(centres).min(axis=1).clip(0)).max() > _SAME_POINT:
+        trials = rng.choice(sample, _SEEDING_TRIALS, p=nearest / nearest.sum())
+        costs = np.minimum(distances_to(trials), nearest[:, None]).sum(axis=0)
+        centres = np.vstack([centres, trials[costs.argmin()]])
+    for _ in range(_SEEDING_STEPS):
+        clusters = distances_to(centres).argmin(axis=1)
+        centres = np.array([sample[clusters == cluster].mean(axis=0) for cluster in np.unique(clusters)])
+    return centres
+
+
+def _dense(rows: list[Row], width: int) -> np.ndarray:
+    matrix = np.zeros((len(rows), width))
+    for target, (entries,) in zip(matrix, rows, strict=True):
+        for position, value in entries:
+            target[position] = value
+    return matrix

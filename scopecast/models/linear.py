@@ -106,7 +106,7 @@ class LinearModel(NamedTuple):
 
 
 def standardized_system(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
-    """A small ``(design, target)`` for which ``|design @ coefficients - target|²`` is the mean squared error."""
+    """A small ``(design, target)`` for which ``|design @ coefficients - target|^2`` is the mean squared error."""
     factor = moments.factor / np.sqrt(moments.n_rows)
     return factor[:, :-1] / moments.scale[:-1], factor[:, -1]
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scopecast.functions.sql_text import column, quote
-from scopecast.operators.columns import fill_null, require_columns
+from scopecast.operators.columns import fill_null, require_columns, select_columns
 from scopecast.session import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -35,6 +35,8 @@ def attach(facts: DataFrame, features: DataFrame, key: str, how: str = "left", f
         raise ValueError(f"Both tables have the columns {clashing}.")
     # Spark judges an aggregate by the size of its compressed source and would broadcast ones that are far larger.
     joined = facts.join(features.hint("merge"), key, how)
+    if facts.columns[0] != key:
+        joined = select_columns(joined, [*facts.columns, *added])
     return fill_null(joined, added) if fill else joined
 
 

@@ -1,7 +1,5 @@
 """The baseline: build feature tables, cross-validate a linear model per scope, and estimate the holdout."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,16 +29,17 @@ def build_feature_tables(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Regions become indicators; sector shares, activity adjustments and goal pledges are summed per company.
     Companies without sector rows are dropped, as are features that hardly vary among train companies. The
-    tables are saved wide and returned as one row per cell, so that the columns do not depend on the data.
+    tables are saved wide and returned as one row per cell, so that the columns do not depend on the data;
+    ``column_no`` is the cell's place in its saved table.
     """
     saved = _build_and_save(Inputs.from_folder(spark, data_dir), output_folder(spark, output_dir))
 
-    def cells(company_set: str, table: DataFrame, names: Mapping[str, str]) -> DataFrame:
-        return to_long(table, [ENTITY], names).select(F.lit(company_set), "*")
+    def cells(company_set: str, table: DataFrame) -> DataFrame:
+        names = {column: column for column in table.columns} | saved.spec.names
+        return to_long(table, [ENTITY], names).where(F.col("feature_name") != ENTITY).select(F.lit(company_set), "*")
 
-    train = cells("train", saved.train, saved.spec.names | {target: target for target in TARGETS})
-    holdout = cells("holdout", saved.holdout, saved.spec.names)
-    return train.union(holdout).toDF(COMPANY_SET, ENTITY, "column_name", "column_no", "cell_value")
+    both = cells("train", saved.train).union(cells("holdout", saved.holdout))
+    return both.toDF(COMPANY_SET, ENTITY, "column_name", "column_no", "cell_value")
 
 
 def validate_baseline_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

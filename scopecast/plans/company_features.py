@@ -101,4 +101,4 @@ def _for_every_company(inputs: Inputs, *features: DataFrame) -> DataFrame:
     rows = inputs.companies.select(*COMPANY_KEY)
     for table in features:
         rows = attach(rows, table, ENTITY, fill=True)
-    return rows.select(*COMPANY_KEY, *[name for name in rows.columns if name not in COMPANY_KEY])
+    return rows

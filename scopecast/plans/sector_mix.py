@@ -55,7 +55,7 @@ def sector_mix_clusters(spark: SparkSession, data_dir: str, output_dir: str | No
     """Group companies into eight peer groups with similar level-1 sector mixes, and save the groups' centres."""
     mixes, codes = sector_mixes(Inputs.from_folder(spark, data_dir).sectors, level=1)
     mixes = materialize(mixes)
-    centres = fit_centres(mixes, "mix", len(codes), N_CLUSTERS)
+    centres = fit_centres(mixes, ENTITY, "mix", len(codes), N_CLUSTERS)
     weights = [(cluster, codes[place], weight) for (cluster, place), weight in np.ndenumerate(centres)]
     SavedTable(spark, f"{output_folder(spark, output_dir)}/cluster_centres").replace(
         small_frame(spark, weights, "cluster_id int, nace_level_1_code string, weight double")

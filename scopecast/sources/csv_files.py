@@ -10,12 +10,12 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# With column pruning Spark would check only the header names and values that a query happens to use.
+# With column pruning Spark would check only the header names that a query happens to use, and no field counts.
 STRICT_READING = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False) -> DataFrame:
-    """Read a file or folder, stopping at a wrong header or a malformed line.
+    """Read a file or folder, stopping at a wrong header, a wrong field count or a bad value in a column in use.
 
     Without a schema the types are inferred in an extra pass, which turns a code such as ``01`` into 1.
     ``multiline`` allows line breaks inside quoted fields, at the price that each file is read by one task.
