@@ -17,7 +17,9 @@ Tables = Mapping[str, Sequence[Sequence]]
 NAN, INF = math.nan, math.inf
 # Codes that differ only by case, or that would break a column name or an SQL string.
 REGIONS = ["WSB", "wsb", "NA ", "a`b.c'${d}\\"]
-SECTORS_BY_LEVEL = [("C", "10"), ("C", "01"), ("c", "1"), ("É", "35"), ("\U0001f3ed", "\uff5e"), ("\uff5e", "\U0001f3ed")]
+# These two characters sort one way by code point and the other way in UTF-16.
+FACTORY, TILDE = "\N{FACTORY}", "\N{FULLWIDTH TILDE}"
+SECTORS_BY_LEVEL = [("C", "10"), ("C", "01"), ("c", "1"), ("É", "35"), (FACTORY, TILDE), (TILDE, FACTORY)]
 COUNTRIES = ["XA", "XA", "XA", "XB", "xb", "XC ", "all", "", None]
 BOTH_SETS_ID = 17
 BUSY_ID = 24
@@ -91,7 +93,8 @@ def csv_line_rows() -> list[tuple]:
         (ACTIVITIES, header[ACTIVITIES], '1,"open,A.1,1', "1,a,b,1\r\r"),
         (GOALS, header[GOALS], header[GOALS], "9223372036854775807,2147483647,x", "9223372036854775808,1,x"),
         (GOALS, header[GOALS], "", "1,1.0,x"),
-        (GOALS, header[GOALS], "1,2147483648,x", "-0007,+07,", "\ufeff1,1,x", "1,\u0663,x", ",x,y", "1,1,x,", '1,1,""""'),
+        (GOALS, header[GOALS], "1,2147483648,x", "-0007,+07,", "\ufeff1,1,x", "1,\u0663,x"),
+        (GOALS, header[GOALS], ",x,y", "1,1,x,", '1,1,""""'),
         (GOALS, None, "1,1,headless"),
         (GOALS, "", "1,1,empty header"),
         (GOALS, '"entity_id,sdg_id,sdg_name', "1,1,broken header"),
