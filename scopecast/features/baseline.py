@@ -1,34 +1,67 @@
 """The baseline feature tables: facts, region indicators, sector shares, net activity adjustment and goal counts.
 
-Each child table is reduced to one row per company before it is joined. The aggregation and the join share
-the key, so every input is shuffled once, and no join sees a company more than once.
+There are dozens of candidate features, but a company has only a few that are not zero. They therefore travel
+as a small map per company, and become columns only after selection. The build is then two Spark jobs whose
+plans do not grow with the vocabularies:
+
+1. The child tables are summed per company and feature, gathered into the map, and joined to the companies.
+2. One scan of that result finds the vocabularies and every candidate's variance.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scopecast.operators.aggregation import group_sum, pivot_sum
-from scopecast.operators.columns import fill_null, select_columns
-from scopecast.operators.encoding import Category, Vocabulary, distinct_values, feature_names, make_vocabulary, one_hot
+from scopecast.functions.sql_text import literal
+from scopecast.operators.columns import select_columns
+from scopecast.operators.encoding import Category, Vocabulary, feature_names, make_vocabulary
 from scopecast.operators.joins import attach
 from scopecast.operators.selection import VARIANCE_THRESHOLD, above_variance
-from scopecast.operators.statistics import Spread, measure_spread
+from scopecast.operators.small import collect_small
+from scopecast.operators.statistics import NO_VALUES, Spread, spread_measures
 from scopecast.schema import ADJUSTMENT, COMPANY_KEY, COMPANY_SET, ENTITY, MEASURES, TARGETS
 from scopecast.session import materialize, run_concurrently
 from scopecast.sources.inputs import Inputs
 from scopecast.sources.versions import latest_version, new_version
 
 HAS_SECTORS = "has_sectors"
+SUMS = "child_sums"
+
+# The most candidates whose names and variances are collected. Only the selected ones ever become columns.
+MAX_CANDIDATES = 100_000
+
+# With more map lookups than this, whole-stage code generation makes a method too long for the JVM to compile.
+# A higher-order function in the projection has Spark generate many small methods instead, which is twice as fast.
+_MAX_INLINE_LOOKUPS = 12
+
+
+class Family(NamedTuple):
+    """Features that are made from the codes of one column, and the prefix and suffix around a code in their names."""
+
+    source: str
+    prefix: str
+    suffix: str = ""
+
+    @property
+    def name_sql(self) -> str:
+        """SQL for the name of a row's feature; null if the row has no code."""
+        return f"concat('{self.prefix}', CAST({self.source} AS STRING), '{self.suffix}')"
+
+    def vocabulary(self, names: Iterable[str], code_type: type = str) -> Vocabulary:
+        """The vocabulary behind those of the feature names that belong to this family."""
+        own = [name for name in names if name.startswith(self.prefix)]
+        codes = [code_type(name.removeprefix(self.prefix).removesuffix(self.suffix)) for name in own]
+        return make_vocabulary(codes, self.prefix, self.suffix)
+
 
-# The prefix and suffix around a code in the name of its feature.
-REGION_AFFIXES = ("region_code_", "")
-SECTOR_AFFIXES = ("sect_", "_pct")
-GOAL_AFFIXES = ("sdg_id_", "")
+REGION_FAMILY = Family("region_code", "region_code_")
+SECTOR_FAMILY = Family("nace_level_1_code", "sect_", "_pct")
+GOAL_FAMILY = Family("sdg_id", "sdg_id_")
 
 
 @dataclass(frozen=True)
@@ -54,7 +87,22 @@ class FeatureSpec:
     @property
     def names(self) -> dict[str, str]:
         """The name of every selected feature by its column."""
-        return {column: name for column, name in self.candidates.items() if column in self.selected}
+        candidates = self.candidates
+        return {column: candidates[column] for column in self.selected}
+
+    def expand(self, rows: DataFrame) -> DataFrame:
+        """Give companies that are joined to their ``child_sums`` a column for each selected feature."""
+        regions = {region.column: f"region_code <=> {literal(region.value)}" for region in self.regions}
+        summed = {column: name for column, name in self.names.items() if column not in (*MEASURES, *regions)}
+        entries = SUMS if len(summed) <= _MAX_INLINE_LOOKUPS else f"map_filter({SUMS}, (name, value) -> value != 0)"
+        sums = {column: f"coalesce({entries}[{literal(name)}], 0D)" for column, name in summed.items()}
+        counts = {goal.column: f"CAST({sums[goal.column]} AS BIGINT)" for goal in self.goals if goal.column in sums}
+        values = regions | sums | counts
+        return rows.selectExpr(
+            f"* EXCEPT ({SUMS}, {HAS_SECTORS})",
+            f"coalesce({HAS_SECTORS}, false) AS {HAS_SECTORS}",
+            *[f"{values[column]} AS {column}" for column in self.selected if column in values],
+        )
 
     def to_json(self) -> dict:
         """The specification as plain lists."""
@@ -67,23 +115,18 @@ class FeatureSpec:
         return cls(*vocabularies, tuple(content["selected"]))
 
 
-class ChildFeatures(NamedTuple):
-    """The three child tables, each reduced to one row per company."""
-
-    sectors: DataFrame
-    activities: DataFrame
-    goals: DataFrame
-
-
 @dataclass(frozen=True)
 class FeatureTables:
-    """The features of all train and holdout companies, computed once.
-
-    ``rows`` also keeps the companies without sector rows; ``train`` and ``holdout`` leave them out.
-    """
+    """The features of all train and holdout companies, computed once, with their spread over the train table."""
 
     spec: FeatureSpec
-    rows: DataFrame
+    spreads: Mapping[str, Spread]
+    joined: DataFrame
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """Every company with the selected features, its targets and ``has_sectors``."""
+        return self.spec.expand(self.joined.where(f"{COMPANY_SET} IS NOT NULL"))
 
     @property
     def kept(self) -> DataFrame:
@@ -93,24 +136,20 @@ class FeatureTables:
     @property
     def train(self) -> DataFrame:
         """The reporting companies that have sector rows."""
-        return self.kept.where(f"{COMPANY_SET} = 'train'")
+        return self.rows.where(f"{HAS_SECTORS} AND {COMPANY_SET} = 'train'")
 
     @property
     def holdout(self) -> DataFrame:
         """The companies to estimate that have sector rows."""
-        return self.whole_holdout.where(HAS_SECTORS)
+        return self.rows.where(f"{HAS_SECTORS} AND {COMPANY_SET} = 'holdout'")
 
     @property
     def whole_holdout(self) -> DataFrame:
         """All companies to estimate; those without sector rows have 0 for every sector."""
         return self.rows.where(f"{COMPANY_SET} = 'holdout'")
 
-    def training_spread(self) -> dict[str, Spread]:
-        """The count, mean and variance of each selected feature over the train table."""
-        return measure_spread(self.train, self.spec.selected)
-
-    def selecting(self, columns: Sequence[str]) -> "FeatureTables":
-        """The same tables with another choice of features."""
+    def selecting(self, columns: Iterable[str]) -> "FeatureTables":
+        """The same companies with another choice among the candidate features."""
         return replace(self, spec=replace(self.spec, selected=tuple(columns)))
 
 
@@ -118,95 +157,107 @@ class SavedFeatures(NamedTuple):
     """The two modelling tables as saved: selected features, ``entity_id`` and, for train, the targets."""
 
     spec: FeatureSpec
+    n_train: int
     train: DataFrame
     holdout: DataFrame
 
 
-def fit_feature_spec(inputs: Inputs) -> FeatureSpec:
-    """Learn regions from the train companies, and sectors and goals from the whole child tables."""
-    regions, sectors, goals = distinct_values(
-        [(inputs.train, "region_code"), (inputs.sectors, "nace_level_1_code"), (inputs.goals, "sdg_id")]
-    )
-    spec = FeatureSpec(
-        make_vocabulary(regions, *REGION_AFFIXES),
-        make_vocabulary(sectors, *SECTOR_AFFIXES),
-        make_vocabulary(goals, *GOAL_AFFIXES),
-    )
-    return replace(spec, selected=tuple(spec.candidates))
-
-
-def sector_share_columns(sectors: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per company, its share of revenue in each level-1 sector. Shares are summed, never rescaled."""
-    return pivot_sum(sectors, ENTITY, "nace_level_1_code", "revenue_pct", vocabulary)
-
-
-def net_adjustment(activities: DataFrame) -> DataFrame:
-    """Per company, the sum of its environmental score adjustments."""
-    return group_sum(activities, ENTITY, [ADJUSTMENT])
-
-
-def goal_count_columns(goals: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per company, how often it pledged each goal."""
-    return group_sum(one_hot(goals.select(ENTITY, "sdg_id"), "sdg_id", vocabulary), ENTITY)
-
+def child_sums(inputs: Inputs, prune: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Per id in the child tables, ``has_sectors`` and a map from the names of its features to their values.
 
-def child_features(
-    inputs: Inputs, spec: FeatureSpec, prune: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> ChildFeatures:
-    """The selected features that come from child tables. ``prune`` may skip rows of companies not asked for."""
-    shares = sector_share_columns(prune(inputs.sectors), _selected(spec.sectors, spec))
-    return ChildFeatures(
-        shares.withColumn(HAS_SECTORS, F.lit(True)),
-        net_adjustment(prune(inputs.activities)),
-        goal_count_columns(prune(inputs.goals), _selected(spec.goals, spec)),
+    Rows are summed per feature before they are shuffled, so a company with a third of all rows still has one
+    entry per feature at most. ``prune`` may skip the rows of companies that nobody will ask for.
+    """
+    sources = [
+        (inputs.sectors, SECTOR_FAMILY.name_sql, "revenue_pct"),
+        (inputs.activities, literal(ADJUSTMENT), ADJUSTMENT),
+        (inputs.goals, GOAL_FAMILY.name_sql, "1D"),
+    ]
+    entries = [table.selectExpr(ENTITY, f"{name} AS name", f"{value} AS value") for table, name, value in sources]
+    return (
+        prune(reduce(DataFrame.union, entries).where("name IS NOT NULL"))
+        .groupBy(ENTITY, "name")
+        .agg(F.expr("coalesce(sum(value), 0D) AS value"))
+        .repartition(ENTITY)
+        .groupBy(ENTITY)
+        .agg(
+            F.expr(f"map_from_entries(collect_list(struct(name, value))) AS {SUMS}"),
+            F.expr(f"any(startswith(name, '{SECTOR_FAMILY.prefix}')) AS {HAS_SECTORS}"),
+        )
     )
 
 
-def add_features(companies: DataFrame, children: ChildFeatures, spec: FeatureSpec) -> DataFrame:
-    """Add the selected features and ``has_sectors`` to companies. Absent sums and counts are 0."""
-    rows = companies
-    for child in children:
-        rows = attach(rows, child, ENTITY)
-    filled = fill_null(rows, [name for child in children for name in child.columns if name != ENTITY])
-    return one_hot(filled, "region_code", _selected(spec.regions, spec), keep_source=True)
+def add_features(companies: DataFrame, sums: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Add the selected features and ``has_sectors`` to any companies, given the ``child_sums``."""
+    return spec.expand(attach(companies, sums, ENTITY))
+
 
+def build_candidates(inputs: Inputs, carry: Sequence[str] = (), sums: DataFrame | None = None) -> FeatureTables:
+    """Feature tables with every candidate feature.
 
-def build_candidates(inputs: Inputs, carry: Sequence[str] = ()) -> FeatureTables:
-    """Feature tables with every candidate feature. ``carry`` names further company columns to keep."""
-    spec = fit_feature_spec(inputs)
-    rows = add_features(inputs.companies, child_features(inputs, spec), spec)
-    return FeatureTables(
-        spec, materialize(select_columns(rows, [*COMPANY_KEY, HAS_SECTORS, *carry, *spec.selected, *TARGETS]))
+    ``carry`` names company columns to keep beside the region, and ``sums`` are the ``child_sums`` if at hand.
+    """
+    companies = select_columns(inputs.companies, [*COMPANY_KEY, "region_code", *carry, *MEASURES, *TARGETS])
+    sums = child_sums(inputs) if sums is None else sums
+    # The outer join keeps the ids that are no company: their codes belong to the vocabularies too.
+    joined = materialize(companies.join(sums, ENTITY, "full"))
+    found = _training_spreads(joined)
+    spec = FeatureSpec(
+        REGION_FAMILY.vocabulary(found), SECTOR_FAMILY.vocabulary(found), GOAL_FAMILY.vocabulary(found, int)
     )
+    spreads = {column: found[name] for column, name in spec.candidates.items()}
+    return FeatureTables(spec, spreads, joined).selecting(spec.candidates)
 
 
-def build_features(inputs: Inputs, carry: Sequence[str] = (), threshold: float = VARIANCE_THRESHOLD) -> FeatureTables:
-    """Feature tables in which the candidates that vary enough over the train companies are selected."""
-    candidates = build_candidates(inputs, carry)
-    return candidates.selecting(above_variance(candidates.training_spread(), threshold))
+def build_features(
+    inputs: Inputs, carry: Sequence[str] = (), sums: DataFrame | None = None, threshold: float = VARIANCE_THRESHOLD
+) -> FeatureTables:
+    """Feature tables in which the candidates that vary enough over the train table are selected."""
+    candidates = build_candidates(inputs, carry, sums)
+    return candidates.selecting(above_variance(candidates.spreads, threshold))
 
 
 def save_features(tables: FeatureTables, path: str, **notes) -> None:
     """Publish both modelling tables and their specification as one version, so that they always match."""
-    spark = tables.rows.sparkSession
+    spark, spec = tables.joined.sparkSession, tables.spec
     frames = {
-        "train": select_columns(tables.train, [*tables.spec.selected, ENTITY, *TARGETS]),
-        "holdout": select_columns(tables.holdout, [*tables.spec.selected, ENTITY]),
+        "train": select_columns(tables.train, [*spec.selected, ENTITY, *TARGETS]),
+        "holdout": select_columns(tables.holdout, [*spec.selected, ENTITY]),
     }
     schemas = {name: frame.schema.jsonValue() for name, frame in frames.items()}
-    with new_version(spark, path, spec=tables.spec.to_json(), schemas=schemas, **notes) as folder:
+    n_train = tables.spreads[ADJUSTMENT].n_values
+    with new_version(spark, path, spec=spec.to_json(), n_train=n_train, schemas=schemas, **notes) as folder:
         run_concurrently(spark, lambda name: frames[name].write.parquet(f"{folder}/{name}"), frames)
 
 
 def load_features(spark: SparkSession, path: str) -> SavedFeatures:
     """The newest complete pair of modelling tables."""
-    version = latest_version(spark, path)
+    _, folder, notes = latest_version(spark, path)
     frames = {
-        name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{version.folder}/{name}")
-        for name, schema in version.notes["schemas"].items()
+        name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{name}")
+        for name, schema in notes["schemas"].items()
     }
-    return SavedFeatures(FeatureSpec.from_json(version.notes["spec"]), **frames)
+    return SavedFeatures(FeatureSpec.from_json(notes["spec"]), notes["n_train"], **frames)
 
 
-def _selected(vocabulary: Vocabulary, spec: FeatureSpec) -> Vocabulary:
-    return tuple(category for category in vocabulary if category.column in spec.selected)
+def _training_spreads(joined: DataFrame) -> dict[str, Spread]:
+    """Every candidate's spread over the train table, by name.
+
+    Regions are candidates if a train company has them; sectors and goals if any row of their table has them.
+    """
+    is_train = f"{COMPANY_SET} = 'train'"
+    facts = {literal(name): name for name in MEASURES} | {f"IF({is_train}, {REGION_FAMILY.name_sql}, NULL)": "1D"}
+    own = ", ".join(f"named_struct('key', {name}, 'value', {value})" for name, value in facts.items())
+    measured = (
+        joined.selectExpr(
+            f"{is_train} AND {HAS_SECTORS} AS counted",
+            f"inline(concat(array({own}), coalesce(map_entries({SUMS}), array())))",
+        )
+        .selectExpr("key", "counted", "IF(counted, value, NULL) AS value")
+        .groupBy("key")
+        .agg(F.expr("count_if(counted)"), *spread_measures())
+    )
+    rows = collect_small(measured.where("key IS NOT NULL"), MAX_CANDIDATES, "candidate features")
+    n_train = max((n_entries for _, n_entries, *_ in rows), default=0)
+    spreads = dict.fromkeys([*MEASURES, ADJUSTMENT], NO_VALUES) | {name: Spread(*figures) for name, _, *figures in rows}
+    return {name: spread if name in MEASURES else spread.padded(n_train) for name, spread in spreads.items()}

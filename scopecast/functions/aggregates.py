@@ -28,8 +28,7 @@ def varies(value: str | Column) -> Column:
 
 def mean_squared_error(actual: str | Column, predicted: str | Column) -> Column:
     """The mean squared difference over the rows that have both values."""
-    error = column(predicted) - column(actual)
-    return F.avg(error * error)
+    return F.avg(F.pow(column(predicted) - column(actual), 2))
 
 
 def root_mean_squared_error(actual: str | Column, predicted: str | Column) -> Column:

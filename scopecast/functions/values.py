@@ -10,6 +10,8 @@ from scopecast.functions.sql_text import column
 UNKNOWN = "unknown"
 MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
 
+# From here on a double has no room for a fraction.
+_MAX_EXACT_HALF = 2**52
 # Space, tab, carriage return, line feed and no-break space.
 _PADDING = " \t\r\n\xa0"
 
@@ -31,9 +33,10 @@ def non_negative(value: str | Column) -> Column:
 
 def settled(value: str | Column, decimals: int = 9) -> Column:
     """A sum without the last digits, which depend on the order of addition, so that equal sums compare equal."""
-    number = column(value)
-    # Rounding goes through decimal arithmetic, which the many zeros and ones can skip.
-    return F.when(number == F.rint(number), number).otherwise(F.round(number, decimals))
+    number, unit = column(value), 10.0**decimals
+    # Spark's own ``round`` goes through decimal text, which is far slower.
+    rounded = F.signum(number) * F.floor(F.abs(number) * unit + 0.5) / unit
+    return F.when(F.abs(number) < _MAX_EXACT_HALF / unit, rounded).otherwise(number)
 
 
 def or_unknown(code: str | Column) -> Column:

@@ -9,14 +9,14 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from scopecast.functions.hashing import SEED, shuffle_order
+from scopecast.functions.hashing import SEED
 from scopecast.functions.sparse import squared_distances
-from scopecast.operators.small import collect_small
+from scopecast.operators.small import collect_sample, collect_small
 
 # The fit is done when no centre is farther than this from the mean of its members.
 CENTRE_TOLERANCE = 1e-3
 MAX_PASSES = 200
-SEEDING_ROWS = 10_000
+SEEDING_ROWS = 5_000
 
 _SEEDING_TRIALS = 8
 _SEEDING_STEPS = 20
@@ -26,7 +26,7 @@ _SAME_POINT = 1e-14
 
 def fit_centres(df: DataFrame, key: str, vector: str, width: int, k: int, seed: int = SEED) -> np.ndarray:
     """``k`` centres that all have members, or fewer if there are fewer different vectors. Largest cluster first."""
-    sample = _dense(df.orderBy(shuffle_order(key, seed)).select(vector).take(SEEDING_ROWS), width)
+    sample = _dense(sorted(collect_sample(df, key, [vector], SEEDING_ROWS, seed)), width)
     if not len(sample):
         return sample
     centres = _starting_centres(sample, k, np.random.default_rng(seed))
@@ -73,7 +73,7 @@ def _starting_centres(sample: np.ndarray, k: int, rng: np.random.Generator) -> n
     def distances_to(points: np.ndarray) -> np.ndarray:
         return np.square(sample).sum(axis=1)[:, None] - 2 * sample @ points.T + np.square(points).sum(axis=1)
 
-    centres = sample[:1]
+    centres = rng.choice(sample, 1)
     while len(centres) < k and (nearest := distances_to(centres).min(axis=1).clip(0)).max() > _SAME_POINT:
         trials = rng.choice(sample, _SEEDING_TRIALS, p=nearest / nearest.sum())
         costs = np.minimum(distances_to(trials), nearest[:, None]).sum(axis=0)

@@ -57,11 +57,11 @@ class EmissionsModel:
         return cls(FeatureSpec.from_json(notes["spec"]), models, notes["log_scale"])
 
     @classmethod
-    def load_or_fit(cls, inputs: Inputs, path: str) -> "EmissionsModel":
-        """The saved model. If there is none yet, the baseline is fitted and saved first."""
+    def load_or_fit(cls, inputs: Inputs, path: str, sums: DataFrame | None = None) -> "EmissionsModel":
+        """The saved model. If there is none yet, the baseline is fitted, from ``sums`` if given, and saved."""
         spark = inputs.sectors.sparkSession
         if not latest_notes(spark, path):
-            tables = build_features(inputs)
+            tables = build_features(inputs, sums=sums)
             cls.fit(tables.train, tables.spec).save(spark, path)
         return cls.load(spark, path)
 

@@ -12,7 +12,7 @@ from scopecast.functions.hashing import N_FOLDS, SEED, fold_of
 from scopecast.functions.sql_text import array_of, literal, quote, sum_of
 from scopecast.models.linear import LinearModel
 from scopecast.models.moments import TARGET, Moments, collect_summaries, design_names, leave_one_out, summarize
-from scopecast.operators.columns import stack
+from scopecast.operators.columns import complete_rows, stack
 
 FOLD = "fold"
 # The fold that is held out where one split is enough.
@@ -95,22 +95,22 @@ def mean_and_spread(scores: Sequence[FoldScore]) -> tuple[float | None, float |
     return (float(np.mean(values)), float(np.std(values))) if values else (None, None)
 
 
-def out_of_fold_prediction(models: Mapping[int, LinearModel]) -> Column:
-    """Each row's prediction by the model for its fold; null if there is none.
+def prediction_by_number(models: Mapping[int, LinearModel], number: str = FOLD) -> Column:
+    """Each row's prediction by the model that its column ``number`` names; null if there is none.
 
-    There is one formula whose constants are looked up by fold, so the generated code does not grow with the folds.
+    The models share their features, so there is one formula whose constants are looked up by that number.
     """
     if not models:
         return F.lit(None).cast("double")
 
-    def by_fold(constants: Mapping[int, float]) -> str:
-        entries = [literal(constants[fold]) if fold in constants else "NULL" for fold in range(max(constants) + 1)]
-        return f"get({array_of(entries)}, {FOLD})"
+    def looked_up(constants: Mapping[int, float]) -> str:
+        entries = [literal(constants[key]) if key in constants else "NULL" for key in range(max(constants) + 1)]
+        return f"get({array_of(entries)}, {quote(number)})"
 
     first = next(iter(models.values()))
-    terms = [by_fold({fold: model.value_at(first.mean) for fold, model in models.items()})]
+    terms = [looked_up({key: model.value_at(first.mean) for key, model in models.items()})]
     for place, name in enumerate(first.features):
-        slope = by_fold({fold: model.slopes[place] for fold, model in models.items()})
+        slope = looked_up({key: model.slopes[place] for key, model in models.items()})
         terms.append(f"{slope} * (CAST({quote(name)} AS DOUBLE) - {literal(first.mean[place])})")
     return F.expr(sum_of(terms))
 
@@ -119,16 +119,19 @@ def predict_out_of_fold(
     df: DataFrame, features: Sequence[str], targets: Sequence[str], folds: Mapping[str, Folds], keep: Sequence[str]
 ) -> DataFrame:
     """Per target and complete row: the columns ``keep``, ``actual``, and ``predicted`` by a model that never saw it."""
-    predictions = {
-        f"_predicted_{place}": out_of_fold_prediction(folds[target].models() if target in folds else {})
+    models = {
+        fold * len(targets) + place: model
         for place, target in enumerate(targets)
+        if target in folds
+        for fold, model in folds[target].models().items()
     }
-    pairs = {
-        target: {"actual": F.col(target), "predicted": F.col(name)}
-        for target, name in zip(targets, predictions, strict=True)
+    cases = {
+        target: {"actual": F.col(target), "_model": F.col(FOLD) * len(targets) + place}
+        for place, target in enumerate(targets)
     }
-    scored = df.dropna(subset=list(features)).withColumns(predictions)
-    return stack(scored, keep, TARGET, pairs).where(F.col("actual").isNotNull())
+    rows = stack(complete_rows(df, features), list(dict.fromkeys([*keep, *features])), TARGET, cases)
+    predicted = prediction_by_number(models, "_model").alias("predicted")
+    return complete_rows(rows, ["actual"]).select(*keep, TARGET, "actual", predicted)
 
 
 def shuffled_rmse(model: LinearModel, scored: Moments) -> np.ndarray:

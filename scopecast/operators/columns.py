@@ -68,6 +68,12 @@ def missing_as_null(df: DataFrame) -> DataFrame:
     return replace_columns(df, cleaned)
 
 
+def complete_rows(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The rows without a null in the named columns. Unlike ``dropna``, this is free for columns that have none."""
+    checks = [f"{quote(name)} IS NOT NULL" for name in names if df.schema[name].nullable]
+    return df.where(" AND ".join(checks)) if checks else df
+
+
 def fill_null(df: DataFrame, names: Sequence[str], value: float = 0) -> DataFrame:
     """Replace null and NaN in the named numeric or boolean columns, which keep their types."""
     require_columns(df, names)

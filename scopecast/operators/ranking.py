@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scopecast.operators.joins import Lookup, lookup
+from scopecast.operators.small import collect_small
 from scopecast.session import materialize
 
 # The most rows of one group that a plain window is trusted with.
 MAX_WINDOW_ROWS = 1_000_000
+MAX_SLICES = 1_000_000
 
 _SLICE = "_slice"
 _BAND = "_band"
@@ -23,14 +25,30 @@ _BANDS_PER_LOG_UNIT = 32
 _LOG_OFFSET = 750
 
 
+def index_rows(df: DataFrame) -> tuple[DataFrame, int]:
+    """Add ``position``, which counts the rows from 0 as they lie, without sorting. Also returns their number."""
+    sliced = _frozen_slices(df)
+    offsets, n_before = [], 0
+    for number, n_rows, start in sorted(collect_small(_spans(sliced, ()), MAX_SLICES, "partitions")):
+        offsets += [0] * (number - len(offsets)) + [n_before - start]
+        n_before += n_rows
+    position = F.expr(f"_place + array({', '.join(f'{offset}L' for offset in offsets or [0])})[{_SLICE}]")
+    return sliced.withColumn("position", position).drop("_place", _SLICE), n_before
+
+
+def number_in_place(df: DataFrame, group_by: Sequence[str], piece: str) -> DataFrame:
+    """``number_rows`` without the sort, for groups that lie in ordered pieces, such as the blocks of a file."""
+    return _number_slices(_frozen_slices(df).withColumn(_SLICE, F.col(piece)), group_by).drop(_SLICE)
+
+
 def number_rows(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
     """Add ``position`` (from 0, within the group) and ``group_size``. ``order_by`` should end in a unique key."""
-    return _number_slices(df, order_by, group_by).drop(_SLICE)
+    return _number_slices(_sorted_slices(df, order_by, group_by), group_by).drop(_SLICE)
 
 
 def rank_rows(df: DataFrame, value: str, key: str, group_by: Sequence[str] = ()) -> DataFrame:
     """Number the rows by ``value`` and the unique ``key``, and add ``rank``: 1 plus the rows with a lower value."""
-    numbered = _number_slices(df, [value, key], group_by)
+    numbered = _number_slices(_sorted_slices(df, [value, key], group_by), group_by)
     # A run of equal values is listed once for each slice it reaches, so that joining it back has no hot key.
     ties = (
         numbered.groupBy(*group_by, value)
@@ -124,17 +142,22 @@ def _so_far(group_by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
 
 
 def _sorted_slices(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str]) -> DataFrame:
-    """Sort into slices and freeze them: range boundaries are sampled, so a second run would cut elsewhere."""
     keys = [*group_by, *order_by]
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    return _frozen_slices(df.repartitionByRange(*keys).sortWithinPartitions(*keys))
 
 
-def _number_slices(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str]) -> DataFrame:
-    sliced = _sorted_slices(df, order_by, group_by)
-    spans = sliced.groupBy(*group_by, _SLICE).agg(F.count("*").alias("_rows"), F.min("_place").alias("_start"))
+def _frozen_slices(df: DataFrame) -> DataFrame:
+    """Note where each row lies and keep it there; a second run, after a lost executor, might cut elsewhere."""
+    return materialize(df.withColumns({_SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+
+
+def _spans(sliced: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    return sliced.groupBy(*group_by, _SLICE).agg(F.count("*").alias("_rows"), F.min("_place").alias("_start"))
+
+
+def _number_slices(sliced: DataFrame, group_by: Sequence[str]) -> DataFrame:
     rows_before = F.sum("_rows").over(_so_far(group_by, [_SLICE])) - F.col("_rows")
-    offsets = spans.select(
+    offsets = _spans(sliced, group_by).select(
         *group_by,
         _SLICE,
         (rows_before - F.col("_start")).alias("_offset"),

@@ -4,9 +4,12 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scopecast.functions.hashing import SEED, shuffle_order
+
 
 class TooLargeError(ValueError):
     """A result that has to be small turned out not to be."""
@@ -20,6 +23,13 @@ def collect_small(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
+def collect_sample(df: DataFrame, key: str, names: Sequence[str], size: int, seed: int = SEED) -> list[Row]:
+    """The named columns of about ``size`` rows, drawn by their unique key, to start an exact method from."""
+    fraction = size / max(df.count(), 1)
+    drawn = df.where(F.abs(shuffle_order(key, seed) / 2.0**63) <= fraction)
+    return collect_small(drawn.select(*names), 2 * size + 100, "sampled rows")
+
+
 def arrow_table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
     """Tuples as an Arrow table."""
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)

@@ -10,10 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scopecast.functions.aggregates import varies, weighted_mean
+from scopecast.functions.aggregates import weighted_mean
 from scopecast.functions.sql_text import column, literal, quote
-from scopecast.functions.values import finite, settled
-from scopecast.operators.columns import feature_name, replace_columns, stack, to_long
+from scopecast.functions.values import settled
+from scopecast.operators.columns import feature_name, missing_as_null, replace_columns, stack, to_long
 from scopecast.operators.joins import Lookup
 from scopecast.operators.ranking import running_totals
 from scopecast.operators.small import collect_small
@@ -34,29 +34,43 @@ class Spread(NamedTuple):
         """The standard deviation, or 1 for a constant column, so that it is always safe to divide by."""
         return self.variance**0.5 if self.variance else 1.0
 
+    def padded(self, n_values: int) -> "Spread":
+        """The spread once zeros are added until there are ``n_values``."""
+        if n_values == self.n_values:
+            return self
+        share, mean, variance = self.n_values / n_values, self.mean or 0.0, self.variance or 0.0
+        return Spread(n_values, share * mean, share * (variance + (1 - share) * mean * mean))
+
+
+NO_VALUES = Spread(0, None, None)
+
+
+def spread_measures() -> list[Column]:
+    """The aggregates of the column ``value`` that make up a ``Spread``. For a constant they are exact."""
+    return [
+        F.expr("count(value) AS n_values"),
+        F.expr("IF(min(value) = max(value), min(value), avg(value)) AS mean"),
+        F.expr("IF(min(value) = max(value), 0D, var_pop(value)) AS variance"),
+    ]
+
 
 def describe_cells(
     df: DataFrame, features: Features, measures: Sequence[Column], by: Sequence[str] = (), using: Sequence[str] = ()
 ) -> DataFrame:
     """Per feature and ``by`` group, aggregates of its ``value``, which may also refer to the columns ``using``."""
     names = features.values() if isinstance(features, Mapping) else features
-    cells = to_long(df, [*by, *using], features).withColumn("value", finite("value"))
+    cells = to_long(missing_as_null(df), [*by, *using], features)
     return cells.groupBy("feature_no", *by).agg(*measures).select(feature_name(names), "*")
 
 
 def column_variance(df: DataFrame, features: Features) -> DataFrame:
     """Per feature: ``n_values``, ``mean`` and population ``variance``, skipping missing values."""
-    measures = [
-        F.count("value").alias("n_values"),
-        F.when(varies("value"), F.avg("value")).otherwise(F.min("value")).alias("mean"),
-        F.when(varies("value"), F.var_pop("value")).when(F.count("value") > 0, 0.0).alias("variance"),
-    ]
-    return describe_cells(df, features, measures)
+    return describe_cells(df, features, spread_measures())
 
 
 def measure_spread(df: DataFrame, names: Sequence[str]) -> dict[str, Spread]:
     """The spread of each named column, in the order given."""
-    spreads = dict.fromkeys(names, Spread(0, None, None))
+    spreads = dict.fromkeys(names, NO_VALUES)
     for row in collect_small(column_variance(df, list(names)), len(names), "column statistics"):
         spreads[row.feature_name] = Spread(row.n_values, row.mean, row.variance)
     return spreads
@@ -75,11 +89,11 @@ def target_correlations(df: DataFrame, features: Features, targets: Sequence[str
     """Per feature and target: ``n_pairs`` of values and their Pearson ``correlation``, null if a side is constant."""
     measures = []
     for place, target in enumerate(targets):
-        x = F.when(finite(target).isNotNull(), F.col("value"))
-        y = F.when(F.col("value").isNotNull(), finite(target))
-        pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-        bounded = F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson)
-        measures += [F.count(x).alias(f"n_{place}"), F.when(varies(x) & varies(y), bounded).alias(f"r_{place}")]
+        x, y = f"IF({quote(target)} IS NULL, NULL, value)", f"IF(value IS NULL, NULL, {quote(target)})"
+        # Spark's own ``corr`` raises an error for a constant.
+        pearson = f"sign(covar_pop({x}, {y})) * sqrt(least(regr_r2({x}, {y}), 1))"
+        measures.append(F.expr(f"count({x}) AS n_{place}"))
+        measures.append(F.expr(f"IF(min({x}) < max({x}) AND min({y}) < max({y}), {pearson}, NULL) AS r_{place}"))
     per_target = {
         target: {"n_pairs": F.col(f"n_{place}"), "correlation": F.col(f"r_{place}")}
         for place, target in enumerate(targets)
@@ -101,8 +115,7 @@ def distribution_drift(
     names = features.values() if isinstance(features, Mapping) else features
     is_sum = F.col("feature_no").isin([place for place, name in enumerate(features) if name in sums])
     counts = materialize(
-        to_long(df, [label], features)
-        .withColumn("value", finite("value"))
+        to_long(missing_as_null(df), [label], features)
         .groupBy("feature_no", F.when(is_sum, settled("value")).otherwise(F.col("value")).alias("value"))
         .agg(*[F.count_if(column(label) == side).alias(side) for side in sides])
     )

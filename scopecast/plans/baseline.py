@@ -125,14 +125,14 @@ def save_fold_scores(saved: SavedFeatures, path: str, **notes) -> DataFrame:
         scores = target_folds.scores()
         rows += [(target, score.fold, score.n_scored, score.rmse, *mean_and_spread(scores)) for score in scores]
     schema = "target_name string, fold int, n_scored bigint, rmse double, mean_rmse double, std_rmse double"
-    left_out = report_left_out(saved.train.count(), {target: folds[target].whole.n_rows for target in folds})
+    left_out = report_left_out(saved.n_train, {target: folds[target].whole.n_rows for target in folds})
     return save_table(small_frame(saved.train.sparkSession, rows, schema), path, left_out=left_out, **notes)
 
 
 def fit_and_save(saved: SavedFeatures, path: str, **notes) -> EmissionsModel:
     """Fit on a saved train table, and save the model with the number of rows left out for nulls."""
     fitted = EmissionsModel.fit(saved.train, saved.spec)
-    left_out = report_left_out(saved.train.count(), {target: model.n_fit for target, model in fitted.models.items()})
+    left_out = report_left_out(saved.n_train, {target: model.n_fit for target, model in fitted.models.items()})
     fitted.save(saved.train.sparkSession, path, left_out=left_out, **notes)
     return fitted
 

@@ -4,27 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopecast.features.activities import activity_totals, totals_by_type
-from scopecast.features.baseline import (
-    GOAL_AFFIXES,
-    REGION_AFFIXES,
-    SECTOR_AFFIXES,
-    goal_count_columns,
-    net_adjustment,
-    sector_share_columns,
-)
+from scopecast.features.baseline import GOAL_FAMILY, REGION_FAMILY, SECTOR_FAMILY
 from scopecast.features.scores import weighted_score
-from scopecast.operators.aggregation import count_rows
+from scopecast.operators.aggregation import count_rows, group_sum, pivot_sum
 from scopecast.operators.columns import to_long
 from scopecast.operators.encoding import encode_sparse, feature_names, fit_vocabulary, one_hot
 from scopecast.operators.joins import attach
-from scopecast.schema import COMPANY_KEY, ENTITY
+from scopecast.schema import ADJUSTMENT, COMPANY_KEY, ENTITY
 from scopecast.sources.inputs import Inputs
 
 
 def region_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode regions as indicators, learned on train and applied alike to holdout; one row per company and region."""
     inputs = Inputs.from_folder(spark, data_dir)
-    regions = fit_vocabulary(inputs.train, "region_code", *REGION_AFFIXES)
+    regions = fit_vocabulary(inputs.train, *REGION_FAMILY)
     encoded = one_hot(inputs.companies, "region_code", regions)
     return to_long(encoded, COMPANY_KEY, feature_names(regions), "boolean").withColumnRenamed("value", "is_set")
 
@@ -40,23 +33,25 @@ def country_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll revenue shares up to level-1 sectors: one row per sector and company that has sector rows at all."""
     inputs = Inputs.from_folder(spark, data_dir)
-    sectors = fit_vocabulary(inputs.sectors, "nace_level_1_code", *SECTOR_AFFIXES)
-    shares = attach(inputs.companies, sector_share_columns(inputs.sectors, sectors), ENTITY, "inner")
-    cells = to_long(shares, COMPANY_KEY, feature_names(sectors))
+    sectors = fit_vocabulary(inputs.sectors, *SECTOR_FAMILY)
+    shares = pivot_sum(inputs.sectors, ENTITY, SECTOR_FAMILY.source, "revenue_pct", sectors)
+    cells = to_long(attach(inputs.companies, shares, ENTITY, "inner"), COMPANY_KEY, feature_names(sectors))
     return cells.select(*COMPANY_KEY, "feature_name", F.col("value").alias("revenue_share"))
 
 
 def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each company its net environmental adjustment, and tell no activity from activities that cancel out."""
     inputs = Inputs.from_folder(spark, data_dir)
-    return _for_every_company(inputs, net_adjustment(inputs.activities).withColumn("has_activity", F.lit(True)))
+    adjustments = group_sum(inputs.activities, ENTITY, [ADJUSTMENT])
+    return _for_every_company(inputs, adjustments.withColumn("has_activity", F.lit(True)))
 
 
 def goal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each company's pledges for each development goal, with zeros for companies that pledged none."""
     inputs = Inputs.from_folder(spark, data_dir)
-    goals = fit_vocabulary(inputs.goals, "sdg_id", *GOAL_AFFIXES)
-    counts = _for_every_company(inputs, goal_count_columns(inputs.goals, goals))
+    goals = fit_vocabulary(inputs.goals, *GOAL_FAMILY)
+    pledges = one_hot(inputs.goals.select(ENTITY, GOAL_FAMILY.source), GOAL_FAMILY.source, goals)
+    counts = _for_every_company(inputs, group_sum(pledges, ENTITY))
     return to_long(counts, COMPANY_KEY, feature_names(goals), "bigint").withColumnRenamed("value", "n_commitments")
 
 

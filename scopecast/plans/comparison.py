@@ -15,7 +15,8 @@ from scopecast.functions.aggregates import (
 )
 from scopecast.models.linear import LinearModel
 from scopecast.models.moments import Moments
-from scopecast.models.validation import FOLD, Folds, out_of_fold_prediction, summarize_folds, with_folds
+from scopecast.models.validation import FOLD, Folds, prediction_by_number, summarize_folds, with_folds
+from scopecast.operators.columns import complete_rows
 from scopecast.operators.small import small_frame
 from scopecast.schema import ENTITY, TARGETS
 from scopecast.sources.inputs import Inputs
@@ -31,7 +32,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = build_features(Inputs.from_folder(spark, data_dir))
     features = tables.spec.selected
-    train = with_folds(with_log_sizes(tables.train), ENTITY).dropna(subset=features)
+    train = with_folds(complete_rows(with_log_sizes(tables.train), features), ENTITY)
     # Revenue can be missing only if it is not a selected feature, and must then not cost the other estimators rows.
     train = train.withColumn("known_revenue", F.coalesce("revenue", F.lit(0.0)))
     columns = list(dict.fromkeys(["known_revenue", *features, *logged_names(features)]))
@@ -40,11 +41,18 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     if not targets:
         return small_frame(spark, [], _COMPARISON)
     outcomes = [outcome for target in targets for outcome in _outcomes(target, features, folds)]
-    return _rank_models(train.select(FOLD, F.inline(F.array(*outcomes))).where(F.col("actual").isNotNull()))
+    per_fold = train.groupBy(FOLD).agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    per_model = per_fold.groupBy("target_name", "model_name", "place").agg(
+        F.sqrt(weighted_mean("fitted_mse", "n_rows")).alias("train_rmse"),
+        F.avg("rmse").alias("cv_rmse"),
+        F.avg("mae").alias("cv_mae"),
+    )
+    best_first = Window.partitionBy("target_name").orderBy("cv_rmse", "place")
+    return per_model.withColumn("model_rank", F.row_number().over(best_first)).drop("place")
 
 
 def _outcomes(target: str, features: Sequence[str], folds: Mapping[str, Folds]) -> Iterator[Column]:
-    """Per estimator, a row's actual value and its predictions when ``fitted`` on and when ``held_out``."""
+    """Per estimator, aggregates over a fold: its errors when it is among the fitted rows and when held out."""
     estimators = {
         "mean": (folds[target].using([]), LinearModel.fit),
         "revenue_ratio": (folds[target].using(["known_revenue"]), _fit_ratio),
@@ -52,15 +60,16 @@ def _outcomes(target: str, features: Sequence[str], folds: Mapping[str, Folds])
         "log_linear": (folds[f"log_{target}"].using(logged_names(features)), LinearModel.fit),
     }
     for place, (name, (summaries, fit)) in enumerate(estimators.items()):
-        values = summaries.final_model(fit).prediction(), out_of_fold_prediction(summaries.models(fit))
+        values = summaries.final_model(fit).prediction(), prediction_by_number(summaries.models(fit))
         fitted, held_out = map(F.expm1, values) if name == "log_linear" else values
         yield F.struct(
             F.lit(target).alias("target_name"),
             F.lit(name).alias("model_name"),
             F.lit(place).alias("place"),
-            F.col(target).alias("actual"),
-            fitted.alias("fitted"),
-            held_out.alias("held_out"),
+            F.count(target).alias("n_rows"),
+            mean_squared_error(target, fitted).alias("fitted_mse"),
+            root_mean_squared_error(target, held_out).alias("rmse"),
+            mean_absolute_error(target, held_out).alias("mae"),
         )
 
 
@@ -69,20 +78,3 @@ def _fit_ratio(moments: Moments, features: Sequence[str]) -> LinearModel:
     feature_mean, target_mean = moments.mean
     slope = target_mean / feature_mean if feature_mean else 0.0
     return LinearModel.with_coefficients(moments, features, slope * moments.scale[:-1])
-
-
-def _rank_models(scored: DataFrame) -> DataFrame:
-    model = ["target_name", "model_name", "place"]
-    per_fold = scored.groupBy(*model, FOLD).agg(
-        F.count("*").alias("n_rows"),
-        mean_squared_error("actual", "fitted").alias("fitted_mse"),
-        root_mean_squared_error("actual", "held_out").alias("rmse"),
-        mean_absolute_error("actual", "held_out").alias("mae"),
-    )
-    per_model = per_fold.groupBy(*model).agg(
-        F.sqrt(weighted_mean("fitted_mse", "n_rows")).alias("train_rmse"),
-        F.avg("rmse").alias("cv_rmse"),
-        F.avg("mae").alias("cv_mae"),
-    )
-    best_first = Window.partitionBy("target_name").orderBy("cv_rmse", "place")
-    return per_model.withColumn("model_rank", F.row_number().over(best_first)).drop("place")

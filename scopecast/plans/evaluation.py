@@ -71,7 +71,7 @@ def error_by_revenue_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     train, features = with_folds(tables.train, ENTITY), tables.spec.selected
     folds = summarize_folds(train, features, TARGETS)
     scored = predict_out_of_fold(train, features, TARGETS, folds, [ENTITY, "revenue"])
-    errors = materialize(scored.selectExpr("target_name", ENTITY, "revenue", "predicted - actual AS error").dropna())
+    errors = materialize(scored.selectExpr("target_name", ENTITY, "revenue", "predicted - actual AS error")).dropna()
     deciles = (
         number_rows(errors, ["revenue", ENTITY], ["target_name"])
         .groupBy("target_name", F.expr("CAST(1 + 10 * position DIV group_size AS INT) AS decile"))

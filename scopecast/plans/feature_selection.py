@@ -26,7 +26,7 @@ def variance_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     names = tables.spec.candidates
     rows = [
         (names[column], place, spread.n_values, spread.variance, varies_enough(spread))
-        for place, (column, spread) in enumerate(tables.training_spread().items())
+        for place, (column, spread) in enumerate(tables.spreads.items())
     ]
     schema = "feature_name string, feature_no int, n_values bigint, feature_variance double, selected boolean"
     return small_frame(spark, rows, schema)

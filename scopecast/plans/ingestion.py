@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scopecast.schema import CHILD_TABLES, COMPANY_TABLES, CSV_LINES
+from scopecast.schema import CHILD_TABLES, COMPANY_TABLES
 from scopecast.session import materialize, run_concurrently
 from scopecast.sources.csv_lines import infer_column_types, judge_lines, sort_out
-from scopecast.sources.inputs import read_table
+from scopecast.sources.deliveries import read_deliveries
 from scopecast.sources.storage import output_folder
 from scopecast.sources.versions import SavedTable
 
@@ -17,17 +17,17 @@ def ingest_company_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Returns every data line with its status and, if it was accepted, its typed fields.
     """
-    return ingest(read_table(spark, data_dir, CSV_LINES), COMPANY_TABLES, output_folder(spark, output_dir), "company")
+    return ingest(read_deliveries(spark, data_dir), COMPANY_TABLES, output_folder(spark, output_dir), "company")
 
 
 def ingest_child_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered sector, activity and goal files into typed tables, and quarantine damaged lines likewise."""
-    return ingest(read_table(spark, data_dir, CSV_LINES), CHILD_TABLES, output_folder(spark, output_dir), "child")
+    return ingest(read_deliveries(spark, data_dir), CHILD_TABLES, output_folder(spark, output_dir), "child")
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column types from all its values, and show what forces a column to be text."""
-    return infer_column_types(read_table(spark, data_dir, CSV_LINES))
+    return infer_column_types(read_deliveries(spark, data_dir))
 
 
 def ingest(lines: DataFrame, tables: Sequence[str], folder: str, label: str) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.features.baseline import HAS_SECTORS, add_features, build_candidates, build_features, child_features
+from scopecast.features.baseline import HAS_SECTORS, add_features, build_candidates, build_features, child_sums
 from scopecast.functions.aggregates import mean_squared_error
 from scopecast.models.emissions import EmissionsModel
 from scopecast.models.linear import fit_models, slope_table
 from scopecast.models.stages import CategoryEncoder, LeastSquares, PopulationScaler, VarianceSelector
 from scopecast.models.validation import FOLD, VALIDATION_FOLD, summarize_folds, with_folds
 from scopecast.models.vectors import VECTOR, assemble_features
-from scopecast.operators.selection import variance_select
+from scopecast.operators.columns import complete_rows
 from scopecast.operators.small import small_frame
 from scopecast.operators.statistics import column_variance
 from scopecast.plans.baseline import MODEL, SUBMISSION, actual_and_predicted, estimate_emissions
@@ -32,8 +32,7 @@ def fact_variances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selected_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the features that pass the variance threshold, in the order in which the models take them."""
-    tables = build_candidates(Inputs.from_folder(spark, data_dir))
-    names = tables.selecting(variance_select(tables.train, tables.spec.selected)).spec.names
+    names = build_features(Inputs.from_folder(spark, data_dir)).spec.names
     return small_frame(spark, enumerate(names.values()), "feature_no int, feature_name string")
 
 
@@ -53,7 +52,8 @@ def scaled_holdout_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather each complete train company's selected features in one array, apart from its id and labels."""
     tables = build_features(Inputs.from_folder(spark, data_dir))
-    rows = assemble_features(tables.train.dropna(subset=tables.spec.selected), tables.spec.selected, [ENTITY, *TARGETS])
+    features = tables.spec.selected
+    rows = assemble_features(complete_rows(tables.train, features), features, [ENTITY, *TARGETS])
     return rows.withColumn(VECTOR, vector_to_array(VECTOR))
 
 
@@ -100,7 +100,7 @@ def saved_model_estimates(spark: SparkSession, data_dir: str, output_dir: str |
     """Score the holdout from its raw tables with the model saved in the output folder; fit it first if none is."""
     inputs = Inputs.from_folder(spark, data_dir)
     model = EmissionsModel.load_or_fit(inputs, f"{output_folder(spark, output_dir)}/{MODEL}")
-    rows = add_features(inputs.holdout, child_features(inputs, model.spec), model.spec)
+    rows = add_features(inputs.holdout, child_sums(inputs), model.spec)
     return model.predict(rows.where(HAS_SECTORS), ENTITY)
 
 

@@ -11,7 +11,7 @@ from scopecast.functions.values import non_negative, positive
 from scopecast.models.grouped import fit_groups, group_prediction
 from scopecast.models.linear import LinearModel, prediction_of
 from scopecast.models.moments import collect_summaries, merge_summaries, summarize
-from scopecast.operators.columns import stack
+from scopecast.operators.columns import complete_rows, stack
 from scopecast.operators.joins import attach, lookup
 from scopecast.operators.neighbours import nearest_neighbours
 from scopecast.operators.ranking import exact_median
@@ -97,8 +97,8 @@ def nearest_reporting_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = build_features(Inputs.from_folder(spark, data_dir))
     features = tables.spec.selected
     evidence = {"peer_scope_1": non_negative("target_scope_1"), "peer_scope_2": non_negative("target_scope_2")}
-    donors = on_log_scale(tables.train.withColumns(evidence).select(ENTITY, *features, *evidence)).dropna()
-    queries = on_log_scale(tables.holdout.select(ENTITY, *features)).dropna()
+    donors = complete_rows(on_log_scale(tables.train.withColumns(evidence)), [*features, *evidence])
+    queries = complete_rows(on_log_scale(tables.holdout), features)
     spreads = measure_spread(donors, features)
     return nearest_neighbours(
         standardize(queries, spreads), standardize(donors, spreads), ENTITY, features, N_NEAREST, list(evidence)

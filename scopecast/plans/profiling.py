@@ -31,7 +31,7 @@ def feature_family_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     patterns = {column: pattern for pattern in FAMILY_PATTERNS for column in names_matching(candidates, pattern)}
     measures = [
         F.count("*").alias("n_companies"),
-        F.count_if((F.abs("value") > 1e-9) | (settled("value") != 0)).alias("n_nonzero"),
+        F.count_if(settled("value") != 0).alias("n_nonzero"),
         F.avg("value").alias("mean_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
@@ -44,7 +44,8 @@ def feature_family_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the selected features of train and holdout by the train companies' mean and standard deviation."""
     tables = build_features(Inputs.from_folder(spark, data_dir))
-    cells = to_long(standardize(tables.kept, tables.training_spread()), COMPANY_KEY, tables.spec.names)
+    spreads = {column: tables.spreads[column] for column in tables.spec.selected}
+    cells = to_long(standardize(tables.kept, spreads), COMPANY_KEY, tables.spec.names)
     return cells.select(*COMPANY_KEY, "feature_name", F.col("value").alias("scaled_value"))
 
 

@@ -58,7 +58,7 @@ def check_data_rules(spark: SparkSession, data_dir: str, output_dir: str | None
 def holdout_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain which holdout companies get no baseline estimate, and flag those unlike anything seen in training."""
     inputs = Inputs.from_folder(spark, data_dir)
-    tables = build_features(inputs, carry=["region_code", "country_code"])
+    tables = build_features(inputs, carry=["country_code"])
     lowest, highest = inputs.train.agg(F.min("revenue"), F.max("revenue")).first()
     has_gaps = F.expr(" OR ".join(f"{name} IS NULL" for name in tables.spec.selected))
     flags = {
@@ -131,7 +131,7 @@ def _child_rules(name: str) -> dict[str, Column]:
 
 
 def _exceeds(difference: Column, tolerance: float) -> Column:
-    return (F.abs(difference) > tolerance) & (settled(F.abs(difference)) > tolerance)
+    return settled(F.abs(difference)) > tolerance
 
 
 def _breaches(name: str, rows: DataFrame, record: list[str], rules: dict[str, Column]) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.features.baseline import SECTOR_AFFIXES
+from scopecast.features.baseline import SECTOR_FAMILY
 from scopecast.features.sectors import diversification, dominant_sectors, sector_mixes
 from scopecast.functions.aggregates import total
 from scopecast.functions.sparse import dot
@@ -31,11 +31,11 @@ def sector_level2_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Only occupied cells are returned, so the result grows with the sector rows and not with the sector list.
     """
     inputs = Inputs.from_folder(spark, data_dir)
-    code, (prefix, suffix) = "nace_level_2_code", SECTOR_AFFIXES
+    code = "nace_level_2_code"
     cells = inputs.sectors.where(F.col(code).isNotNull()).groupBy(ENTITY, code).agg(total("revenue_pct").alias("share"))
     return encode_sparse(inputs.companies.join(cells, ENTITY), code, inputs.sectors).select(
         *COMPANY_KEY,
-        F.concat(F.lit(prefix), code, F.lit(suffix)).alias("feature_name"),
+        F.expr(SECTOR_FAMILY._replace(source=code).name_sql).alias("feature_name"),
         "feature_no",
         F.col("share").alias("revenue_share"),
     )

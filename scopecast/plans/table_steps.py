@@ -6,21 +6,10 @@ Columns named after codes depend on the data; see ``operators.encoding.Category`
 from pyspark.sql import DataFrame, SparkSession
 
 from scopecast.features.activities import activity_type_columns
-from scopecast.features.baseline import (
-    SECTOR_AFFIXES,
-    add_features,
-    build_features,
-    child_features,
-    fit_feature_spec,
-    goal_count_columns,
-    load_features,
-    net_adjustment,
-    save_features,
-    sector_share_columns,
-)
+from scopecast.features.baseline import SECTOR_FAMILY, build_candidates, build_features, load_features, save_features
 from scopecast.features.sectors import SECTOR, sector_totals
 from scopecast.features.sizes import SIZES
-from scopecast.operators.aggregation import weighted_average
+from scopecast.operators.aggregation import group_sum, pivot_sum, weighted_average
 from scopecast.operators.columns import (
     affix_columns,
     drop_columns,
@@ -63,13 +52,12 @@ def encoded_pledges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pledge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the goal indicators per company, which counts its pledges for each goal."""
-    goals = Inputs.from_folder(spark, data_dir).goals
-    return goal_count_columns(goals, fit_vocabulary(goals, "sdg_id"))
+    return group_sum(encoded_pledges(spark, data_dir), ENTITY)
 
 
 def net_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the environmental score adjustments per company."""
-    return net_adjustment(Inputs.from_folder(spark, data_dir).activities)
+    return group_sum(Inputs.from_folder(spark, data_dir).activities, ENTITY, [ADJUSTMENT])
 
 
 def adjustments_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,13 +67,13 @@ def adjustments_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shares_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pivot the revenue shares to one row per company and one column per level-1 sector."""
-    sectors = Inputs.from_folder(spark, data_dir).sectors
-    return sector_share_columns(sectors, fit_vocabulary(sectors, "nace_level_1_code", prefix=""))
+    sectors, code = Inputs.from_folder(spark, data_dir).sectors, SECTOR_FAMILY.source
+    return pivot_sum(sectors, ENTITY, code, "revenue_pct", fit_vocabulary(sectors, code, prefix=""))
 
 
 def named_sector_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the pivoted shares their feature names, such as ``sect_C_pct`` for sector C."""
-    return affix_columns(shares_by_sector(spark, data_dir), *SECTOR_AFFIXES, keep=[ENTITY])
+    return affix_columns(shares_by_sector(spark, data_dir), SECTOR_FAMILY.prefix, SECTOR_FAMILY.suffix, keep=[ENTITY])
 
 
 def companies_with_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,12 +106,12 @@ def companies_with_presence_flags(spark: SparkSession, data_dir: str) -> DataFra
 
 def sector_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the sector features of the train companies by a pattern on their names."""
-    return select_by_regex(_train_candidates(spark, data_dir), "^sect_", keep=[ENTITY])
+    return select_by_regex(build_candidates(Inputs.from_folder(spark, data_dir)).train, "^sect_", keep=[ENTITY])
 
 
 def goal_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the goal features of the train companies by a part of their names."""
-    return select_by_substring(_train_candidates(spark, data_dir), "sdg", keep=[ENTITY])
+    return select_by_substring(build_candidates(Inputs.from_folder(spark, data_dir)).train, "sdg", keep=[ENTITY])
 
 
 def sector_mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,10 +139,3 @@ def read_holdout_features(spark: SparkSession, data_dir: str, output_dir: str |
     if not latest_notes(spark, f"{folder}/features"):
         write_feature_tables(spark, data_dir, folder)
     return load_features(spark, f"{folder}/features").holdout
-
-
-def _train_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All candidate features, not yet computed, so that Spark skips the joins whose columns are not picked."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    spec = fit_feature_spec(inputs)
-    return add_features(inputs.train, child_features(inputs, spec), spec)

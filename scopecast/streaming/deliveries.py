@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scopecast.operators.small import small_frame
-from scopecast.schema import CSV_LINES, INPUT_TABLES
+from scopecast.schema import INPUT_TABLES
 from scopecast.session import materialize
 from scopecast.sources.csv_lines import judge_lines, sort_out, status_counts
-from scopecast.sources.inputs import stream_table
+from scopecast.sources.deliveries import stream_deliveries, with_line_numbers
 from scopecast.sources.storage import output_folder
 from scopecast.sources.versions import SavedTable
 from scopecast.streaming.runner import append_once, run_available
@@ -16,16 +16,16 @@ def stream_csv_deliveries(spark: SparkSession, data_dir: str, output_dir: str |
     """Ingest CSV files as they land, and keep a ledger of how many lines of each were accepted or rejected.
 
     Accepted rows are appended to a typed table per input and the others to a quarantine, so a bad file never
-    holds up the rest. All lines of a file must arrive together; batches are therefore not limited in size.
+    holds up the rest.
     """
-    folder = f"{output_folder(spark, output_dir)}/deliveries"
+    folder = f"{output_folder(spark, output_dir)}/ingested"
 
     def ingest_batch(lines: DataFrame, batch_id: int) -> None:
-        judged = materialize(judge_lines(lines, INPUT_TABLES))
+        judged = materialize(judge_lines(with_line_numbers(lines), INPUT_TABLES))
         accepted, rejected = sort_out(judged, INPUT_TABLES)
         append_once({**accepted, "quarantine": rejected, "ledger": status_counts(judged)}, folder, batch_id)
 
-    run_available(stream_table(spark, data_dir, CSV_LINES, files_per_batch=None), ingest_batch, f"{folder}/_progress")
+    run_available(stream_deliveries(spark, data_dir), ingest_batch, f"{folder}/_progress")
     ledger = SavedTable(spark, f"{folder}/ledger")
     if not ledger.exists():
         return status_counts(small_frame(spark, [], "file_id bigint, input_name string, status string"))

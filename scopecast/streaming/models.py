@@ -1,16 +1,12 @@
-"""Scoring companies, and refitting the model, as companies arrive."""
+"""Scoring companies, and refitting the model, as companies arrive.
+
+The child tables stand still during a run, so they are summed once rather than again for every batch.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.features.baseline import (
-    HAS_SECTORS,
-    ChildFeatures,
-    FeatureSpec,
-    add_features,
-    build_features,
-    child_features,
-)
+from scopecast.features.baseline import HAS_SECTORS, add_features, build_features, child_sums
 from scopecast.features.sizes import on_log_scale
 from scopecast.models.emissions import EmissionsModel
 from scopecast.models.linear import LinearModel, slope_table
@@ -18,7 +14,7 @@ from scopecast.models.moments import Moments, target_moments
 from scopecast.operators.columns import missing_as_null
 from scopecast.operators.small import small_frame
 from scopecast.schema import ENTITY, HOLDOUT, TARGETS, TRAIN
-from scopecast.session import materialize, run_concurrently
+from scopecast.session import materialize
 from scopecast.sources.inputs import Inputs, stream_table
 from scopecast.sources.storage import output_folder
 from scopecast.sources.versions import SavedTable, latest_notes
@@ -32,11 +28,11 @@ def stream_score_holdout(spark: SparkSession, data_dir: str, output_dir: str | N
     Companies without sector rows get no estimate and are recorded in ``scoring/without_sectors``.
     """
     folder, inputs = output_folder(spark, output_dir), Inputs.from_folder(spark, data_dir)
-    model = EmissionsModel.load_or_fit(inputs, f"{folder}/model")
-    children = _standing_features(inputs, model.spec)
+    sums = materialize(child_sums(inputs))
+    model = EmissionsModel.load_or_fit(inputs, f"{folder}/model", sums)
 
     def score_batch(companies: DataFrame, batch_id: int) -> None:
-        rows = add_features(missing_as_null(companies), children, model.spec)
+        rows = add_features(missing_as_null(companies), sums, model.spec)
         scored = materialize(model.predict(rows, ENTITY, HAS_SECTORS))
         outputs = {
             "predictions": scored.where(HAS_SECTORS).drop(HAS_SECTORS),
@@ -59,17 +55,18 @@ def stream_refit_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     unstandardized features.
     """
     path, inputs = f"{output_folder(spark, output_dir)}/running_model", Inputs.from_folder(spark, data_dir)
+    sums = materialize(child_sums(inputs))
     if not latest_notes(spark, path):
-        EmissionsModel(build_features(inputs).spec, {}, log_scale=True).save(spark, path, batch_id=-1, summaries={})
+        unfitted = EmissionsModel(build_features(inputs, sums=sums).spec, {}, log_scale=True)
+        unfitted.save(spark, path, batch_id=-1, summaries={})
     spec = EmissionsModel.load(spark, path).spec
-    children = _standing_features(inputs, spec)
 
     def refit(companies: DataFrame, batch_id: int) -> None:
         published = latest_notes(spark, path)
         if batch_id <= published["batch_id"]:
             return
         summaries = {target: Moments.from_bytes(bytes.fromhex(text)) for target, text in published["summaries"].items()}
-        rows = on_log_scale(add_features(missing_as_null(companies), children, spec).where(HAS_SECTORS))
+        rows = on_log_scale(add_features(missing_as_null(companies), sums, spec).where(HAS_SECTORS))
         for target, arrived in target_moments(rows, spec.selected, TARGETS).items():
             summaries[target] = Moments.merge([summaries.get(target), arrived])
         models = {target: LinearModel.fit(moments, spec.selected) for target, moments in summaries.items()}
@@ -78,8 +75,3 @@ def stream_refit_model(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     run_available(stream_table(spark, data_dir, TRAIN), refit, f"{path}/_progress")
     return slope_table(spark, EmissionsModel.load(spark, path).models, spec.names.values())
-
-
-def _standing_features(inputs: Inputs, spec: FeatureSpec) -> ChildFeatures:
-    """Aggregate the child tables once for the whole run, rather than again for every batch."""
-    return ChildFeatures(*run_concurrently(inputs.sectors.sparkSession, materialize, child_features(inputs, spec)))

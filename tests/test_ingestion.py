@@ -13,6 +13,7 @@ from scopecast.functions.csv_text import split_fields
 from scopecast.operators.small import small_frame
 from scopecast.plans import ingestion
 from scopecast.schema import CHILD_TABLES, COMPANY_TABLES, INPUT_TABLES, SCHEMAS
+from scopecast.sources.deliveries import read_deliveries
 from scopecast.sources.versions import SavedTable
 from scopecast.streaming.deliveries import stream_csv_deliveries
 from tests.support import assert_same_rows, to_pandas
@@ -117,6 +118,28 @@ def test_streamed_ledger(data):
     assert_same_rows(data.run(stream_csv_deliveries), ledger_of(judged_lines(data, INPUT_TABLES)))
 
 
+@pytest.fixture
+def small_blocks(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(setting, "4096")
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.mark.usefixtures("small_blocks")
+def test_real_files_give_the_same_lines_as_the_table(spark, generated, tmp_path):
+    table = generated.sql("FROM csv_lines ORDER BY line_no")
+    for (file_id, name), lines in table.groupby(["file_id", "input_name"]):
+        (tmp_path / "deliveries" / name).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "deliveries" / name / f"{file_id}.csv").write_bytes("".join(lines.line_text + "\n").encode())
+    from_files = to_pandas(read_deliveries(spark, str(tmp_path)))
+    # Spark's text source takes the byte-order mark off by itself.
+    unmarked = table.assign(line_text=table.line_text.str.removeprefix("\ufeff"))
+    assert_same_rows(from_files.drop(columns="file_id"), unmarked.drop(columns="file_id"))
+    ledger = to_pandas(stream_csv_deliveries(spark, str(tmp_path))).drop(columns="file_id")
+    assert_same_rows(ledger, [entry[1:] for entry in ledger_of(judged_lines(generated, INPUT_TABLES))])
+
+
 def test_inferred_types(data):
     def kind_of(text: str) -> str:
         fitting = [kind for kind in ("bigint", "double", "string") if read_value(text, kind) is not None]

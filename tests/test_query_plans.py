@@ -4,19 +4,16 @@ import re
 
 import pytest
 
-from scopecast.features.baseline import add_features, child_features, fit_feature_spec
+from scopecast.features.baseline import child_sums
 from scopecast.plans import company_features, emitters, evaluation, ingestion, sector_mix
 from scopecast.sources.inputs import Inputs
 from tests.support import plan_of
 
 
-def test_the_feature_build_shuffles_each_input_once_and_reads_no_names(spark, generated):
-    inputs = Inputs.from_folder(spark, generated.folder)
-    spec = fit_feature_spec(inputs)
-    plan = plan_of(add_features(inputs.companies, child_features(inputs, spec), spec).select(*spec.selected))
-    assert re.findall(r"Exchange (\w+\(\w+)", plan) == ["hashpartitioning(entity_id"] * 4
-    assert plan.count("partial_") >= 3
-    assert "_name" not in plan and "Broadcast" not in plan
+def test_child_rows_are_summed_before_they_are_shuffled_and_no_names_are_read(spark, generated):
+    plan = plan_of(child_sums(Inputs.from_folder(spark, generated.folder)))
+    assert re.findall("Exchange|partial_sum", plan) == ["Exchange", "Exchange", "partial_sum"]
+    assert "_name" not in plan
 
 
 def test_top_emitters_are_cut_down_before_the_shuffle(spark, generated):

@@ -8,7 +8,7 @@ import pytest
 from scopecast.operators.small import small_frame
 from scopecast.schema import GOALS, SCHEMAS, SECTORS, SchemaError
 from scopecast.session import shared_folder
-from scopecast.sources import versions
+from scopecast.sources import submission, versions
 from scopecast.sources.csv_files import read_csv, write_csv
 from scopecast.sources.inputs import check_stored_schema, read_table
 from scopecast.sources.storage import output_folder
@@ -85,17 +85,21 @@ def test_upserts_give_the_same_table_before_and_after_it_is_rewritten(spark, tmp
     assert rewritten == [False, False, True, False]
 
 
-@pytest.mark.usefixtures("many_partitions")
-def test_a_submission_counts_its_lines_across_files(spark, tmp_path):
-    predictions = spark.range(500, 0, -1).selectExpr(
+@pytest.mark.parametrize("single_file_rows", [500, 499])
+def test_a_submission_counts_its_lines_across_files(spark, tmp_path, monkeypatch, single_file_rows):
+    monkeypatch.setattr(submission, "MAX_SINGLE_FILE_ROWS", single_file_rows)
+    ids_after_empty_partitions = spark.range(-300, 501, numPartitions=8).where("id > 0")
+    predictions = ids_after_empty_partitions.selectExpr(
         "id AS entity_id", "-1 / id AS s1_predictions", "CAST(NULL AS DOUBLE) AS s2_predictions"
     )
     write_submission(predictions, str(tmp_path))
     paths = sorted(Path(latest_version(spark, str(tmp_path)).folder).glob("*.csv"))
     files = [path.read_text().splitlines() for path in paths]
-    assert len(files) > 1 and {lines[0] for lines in files} == {",entity_id,s1_predictions,s2_predictions"}
-    assert files[0][1] == "0,1,-1.0,"
-    assert [int(line.split(",")[0]) for lines in files for line in lines[1:]] == list(range(500))
+    assert (len(files) == 1) == (single_file_rows == 500)
+    assert {lines[0] for lines in files} == {",entity_id,s1_predictions,s2_predictions"}
+    data_lines = [line for lines in files for line in lines[1:]]
+    assert data_lines[0] == "0,1,-1.0,"
+    assert [int(line.split(",")[0]) for line in data_lines] == list(range(500))
     assert rows_of(read_submission(spark, str(tmp_path))) == [(n - 1, n, -1 / n, None) for n in range(1, 501)]
 
 

@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from scopecast.features.baseline import fit_feature_spec
+from scopecast.features.baseline import build_candidates
 from scopecast.operators.encoding import feature_names, make_vocabulary
 from scopecast.plans import model_steps, table_steps
 from scopecast.plans.company_features_sql import ACTIVITY_TYPE_TOTALS
@@ -16,7 +16,7 @@ from tests.support import assert_same_rows
 def run(open_data):
     """Runs a job on the awkward tables, and gives its feature columns their exact names and numeric values."""
     data = open_data("awkward")
-    names = fit_feature_spec(Inputs.from_folder(data.spark, data.folder)).candidates
+    names = build_candidates(Inputs.from_folder(data.spark, data.folder)).spec.candidates
 
     def run_job(job) -> pd.DataFrame:
         result = data.run(job)
@@ -33,8 +33,8 @@ def test_feature_families(run, awkward):
     train, holdout = (awkward.companies.query(f"company_set == '{name}'") for name in ("train", "holdout"))
     regions, sectors, goals = (["entity_id", *family(awkward, prefix)] for prefix in ("region_code_", "sect_", "sdg_"))
     assert_same_rows(run(table_steps.encoded_regions)[regions], holdout[regions])
-    assert_same_rows(run(table_steps.sector_columns), train[sectors])
-    assert_same_rows(run(table_steps.goal_columns), train[goals])
+    assert_same_rows(run(table_steps.sector_columns), awkward.train[sectors])
+    assert_same_rows(run(table_steps.goal_columns), awkward.train[goals])
     assert_same_rows(run(table_steps.companies_with_filled_goals)[goals], train[goals])
 
 
