@@ -13,7 +13,7 @@ from scopecast.functions.hashing import fold_of
 from scopecast.functions.values import positive
 from scopecast.operators.aggregation import NO_FOLD, out_of_fold_sums, weighted_average
 from scopecast.operators.columns import stack
-from scopecast.operators.joins import lookup
+from scopecast.operators.joins import attach, lookup
 from scopecast.schema import COMPANY_KEY, COMPANY_SET, ENTITY, SCOPE_PREFIX, TARGETS
 from scopecast.session import materialize
 
@@ -43,7 +43,7 @@ def with_training_fold(companies: DataFrame) -> DataFrame:
 
 def sector_intensities(train: DataFrame, sectors: DataFrame) -> DataFrame:
     """Per target, level and sector: the revenue and emissions allocated to it by weight, and their ratio."""
-    rows = sector_weights(sectors).join(train.select(ENTITY, "revenue", *TARGETS), ENTITY)
+    rows = attach(sector_weights(sectors), train.select(ENTITY, "revenue", *TARGETS), ENTITY, "inner")
     allocated = stack(rows, [LEVEL, SECTOR], "target_name", {target: _allocation(target) for target in TARGETS})
     return (
         allocated.where(F.col("revenue").isNotNull())

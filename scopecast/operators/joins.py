@@ -16,7 +16,9 @@ from scopecast.operators.columns import fill_null, require_columns, select_colum
 from scopecast.session import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 32
+# A key with more rows than this is spread over several tasks. Beyond the hottest keys, each has under 0.1% of all.
+ROWS_PER_SALT = 1_000_000
+MAX_HOT_KEYS = 1_000
 
 _FIELD_BYTES = 16
 _SALT = "_salt"
@@ -48,8 +50,8 @@ def presence_flag(facts: DataFrame, child: DataFrame, key: str, name: str) -> Da
 class Lookup:
     """A table with one row per key, ready to be joined onto rows whose keys may be heavily skewed.
 
-    The table is computed once and measured. If it is small it is broadcast. Otherwise the join is salted,
-    which spreads the rows of a hot key over many tasks. Null keys match each other, as they do in a grouping.
+    The table is computed once and measured. If it is small it is broadcast. Otherwise both sides are shuffled,
+    with the hot keys salted. Null keys match each other, as they do in a grouping.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
@@ -63,15 +65,24 @@ class Lookup:
         """``rows`` with the table's other columns added; ``how`` is ``"left"`` or ``"inner"``."""
         if self.is_small:
             return _join_null_safe(rows, F.broadcast(self.table), self.on, how)
-        hashable = [column(name) for name, data_type in rows.dtypes if "map<" not in data_type]
-        salted = rows.withColumn(_SALT, F.pmod(F.hash(*hashable), F.lit(SALTS)))
-        copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        hot_keys = F.broadcast(self._hot_keys(rows))
+        rows_with_heat, table_with_heat = (_join_null_safe(df, hot_keys, self.on, "left") for df in (rows, self.table))
+        n_salts = F.coalesce(_SALT, F.lit(1))
+        # The salt is a hash of the row rather than a random number, so a retried task sends it the same way.
+        content = F.hash(*[column(name) for name, data_type in rows.dtypes if "map<" not in data_type])
+        salted = rows_with_heat.withColumn(_SALT, F.pmod(content, n_salts))
+        copies = table_with_heat.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return _join_null_safe(salted, copies.hint("merge"), [*self.on, _SALT], how).drop(_SALT)
 
     def prune(self, rows: DataFrame) -> DataFrame:
         """Skip the rows with other keys if that takes no shuffle. It saves work; it is not a reliable filter."""
         return _join_null_safe(rows, F.broadcast(self.table), self.on, "left_semi") if self.is_small else rows
 
+    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        """The keys that have too many rows for one task, with the number of salts that each needs."""
+        needs = rows.groupBy(*map(column, self.on)).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(_SALT))
+        return materialize(needs.where(F.col(_SALT) > 1).orderBy(F.desc(_SALT)).limit(MAX_HOT_KEYS))
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join a ``Lookup`` that is needed only once."""

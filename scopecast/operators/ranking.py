@@ -48,24 +48,12 @@ def number_rows(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str]
 
 def rank_rows(df: DataFrame, value: str, key: str, group_by: Sequence[str] = ()) -> DataFrame:
     """Number the rows by ``value`` and the unique ``key``, and add ``rank``: 1 plus the rows with a lower value."""
-    numbered = _number_slices(_sorted_slices(df, [value, key], group_by), group_by)
-    # A run of equal values is listed once for each slice it reaches, so that joining it back has no hot key.
-    ties = (
-        numbered.groupBy(*group_by, value)
-        .agg(
-            F.count("*").alias("_tied"),
-            F.min("position").alias("_first"),
-            F.sequence(F.min(_SLICE), F.max(_SLICE)).alias(_SLICE),
-        )
-        .where(F.col("_tied") > 1)
-        .withColumn(_SLICE, F.explode(_SLICE))
-    )
-    run = F.struct(*group_by, value, _SLICE).alias("_run")
+    numbered = number_rows(df, [value, key], group_by)
+    runs = numbered.groupBy(*group_by, value).agg(F.count("*").alias("_tied"), F.min("position").alias("_first"))
     return (
-        numbered.select("*", run)
-        .join(ties.select(run, "_first"), "_run", "left")
+        lookup(numbered, runs.where(F.col("_tied") > 1).drop("_tied"), [*group_by, value])
         .withColumn("rank", F.coalesce("_first", "position") + 1)
-        .drop("_run", "_first", _SLICE)
+        .drop("_first")
     )
 
 

@@ -33,7 +33,7 @@ def sector_level2_features(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs.from_folder(spark, data_dir)
     code = "nace_level_2_code"
     cells = inputs.sectors.where(F.col(code).isNotNull()).groupBy(ENTITY, code).agg(total("revenue_pct").alias("share"))
-    return encode_sparse(inputs.companies.join(cells, ENTITY), code, inputs.sectors).select(
+    return encode_sparse(inputs.companies.join(cells.hint("merge"), ENTITY), code, inputs.sectors).select(
         *COMPANY_KEY,
         F.expr(SECTOR_FAMILY._replace(source=code).name_sql).alias("feature_name"),
         "feature_no",

@@ -117,7 +117,7 @@ def goal_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the train companies' environmental score per level-2 sector, weighted by revenue share."""
     inputs = Inputs.from_folder(spark, data_dir)
-    rows = sector_totals(inputs.sectors, [2]).join(inputs.train, ENTITY)
+    rows = attach(sector_totals(inputs.sectors, [2]), inputs.train, ENTITY, "inner")
     return weighted_average(rows, SECTOR, "environmental_score", "revenue_share")
 
 

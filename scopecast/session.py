@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CONCURRENT_JOBS = 8
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -60,7 +61,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = CONCURRENT_JOBS
 ) -> list[Result]:
     """Apply ``action`` to every item from several threads, so that independent Spark jobs overlap."""
     with ThreadPoolExecutor(at_once) as pool:

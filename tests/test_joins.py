@@ -4,7 +4,7 @@ import pytest
 
 from scopecast.operators import joins
 from scopecast.operators.small import small_frame
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, to_pandas
 
 
 @pytest.fixture
@@ -32,9 +32,20 @@ def test_presence_does_not_multiply_rows(spark, facts):
 @pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
 def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark, monkeypatch, limit, strategy):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     labels = {"hot": "x" * 2000, None: "none"}
     keys = ["hot"] * 200 + [None, "other"]
     table = joins.Lookup(small_frame(spark, labels.items(), "key string, label string"), ["key"])
     joined = table.join(small_frame(spark, enumerate(keys), "id int, key string"))
     assert strategy in plan_of(joined)
     assert rows_of(joined) == [(number, key, labels.get(key)) for number, key in enumerate(keys)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    rows = spark.range(4000).selectExpr("id", "IF(id < 2000, 0, id) AS key")
+    joined = joins.lookup(rows, spark.range(4000).selectExpr("id AS key", "-id AS label"), ["key"], "inner")
+    sizes = to_pandas(joined.selectExpr("spark_partition_id() AS task")).task.value_counts()
+    assert sizes.sum() == 4000 and sizes.max() < 1000
