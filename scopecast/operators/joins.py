@@ -35,7 +35,7 @@ def attach(facts: DataFrame, features: DataFrame, key: str, how: str = "left", f
     clashing = sorted(set(added) & set(facts.columns))
     if clashing:
         raise ValueError(f"Both tables have the columns {clashing}.")
-    # Spark judges an aggregate by the size of its compressed source and would broadcast ones that are far larger.
+    # Spark checks an aggregate by the size of its compressed source and would broadcast ones that are far larger.
     joined = facts.join(features.hint("merge"), key, how)
     if facts.columns[0] != key:
         joined = select_columns(joined, [*facts.columns, *added])

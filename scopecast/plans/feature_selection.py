@@ -1,4 +1,4 @@
-"""Jobs that judge which of the candidate features are worth keeping."""
+"""Jobs that find out which of the candidate features are worth keeping."""
 
 from itertools import combinations
 

@@ -1,4 +1,4 @@
-"""Delivered CSV files that may be damaged, judged line by line.
+"""Delivered CSV files that may be damaged, checked line by line.
 
 The input has one row per line: ``file_id``, ``input_name``, ``line_no`` (from 1) and ``line_text``. Lines are
 parsed where they lie and only each file's header is looked up, so one huge file is as parallel as many small.
@@ -25,7 +25,7 @@ LINE_COLUMNS = ("file_id", "line_no", "input_name")
 _FIELD_KINDS = ("empty", "integer", "decimal", "text")
 
 
-def judge_lines(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
+def check_lines(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
     """Give every non-empty data line of the named tables a ``status`` and, if it is accepted, its typed fields.
 
     The result has the columns of all these tables side by side, and ``line_text`` for rejected lines.
@@ -57,17 +57,17 @@ def judge_lines(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
     )
 
 
-def sort_out(judged: DataFrame, tables: Sequence[str]) -> tuple[dict[str, DataFrame], DataFrame]:
+def sort_out(checked: DataFrame, tables: Sequence[str]) -> tuple[dict[str, DataFrame], DataFrame]:
     """The accepted lines as rows of their tables, and the rejected ones with their place, reason and raw text."""
     is_accepted = F.col("status") == ACCEPTED
-    accepted = {name: judged.where(is_accepted & _is_line_of(name)).select(*SCHEMAS[name].names) for name in tables}
-    return accepted, judged.where(~is_accepted).select(*LINE_COLUMNS, "status", "line_text")
+    accepted = {name: checked.where(is_accepted & _is_line_of(name)).select(*SCHEMAS[name].names) for name in tables}
+    return accepted, checked.where(~is_accepted).select(*LINE_COLUMNS, "status", "line_text")
 
 
-def status_counts(judged: DataFrame) -> DataFrame:
+def status_counts(checked: DataFrame) -> DataFrame:
     """Per file, how many lines got each status."""
     counts = [F.count_if(F.col("status") == status).alias(f"n_{status}") for status in (ACCEPTED, *REJECTIONS)]
-    return judged.groupBy("file_id", "input_name").agg(*counts)
+    return checked.groupBy("file_id", "input_name").agg(*counts)
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

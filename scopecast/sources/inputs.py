@@ -1,4 +1,7 @@
-"""The input tables of a data folder, which holds each as ``<name>.parquet`` or ``<name>.csv``."""
+"""The input tables of a data folder, which holds each as ``<name>.parquet`` or ``<name>.csv``.
+
+Files with other names can stay as they are: a ``file_names.json`` in the folder maps table names to them.
+"""
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
@@ -12,17 +15,23 @@ from scopecast.sources import storage
 from scopecast.sources.csv_files import DIALECT, STRICT_READING, read_csv
 
 FORMATS = ("parquet", "csv")
+FILE_NAMES = "file_names.json"
 # A backlog is worked off in batches of this many files, so that a crash does not lose hours of progress.
 FILES_PER_BATCH = 10_000
 
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """The path and format of a table, which may be one file or a folder of files."""
+    folder = data_dir.rstrip("/")
     for file_format in FORMATS:
-        path = f"{data_dir.rstrip('/')}/{name}.{file_format}"
-        if storage.exists(spark, path):
-            return path, file_format
-    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv.")
+        if storage.exists(spark, f"{folder}/{name}.{file_format}"):
+            return f"{folder}/{name}.{file_format}", file_format
+    if storage.exists(spark, f"{folder}/{FILE_NAMES}"):
+        file_name = storage.read_json(spark, f"{folder}/{FILE_NAMES}").get(name, "")
+        file_format = file_name.rpartition(".")[2]
+        if file_format in FORMATS:
+            return f"{folder}/{file_name}", file_format
+    raise FileNotFoundError(f"{folder} holds no {name}.parquet or {name}.csv, and no {FILE_NAMES} names such a file.")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, multiline: bool = False) -> DataFrame:
@@ -37,14 +46,14 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """A table as a stream of its files, with its declared schema. Files added later arrive as new rows."""
-    _, file_format = find_table(spark, data_dir, name)
+    path, file_format = find_table(spark, data_dir, name)
     reader = spark.readStream.format(file_format).schema(SCHEMAS[name])
     if file_format == "csv":
         reader = reader.options(**DIALECT, **STRICT_READING)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern may also match a single file.
-    return reader.load(f"{data_dir.rstrip('/')}/{name}.{{{file_format}}}")
+    return reader.load(f"{path[:-1]}[{path[-1]}]")
 
 
 def check_stored_schema(spark: SparkSession, data_dir: str, name: str) -> None:

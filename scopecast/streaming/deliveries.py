@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scopecast.operators.small import small_frame
 from scopecast.schema import INPUT_TABLES
 from scopecast.session import materialize
-from scopecast.sources.csv_lines import judge_lines, sort_out, status_counts
+from scopecast.sources.csv_lines import check_lines, sort_out, status_counts
 from scopecast.sources.deliveries import stream_deliveries, with_line_numbers
 from scopecast.sources.storage import output_folder
 from scopecast.sources.versions import SavedTable
@@ -21,9 +21,9 @@ def stream_csv_deliveries(spark: SparkSession, data_dir: str, output_dir: str |
     folder = f"{output_folder(spark, output_dir)}/ingested"
 
     def ingest_batch(lines: DataFrame, batch_id: int) -> None:
-        judged = materialize(judge_lines(with_line_numbers(lines), INPUT_TABLES))
-        accepted, rejected = sort_out(judged, INPUT_TABLES)
-        append_once({**accepted, "quarantine": rejected, "ledger": status_counts(judged)}, folder, batch_id)
+        checked = materialize(check_lines(with_line_numbers(lines), INPUT_TABLES))
+        accepted, rejected = sort_out(checked, INPUT_TABLES)
+        append_once({**accepted, "quarantine": rejected, "ledger": status_counts(checked)}, folder, batch_id)
 
     run_available(stream_deliveries(spark, data_dir), ingest_batch, f"{folder}/_progress")
     ledger = SavedTable(spark, f"{folder}/ledger")

@@ -32,6 +32,7 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a job which depends on the session's time zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)

@@ -1,4 +1,4 @@
-"""Damaged CSV deliveries are judged as a character-by-character reader would judge them."""
+"""Damaged CSV deliveries are checked as a character-by-character reader would check them."""
 
 import math
 import re
@@ -60,7 +60,7 @@ def files_of(data):
         yield file_id, split(first) if first else None, content.query("line_no > 1 and text != ''")
 
 
-def judge(header: list[str] | None, text: str, table: str) -> dict:
+def check(header: list[str] | None, text: str, table: str) -> dict:
     fields, kinds = split(text), {field.name: field.dataType.simpleString() for field in SCHEMAS[table]}
     if header != list(kinds):
         return {"status": "bad_header"}
@@ -72,9 +72,9 @@ def judge(header: list[str] | None, text: str, table: str) -> dict:
     return {"status": "no_id"} if values[0] is None else {"status": "ok", **dict(zip(kinds, values, strict=True))}
 
 
-def judged_lines(data, tables) -> list[dict]:
+def checked_lines(data, tables) -> list[dict]:
     return [
-        {**line, **judge(header, line["text"], line["input_name"])}
+        {**line, **check(header, line["text"], line["input_name"])}
         for _, header, lines in files_of(data)
         for line in lines.to_dict("records")
         if line["input_name"] in tables
@@ -108,14 +108,14 @@ def ledger_of(lines: list[dict]) -> list[tuple]:
         pytest.param(ingestion.ingest_child_csv, CHILD_TABLES, "child_quarantine", id="children"),
     ],
 )
-def test_lines_are_judged_saved_and_quarantined(job, tables, quarantine, data, tmp_path):
-    lines = judged_lines(data, tables)
+def test_lines_are_checked_saved_and_quarantined(job, tables, quarantine, data, tmp_path):
+    lines = checked_lines(data, tables)
     assert_holds(data.run(job, tmp_path), lines)
     assert_saved(data.spark, str(tmp_path), quarantine, tables, lines)
 
 
 def test_streamed_ledger(data):
-    assert_same_rows(data.run(stream_csv_deliveries), ledger_of(judged_lines(data, INPUT_TABLES)))
+    assert_same_rows(data.run(stream_csv_deliveries), ledger_of(checked_lines(data, INPUT_TABLES)))
 
 
 @pytest.fixture
@@ -137,7 +137,7 @@ def test_real_files_give_the_same_lines_as_the_table(spark, generated, tmp_path)
     unmarked = table.assign(line_text=table.line_text.str.removeprefix("\ufeff"))
     assert_same_rows(from_files.drop(columns="file_id"), unmarked.drop(columns="file_id"))
     ledger = to_pandas(stream_csv_deliveries(spark, str(tmp_path))).drop(columns="file_id")
-    assert_same_rows(ledger, [entry[1:] for entry in ledger_of(judged_lines(generated, INPUT_TABLES))])
+    assert_same_rows(ledger, [entry[1:] for entry in ledger_of(checked_lines(generated, INPUT_TABLES))])
 
 
 def test_inferred_types(data):

@@ -50,6 +50,12 @@ def test_a_fault_stops_even_a_read_of_one_column(spark, tmp_path, text, complain
         read_table(spark, str(tmp_path), GOALS).select("entity_id").collect()
 
 
+def test_files_may_keep_their_own_names(spark, tmp_path):
+    (tmp_path / "pledges 2025.csv").write_text("entity_id,sdg_id,sdg_name\n1,13,Climate\n")
+    (tmp_path / "file_names.json").write_text(f'{{"{GOALS}": "pledges 2025.csv"}}')
+    assert rows_of(read_table(spark, str(tmp_path), GOALS)) == [(1, 13, "Climate")]
+
+
 def test_missing_and_mistyped_tables_are_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=GOALS):
         read_table(spark, str(tmp_path), GOALS)
