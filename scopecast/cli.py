@@ -55,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = build_session(request.master)
+    spark = build_session(request.master, dict(request.conf))
     result = job(spark, request.data_dir, **options)
     if request.output:
         path = f"{request.output.rstrip('/')}/results/{request.job}"
@@ -72,7 +72,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--output", help="the folder to keep the result, models and progress in")
-    run.add_argument("--option", type=_option, action="append", default=[], metavar="NAME=VALUE", help="for the job")
+    pairs = {"type": _option, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    run.add_argument("--option", help="a further argument of the job, such as multiline=true", **pairs)
+    run.add_argument("--conf", help="a Spark setting; it takes precedence over the recommended ones", **pairs)
     run.add_argument("--master", help="a Spark master, if not started through spark-submit")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser

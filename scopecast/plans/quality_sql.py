@@ -5,7 +5,7 @@ from scopecast.plans.shared_sql import CLEAN_INPUTS, FEATURE_CELLS
 RULE_BREACHES = f"""WITH {CLEAN_INPUTS},
 company_breaches AS (
     SELECT company_set || '_companies' AS input_name,
-           count(*) FILTER (
+           count(entity_id) FILTER (
                region_code || region_name || country_code || country_name IS NULL
                OR revenue + overall_score + environmental_score + social_score + governance_score IS NULL
                OR (company_set = 'train' AND target_scope_1 + target_scope_2 IS NULL)
@@ -19,7 +19,8 @@ company_breaches AS (
                round(abs(overall_score - 0.45 * environmental_score - 0.30 * social_score - 0.25 * governance_score), 9)
                > 0.001
            ) AS overall_mismatch
-    FROM (SELECT *, count(*) OVER (PARTITION BY entity_id) AS n_with_id FROM companies)
+    FROM unnest(['train', 'holdout']) AS sets(company_set)
+    LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY entity_id) AS n_with_id FROM companies) USING (company_set)
     GROUP BY ALL
 ),
 child_rows AS (
@@ -33,11 +34,14 @@ child_rows AS (
 ),
 child_breaches AS (
     SELECT input_name,
-           count(*) FILTER (entity_id IS NULL OR entity_id NOT IN (SELECT entity_id FROM companies)) AS unknown_company,
-           count(*) - count(DISTINCT row(
+           count(texts) FILTER (entity_id IS NULL OR entity_id NOT IN (SELECT entity_id FROM companies))
+               AS unknown_company,
+           count(texts) - count(DISTINCT row(
                entity_id, CASE WHEN isfinite(amount) THEN amount END, [nullif(text, '') FOR text IN texts]
-           )) AS repeated_row
-    FROM child_rows GROUP BY ALL
+           )) FILTER (texts IS NOT NULL) AS repeated_row
+    FROM unnest(['sector_shares', 'env_activities', 'goal_commitments']) AS tables(input_name)
+    LEFT JOIN child_rows USING (input_name)
+    GROUP BY ALL
 )
 FROM (UNPIVOT company_breaches ON COLUMNS(* EXCLUDE input_name) INTO NAME rule_name VALUE n_breaches)
 UNION ALL

@@ -10,8 +10,17 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# With column pruning Spark would check only the header names that a query happens to use, and no field counts.
-STRICT_READING = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
+READ_OPTIONS = {
+    **DIALECT,
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    # With pruning Spark would check only the header names that a query happens to use, and no field counts.
+    "columnPruning": False,
+    # Python's and C's spellings. Java's "NaN" and "Infinity" are understood anyway.
+    "nanValue": "nan",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False) -> DataFrame:
@@ -20,7 +29,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, m
     Without a schema the types are inferred in an extra pass, which turns a code such as ``01`` into 1.
     ``multiline`` allows line breaks inside quoted fields, at the price that each file is read by one task.
     """
-    reader = spark.read.options(**DIALECT, **STRICT_READING, multiLine=multiline)
+    reader = spark.read.options(**READ_OPTIONS, multiLine=multiline)
     return reader.csv(path, inferSchema=True) if schema is None else reader.csv(path, schema=schema)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scopecast.operators.columns import missing_as_null
 from scopecast.schema import ACTIVITIES, COMPANY_SET, GOALS, HOLDOUT, SCHEMAS, SECTORS, TRAIN, require_schema
 from scopecast.sources import storage
-from scopecast.sources.csv_files import DIALECT, STRICT_READING, read_csv
+from scopecast.sources.csv_files import READ_OPTIONS, read_csv
 
 FORMATS = ("parquet", "csv")
 FILE_NAMES = "file_names.json"
@@ -49,7 +49,7 @@ def stream_table(
     path, file_format = find_table(spark, data_dir, name)
     reader = spark.readStream.format(file_format).schema(SCHEMAS[name])
     if file_format == "csv":
-        reader = reader.options(**DIALECT, **STRICT_READING)
+        reader = reader.options(**READ_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern may also match a single file.

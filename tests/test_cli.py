@@ -14,7 +14,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_run_saves_and_shows_its_result(spark, awkward, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     cli.main(["run", "check_data_rules", awkward.folder, "--output", str(tmp_path)])
     assert "repeated_id" in capsys.readouterr().out
     assert SavedTable(spark, f"{tmp_path}/results/check_data_rules").read().count() == 16

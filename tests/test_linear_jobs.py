@@ -150,7 +150,7 @@ def test_leaving_out_each_country(data):
 def test_errors_by_revenue_decile(data):
     expected = []
     for target, usable in fitting_rows(data.train, data.selected, min_folds=2):
-        rows = usable.assign(error=out_of_fold(usable, data.selected, target) - usable[target])
+        rows = usable.assign(error=out_of_fold(usable, data.selected, target) - usable[target]).dropna(subset="revenue")
         deciles = 1 + 10 * np.arange(len(rows)) // len(rows)
         for decile, part in rows.sort_values(["revenue", "entity_id"]).groupby(deciles):
             sizes = len(part), part.revenue.min(), part.revenue.max()

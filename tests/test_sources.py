@@ -10,7 +10,7 @@ from scopecast.schema import GOALS, SCHEMAS, SECTORS, SchemaError
 from scopecast.session import shared_folder
 from scopecast.sources import submission, versions
 from scopecast.sources.csv_files import read_csv, write_csv
-from scopecast.sources.inputs import check_stored_schema, read_table
+from scopecast.sources.inputs import Inputs, check_stored_schema, read_table
 from scopecast.sources.storage import output_folder
 from scopecast.sources.submission import IncompleteSubmissionError, read_submission, require_complete, write_submission
 from scopecast.sources.versions import SavedTable, latest_version
@@ -30,6 +30,12 @@ def test_csv_text_is_kept_exactly(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path / "again"), table.schema)) == expected
 
 
+def test_other_tools_spellings_of_missing_numbers_are_understood(spark, tmp_path):
+    lines = [f"1,C,x,10,y,{text}" for text in ("nan", "NaN", "inf", "-inf", "Infinity", "")]
+    (tmp_path / f"{SECTORS}.csv").write_text("\n".join([SECTOR_HEADER, *lines]))
+    assert rows_of(Inputs.from_folder(spark, str(tmp_path)).sectors.select("revenue_pct")) == [(None,)] * 6
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "free.csv").write_text("id,revenue,code\n1,1.67E+09,NA\n2,1218100000,EU\n")
     assert [kind for _, kind in read_csv(spark, str(tmp_path / "free.csv")).dtypes] == ["int", "double", "string"]
