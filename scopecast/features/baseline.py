@@ -22,7 +22,7 @@ from scopecast.operators.columns import select_columns
 from scopecast.operators.encoding import Category, Vocabulary, feature_names, make_vocabulary
 from scopecast.operators.joins import attach
 from scopecast.operators.selection import VARIANCE_THRESHOLD, above_variance
-from scopecast.operators.small import collect_small
+from scopecast.operators.small import collect_small, small_frame
 from scopecast.operators.statistics import NO_VALUES, Spread, spread_measures
 from scopecast.schema import ADJUSTMENT, COMPANY_KEY, COMPANY_SET, ENTITY, MEASURES, TARGETS
 from scopecast.session import materialize, run_concurrently
@@ -59,8 +59,10 @@ class Family(NamedTuple):
         return make_vocabulary(codes, self.prefix, self.suffix)
 
 
+# How the features made from codes are named.
 REGION_FAMILY = Family("region_code", "region_code_")
 SECTOR_FAMILY = Family("nace_level_1_code", "sect_", "_pct")
+FINE_SECTOR_FAMILY = Family("nace_level_2_code", "sect_", "_pct")
 GOAL_FAMILY = Family("sdg_id", "sdg_id_")
 
 
@@ -115,13 +117,39 @@ class FeatureSpec:
         return cls(*vocabularies, tuple(content["selected"]))
 
 
+class Tally(NamedTuple):
+    """What is known of a feature from the companies that state a value for it.
+
+    ``n_stated`` counts those with sector rows, per company set, and ``spread`` describes the train ones' values.
+    ``in_train`` says whether any train company states it, with or without sector rows.
+    """
+
+    in_train: bool
+    n_stated: Mapping[str, int]
+    spread: Spread
+
+
 @dataclass(frozen=True)
 class FeatureTables:
-    """The features of all train and holdout companies, computed once, with their spread over the train table."""
+    """The features of all train and holdout companies, computed once.
+
+    ``joined`` has the companies with their ``child_sums``, and ``census`` what one scan found out per feature name.
+    """
 
     spec: FeatureSpec
-    spreads: Mapping[str, Spread]
     joined: DataFrame
+    census: Mapping[str, Tally]
+
+    @cached_property
+    def spreads(self) -> dict[str, Spread]:
+        """The spread of every candidate over the train table, by its column."""
+        stated = {column: self.census[name].spread for column, name in self.spec.candidates.items()}
+        return {column: part if column in MEASURES else part.padded(self.n_train) for column, part in stated.items()}
+
+    @property
+    def n_train(self) -> int:
+        """The number of rows in ``train``."""
+        return self.census["revenue"].n_stated["train"]
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -148,6 +176,22 @@ class FeatureTables:
         """All companies to estimate; those without sector rows have 0 for every sector."""
         return self.rows.where(f"{COMPANY_SET} = 'holdout'")
 
+    def cells(self) -> DataFrame:
+        """The candidates of the ``kept`` companies as ``company_set``, ``feature_name``, ``value`` and ``weight``.
+
+        The zeros that the maps leave out are one weighted row per feature, which spares most of the rows.
+        """
+        kept = self.joined.where(f"{HAS_SECTORS} AND {COMPANY_SET} IS NOT NULL")
+        stated = _stated_features(kept).selectExpr(COMPANY_SET, "key AS feature_name", "value", "1L AS weight")
+        unseen_regions = sorted(self.census.keys() - self.spec.candidates.values())
+        zeros = [
+            (company_set, name, 0.0, n_companies - tally.n_stated[company_set])
+            for company_set, n_companies in self.census["revenue"].n_stated.items()
+            for name, tally in self.census.items()
+        ]
+        rows = stated.union(small_frame(kept.sparkSession, zeros, stated.schema))
+        return rows.where((F.col("weight") > 0) & ~F.col("feature_name").isin(unseen_regions))
+
     def selecting(self, columns: Iterable[str]) -> "FeatureTables":
         """The same companies with another choice among the candidate features."""
         return replace(self, spec=replace(self.spec, selected=tuple(columns)))
@@ -201,12 +245,13 @@ def build_candidates(inputs: Inputs, carry: Sequence[str] = (), sums: DataFrame
     sums = child_sums(inputs) if sums is None else sums
     # The outer join keeps the ids that are no company: their codes belong to the vocabularies too.
     joined = materialize(companies.join(sums, ENTITY, "full"))
-    found = _training_spreads(joined)
+    census = _take_census(joined)
     spec = FeatureSpec(
-        REGION_FAMILY.vocabulary(found), SECTOR_FAMILY.vocabulary(found), GOAL_FAMILY.vocabulary(found, int)
+        regions=REGION_FAMILY.vocabulary(name for name, tally in census.items() if tally.in_train),
+        sectors=SECTOR_FAMILY.vocabulary(census),
+        goals=GOAL_FAMILY.vocabulary(census, int),
     )
-    spreads = {column: found[name] for column, name in spec.candidates.items()}
-    return FeatureTables(spec, spreads, joined).selecting(spec.candidates)
+    return FeatureTables(spec, joined, census).selecting(spec.candidates)
 
 
 def build_features(
@@ -225,8 +270,7 @@ def save_features(tables: FeatureTables, path: str, **notes) -> None:
         "holdout": select_columns(tables.holdout, [*spec.selected, ENTITY]),
     }
     schemas = {name: frame.schema.jsonValue() for name, frame in frames.items()}
-    n_train = tables.spreads[ADJUSTMENT].n_values
-    with new_version(spark, path, spec=spec.to_json(), n_train=n_train, schemas=schemas, **notes) as folder:
+    with new_version(spark, path, spec=spec.to_json(), n_train=tables.n_train, schemas=schemas, **notes) as folder:
         run_concurrently(spark, lambda name: frames[name].write.parquet(f"{folder}/{name}"), frames)
 
 
@@ -240,24 +284,28 @@ def load_features(spark: SparkSession, path: str) -> SavedFeatures:
     return SavedFeatures(FeatureSpec.from_json(notes["spec"]), notes["n_train"], **frames)
 
 
-def _training_spreads(joined: DataFrame) -> dict[str, Spread]:
-    """Every candidate's spread over the train table, by name.
-
-    Regions are candidates if a train company has them; sectors and goals if any row of their table has them.
-    """
-    is_train = f"{COMPANY_SET} = 'train'"
-    facts = {literal(name): name for name in MEASURES} | {f"IF({is_train}, {REGION_FAMILY.name_sql}, NULL)": "1D"}
+def _stated_features(joined: DataFrame) -> DataFrame:
+    """One row, with ``key`` and ``value``, for each fact, the region and each child sum of every company."""
+    facts = {literal(name): name for name in MEASURES} | {REGION_FAMILY.name_sql: "1D"}
     own = ", ".join(f"named_struct('key', {name}, 'value', {value})" for name, value in facts.items())
-    measured = (
-        joined.selectExpr(
-            f"{is_train} AND {HAS_SECTORS} AS counted",
-            f"inline(concat(array({own}), coalesce(map_entries({SUMS}), array())))",
-        )
-        .selectExpr("key", "counted", "IF(counted, value, NULL) AS value")
+    entries = f"inline(concat(array({own}), coalesce(map_entries({SUMS}), array())))"
+    return joined.selectExpr(COMPANY_SET, HAS_SECTORS, entries).where("key IS NOT NULL")
+
+
+def _take_census(joined: DataFrame) -> dict[str, Tally]:
+    tallies = (
+        _stated_features(joined)
+        .selectExpr("key", HAS_SECTORS, f"{COMPANY_SET} = 'train' AS is_train", "value")
+        .withColumn("value", F.expr(f"IF({HAS_SECTORS} AND is_train, value, NULL)"))
         .groupBy("key")
-        .agg(F.expr("count_if(counted)"), *spread_measures())
+        .agg(
+            F.expr("count_if(is_train) > 0"),
+            F.expr(f"count_if({HAS_SECTORS} AND is_train)"),
+            F.expr(f"count_if({HAS_SECTORS} AND NOT is_train)"),
+            *spread_measures(),
+        )
     )
-    rows = collect_small(measured.where("key IS NOT NULL"), MAX_CANDIDATES, "candidate features")
-    n_train = max((n_entries for _, n_entries, *_ in rows), default=0)
-    spreads = dict.fromkeys([*MEASURES, ADJUSTMENT], NO_VALUES) | {name: Spread(*figures) for name, _, *figures in rows}
-    return {name: spread if name in MEASURES else spread.padded(n_train) for name, spread in spreads.items()}
+    census = dict.fromkeys([*MEASURES, ADJUSTMENT], Tally(False, {"train": 0, "holdout": 0}, NO_VALUES))
+    for name, in_train, n_train, n_holdout, *spread in collect_small(tallies, MAX_CANDIDATES, "candidate features"):
+        census[name] = Tally(in_train, {"train": n_train, "holdout": n_holdout}, Spread(*spread))
+    return census

@@ -31,14 +31,10 @@ def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return select_columns(df, [name for name in df.columns if name not in names])
 
 
-def names_matching(names: Iterable[str], pattern: str) -> list[str]:
-    """The names in which the pattern is found. Unlike with ``colRegex``, a part suffices and case matters."""
-    return [name for name in names if re.search(pattern, name)]
-
-
 def select_by_regex(df: DataFrame, pattern: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns ``keep``, then those in whose name the pattern is found."""
-    return select_columns(df, list(dict.fromkeys([*keep, *names_matching(df.columns, pattern)])))
+    """The columns ``keep``, then those in whose name the pattern is found. Unlike in ``colRegex``, case matters."""
+    found = [name for name in df.columns if name not in keep and re.search(pattern, name)]
+    return select_columns(df, [*keep, *found])
 
 
 def select_by_substring(df: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from scopecast.functions.sql_text import column, quote
 from scopecast.operators.columns import fill_null, require_columns, select_columns
-from scopecast.session import materialize
+from scopecast.session import broadcast_limit, materialize
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # A key with more rows than this is spread over several tasks. Beyond the hottest keys, each has under 0.1% of all.
 ROWS_PER_SALT = 1_000_000
 MAX_HOT_KEYS = 1_000
@@ -50,8 +49,8 @@ def presence_flag(facts: DataFrame, child: DataFrame, key: str, name: str) -> Da
 class Lookup:
     """A table with one row per key, ready to be joined onto rows whose keys may be heavily skewed.
 
-    The table is computed once and measured. If it is small it is broadcast. Otherwise both sides are shuffled,
-    with the hot keys salted. Null keys match each other, as they do in a grouping.
+    The table is computed once and measured. Within the session's broadcast threshold it is broadcast. Otherwise
+    both sides are shuffled, with the hot keys salted. Null keys match each other, as they do in a grouping.
     """
 
     def __init__(self, table: DataFrame, on: Sequence[str]):
@@ -59,7 +58,7 @@ class Lookup:
         self.table = materialize(table)
         self.on = list(on)
         self.n_rows, n_bytes = self.table.selectExpr("count(*)", f"coalesce(sum({_row_bytes(table)}), 0)").first()
-        self.is_small = n_bytes <= MAX_BROADCAST_BYTES
+        self.is_small = n_bytes <= broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` with the table's other columns added; ``how`` is ``"left"`` or ``"inner"``."""

@@ -38,12 +38,16 @@ def index_rows(df: DataFrame) -> tuple[DataFrame, int]:
 
 def number_in_place(df: DataFrame, group_by: Sequence[str], piece: str) -> DataFrame:
     """``number_rows`` without the sort, for groups that lie in ordered pieces, such as the blocks of a file."""
-    return _number_slices(_frozen_slices(df).withColumn(_SLICE, F.col(piece)), group_by).drop(_SLICE)
+    return _number_slices(_frozen_slices(df).withColumn(_SLICE, F.col(piece)), group_by)
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
     """Add ``position`` (from 0, within the group) and ``group_size``. ``order_by`` should end in a unique key."""
-    return _number_slices(_sorted_slices(df, order_by, group_by), group_by).drop(_SLICE)
+    ordered = _sorted(df, [*group_by, *order_by])
+    if group_by:
+        return _number_slices(_frozen_slices(ordered), group_by)
+    numbered, n_rows = index_rows(ordered)
+    return numbered.withColumn("group_size", F.lit(n_rows).cast("bigint"))
 
 
 def rank_rows(df: DataFrame, value: str, key: str, group_by: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +65,7 @@ def running_totals(
     df: DataFrame, order_by: Sequence[str], sums: Mapping[str, str], group_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add, for each ``{name: column}`` of ``sums``, the column's total up to and including the row."""
-    sliced = _sorted_slices(df, order_by, group_by)
+    sliced = _frozen_slices(_sorted(df, [*group_by, *order_by]))
     per_slice = sliced.groupBy(*group_by, _SLICE).agg(*[F.sum(source).alias(name) for name, source in sums.items()])
     slices_so_far = _so_far(group_by, [_SLICE])
     carried = per_slice.select(
@@ -129,9 +133,8 @@ def _so_far(group_by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _sorted_slices(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str]) -> DataFrame:
-    keys = [*group_by, *order_by]
-    return _frozen_slices(df.repartitionByRange(*keys).sortWithinPartitions(*keys))
+def _sorted(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def _frozen_slices(df: DataFrame) -> DataFrame:
@@ -154,5 +157,5 @@ def _number_slices(sliced: DataFrame, group_by: Sequence[str]) -> DataFrame:
     return (
         lookup(sliced, offsets, [*group_by, _SLICE], "inner")
         .withColumn("position", F.col("_place") + F.col("_offset"))
-        .drop("_place", "_offset")
+        .drop("_place", "_offset", _SLICE)
     )

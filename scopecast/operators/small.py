@@ -36,6 +36,6 @@ def arrow_table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A few tuples as a DataFrame of one partition, which Spark can read without starting Python workers."""
+    """A few tuples as a DataFrame that Spark can read without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(arrow_table(rows, to_arrow_schema(struct)), struct).coalesce(1)
+    return spark.createDataFrame(arrow_table(rows, to_arrow_schema(struct)), struct)

@@ -10,10 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scopecast.functions.aggregates import weighted_mean
+from scopecast.functions.aggregates import total, weight_used, weighted_mean
 from scopecast.functions.sql_text import column, literal, quote
-from scopecast.functions.values import settled
-from scopecast.operators.columns import feature_name, missing_as_null, replace_columns, stack, to_long
+from scopecast.operators.columns import complete_rows, feature_name, missing_as_null, replace_columns, stack, to_long
 from scopecast.operators.joins import Lookup
 from scopecast.operators.ranking import running_totals
 from scopecast.operators.small import collect_small
@@ -55,12 +54,12 @@ def spread_measures() -> list[Column]:
 
 
 def describe_cells(
-    df: DataFrame, features: Features, measures: Sequence[Column], by: Sequence[str] = (), using: Sequence[str] = ()
+    df: DataFrame, features: Features, measures: Sequence[Column], using: Sequence[str] = ()
 ) -> DataFrame:
-    """Per feature and ``by`` group, aggregates of its ``value``, which may also refer to the columns ``using``."""
+    """Per feature, aggregates of its ``value``, which may also refer to the columns ``using``."""
     names = features.values() if isinstance(features, Mapping) else features
-    cells = to_long(missing_as_null(df), [*by, *using], features)
-    return cells.groupBy("feature_no", *by).agg(*measures).select(feature_name(names), "*")
+    cells = to_long(missing_as_null(df), using, features)
+    return cells.groupBy("feature_no").agg(*measures).select(feature_name(names), "*")
 
 
 def column_variance(df: DataFrame, features: Features) -> DataFrame:
@@ -102,30 +101,22 @@ def target_correlations(df: DataFrame, features: Features, targets: Sequence[str
     return stack(described, ["feature_name", "feature_no"], "target_name", per_target)
 
 
-def distribution_drift(
-    df: DataFrame, features: Features, label: str, first: str, second: str, sums: Sequence[str] = ()
-) -> DataFrame:
-    """Compare each feature between the rows whose ``label`` is ``first`` and those where it is ``second``.
+def distribution_drift(cells: DataFrame, label: str, first: str, second: str) -> DataFrame:
+    """Compare each feature between the cells whose ``label`` is ``first`` and those where it is ``second``.
 
-    Gives ``n_<label>`` and ``mean_<label>`` for both sides, and the exact Kolmogorov-Smirnov ``ks_distance``.
-    Equal values are counted before anything is sorted, so an indicator costs two rows however long the table.
-    The features named in ``sums`` are rounded first, so that the order of addition cannot part equal values.
+    A cell has a ``feature_name``, a ``value`` and a ``weight``, the number of rows it stands for. The result has
+    ``n_<label>`` and ``mean_<label>`` for both sides, and the exact Kolmogorov-Smirnov ``ks_distance``. Equal
+    values are counted before anything is sorted, so an indicator costs two rows however long the table.
     """
-    sides = (first, second)
-    names = features.values() if isinstance(features, Mapping) else features
-    is_sum = F.col("feature_no").isin([place for place, name in enumerate(features) if name in sums])
-    counts = materialize(
-        to_long(missing_as_null(df), [label], features)
-        .groupBy("feature_no", F.when(is_sum, settled("value")).otherwise(F.col("value")).alias("value"))
-        .agg(*[F.count_if(column(label) == side).alias(side) for side in sides])
-    )
-    has_value = F.col("value").isNotNull()
-    totals = counts.groupBy("feature_no").agg(
-        *[F.sum(F.when(has_value, F.col(side)).otherwise(0)).alias(f"n_{side}") for side in sides],
+    sides, feature = (first, second), ["feature_name"]
+    weights = [total(F.when(column(label) == side, F.col("weight"))).alias(side) for side in sides]
+    counts = materialize(cells.groupBy(*feature, "value").agg(*weights))
+    totals = counts.groupBy(*feature).agg(
+        *[weight_used("value", side).alias(f"n_{side}") for side in sides],
         *[weighted_mean("value", side).alias(f"mean_{side}") for side in sides],
     )
-    summary = Lookup(totals, ["feature_no"])
-    steps = running_totals(counts.where(has_value), ["value"], {f"to_{side}": side for side in sides}, ["feature_no"])
+    summary = Lookup(totals, feature)
+    steps = running_totals(complete_rows(counts, ["value"]), ["value"], {f"to_{side}": side for side in sides}, feature)
     reached = [F.try_divide(f"to_{side}", f"n_{side}") for side in sides]
-    gaps = summary.join(steps).groupBy("feature_no").agg(F.max(F.abs(reached[0] - reached[1])).alias("ks_distance"))
-    return summary.table.join(gaps, "feature_no", "left").select(feature_name(names), "*").drop("feature_no")
+    gaps = summary.join(steps).groupBy(*feature).agg(F.max(F.abs(reached[0] - reached[1])).alias("ks_distance"))
+    return summary.table.join(gaps, feature, "left")

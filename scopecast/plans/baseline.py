@@ -15,7 +15,7 @@ from scopecast.session import materialize
 from scopecast.sources.inputs import Inputs
 from scopecast.sources.storage import output_folder
 from scopecast.sources.submission import require_complete, write_submission
-from scopecast.sources.versions import save_table
+from scopecast.sources.versions import save_rows
 
 # Where each result lies within an output folder.
 FEATURES = "features"
@@ -126,7 +126,7 @@ def save_fold_scores(saved: SavedFeatures, path: str, **notes) -> DataFrame:
         rows += [(target, score.fold, score.n_scored, score.rmse, *mean_and_spread(scores)) for score in scores]
     schema = "target_name string, fold int, n_scored bigint, rmse double, mean_rmse double, std_rmse double"
     left_out = report_left_out(saved.n_train, {target: folds[target].whole.n_rows for target in folds})
-    return save_table(small_frame(saved.train.sparkSession, rows, schema), path, left_out=left_out, **notes)
+    return save_rows(saved.train.sparkSession, rows, schema, path, left_out=left_out, **notes)
 
 
 def fit_and_save(saved: SavedFeatures, path: str, **notes) -> EmissionsModel:

@@ -1,6 +1,6 @@
 """Jobs that estimate a company's emissions from the reporting companies most like it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopecast.features.baseline import build_features
@@ -20,13 +20,13 @@ from scopecast.schema import COMPANY_KEY, COMPANY_SET, ENTITY, TARGETS
 from scopecast.session import materialize
 from scopecast.sources.inputs import Inputs
 
-# Peer groups from the closest to the widest, with the columns on which their members agree.
-PEER_LEVELS = {
-    "sector_2_country": ("sector_2", "country_code"),
-    "sector_2": ("sector_2",),
-    "sector_1": ("sector_1",),
-    "all": (),
-}
+# Peer groups from the closest to the widest, with SQL for the sector and the country on which their members agree.
+PEER_LEVELS = (
+    ("sector_2_country", "sector_2", "country_code"),
+    ("sector_2", "sector_2", "'any'"),
+    ("sector_1", "sector_1", "'any'"),
+    ("all", "'any'", "'any'"),
+)
 MIN_PEERS = 10
 SECTOR_MODEL_FEATURES = ("revenue", "environmental_score")
 MIN_SECTOR_ROWS = 30
@@ -43,7 +43,7 @@ def peer_median_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
         *COMPANY_KEY, "country_code", "revenue", *[intensity_of(target).alias(target) for target in TARGETS]
     )
     companies = materialize(attach(facts, sectors, ENTITY))
-    group = ["target_name", "closeness", "first_code", "second_code"]
+    group = ["target_name", "closeness", "sector", "country"]
     medians = exact_median(_peer_groups(companies.where(F.col(COMPANY_SET) == "train")), "intensity", group)
 
     offers = lookup(_peer_groups(companies.where(F.col(COMPANY_SET) == "holdout")), medians, group)
@@ -107,13 +107,11 @@ def nearest_reporting_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _peer_groups(companies: DataFrame) -> DataFrame:
     """One row per company, target and peer group that it belongs to. A missing code rules the group out."""
-
-    def codes(columns: tuple[str, ...]) -> dict[str, Column]:
-        first, second, *_ = *map(F.col, columns), F.lit(""), F.lit("")
-        return {"first_code": first, "second_code": second}
-
-    levels = {place: {"peer_level": F.lit(name), **codes(PEER_LEVELS[name])} for place, name in enumerate(PEER_LEVELS)}
+    levels = {
+        closeness: {"peer_level": F.lit(name), "sector": F.expr(sector), "country": F.expr(country)}
+        for closeness, (name, sector, country) in enumerate(PEER_LEVELS)
+    }
     stacked = stack(companies, [ENTITY, "revenue", *TARGETS], "closeness", levels)
-    grouped = stacked.dropna(subset=["first_code", "second_code"])
+    grouped = complete_rows(stacked, ["sector", "country"])
     ids = [name for name in grouped.columns if name not in TARGETS]
     return stack(grouped, ids, "target_name", {target: {"intensity": F.col(target)} for target in TARGETS})

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from scopecast.features.baseline import build_candidates, build_features
 from scopecast.features.sizes import SIZES
-from scopecast.functions.aggregates import varies
+from scopecast.functions.aggregates import total, varies, weighted_mean
 from scopecast.functions.sql_text import literal_array
 from scopecast.functions.values import non_negative, or_unknown, settled
-from scopecast.operators.columns import names_matching, stack, to_long
-from scopecast.operators.statistics import describe_cells, standardize
+from scopecast.operators.columns import stack, to_long
+from scopecast.operators.statistics import standardize
 from scopecast.schema import COMPANY_KEY, COMPANY_SET, ENTITY
 from scopecast.sources.inputs import Inputs
 
@@ -27,18 +27,15 @@ DISTINCT_ERROR = 0.02
 def feature_family_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the region, sector and goal features by name pattern and summarize them for train and holdout."""
     tables = build_candidates(Inputs.from_folder(spark, data_dir))
-    candidates = tables.spec.candidates
-    patterns = {column: pattern for pattern in FAMILY_PATTERNS for column in names_matching(candidates, pattern)}
-    measures = [
-        F.count("*").alias("n_companies"),
-        F.count_if(settled("value") != 0).alias("n_nonzero"),
-        F.avg("value").alias("mean_value"),
+    profile = tables.cells().groupBy("feature_name", COMPANY_SET).agg(
+        F.sum("weight").alias("n_companies"),
+        total(F.when(settled("value") != 0, F.col("weight"))).alias("n_nonzero"),
+        weighted_mean("value", "weight").alias("mean_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-    ]
-    profile = describe_cells(tables.kept, {column: candidates[column] for column in patterns}, measures, [COMPANY_SET])
-    pattern = literal_array(patterns.values(), "string")[F.col("feature_no")]
-    return profile.select(pattern.alias("name_pattern"), "*").drop("feature_no")
+    )
+    patterns = F.filter(literal_array(FAMILY_PATTERNS, "string"), lambda pattern: F.rlike("feature_name", pattern))
+    return profile.select(F.explode(patterns).alias("name_pattern"), "*")
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

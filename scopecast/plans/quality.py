@@ -10,18 +10,18 @@ from scopecast.features.scores import BEST_SCORE, WORST_SCORE, weighted_score
 from scopecast.functions.values import settled
 from scopecast.operators.aggregation import group_sum
 from scopecast.operators.columns import stack
-from scopecast.operators.encoding import encode_sparse, feature_names
+from scopecast.operators.encoding import encode_sparse
 from scopecast.operators.joins import Lookup
 from scopecast.operators.small import small_frame
 from scopecast.operators.statistics import distribution_drift
 from scopecast.schema import (
     ACTIVITIES,
-    ADJUSTMENT,
     COMPANY_SET,
     ENTITY,
     GOALS,
     HOLDOUT,
     INPUT_TABLES,
+    MEASURES,
     SCORES,
     SECTORS,
     TRAIN,
@@ -76,9 +76,9 @@ def holdout_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_holdout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, feature by feature, how far the companies to estimate differ from those the models learn from."""
-    tables = build_candidates(Inputs.from_folder(spark, data_dir))
-    sums = [*feature_names(tables.spec.sectors), ADJUSTMENT]
-    return distribution_drift(tables.kept, tables.spec.candidates, COMPANY_SET, "train", "holdout", sums)
+    cells = build_candidates(Inputs.from_folder(spark, data_dir)).cells()
+    comparable = F.when(F.col("feature_name").isin(*MEASURES), F.col("value")).otherwise(settled("value"))
+    return distribution_drift(cells.withColumn("value", comparable), COMPANY_SET, "train", "holdout")
 
 
 def find_offenders(inputs: Inputs, share_total: float = 1.0) -> tuple[list[tuple[str, str]], DataFrame]:

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.features.baseline import SECTOR_FAMILY
+from scopecast.features.baseline import FINE_SECTOR_FAMILY
 from scopecast.features.sectors import diversification, dominant_sectors, sector_mixes
 from scopecast.functions.aggregates import total
 from scopecast.functions.sparse import dot
@@ -19,7 +19,7 @@ from scopecast.schema import COMPANY_KEY, COMPANY_SET, ENTITY
 from scopecast.session import materialize
 from scopecast.sources.inputs import Inputs
 from scopecast.sources.storage import output_folder
-from scopecast.sources.versions import SavedTable
+from scopecast.sources.versions import save_rows
 
 N_CLUSTERS = 8
 N_COMPONENTS = 5
@@ -31,11 +31,11 @@ def sector_level2_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Only occupied cells are returned, so the result grows with the sector rows and not with the sector list.
     """
     inputs = Inputs.from_folder(spark, data_dir)
-    code = "nace_level_2_code"
+    code = FINE_SECTOR_FAMILY.source
     cells = inputs.sectors.where(F.col(code).isNotNull()).groupBy(ENTITY, code).agg(total("revenue_pct").alias("share"))
     return encode_sparse(inputs.companies.join(cells.hint("merge"), ENTITY), code, inputs.sectors).select(
         *COMPANY_KEY,
-        F.expr(SECTOR_FAMILY._replace(source=code).name_sql).alias("feature_name"),
+        F.expr(FINE_SECTOR_FAMILY.name_sql).alias("feature_name"),
         "feature_no",
         F.col("share").alias("revenue_share"),
     )
@@ -57,9 +57,8 @@ def sector_mix_clusters(spark: SparkSession, data_dir: str, output_dir: str | No
     mixes = materialize(mixes)
     centres = fit_centres(mixes, ENTITY, "mix", len(codes), N_CLUSTERS)
     weights = [(cluster, codes[place], weight) for (cluster, place), weight in np.ndenumerate(centres)]
-    SavedTable(spark, f"{output_folder(spark, output_dir)}/cluster_centres").replace(
-        small_frame(spark, weights, "cluster_id int, nace_level_1_code string, weight double")
-    )
+    schema = "cluster_id int, nace_level_1_code string, weight double"
+    save_rows(spark, weights, schema, f"{output_folder(spark, output_dir)}/cluster_centres")
     return assign_clusters(mixes, "mix", centres).select(
         ENTITY, F.array_size("mix").cast("bigint").alias("n_sectors"), "cluster_id", "squared_distance"
     )

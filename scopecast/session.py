@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import re
 import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,6 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 8
@@ -60,6 +62,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows to be broadcast; negative if it allows none."""
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", spark.conf.get(BROADCAST_SETTING).strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where it survives the loss of any executor."""
     shared_folder(df.sparkSession)

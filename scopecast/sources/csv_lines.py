@@ -30,7 +30,7 @@ def check_lines(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
 
     The result has the columns of all these tables side by side, and ``line_text`` for rejected lines.
     """
-    header_of = _per_table({name: F.lit(name) for name in tables}, _has_columns_of)
+    header_of = F.coalesce(*[F.when(_has_columns_of(name), name) for name in tables])
     headers = _header_fields(lines).select("file_id", header_of.alias("header_of"))
     rows = lookup(_data_fields(lines.where(F.col("input_name").isin(*tables))), headers, ["file_id"])
 
@@ -41,7 +41,7 @@ def check_lines(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
     unreadable = [
         F.expr(f"{name}_text != '' AND {name} IS NULL") for name, kind in types.items() if kind != StringType()
     ]
-    n_columns = _per_table({name: F.lit(len(SCHEMAS[name])) for name in tables})
+    n_columns = F.coalesce(*[F.when(_is_line_of(name), len(SCHEMAS[name])) for name in tables])
     status = (
         F.when(~F.col("header_of").eqNullSafe(F.col("input_name")), "bad_header")
         .when(~F.array_size("fields").eqNullSafe(n_columns), "bad_shape")
@@ -122,10 +122,6 @@ def _has_columns_of(table: str) -> Column:
     return F.col("fields") == literal_array(SCHEMAS[table].names, "string")
 
 
-def _per_table(values: dict[str, Column], applies=_is_line_of) -> Column:
-    return F.coalesce(*[F.when(applies(table), value) for table, value in values.items()])
-
-
 def _field_text(name: str, tables: Sequence[str]) -> Column:
     """The text of the named column, wherever the line's table has it."""
     layouts = {table: SCHEMAS[table].names for table in tables}

@@ -6,7 +6,7 @@ run cannot damage an earlier result. A location is meant to have one writer at a
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scopecast.operators.small import small_frame
 from scopecast.sources import storage
 
 MARKER = "_complete.json"
@@ -143,6 +144,11 @@ def save_table(df: DataFrame, path: str, **notes) -> DataFrame:
     return table.read()
 
 
+def save_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str, path: str, **notes) -> DataFrame:
+    """Replace the table at ``path`` by a few tuples, without making a file for each, and return it as saved."""
+    return save_table(small_frame(spark, rows, schema).hint("rebalance"), path, **notes)
+
+
 def _numbers(spark: SparkSession, path: str) -> list[int]:
     return [int(name[1:]) for name in storage.list_names(spark, path) if _VERSION_NAME.fullmatch(name)]
 

@@ -6,12 +6,13 @@ The child tables stand still during a run, so they are summed once rather than a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.features.baseline import HAS_SECTORS, add_features, build_features, child_sums
+from scopecast.features.baseline import HAS_SECTORS, FeatureSpec, add_features, build_features, child_sums
 from scopecast.features.sizes import on_log_scale
 from scopecast.models.emissions import EmissionsModel
 from scopecast.models.linear import LinearModel, slope_table
 from scopecast.models.moments import Moments, target_moments
 from scopecast.operators.columns import missing_as_null
+from scopecast.operators.joins import Lookup
 from scopecast.operators.small import small_frame
 from scopecast.schema import ENTITY, HOLDOUT, TARGETS, TRAIN
 from scopecast.session import materialize
@@ -32,7 +33,7 @@ def stream_score_holdout(spark: SparkSession, data_dir: str, output_dir: str | N
     model = EmissionsModel.load_or_fit(inputs, f"{folder}/model", sums)
 
     def score_batch(companies: DataFrame, batch_id: int) -> None:
-        rows = add_features(missing_as_null(companies), sums, model.spec)
+        rows = _with_features(companies, sums, model.spec)
         scored = materialize(model.predict(rows, ENTITY, HAS_SECTORS))
         outputs = {
             "predictions": scored.where(HAS_SECTORS).drop(HAS_SECTORS),
@@ -66,7 +67,7 @@ def stream_refit_model(spark: SparkSession, data_dir: str, output_dir: str | Non
         if batch_id <= published["batch_id"]:
             return
         summaries = {target: Moments.from_bytes(bytes.fromhex(text)) for target, text in published["summaries"].items()}
-        rows = on_log_scale(add_features(missing_as_null(companies), sums, spec).where(HAS_SECTORS))
+        rows = on_log_scale(_with_features(companies, sums, spec).where(HAS_SECTORS))
         for target, arrived in target_moments(rows, spec.selected, TARGETS).items():
             summaries[target] = Moments.merge([summaries.get(target), arrived])
         models = {target: LinearModel.fit(moments, spec.selected) for target, moments in summaries.items()}
@@ -75,3 +76,9 @@ def stream_refit_model(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     run_available(stream_table(spark, data_dir, TRAIN), refit, f"{path}/_progress")
     return slope_table(spark, EmissionsModel.load(spark, path).models, spec.names.values())
+
+
+def _with_features(batch: DataFrame, sums: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """A batch of companies with their features. A small batch picks its sums out without shuffling the rest."""
+    arrived = Lookup(batch.select(ENTITY), [ENTITY])
+    return add_features(missing_as_null(batch), arrived.prune(sums), spec)

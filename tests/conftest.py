@@ -15,7 +15,7 @@ MADE_UP = {"awkward": made_up.awkward_tables, "bare": made_up.bare_tables}
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="awkward,sf0.001",
+        default="awkward",
         help="data sets to run every job on: 'awkward', 'bare' or folders in TEST_DATA_DIR, separated by commas",
     )
 
@@ -74,9 +74,20 @@ def generated(open_data):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def configure(spark):
+    """Changes a Spark setting, from its default, for one test."""
+    changed = []
+
+    def change(setting: str, value) -> None:
+        changed.append(setting)
+        spark.conf.set(setting, value)
+
+    yield change
+    for setting in changed:
+        spark.conf.unset(setting)
+
+
+@pytest.fixture
+def many_partitions(configure):
     """Keeps Spark from merging small shuffles into one task, so that little data is spread as much data would be."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)

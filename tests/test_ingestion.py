@@ -1,9 +1,5 @@
-"""Damaged CSV deliveries are checked as a character-by-character reader would check them."""
+"""Damaged CSV deliveries get the verdicts of a character-by-character reader."""
 
-import math
-import re
-
-import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,94 +8,12 @@ from pyspark.sql import functions as F
 from scopecast.functions.csv_text import split_fields
 from scopecast.operators.small import small_frame
 from scopecast.plans import ingestion
-from scopecast.schema import CHILD_TABLES, COMPANY_TABLES, INPUT_TABLES, SCHEMAS
+from scopecast.schema import CHILD_TABLES, COMPANY_TABLES, INPUT_TABLES
 from scopecast.sources.deliveries import read_deliveries
-from scopecast.sources.versions import SavedTable
 from scopecast.streaming.deliveries import stream_csv_deliveries
+from tests.csv_by_hand import assert_holds, assert_saved, checked_lines, files_of, ledger_of, read_value, split
 from tests.support import assert_same_rows, to_pandas
 
-STATUSES = ["ok", "bad_header", "bad_shape", "bad_value", "no_id"]
-BITS = {"int": 32, "bigint": 64}
-
-
-def split(line: str) -> list[str] | None:
-    fields, state = [""], "start"
-    for character in line:
-        if state == "quoted":
-            state = "closed" if character == '"' else state
-            fields[-1] += "" if character == '"' else character
-        elif character == ",":
-            fields, state = [*fields, ""], "start"
-        elif character == '"' and state != "plain":
-            fields[-1] += '"' if state == "closed" else ""
-            state = "quoted"
-        elif character == '"' or state == "closed":
-            return None
-        else:
-            fields[-1] += character
-            state = "plain"
-    return None if state == "quoted" else fields
-
-
-def read_value(text: str, kind: str):
-    """The field's value, or ``None`` if it is empty or does not fit the type."""
-    if kind in BITS:
-        limit = 2 ** (BITS[kind] - 1)
-        return int(text) if re.fullmatch("[+-]?[0-9]+", text) and -limit <= int(text) < limit else None
-    if kind == "double":
-        is_number = re.fullmatch(r"[+-]?([0-9]+|[0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text)
-        return float(text) if is_number and math.isfinite(float(text)) else None
-    return text or None
-
-
-def files_of(data):
-    """Each file's id, header fields and non-empty later lines."""
-    for file_id, lines in data.sql("FROM csv_lines").groupby("file_id"):
-        content = lines.assign(text=lines.line_text.str.removesuffix("\r"))
-        first = "".join(content.query("line_no == 1").text).removeprefix("\ufeff")
-        yield file_id, split(first) if first else None, content.query("line_no > 1 and text != ''")
-
-
-def check(header: list[str] | None, text: str, table: str) -> dict:
-    fields, kinds = split(text), {field.name: field.dataType.simpleString() for field in SCHEMAS[table]}
-    if header != list(kinds):
-        return {"status": "bad_header"}
-    if fields is None or len(fields) != len(kinds):
-        return {"status": "bad_shape"}
-    values = list(map(read_value, fields, kinds.values()))
-    if any(field and value is None for field, value in zip(fields, values, strict=True)):
-        return {"status": "bad_value"}
-    return {"status": "no_id"} if values[0] is None else {"status": "ok", **dict(zip(kinds, values, strict=True))}
-
-
-def checked_lines(data, tables) -> list[dict]:
-    return [
-        {**line, **check(header, line["text"], line["input_name"])}
-        for _, header, lines in files_of(data)
-        for line in lines.to_dict("records")
-        if line["input_name"] in tables
-    ]
-
-
-def assert_holds(actual: pd.DataFrame, lines: list[dict]) -> None:
-    assert_same_rows(actual, [tuple(map(line.get, actual.columns)) for line in lines], rtol=0, atol=0)
-
-
-def assert_saved(spark, folder: str, quarantine: str, tables, lines: list[dict]) -> None:
-    for table in tables:
-        accepted = [line for line in lines if line["status"] == "ok" and line["input_name"] == table]
-        assert_holds(to_pandas(SavedTable(spark, f"{folder}/{table}").read()), accepted)
-    rejected = [line for line in lines if line["status"] != "ok"]
-    assert_holds(to_pandas(SavedTable(spark, f"{folder}/{quarantine}").read()), rejected)
-
-
-def ledger_of(lines: list[dict]) -> list[tuple]:
-    frame = pd.DataFrame(lines, columns=["file_id", "input_name", "status"])
-    return [
-        (*file, *[(part.status == status).sum() for status in STATUSES])
-        for file, part in frame.groupby(["file_id", "input_name"])
-    ]
-
 
 @pytest.mark.parametrize(
     ("job", "tables", "quarantine"),
@@ -118,16 +32,8 @@ def test_streamed_ledger(data):
     assert_same_rows(data.run(stream_csv_deliveries), ledger_of(checked_lines(data, INPUT_TABLES)))
 
 
-@pytest.fixture
-def small_blocks(spark):
-    setting = "spark.sql.files.maxPartitionBytes"
-    spark.conf.set(setting, "4096")
-    yield
-    spark.conf.unset(setting)
-
-
-@pytest.mark.usefixtures("small_blocks")
-def test_real_files_give_the_same_lines_as_the_table(spark, generated, tmp_path):
+def test_real_files_give_the_same_lines_as_the_table(spark, configure, generated, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 4096)
     table = generated.sql("FROM csv_lines ORDER BY line_no")
     for (file_id, name), lines in table.groupby(["file_id", "input_name"]):
         (tmp_path / "deliveries" / name).mkdir(parents=True, exist_ok=True)

@@ -4,6 +4,7 @@ import pytest
 
 from scopecast.operators import joins
 from scopecast.operators.small import small_frame
+from scopecast.session import BROADCAST_SETTING
 from tests.support import plan_of, rows_of, to_pandas
 
 
@@ -29,9 +30,9 @@ def test_presence_does_not_multiply_rows(spark, facts):
     assert rows_of(joins.presence_flag(facts, child, "id", "present")) == [("a", 1, True), ("b", 2, False)]
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
-def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark, monkeypatch, limit, strategy):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+@pytest.mark.parametrize(("limit", "strategy"), [("1MB", "BroadcastHashJoin"), ("1k", "SortMergeJoin")])
+def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark, configure, monkeypatch, limit, strategy):
+    configure(BROADCAST_SETTING, limit)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     labels = {"hot": "x" * 2000, None: "none"}
     keys = ["hot"] * 200 + [None, "other"]
@@ -42,8 +43,8 @@ def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark, monkeypatch
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark, configure, monkeypatch):
+    configure(BROADCAST_SETTING, -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     rows = spark.range(4000).selectExpr("id", "IF(id < 2000, 0, id) AS key")
     joined = joins.lookup(rows, spark.range(4000).selectExpr("id AS key", "-id AS label"), ["key"], "inner")

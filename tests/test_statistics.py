@@ -2,6 +2,7 @@
 
 import pytest
 
+from scopecast.operators.columns import to_long
 from scopecast.operators.selection import NoFeaturesError, correlation_select, variance_select
 from scopecast.operators.small import small_frame
 from scopecast.operators.statistics import distribution_drift, measure_spread, standardize, target_correlations
@@ -42,5 +43,6 @@ def test_drift_between_equal_shifted_and_absent_values(spark):
         "id DIV 2 + 50 * (id % 2) AS shifted",
         "IF(id % 2 = 0, 1, NULL) AS one_sided",
     )
-    drift = distribution_drift(table, table.columns[1:], "side", "a", "b").select("feature_name", "n_b", "ks_distance")
+    cells = to_long(table, ["side"], table.columns[1:]).selectExpr("*", "1 AS weight")
+    drift = distribution_drift(cells, "side", "a", "b").select("feature_name", "n_b", "ks_distance")
     assert rows_of(drift) == [("one_sided", 0, None), ("same", 200, 0.0), ("shifted", 200, pytest.approx(0.25))]
