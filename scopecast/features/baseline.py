@@ -10,7 +10,7 @@ plans do not grow with the vocabularies:
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scopecast.functions.sql_text import literal
+from scopecast.operators.aggregation import gather
 from scopecast.operators.columns import select_columns
 from scopecast.operators.encoding import Category, Vocabulary, feature_names, make_vocabulary
 from scopecast.operators.joins import attach
@@ -212,23 +213,22 @@ def child_sums(inputs: Inputs, prune: Callable[[DataFrame], DataFrame] = lambda
     Rows are summed per feature before they are shuffled, so a company with a third of all rows still has one
     entry per feature at most. ``prune`` may skip the rows of companies that nobody will ask for.
     """
-    sources = [
-        (inputs.sectors, SECTOR_FAMILY.name_sql, "revenue_pct"),
-        (inputs.activities, literal(ADJUSTMENT), ADJUSTMENT),
-        (inputs.goals, GOAL_FAMILY.name_sql, "1D"),
-    ]
-    entries = [table.selectExpr(ENTITY, f"{name} AS name", f"{value} AS value") for table, name, value in sources]
-    return (
-        prune(reduce(DataFrame.union, entries).where("name IS NOT NULL"))
-        .groupBy(ENTITY, "name")
-        .agg(F.expr("coalesce(sum(value), 0D) AS value"))
-        .repartition(ENTITY)
-        .groupBy(ENTITY)
-        .agg(
-            F.expr(f"map_from_entries(collect_list(struct(name, value))) AS {SUMS}"),
-            F.expr(f"any(startswith(name, '{SECTOR_FAMILY.prefix}')) AS {HAS_SECTORS}"),
-        )
+
+    def totals(table: DataFrame, codes: list[str], name: str, value: str) -> DataFrame:
+        summed = prune(table).groupBy(ENTITY, *codes).agg(F.expr(f"coalesce(sum({value}), 0D) AS value"))
+        return summed.selectExpr(ENTITY, f"{name} AS name", "value")
+
+    entries = (
+        totals(inputs.sectors, [SECTOR_FAMILY.source], SECTOR_FAMILY.name_sql, "revenue_pct")
+        .union(totals(inputs.activities, [], literal(ADJUSTMENT), ADJUSTMENT))
+        .union(totals(inputs.goals, [GOAL_FAMILY.source], GOAL_FAMILY.name_sql, "1D"))
+        .where("name IS NOT NULL")
     )
+    aggregates = {
+        SUMS: F.expr("collect_list(struct(name, value))"),
+        HAS_SECTORS: F.expr(f"max(startswith(name, '{SECTOR_FAMILY.prefix}'))"),
+    }
+    return gather(entries, ENTITY, aggregates).withColumn(SUMS, F.map_from_entries(SUMS))
 
 
 def add_features(companies: DataFrame, sums: DataFrame, spec: FeatureSpec) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scopecast.functions.sql_text import literal_array
 from scopecast.functions.values import settled
+from scopecast.operators.aggregation import gather
 from scopecast.operators.columns import stack
 from scopecast.operators.encoding import distinct_values
 from scopecast.schema import ENTITY
@@ -83,7 +84,8 @@ def sector_mixes(sectors: DataFrame, level: int) -> tuple[DataFrame, list[str]]:
     codes = sorted(found)
     position = (F.array_position(literal_array(codes, "string"), F.col(SECTOR)) - 1).cast("int")
     entries = F.collect_list(F.struct(position.alias("position"), F.col(WEIGHT).alias("value")))
-    return sector_weights(sectors, [level]).groupBy(ENTITY).agg(F.sort_array(entries).alias("mix")), codes
+    mixes = gather(sector_weights(sectors, [level]), ENTITY, {"mix": entries})
+    return mixes.withColumn("mix", F.sort_array("mix")), codes
 
 
 def _by_company(totals: DataFrame) -> DataFrame:

@@ -27,7 +27,9 @@ TARGET = "target_name"
 SUMMARY = "summary"
 
 # Summaries of one group are merged in this many parallel lanes, whatever the number of input partitions.
+# Summaries of over a thousand features get fewer lanes, so that a group's lanes together stay within the bytes.
 LANES = 32
+MAX_GROUP_BYTES = 256 * 1024 * 1024
 MAX_COLLECTED_GROUPS = 256
 
 _LANE = "_lane"
@@ -128,11 +130,13 @@ def summarize(
         pieces = (piece for batch in batches for piece in _summarize_batch(batch, features, sparse, targets, by))
         return _merge_by_key(pieces, arrow_schema)
 
-    return merge_summaries(rows.mapInArrow(summarize_partition, schema), by)
+    summary_bytes = 8 * (len(features) + sum(sparse.values()) + 1) ** 2
+    lanes = min(LANES, max(1, MAX_GROUP_BYTES // summary_bytes))
+    return merge_summaries(rows.mapInArrow(summarize_partition, schema), by, lanes)
 
 
-def merge_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Merge summaries until each target and ``by`` group has at most ``LANES`` of them."""
+def merge_summaries(summaries: DataFrame, by: Sequence[str] = (), lanes: int = LANES) -> DataFrame:
+    """Merge summaries until each target and ``by`` group has at most ``lanes`` of them."""
     keys = [*map(quote, by), TARGET]
     parts = summaries.select(*keys, SUMMARY)
     arrow_schema = to_arrow_schema(parts.schema)
@@ -141,7 +145,7 @@ def merge_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         rows = (tuple(row.values()) for batch in batches for row in batch.to_pylist())
         return _merge_by_key(((row[:-1], Moments.from_bytes(row[-1])) for row in rows), arrow_schema)
 
-    in_lanes = parts.withColumn(_LANE, F.spark_partition_id() % LANES).repartition(*keys, _LANE).drop(_LANE)
+    in_lanes = parts.withColumn(_LANE, F.spark_partition_id() % lanes).repartition(*keys, _LANE).drop(_LANE)
     return in_lanes.mapInArrow(merge_partition, parts.schema)
 
 

@@ -67,7 +67,7 @@ def fit_nonnegative(moments: Moments) -> tuple[np.ndarray, float]:
     lengths = np.linalg.norm(uncentred, axis=0)
     lengths[lengths == 0] = 1
     design, target = uncentred[:, :-1] / lengths[:-1], uncentred[:, -1] / lengths[-1]
-    slopes = np.zeros(design.shape[1])
+    slopes = _feasible_start(design, target)
     for _ in range(10 * len(slopes)):
         pull = np.where(slopes > 0, 0, design.T @ (target - design @ slopes))
         if pull.max() <= RANK_TOLERANCE:
@@ -91,13 +91,27 @@ def principal_directions(moments: Moments, count: int) -> tuple[np.ndarray, np.n
     return directions, singular[:count] ** 2 / np.square(singular).sum()
 
 
+def _free_fit(design: np.ndarray, target: np.ndarray, free: np.ndarray) -> np.ndarray:
+    """Plain least squares on the free slopes, with the others at zero."""
+    slopes = np.zeros(len(free))
+    slopes[free] = np.linalg.lstsq(design[:, free], target, rcond=RANK_TOLERANCE)[0]
+    return slopes
+
+
+def _feasible_start(design: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Drop all negative slopes and refit until none is left. Few slopes then remain to be let in one by one."""
+    free = design.any(axis=0)
+    while (slopes := _free_fit(design, target, free)).min() < 0:
+        free = slopes > 0
+    return slopes
+
+
 def _best_nonnegative(design: np.ndarray, target: np.ndarray, slopes: np.ndarray, entering: int) -> np.ndarray:
     """Refit the positive slopes and one more, dropping each slope that reaches zero on the way."""
     free = slopes > 0
     free[entering] = True
     while True:
-        goal = np.zeros_like(slopes)
-        goal[free] = np.linalg.lstsq(design[:, free], target)[0]
+        goal = _free_fit(design, target, free)
         blocked = np.flatnonzero(goal < 0)
         if not len(blocked):
             return goal

@@ -1,12 +1,12 @@
 """Reducing a one-to-many table to one row per key.
 
-Each operator is a single hash aggregation. Spark combines rows before it shuffles them, so a key that holds
-most of the table still sends only one row per task. Rows without a key belong to nobody and are skipped.
+Sums and counts are single hash aggregations. Spark combines rows before it shuffles them, so a key that holds
+most of the table still sends only one row per task. They skip rows without a key, which belong to nobody.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scopecast.functions.aggregates import weighted_mean
@@ -55,6 +55,18 @@ def count_rows(df: DataFrame, key: str, rows_name: str, distinct: Mapping[str, s
     return _per_key(_keyed_rows(df, key, list(distinct.values())), key, {rows_name: "count(*)", **counts})
 
 
+def gather(totals: DataFrame, key: str, aggregates: Mapping[str, Column]) -> DataFrame:
+    """One row per key, for aggregates that collect lists. ``totals`` must already have only a few rows per key.
+
+    ``groupBy`` would sort twice and serialize every list in between. A window sorts once, and a join on the key
+    can reuse that order.
+    """
+    in_order = Window.partitionBy(column(key)).orderBy(column(key))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = [aggregate.over(whole).alias(name) for name, aggregate in aggregates.items()]
+    return totals.select(column(key), *values, F.row_number().over(in_order).alias("_no")).where("_no = 1").drop("_no")
+
+
 def out_of_fold_sums(
     df: DataFrame, group_by: Sequence[str], values: Mapping[str, Column], n_folds: int = N_FOLDS
 ) -> DataFrame:

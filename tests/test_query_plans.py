@@ -12,7 +12,7 @@ from tests.support import plan_of
 
 def test_child_rows_are_summed_before_they_are_shuffled_and_no_names_are_read(spark, generated):
     plan = plan_of(child_sums(Inputs.from_folder(spark, generated.folder)))
-    assert re.findall("Exchange|partial_sum", plan) == ["Exchange", "Exchange", "partial_sum"]
+    assert re.findall("Exchange|partial_sum", plan) == ["Exchange", *["Exchange", "partial_sum"] * 3]
     assert "_name" not in plan
 
 
