@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -14,7 +15,6 @@ from scopecast.session import build_session
 from scopecast.sources.versions import latest_version, save_table
 
 _PACKAGES = (plans, streaming)
-_TRUTH = {"true": True, "false": False}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -73,13 +73,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--output", help="the folder to keep the result, models and progress in")
     pairs = {"type": _option, "action": "append", "default": [], "metavar": "NAME=VALUE"}
-    run.add_argument("--option", help="a further argument of the job, such as multiline=true", **pairs)
+    run.add_argument("--option", help="a further argument of the job, such as threshold=0.01", **pairs)
     run.add_argument("--conf", help="a Spark setting; it takes precedence over the recommended ones", **pairs)
     run.add_argument("--master", help="a Spark master, if not started through spark-submit")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser
 
 
-def _option(text: str) -> tuple[str, str | bool]:
+def _option(text: str) -> tuple[str, object]:
+    """A name and a value, which is read as JSON if it is a number, a list, true or false."""
     name, value = text.split("=", 1)
-    return name, _TRUTH.get(value, value)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value

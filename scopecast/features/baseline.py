@@ -1,7 +1,7 @@
 """The baseline feature tables: facts, region indicators, sector shares, net activity adjustment and goal counts.
 
 There are dozens of candidate features, but a company has only a few that are not zero. They therefore travel
-as a small map per company, and become columns only after selection. The build is then two Spark jobs whose
+as a small map per company, and become columns only after selection. The build is then two queries whose
 plans do not grow with the vocabularies:
 
 1. The child tables are summed per company and feature, gathered into the map, and joined to the companies.

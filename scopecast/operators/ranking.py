@@ -123,6 +123,16 @@ def exact_median(df: DataFrame, value: str, group_by: Sequence[str]) -> DataFram
     return order_statistic(df, value, middle_ranks, group_by).withColumnRenamed("statistic", "median")
 
 
+def exact_percentile(df: DataFrame, value: str, percent: int, group_by: Sequence[str]) -> DataFrame:
+    """Per group: ``n_values``, and ``percentile``, the smallest value that ``percent`` of them do not exceed."""
+
+    def ranks(n_values: Column) -> tuple[Column, Column]:
+        rank = F.ceil(n_values * percent / 100)
+        return rank, rank
+
+    return order_statistic(df, value, ranks, group_by).withColumnRenamed("statistic", "percentile")
+
+
 def _band_of(value: Column) -> Column:
     """A band about 3% wide that never falls as the value rises. All doubles together fill under 100,000."""
     magnitude = F.coalesce(F.log(F.abs(value)) + _LOG_OFFSET, F.lit(0.0))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from scopecast.features.baseline import HAS_SECTORS, SavedFeatures, build_features, load_features, save_features
 from scopecast.functions.aggregates import mean_absolute_error, mean_squared_error, varies
+from scopecast.functions.hashing import N_FOLDS, SEED
 from scopecast.functions.sql_text import sum_of
 from scopecast.models.emissions import EmissionsModel, report_left_out
 from scopecast.models.validation import FOLD, mean_and_spread, predict_out_of_fold, summarize_folds, with_folds
 from scopecast.operators.columns import stack, to_long
+from scopecast.operators.selection import VARIANCE_THRESHOLD
 from scopecast.operators.small import small_frame
 from scopecast.schema import COMPANY_SET, ENTITY, PREDICTIONS, TARGETS
 from scopecast.session import materialize
@@ -24,7 +26,9 @@ MODEL = "model"
 SUBMISSION = "submission"
 
 
-def build_feature_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_feature_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = VARIANCE_THRESHOLD
+) -> DataFrame:
     """Turn the five inputs into saved train and holdout feature tables.
 
     Regions become indicators; sector shares, activity adjustments and goal pledges are summed per company.
@@ -32,7 +36,7 @@ def build_feature_tables(spark: SparkSession, data_dir: str, output_dir: str | N
     tables are saved wide and returned as one row per cell, so that the columns do not depend on the data;
     ``column_no`` is the cell's place in its saved table.
     """
-    saved = _build_and_save(Inputs.from_folder(spark, data_dir), output_folder(spark, output_dir))
+    saved = _build_and_save(Inputs.from_folder(spark, data_dir), output_folder(spark, output_dir), threshold)
 
     def cells(company_set: str, table: DataFrame) -> DataFrame:
         names = {column: column for column in table.columns} | saved.spec.names
@@ -42,20 +46,30 @@ def build_feature_tables(spark: SparkSession, data_dir: str, output_dir: str | N
     return both.toDF(COMPANY_SET, ENTITY, "column_name", "column_no", "cell_value")
 
 
-def validate_baseline_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cross-validate the linear model on five folds: each fold's RMSE, with their mean and spread, per scope."""
+def validate_baseline_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = VARIANCE_THRESHOLD,
+    n_folds: int = N_FOLDS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Cross-validate the linear model: each fold's RMSE, with their mean and spread, per scope."""
     folder = output_folder(spark, output_dir)
-    return save_fold_scores(_build_and_save(Inputs.from_folder(spark, data_dir), folder), f"{folder}/{FOLD_SCORES}")
+    saved = _build_and_save(Inputs.from_folder(spark, data_dir), folder, threshold)
+    return save_fold_scores(saved, f"{folder}/{FOLD_SCORES}", n_folds, seed)
 
 
-def estimate_emissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def estimate_emissions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = VARIANCE_THRESHOLD
+) -> DataFrame:
     """Estimate Scope 1 and Scope 2 for the holdout companies with the linear model, and write the submission.
 
     Companies without sector rows are absent, and those with a missing feature get nulls. Estimates are not
     clipped and may be negative.
     """
     folder = output_folder(spark, output_dir)
-    saved = _build_and_save(Inputs.from_folder(spark, data_dir), folder)
+    saved = _build_and_save(Inputs.from_folder(spark, data_dir), folder, threshold)
     predictions = fit_and_save(saved, f"{folder}/{MODEL}").predict(saved.holdout, ENTITY)
     write_submission(predictions, f"{folder}/{SUBMISSION}")
     return predictions
@@ -117,9 +131,9 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("target_name", ENTITY, FOLD, "actual", "predicted")
 
 
-def save_fold_scores(saved: SavedFeatures, path: str, **notes) -> DataFrame:
+def save_fold_scores(saved: SavedFeatures, path: str, n_folds: int = N_FOLDS, seed: int = SEED, **notes) -> DataFrame:
     """Cross-validate on a saved train table, and save the scores with the number of rows left out for nulls."""
-    folds = summarize_folds(with_folds(saved.train, ENTITY), saved.spec.selected, TARGETS)
+    folds = summarize_folds(with_folds(saved.train, ENTITY, n_folds, seed), saved.spec.selected, TARGETS)
     rows = []
     for target, target_folds in folds.items():
         scores = target_folds.scores()
@@ -143,6 +157,6 @@ def actual_and_predicted(scored: DataFrame) -> DataFrame:
     return stack(scored, [], "target_name", pairs).dropna()
 
 
-def _build_and_save(inputs: Inputs, folder: str) -> SavedFeatures:
-    save_features(build_features(inputs), f"{folder}/{FEATURES}")
+def _build_and_save(inputs: Inputs, folder: str, threshold: float) -> SavedFeatures:
+    save_features(build_features(inputs, threshold=threshold), f"{folder}/{FEATURES}")
     return load_features(inputs.train.sparkSession, f"{folder}/{FEATURES}")

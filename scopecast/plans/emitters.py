@@ -27,8 +27,8 @@ def sector_carbon_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sector_intensities(inputs.train, inputs.sectors)
 
 
-def top_emitters_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten largest reporting emitters of each broad sector, with their share of the sector's emissions."""
+def top_emitters_per_sector(spark: SparkSession, data_dir: str, count: int = N_TOP_EMITTERS) -> DataFrame:
+    """List the largest reporting emitters of each broad sector, with their share of the sector's emissions."""
     inputs = Inputs.from_folder(spark, data_dir)
     weighted = attach(sector_weights(inputs.sectors, [1]), _operational_emissions(inputs.train), ENTITY, "inner")
     allocated = materialize(weighted.selectExpr(SECTOR, ENTITY, f"{WEIGHT} * emissions AS allocated_emissions"))
@@ -36,7 +36,7 @@ def top_emitters_per_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     # Spark applies the filter on the row number in each task before it shuffles, so a large sector stays spread out.
     largest_first = Window.partitionBy(SECTOR).orderBy(settled("allocated_emissions", 6).desc(), ENTITY)
     numbered = allocated.withColumn("emitter_no", F.row_number().over(largest_first))
-    top = numbered.where(F.col("emitter_no") <= N_TOP_EMITTERS)
+    top = numbered.where(F.col("emitter_no") <= count)
     return top.join(totals, SECTOR).select(
         F.col(SECTOR).alias("nace_level_1_code"),
         "emitter_no",

@@ -1,5 +1,6 @@
 """Jobs that split the reporting companies and measure how well models generalize."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scopecast.features.baseline import build_features
 from scopecast.features.sizes import on_log_scale
+from scopecast.functions.hashing import N_FOLDS, SEED
 from scopecast.models.grouped import leave_one_group_out
 from scopecast.models.linear import LinearModel
 from scopecast.models.validation import mean_and_spread, predict_out_of_fold, summarize_folds, with_folds
@@ -23,13 +25,15 @@ MEDIUM_REVENUE, LARGE_REVENUE = 1e9, 1e10
 RIDGE_PENALTIES = (0.0, 0.001, 0.01, 0.1, 1.0)
 
 
-def balanced_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shuffle the train companies repeatably into five folds whose sizes differ by at most one."""
-    return assign_balanced_folds(Inputs.from_folder(spark, data_dir).train.select(ENTITY), ENTITY)
+def balanced_folds(spark: SparkSession, data_dir: str, n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
+    """Shuffle the train companies repeatably into folds whose sizes differ by at most one."""
+    return assign_balanced_folds(Inputs.from_folder(spark, data_dir).train.select(ENTITY), ENTITY, n_folds, seed)
 
 
-def stratified_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside exactly a fifth of the train companies of each region and size band for validation."""
+def stratified_validation_split(
+    spark: SparkSession, data_dir: str, fraction: float = VALIDATION_FRACTION, seed: int = SEED
+) -> DataFrame:
+    """Set aside the same fraction of the train companies of each region and size band for validation."""
     revenue = F.col("revenue")
     size_band = (
         F.when(revenue.isNull(), "unknown")
@@ -38,10 +42,10 @@ def stratified_validation_split(spark: SparkSession, data_dir: str) -> DataFrame
         .otherwise("large")
     )
     companies = Inputs.from_folder(spark, data_dir).train.select(ENTITY, "region_code", size_band.alias("size_band"))
-    return stratified_split(companies, ENTITY, ["region_code", "size_band"], VALIDATION_FRACTION)
+    return stratified_split(companies, ENTITY, ["region_code", "size_band"], fraction, seed)
 
 
-def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridge_penalty_search(spark: SparkSession, data_dir: str, penalties: Sequence[float] = RIDGE_PENALTIES) -> DataFrame:
     """Tune a ridge penalty by cross-validation, to steady the log model against nearly collinear features."""
     tables = build_features(Inputs.from_folder(spark, data_dir))
     train = with_folds(on_log_scale(tables.train), ENTITY)
@@ -50,7 +54,7 @@ def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
         if folds.training:
             trials = [
                 (penalty, *mean_and_spread(folds.scores(partial(LinearModel.fit, penalty=penalty))))
-                for penalty in RIDGE_PENALTIES
+                for penalty in sorted(penalties)
             ]
             best = min(reversed(trials), key=lambda trial: trial[1])
             rows += [(target, *trial, trial is best) for trial in trials]

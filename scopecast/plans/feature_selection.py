@@ -10,7 +10,7 @@ from scopecast.features.sizes import on_log_scale
 from scopecast.models.moments import Moments, feature_moments, target_moments
 from scopecast.models.solvers import fit_lasso, forward_steps
 from scopecast.models.validation import VALIDATION_FOLD, shuffled_rmse, summarize_folds, with_folds
-from scopecast.operators.selection import correlates_enough, varies_enough
+from scopecast.operators.selection import MIN_CORRELATION, VARIANCE_THRESHOLD, correlates_enough, varies_enough
 from scopecast.operators.small import small_frame
 from scopecast.operators.statistics import target_correlations
 from scopecast.schema import ENTITY, TARGETS
@@ -20,23 +20,23 @@ LASSO_PENALTY = 0.02
 MAX_FORWARD_STEPS = 10
 
 
-def variance_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def variance_selection(spark: SparkSession, data_dir: str, threshold: float = VARIANCE_THRESHOLD) -> DataFrame:
     """Show every candidate feature's population variance over the train companies, and whether it is selected."""
     tables = build_candidates(Inputs.from_folder(spark, data_dir))
     names = tables.spec.candidates
     rows = [
-        (names[column], place, spread.n_values, spread.variance, varies_enough(spread))
+        (names[column], place, spread.n_values, spread.variance, varies_enough(spread, threshold))
         for place, (column, spread) in enumerate(tables.spreads.items())
     ]
     schema = "feature_name string, feature_no int, n_values bigint, feature_variance double, selected boolean"
     return small_frame(spark, rows, schema)
 
 
-def correlation_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_selection(spark: SparkSession, data_dir: str, minimum: float = MIN_CORRELATION) -> DataFrame:
     """Select features by their correlation with each target, which unlike their variance ignores their unit."""
     tables = build_candidates(Inputs.from_folder(spark, data_dir))
     return target_correlations(tables.train, tables.spec.candidates, TARGETS).select(
-        "target_name", "feature_name", "n_pairs", "correlation", correlates_enough().alias("selected")
+        "target_name", "feature_name", "n_pairs", "correlation", correlates_enough(minimum).alias("selected")
     )
 
 
@@ -53,27 +53,27 @@ def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, "feature_a string, feature_b string, n_companies bigint, correlation double")
 
 
-def lasso_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def lasso_feature_selection(spark: SparkSession, data_dir: str, penalty: float = LASSO_PENALTY) -> DataFrame:
     """Choose a sparse set of features for each target with a lasso fit, on the log scale, over all candidates."""
     spec, summaries = _log_scale_candidates(spark, data_dir)
     rows = []
     for target, moments in summaries.items():
-        model = fit_lasso(moments, spec.selected, LASSO_PENALTY)
-        objective = model.errors_on(moments).mse / 2 + LASSO_PENALTY * np.abs(model.coefficients).sum()
+        model = fit_lasso(moments, spec.selected, penalty)
+        objective = model.errors_on(moments).mse / 2 + penalty * np.abs(model.coefficients).sum()
         for name, coefficient in zip(spec.names.values(), model.coefficients.tolist(), strict=True):
             rows.append((target, name, coefficient, coefficient != 0, objective))
     schema = "target_name string, feature_name string, coefficient double, selected boolean, objective double"
     return small_frame(spark, rows, schema)
 
 
-def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a list of up to ten features per target by repeatedly adding the one that helps the log fit most."""
+def forward_feature_selection(spark: SparkSession, data_dir: str, max_features: int = MAX_FORWARD_STEPS) -> DataFrame:
+    """Build a short list of features per target by repeatedly adding the one that helps the log fit most."""
     spec, summaries = _log_scale_candidates(spark, data_dir)
     names = list(spec.names.values())
     rows = [
         (target, step, names[place], rmse)
         for target, moments in summaries.items()
-        for step, (place, rmse) in enumerate(forward_steps(moments, MAX_FORWARD_STEPS), start=1)
+        for step, (place, rmse) in enumerate(forward_steps(moments, max_features), start=1)
     ]
     return small_frame(spark, rows, "target_name string, round_no int, feature_name string, rmse double")
 

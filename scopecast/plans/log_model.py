@@ -1,6 +1,6 @@
 """Jobs built on the linear model with revenue and emissions on a log scale."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopecast.features.baseline import HAS_SECTORS, build_features
@@ -13,7 +13,7 @@ from scopecast.models.robust import fit_huber
 from scopecast.models.validation import predict_out_of_fold, summarize_folds, with_folds
 from scopecast.operators.columns import stack
 from scopecast.operators.joins import lookup
-from scopecast.operators.ranking import order_statistic
+from scopecast.operators.ranking import exact_percentile
 from scopecast.operators.small import small_frame
 from scopecast.schema import COMPANY_SET, ENTITY, PREDICTIONS, TARGETS
 from scopecast.session import materialize
@@ -36,14 +36,14 @@ def estimate_emissions_log_model(spark: SparkSession, data_dir: str, output_dir:
     return predictions
 
 
-def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put a 90% range around each holdout estimate, as wide in log units as 90% of the cross-validated errors."""
+def prediction_intervals(spark: SparkSession, data_dir: str, percent: int = COVERAGE_PERCENT) -> DataFrame:
+    """Put a range around each holdout estimate that would have covered ``percent`` of the cross-validated errors."""
     tables = build_features(Inputs.from_folder(spark, data_dir))
     train, features = with_folds(on_log_scale(tables.train), ENTITY), tables.spec.selected
     folds = summarize_folds(train, features, TARGETS)
     scored = predict_out_of_fold(train, features, TARGETS, folds, [])
     errors = materialize(scored.selectExpr("target_name", "abs(predicted - actual) AS error"))
-    widths = order_statistic(errors, "error", _coverage_ranks, ["target_name"])
+    widths = exact_percentile(errors, "error", percent, ["target_name"])
 
     models = {target: target_folds.final_model() for target, target_folds in folds.items()}
     values = {target: {"value": prediction_of(models, target)} for target in TARGETS}
@@ -52,9 +52,9 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
         "target_name",
         ENTITY,
         "expm1(value) AS predicted",
-        "expm1(value - statistic) AS lower_bound",
-        "expm1(value + statistic) AS upper_bound",
-        "statistic AS half_width",
+        "expm1(value - percentile) AS lower_bound",
+        "expm1(value + percentile) AS upper_bound",
+        "percentile AS half_width",
     )
 
 
@@ -104,8 +104,3 @@ def robust_emissions_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         rows += [(target, *term, model.n_fit, scale, objective) for term in terms]
     numbers = "coefficient double, n_fit bigint, residual_scale double, objective double"
     return small_frame(spark, rows, f"target_name string, term string, {numbers}")
-
-
-def _coverage_ranks(n_values: Column) -> tuple[Column, Column]:
-    rank = F.ceil(n_values * COVERAGE_PERCENT / 100)
-    return rank, rank

@@ -33,8 +33,8 @@ MIN_SECTOR_ROWS = 30
 N_NEAREST = 10
 
 
-def peer_median_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate holdout emissions as revenue times the median intensity of the closest peer group of ten or more."""
+def peer_median_estimates(spark: SparkSession, data_dir: str, min_peers: int = MIN_PEERS) -> DataFrame:
+    """Estimate holdout emissions as revenue times the median intensity of the closest large enough peer group."""
     inputs = Inputs.from_folder(spark, data_dir)
     sectors = dominant_sectors(inputs.sectors).groupBy(ENTITY).agg(
         *[F.max(F.when(F.col(LEVEL) == level, F.col(SECTOR))).alias(f"sector_{level}") for level in LEVELS]
@@ -47,7 +47,7 @@ def peer_median_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     medians = exact_median(_peer_groups(companies.where(F.col(COMPANY_SET) == "train")), "intensity", group)
 
     offers = lookup(_peer_groups(companies.where(F.col(COMPANY_SET) == "holdout")), medians, group)
-    large_enough = (F.col("n_values") >= MIN_PEERS) | (F.col("peer_level") == "all")
+    large_enough = (F.col("n_values") >= min_peers) | (F.col("peer_level") == "all")
     offer = F.struct(
         "peer_level",
         F.coalesce("n_values", F.lit(0)).alias("n_peers"),
@@ -58,8 +58,8 @@ def peer_median_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return closest.select("target_name", ENTITY, "offer.*")
 
 
-def per_sector_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a small log model for each fine sector, and fall back on a pooled one where fewer than 30 report."""
+def per_sector_models(spark: SparkSession, data_dir: str, min_rows: int = MIN_SECTOR_ROWS) -> DataFrame:
+    """Fit a small log model for each fine sector, and fall back on a pooled one where reporters are few."""
     inputs = Inputs.from_folder(spark, data_dir)
     features = SECTOR_MODEL_FEATURES
     facts = on_log_scale(inputs.companies.select(*COMPANY_KEY, *features, *TARGETS))
@@ -78,7 +78,7 @@ def per_sector_models(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     holdout = companies.where(F.col(COMPANY_SET) == "holdout")
     rows = stack(holdout, [ENTITY, SECTOR, *features], "target_name", fallbacks)
-    return lookup(rows, fit_groups(summaries, SECTOR, features, MIN_SECTOR_ROWS), [SECTOR, "target_name"]).select(
+    return lookup(rows, fit_groups(summaries, SECTOR, features, min_rows), [SECTOR, "target_name"]).select(
         "target_name",
         ENTITY,
         SECTOR,
@@ -88,8 +88,8 @@ def per_sector_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nearest_reporting_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten most similar reporting companies for each holdout company, with their emissions as evidence.
+def nearest_reporting_peers(spark: SparkSession, data_dir: str, count: int = N_NEAREST) -> DataFrame:
+    """Find the most similar reporting companies for each holdout company, with their emissions as evidence.
 
     Similarity is Euclidean distance over the selected features, with revenue on a log scale and all features
     standardized by the reporters. The search is exact.
@@ -101,7 +101,7 @@ def nearest_reporting_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = complete_rows(on_log_scale(tables.holdout), features)
     spreads = measure_spread(donors, features)
     return nearest_neighbours(
-        standardize(queries, spreads), standardize(donors, spreads), ENTITY, features, N_NEAREST, list(evidence)
+        standardize(queries, spreads), standardize(donors, spreads), ENTITY, features, count, list(evidence)
     )
 
 

@@ -37,13 +37,16 @@ OVERALL_TOLERANCE = 0.001
 SHARE_TOLERANCE = 0.01
 
 
-def check_data_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def check_data_rules(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, share_total: float = 1.0
+) -> DataFrame:
     """Check the five inputs against their documented rules, count the breaches and save the offending rows.
 
     A table with the wrong columns or types stops the job. Every rule is listed, also those that nothing breaks.
+    ``share_total`` is what a company's sector shares should add up to: 1, or 100 for percentages.
     """
     run_concurrently(spark, lambda name: check_stored_schema(spark, data_dir, name), INPUT_TABLES)
-    rules, offenders = find_offenders(Inputs.from_folder(spark, data_dir))
+    rules, offenders = find_offenders(Inputs.from_folder(spark, data_dir), share_total)
     saved = save_table(offenders, f"{output_folder(spark, output_dir)}/offenders")
     schema = "input_name string, rule_name string, n_breaches bigint"
     unbroken = small_frame(spark, [(*rule, 0) for rule in rules], schema)
@@ -84,8 +87,7 @@ def train_holdout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_offenders(inputs: Inputs, share_total: float = 1.0) -> tuple[list[tuple[str, str]], DataFrame]:
     """All ``(input_name, rule_name)`` pairs, and a row for each breach, with the offending record as JSON.
 
-    A row that comes several times is listed once under ``repeated_row``, with its surplus copies as
-    ``n_breaches``. ``share_total`` is what a company's shares should add up to: 1, or 100 for percentages.
+    A row that comes several times is listed once under ``repeated_row``, with its surplus copies as ``n_breaches``.
     """
     companies = {TRAIN: inputs.train, HOLDOUT: inputs.holdout}
     children = {SECTORS: inputs.sectors, ACTIVITIES: inputs.activities, GOALS: inputs.goals}

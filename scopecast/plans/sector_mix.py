@@ -51,11 +51,13 @@ def sector_diversification(spark: SparkSession, data_dir: str) -> DataFrame:
     return diversification(Inputs.from_folder(spark, data_dir).sectors)
 
 
-def sector_mix_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Group companies into eight peer groups with similar level-1 sector mixes, and save the groups' centres."""
+def sector_mix_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, count: int = N_CLUSTERS
+) -> DataFrame:
+    """Group companies into peer groups with similar level-1 sector mixes, and save the groups' centres."""
     mixes, codes = sector_mixes(Inputs.from_folder(spark, data_dir).sectors, level=1)
     mixes = materialize(mixes)
-    centres = fit_centres(mixes, ENTITY, "mix", len(codes), N_CLUSTERS)
+    centres = fit_centres(mixes, ENTITY, "mix", len(codes), count)
     weights = [(cluster, codes[place], weight) for (cluster, place), weight in np.ndenumerate(centres)]
     schema = "cluster_id int, nace_level_1_code string, weight double"
     save_rows(spark, weights, schema, f"{output_folder(spark, output_dir)}/cluster_centres")
@@ -64,13 +66,13 @@ def sector_mix_clusters(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
-def sector_mix_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compress level-2 sector weights into five principal components, learned on train and applied to holdout."""
+def sector_mix_components(spark: SparkSession, data_dir: str, count: int = N_COMPONENTS) -> DataFrame:
+    """Compress level-2 sector weights into a few principal components, learned on train and applied to holdout."""
     inputs = Inputs.from_folder(spark, data_dir)
     mixes, codes = sector_mixes(inputs.sectors, level=2)
     rows = materialize(attach(inputs.companies.select(*COMPANY_KEY), mixes, ENTITY, "inner"))
     moments = feature_moments(rows.where(F.col(COMPANY_SET) == "train"), [], {"mix": len(codes)})
-    directions, shares = ((), ()) if moments is None else principal_directions(moments, N_COMPONENTS)
+    directions, shares = ((), ()) if moments is None else principal_directions(moments, count)
     components = {
         place + 1: {"score": dot("mix", direction) - float(direction @ moments.mean), "explained_share": F.lit(share)}
         for place, (direction, share) in enumerate(zip(directions, shares, strict=True))

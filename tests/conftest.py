@@ -35,7 +35,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("local[*]", settings)
+    # Every task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -3,6 +3,7 @@
 import pytest
 
 from scopecast import cli
+from scopecast.features.baseline import load_features
 from scopecast.sources.versions import SavedTable
 
 
@@ -21,7 +22,15 @@ def test_a_run_saves_and_shows_its_result(spark, awkward, tmp_path, capsys, monk
     assert SavedTable(spark, f"{tmp_path}/offenders").read().where("rule_name = 'repeated_id'").count() == 2
 
 
-@pytest.mark.parametrize("arguments", [["guess", "in"], ["balanced_folds", "in", "--option", "seed=1"]])
+def test_options_reach_the_job(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
+    options = ["--option", "n_folds=3", "--option", "threshold=1e6"]
+    cli.main(["run", "validate_baseline_model", awkward.folder, "--output", str(tmp_path), *options])
+    assert SavedTable(spark, f"{tmp_path}/fold_scores").read().count() == 6
+    assert load_features(spark, f"{tmp_path}/features").holdout.columns == ["revenue", "entity_id"]
+
+
+@pytest.mark.parametrize("arguments", [["guess", "in"], ["balanced_folds", "in", "--option", "colour=red"]])
 def test_unknown_jobs_and_options_are_refused(arguments):
     with pytest.raises(SystemExit):
         cli.main(["run", *arguments])
