@@ -9,114 +9,28 @@ plans do not grow with the vocabularies:
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from scopecast.features.spec import GOAL_FAMILY, HAS_SECTORS, REGION_FAMILY, SECTOR_FAMILY, SUMS, FeatureSpec
 from scopecast.functions.sql_text import literal
 from scopecast.operators.aggregation import gather
 from scopecast.operators.columns import select_columns
-from scopecast.operators.encoding import Category, Vocabulary, feature_names, make_vocabulary
 from scopecast.operators.joins import attach
 from scopecast.operators.selection import VARIANCE_THRESHOLD, above_variance
 from scopecast.operators.small import collect_small, small_frame
 from scopecast.operators.statistics import NO_VALUES, Spread, spread_measures
 from scopecast.schema import ADJUSTMENT, COMPANY_KEY, COMPANY_SET, ENTITY, MEASURES, TARGETS
-from scopecast.session import materialize, run_concurrently
+from scopecast.session import materialize
 from scopecast.sources.inputs import Inputs
-from scopecast.sources.versions import latest_version, new_version
-
-HAS_SECTORS = "has_sectors"
-SUMS = "child_sums"
 
 # The most candidates whose names and variances are collected. Only the selected ones ever become columns.
 MAX_CANDIDATES = 100_000
 
-# With more map lookups than this, whole-stage code generation makes a method too long for the JVM to compile.
-# A higher-order function in the projection has Spark generate many small methods instead, which is twice as fast.
-_MAX_INLINE_LOOKUPS = 12
-
-
-class Family(NamedTuple):
-    """Features that are made from the codes of one column, and the prefix and suffix around a code in their names."""
-
-    source: str
-    prefix: str
-    suffix: str = ""
-
-    @property
-    def name_sql(self) -> str:
-        """SQL for the name of a row's feature; null if the row has no code."""
-        return f"concat('{self.prefix}', CAST({self.source} AS STRING), '{self.suffix}')"
-
-    def vocabulary(self, names: Iterable[str], code_type: type = str) -> Vocabulary:
-        """The vocabulary behind those of the feature names that belong to this family."""
-        own = [name for name in names if name.startswith(self.prefix)]
-        codes = [code_type(name.removeprefix(self.prefix).removesuffix(self.suffix)) for name in own]
-        return make_vocabulary(codes, self.prefix, self.suffix)
-
-
-# How the features made from codes are named.
-REGION_FAMILY = Family("region_code", "region_code_")
-SECTOR_FAMILY = Family("nace_level_1_code", "sect_", "_pct")
-FINE_SECTOR_FAMILY = Family("nace_level_2_code", "sect_", "_pct")
-GOAL_FAMILY = Family("sdg_id", "sdg_id_")
-
-
-@dataclass(frozen=True)
-class FeatureSpec:
-    """What was learned about the features: enough to make the same columns for any company later."""
-
-    regions: Vocabulary
-    sectors: Vocabulary
-    goals: Vocabulary
-    selected: tuple[str, ...] = ()
-
-    @property
-    def candidates(self) -> dict[str, str]:
-        """The name of every candidate feature by its column, in feature order."""
-        return (
-            {name: name for name in MEASURES}
-            | feature_names(self.regions)
-            | feature_names(self.sectors)
-            | {ADJUSTMENT: ADJUSTMENT}
-            | feature_names(self.goals)
-        )
-
-    @property
-    def names(self) -> dict[str, str]:
-        """The name of every selected feature by its column."""
-        candidates = self.candidates
-        return {column: candidates[column] for column in self.selected}
-
-    def expand(self, rows: DataFrame) -> DataFrame:
-        """Give companies that are joined to their ``child_sums`` a column for each selected feature."""
-        regions = {region.column: f"region_code <=> {literal(region.value)}" for region in self.regions}
-        summed = {column: name for column, name in self.names.items() if column not in (*MEASURES, *regions)}
-        entries = SUMS if len(summed) <= _MAX_INLINE_LOOKUPS else f"map_filter({SUMS}, (name, value) -> value != 0)"
-        sums = {column: f"coalesce({entries}[{literal(name)}], 0D)" for column, name in summed.items()}
-        counts = {goal.column: f"CAST({sums[goal.column]} AS BIGINT)" for goal in self.goals if goal.column in sums}
-        values = regions | sums | counts
-        return rows.selectExpr(
-            f"* EXCEPT ({SUMS}, {HAS_SECTORS})",
-            f"coalesce({HAS_SECTORS}, false) AS {HAS_SECTORS}",
-            *[f"{values[column]} AS {column}" for column in self.selected if column in values],
-        )
-
-    def to_json(self) -> dict:
-        """The specification as plain lists."""
-        return asdict(self)
-
-    @classmethod
-    def from_json(cls, content: dict) -> "FeatureSpec":
-        """The inverse of ``to_json``."""
-        vocabularies = [tuple(Category(*entry) for entry in content[part]) for part in ("regions", "sectors", "goals")]
-        return cls(*vocabularies, tuple(content["selected"]))
-
 
 class Tally(NamedTuple):
     """What is known of a feature from the companies that state a value for it.
@@ -198,15 +112,6 @@ class FeatureTables:
         return replace(self, spec=replace(self.spec, selected=tuple(columns)))
 
 
-class SavedFeatures(NamedTuple):
-    """The two modelling tables as saved: selected features, ``entity_id`` and, for train, the targets."""
-
-    spec: FeatureSpec
-    n_train: int
-    train: DataFrame
-    holdout: DataFrame
-
-
 def child_sums(inputs: Inputs, prune: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Per id in the child tables, ``has_sectors`` and a map from the names of its features to their values.
 
@@ -262,28 +167,6 @@ def build_features(
     return candidates.selecting(above_variance(candidates.spreads, threshold))
 
 
-def save_features(tables: FeatureTables, path: str, **notes) -> None:
-    """Publish both modelling tables and their specification as one version, so that they always match."""
-    spark, spec = tables.joined.sparkSession, tables.spec
-    frames = {
-        "train": select_columns(tables.train, [*spec.selected, ENTITY, *TARGETS]),
-        "holdout": select_columns(tables.holdout, [*spec.selected, ENTITY]),
-    }
-    schemas = {name: frame.schema.jsonValue() for name, frame in frames.items()}
-    with new_version(spark, path, spec=spec.to_json(), n_train=tables.n_train, schemas=schemas, **notes) as folder:
-        run_concurrently(spark, lambda name: frames[name].write.parquet(f"{folder}/{name}"), frames)
-
-
-def load_features(spark: SparkSession, path: str) -> SavedFeatures:
-    """The newest complete pair of modelling tables."""
-    _, folder, notes = latest_version(spark, path)
-    frames = {
-        name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{folder}/{name}")
-        for name, schema in notes["schemas"].items()
-    }
-    return SavedFeatures(FeatureSpec.from_json(notes["spec"]), notes["n_train"], **frames)
-
-
 def _stated_features(joined: DataFrame) -> DataFrame:
     """One row, with ``key`` and ``value``, for each fact, the region and each child sum of every company."""
     facts = {literal(name): name for name in MEASURES} | {REGION_FAMILY.name_sql: "1D"}

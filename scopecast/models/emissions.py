@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.features.baseline import FeatureSpec, build_features
+from scopecast.features.baseline import build_features
 from scopecast.features.sizes import on_log_scale
+from scopecast.features.spec import FeatureSpec
 from scopecast.models.linear import LinearModel, fit_models, prediction_of
 from scopecast.operators.columns import undo_log_transform
 from scopecast.schema import PREDICTIONS, TARGETS

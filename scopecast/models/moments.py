@@ -50,6 +50,7 @@ class Moments(NamedTuple):
     @classmethod
     def of(cls, matrix: np.ndarray) -> "Moments":
         """Summarize a matrix with at least one row."""
+        matrix = np.asfortranarray(matrix)
         low, high = matrix.min(axis=0), matrix.max(axis=0)
         mean = np.where(low == high, low, matrix.mean(axis=0))
         return cls(len(matrix), mean, low, high, _triangular_factor(matrix - mean))
@@ -187,7 +188,7 @@ def design_names(names: Sequence[str], sparse: Mapping[str, int] | None = None)
 def design_matrix(batch: pa.RecordBatch, names: Sequence[str], sparse: Mapping[str, int] | None = None) -> np.ndarray:
     """The named columns, with NaN for null, followed by the positions of each ``{column: width}`` in ``sparse``."""
     sparse = sparse or {}
-    matrix = np.zeros((batch.num_rows, len(names) + sum(sparse.values())))
+    matrix = np.zeros((batch.num_rows, len(names) + sum(sparse.values())), order="F")
     for place, name in enumerate(names):
         matrix[:, place] = batch[name].to_numpy(zero_copy_only=False)
     start = len(names)
@@ -221,15 +222,21 @@ def _row_groups(batch: pa.RecordBatch, by: list[str]) -> Iterator[tuple[tuple, n
 def _summarize_batch(
     batch: pa.RecordBatch, features: list[str], sparse: dict[str, int], targets: list[str], by: list[str]
 ) -> Iterator[tuple[tuple, Moments]]:
-    matrix = design_matrix(batch, features, sparse)
-    complete = np.isfinite(matrix).all(axis=1)
-    labels = {target: design_matrix(batch, [target]) for target in targets} or {None: design_matrix(batch, [])}
-    usable = {target: complete & np.isfinite(label).all(axis=1) for target, label in labels.items()}
+    """Summaries per group and target. The many rows that have every target are decomposed once for all of them."""
+    inputs, labels = design_matrix(batch, features, sparse), design_matrix(batch, targets)
+    matrix, width = np.hstack([inputs, labels]), inputs.shape[1]
+    complete, labelled = np.isfinite(inputs).all(axis=1), np.isfinite(labels)
+    columns = {target: [*range(width), width + place] for place, target in enumerate(targets)} or {None: range(width)}
     for key, members in _row_groups(batch, by):
-        for target, label in labels.items():
-            rows = members[usable[target][members]]
-            if len(rows):
-                yield (*key, target), Moments.of(np.hstack([matrix[rows], label[rows]]))
+        usable = members[complete[members]]
+        has_all = labelled[usable].all(axis=1)
+        if has_all.any():
+            shared = Moments.of(matrix[usable[has_all]])
+            yield from (((*key, target), shared.columns(places)) for target, places in columns.items())
+        for place, target in enumerate(targets):
+            rest = usable[~has_all & labelled[usable, place]]
+            if len(rest):
+                yield (*key, target), Moments.of(matrix[rest][:, columns[target]])
 
 
 def _merge_by_key(pieces: Iterable[tuple[tuple, Moments]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from scopecast.functions.sql_text import column, quote
 from scopecast.operators.columns import fill_null, require_columns, select_columns
-from scopecast.session import broadcast_limit, materialize
+from scopecast.session import PARTITIONS_SETTING, broadcast_limit, materialize
 
-# A key with more rows than this is spread over several tasks. Beyond the hottest keys, each has under 0.1% of all.
-ROWS_PER_SALT = 1_000_000
-MAX_HOT_KEYS = 1_000
+# A key is hot if it would fill more than this part of a shuffle partition, and has more rows than the minimum.
+HOT_SHARE = 1 / 8
+MIN_ROWS_PER_SALT = 1_000
 
 _FIELD_BYTES = 16
 _SALT = "_salt"
@@ -34,7 +34,7 @@ def attach(facts: DataFrame, features: DataFrame, key: str, how: str = "left", f
     clashing = sorted(set(added) & set(facts.columns))
     if clashing:
         raise ValueError(f"Both tables have the columns {clashing}.")
-    # Spark checks an aggregate by the size of its compressed source and would broadcast ones that are far larger.
+    # Spark estimates an aggregate from its compressed source, and would broadcast ones that are far larger.
     joined = facts.join(features.hint("merge"), key, how)
     if facts.columns[0] != key:
         joined = select_columns(joined, [*facts.columns, *added])
@@ -78,9 +78,10 @@ class Lookup:
         return _join_null_safe(rows, F.broadcast(self.table), self.on, "left_semi") if self.is_small else rows
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The keys that have too many rows for one task, with the number of salts that each needs."""
-        needs = rows.groupBy(*map(column, self.on)).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(_SALT))
-        return materialize(needs.where(F.col(_SALT) > 1).orderBy(F.desc(_SALT)).limit(MAX_HOT_KEYS))
+        """The hot keys, with the number of salts that each needs. There are at most eight per shuffle partition."""
+        partition_rows = rows.count() / int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
+        n_salts = F.ceil(F.count("*") / max(HOT_SHARE * partition_rows, MIN_ROWS_PER_SALT))
+        return materialize(rows.groupBy(*map(column, self.on)).agg(n_salts.alias(_SALT)).where(F.col(_SALT) > 1))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.features.baseline import HAS_SECTORS, SavedFeatures, build_features, load_features, save_features
+from scopecast.features.baseline import build_features
+from scopecast.features.saved import SavedFeatures, load_features, save_features
+from scopecast.features.spec import HAS_SECTORS
 from scopecast.functions.aggregates import mean_absolute_error, mean_squared_error, varies
 from scopecast.functions.hashing import N_FOLDS, SEED
 from scopecast.functions.sql_text import sum_of

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopecast.features.activities import activity_totals, totals_by_type
-from scopecast.features.baseline import GOAL_FAMILY, REGION_FAMILY, SECTOR_FAMILY
 from scopecast.features.scores import weighted_score
+from scopecast.features.spec import GOAL_FAMILY, REGION_FAMILY, SECTOR_FAMILY
 from scopecast.operators.aggregation import count_rows, group_sum, pivot_sum
 from scopecast.operators.columns import to_long
 from scopecast.operators.encoding import encode_sparse, feature_names, fit_vocabulary, one_hot

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopecast import __version__
-from scopecast.features.baseline import build_features, load_features, save_features
+from scopecast.features.baseline import build_features
+from scopecast.features.saved import load_features, save_features
 from scopecast.models.emissions import EmissionsModel
 from scopecast.operators.joins import attach
 from scopecast.plans.baseline import FEATURES, FOLD_SCORES, MODEL, SUBMISSION, fit_and_save, save_fold_scores

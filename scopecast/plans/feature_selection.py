@@ -5,8 +5,9 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from scopecast.features.baseline import FeatureSpec, build_candidates, build_features
+from scopecast.features.baseline import build_candidates, build_features
 from scopecast.features.sizes import on_log_scale
+from scopecast.features.spec import FeatureSpec
 from scopecast.models.moments import Moments, feature_moments, target_moments
 from scopecast.models.solvers import fit_lasso, forward_steps
 from scopecast.models.validation import VALIDATION_FOLD, shuffled_rmse, summarize_folds, with_folds

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.features.baseline import HAS_SECTORS, build_features
+from scopecast.features.baseline import build_features
 from scopecast.features.sizes import on_log_scale
+from scopecast.features.spec import HAS_SECTORS
 from scopecast.functions.aggregates import total
 from scopecast.functions.values import non_negative, or_unknown
 from scopecast.models.emissions import EmissionsModel

@@ -8,7 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.features.baseline import HAS_SECTORS, add_features, build_candidates, build_features, child_sums
+from scopecast.features.baseline import add_features, build_candidates, build_features, child_sums
+from scopecast.features.spec import HAS_SECTORS
 from scopecast.functions.aggregates import mean_squared_error
 from scopecast.models.emissions import EmissionsModel
 from scopecast.models.linear import fit_models, slope_table

@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.features.baseline import HAS_SECTORS, build_candidates, build_features
+from scopecast.features.baseline import build_candidates, build_features
 from scopecast.features.scores import BEST_SCORE, WORST_SCORE, weighted_score
+from scopecast.features.spec import HAS_SECTORS
 from scopecast.functions.values import settled
 from scopecast.operators.aggregation import group_sum
 from scopecast.operators.columns import stack

@@ -4,8 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.features.baseline import FINE_SECTOR_FAMILY
 from scopecast.features.sectors import diversification, dominant_sectors, sector_mixes
+from scopecast.features.spec import FINE_SECTOR_FAMILY
 from scopecast.functions.aggregates import total
 from scopecast.functions.sparse import dot
 from scopecast.models.clusters import assign_clusters, fit_centres

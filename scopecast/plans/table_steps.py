@@ -6,9 +6,11 @@ Columns named after codes depend on the data; see ``operators.encoding.Category`
 from pyspark.sql import DataFrame, SparkSession
 
 from scopecast.features.activities import activity_type_columns
-from scopecast.features.baseline import SECTOR_FAMILY, build_candidates, build_features, load_features, save_features
+from scopecast.features.baseline import build_candidates, build_features
+from scopecast.features.saved import load_features, save_features
 from scopecast.features.sectors import SECTOR, sector_totals
 from scopecast.features.sizes import SIZES
+from scopecast.features.spec import SECTOR_FAMILY
 from scopecast.operators.aggregation import group_sum, pivot_sum, weighted_average
 from scopecast.operators.columns import (
     affix_columns,

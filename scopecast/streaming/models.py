@@ -6,8 +6,9 @@ The child tables stand still during a run, so they are summed once rather than a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.features.baseline import HAS_SECTORS, FeatureSpec, add_features, build_features, child_sums
+from scopecast.features.baseline import add_features, build_features, child_sums
 from scopecast.features.sizes import on_log_scale
+from scopecast.features.spec import HAS_SECTORS, FeatureSpec
 from scopecast.models.emissions import EmissionsModel
 from scopecast.models.linear import LinearModel, slope_table
 from scopecast.models.moments import Moments, target_moments

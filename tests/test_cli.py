@@ -3,7 +3,7 @@
 import pytest
 
 from scopecast import cli
-from scopecast.features.baseline import load_features
+from scopecast.features.saved import load_features
 from scopecast.sources.versions import SavedTable
 
 

@@ -33,7 +33,7 @@ def test_presence_does_not_multiply_rows(spark, facts):
 @pytest.mark.parametrize(("limit", "strategy"), [("1MB", "BroadcastHashJoin"), ("1k", "SortMergeJoin")])
 def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark, configure, monkeypatch, limit, strategy):
     configure(BROADCAST_SETTING, limit)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 10)
     labels = {"hot": "x" * 2000, None: "none"}
     keys = ["hot"] * 200 + [None, "other"]
     table = joins.Lookup(small_frame(spark, labels.items(), "key string, label string"), ["key"])
@@ -45,7 +45,7 @@ def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark, configure,
 @pytest.mark.usefixtures("many_partitions")
 def test_a_large_lookup_spreads_a_hot_key_over_tasks(spark, configure, monkeypatch):
     configure(BROADCAST_SETTING, -1)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 20)
     rows = spark.range(4000).selectExpr("id", "IF(id < 2000, 0, id) AS key")
     joined = joins.lookup(rows, spark.range(4000).selectExpr("id AS key", "-id AS label"), ["key"], "inner")
     sizes = to_pandas(joined.selectExpr("spark_partition_id() AS task")).task.value_counts()
