@@ -1,6 +1,6 @@
 """The steps of selection, fitting and validation, each runnable by itself.
 
-These jobs use the ``pyspark.ml`` stages of ``models.stages``, and double as examples of how to chain them.
+Several of these jobs use the ``pyspark.ml`` stages of ``models.stages``, and double as examples of how to chain them.
 """
 
 from pyspark.ml import Pipeline

@@ -1,6 +1,7 @@
 """The input tables of a data folder, which holds each as ``<name>.parquet`` or ``<name>.csv``.
 
-Files with other names can stay as they are: a ``file_names.json`` in the folder maps table names to them.
+Files with other names can stay as they are: a ``file_names.json`` in the folder maps table names to them. The
+output folder of the ingestion jobs, with a saved table under each name, is a data folder too.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,8 +14,10 @@ from scopecast.operators.columns import missing_as_null
 from scopecast.schema import ACTIVITIES, COMPANY_SET, GOALS, HOLDOUT, SCHEMAS, SECTORS, TRAIN, require_schema
 from scopecast.sources import storage
 from scopecast.sources.csv_files import READ_OPTIONS, read_csv
+from scopecast.sources.versions import SavedTable
 
 FORMATS = ("parquet", "csv")
+SAVED = "saved table"
 FILE_NAMES = "file_names.json"
 # A backlog is worked off in batches of this many files, so that a crash does not lose hours of progress.
 FILES_PER_BATCH = 10_000
@@ -26,6 +29,8 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]
     for file_format in FORMATS:
         if storage.exists(spark, f"{folder}/{name}.{file_format}"):
             return f"{folder}/{name}.{file_format}", file_format
+    if SavedTable(spark, f"{folder}/{name}").exists():
+        return f"{folder}/{name}", SAVED
     if storage.exists(spark, f"{folder}/{FILE_NAMES}"):
         file_name = storage.read_json(spark, f"{folder}/{FILE_NAMES}").get(name, "")
         file_format = file_name.rpartition(".")[2]
@@ -39,7 +44,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, multiline: bool =
     path, file_format = find_table(spark, data_dir, name)
     if file_format == "csv":
         return read_csv(spark, path, SCHEMAS[name], multiline)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return SavedTable(spark, path).read() if file_format == SAVED else spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def stream_table(
@@ -47,6 +52,8 @@ def stream_table(
 ) -> DataFrame:
     """A table as a stream of its files, with its declared schema. Files added later arrive as new rows."""
     path, file_format = find_table(spark, data_dir, name)
+    if file_format == SAVED:
+        raise ValueError(f"{path} is a saved table; only plain files can be read as a stream.")
     reader = spark.readStream.format(file_format).schema(SCHEMAS[name])
     if file_format == "csv":
         reader = reader.options(**READ_OPTIONS)
@@ -62,8 +69,9 @@ def check_stored_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     CSV files carry no types; their headers and values are checked whenever they are read.
     """
     path, file_format = find_table(spark, data_dir, name)
-    if file_format == "parquet":
-        require_schema(name, spark.read.parquet(path).schema)
+    if file_format != "csv":
+        stored = SavedTable(spark, path).read() if file_format == SAVED else spark.read.parquet(path)
+        require_schema(name, stored.schema)
 
 
 def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:

@@ -6,6 +6,7 @@ import re
 import pandas as pd
 
 from scopecast.schema import SCHEMAS
+from scopecast.sources.inputs import read_table
 from scopecast.sources.versions import SavedTable
 from tests.support import assert_same_rows, to_pandas
 
@@ -79,7 +80,7 @@ def assert_holds(actual: pd.DataFrame, lines: list[dict]) -> None:
 def assert_saved(spark, folder: str, quarantine: str, tables, lines: list[dict]) -> None:
     for table in tables:
         accepted = [line for line in lines if line["status"] == "ok" and line["input_name"] == table]
-        assert_holds(to_pandas(SavedTable(spark, f"{folder}/{table}").read()), accepted)
+        assert_holds(to_pandas(read_table(spark, folder, table)), accepted)
     rejected = [line for line in lines if line["status"] != "ok"]
     assert_holds(to_pandas(SavedTable(spark, f"{folder}/{quarantine}").read()), rejected)
 

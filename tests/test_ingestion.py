@@ -61,7 +61,7 @@ def test_inferred_types(data):
     assert_same_rows(data.run(ingestion.infer_csv_schemas), expected)
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text('",a \r\né', max_size=9), min_size=150, max_size=150))
 def test_any_line_splits_as_rfc_4180_says(spark, lines):
     frame = small_frame(spark, zip(lines), "line string")

@@ -28,7 +28,7 @@ def search(spark, queries: np.ndarray, donors: np.ndarray, k: int) -> list[tuple
     return rows_of(neighbours.nearest_neighbours(*frames, "id", ["x", "y"], k))
 
 
-@settings(max_examples=40, deadline=None, database=None)
+@settings(max_examples=40, deadline=None, database=None, derandomize=True)
 @given(seed=st.integers(0, 10**6), n_donors=st.integers(0, 1500), span=st.sampled_from([2, 9, 10**6]))
 def test_the_search_within_a_task(seed, n_donors, span):
     rng = np.random.default_rng(seed)
