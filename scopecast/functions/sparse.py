@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scopecast.functions.sql_text import array_of, literal, quote
+from scopecast.functions.sql_text import array_of, constants, literal, quote
 
 
 def dot(vector: str, weights: np.ndarray) -> Column:
@@ -21,8 +21,8 @@ def squared_distances(vector: str, points: np.ndarray) -> Column:
     return F.expr(array_of(f"greatest({distance}, 0D)" for distance in distances))
 
 
-def _at_position(constants: np.ndarray) -> str:
-    return f"{array_of(map(literal, constants))}[entry.position]"
+def _at_position(values: np.ndarray) -> str:
+    return f"{constants(values)}[entry.position]"
 
 
 def _sum_over(vector: str, term: str, start: float = 0.0) -> str:

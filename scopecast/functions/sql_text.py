@@ -40,9 +40,15 @@ def array_of(expressions: Iterable[str], element_type: str = "double") -> str:
     return f"array({elements})" if elements else f"CAST(array() AS ARRAY<{element_type}>)"
 
 
+def constants(values: Iterable, element_type: str = "double") -> str:
+    """An SQL array of constants, among which ``None`` is null."""
+    elements = ", ".join("NULL" if value is None else literal(value) for value in values)
+    return f"CAST(array({elements}) AS ARRAY<{element_type}>)"
+
+
 def literal_array(values: Iterable, element_type: str = "double") -> Column:
     """A constant array column."""
-    return F.expr(array_of(map(literal, values), element_type))
+    return F.expr(constants(values, element_type))
 
 
 def sum_of(terms: Sequence[str]) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scopecast.functions.hashing import N_FOLDS, SEED, fold_of
-from scopecast.functions.sql_text import array_of, literal, quote, sum_of
+from scopecast.functions.sql_text import constants, literal, quote, sum_of
 from scopecast.models.linear import LinearModel
 from scopecast.models.moments import TARGET, Moments, collect_summaries, design_names, leave_one_out, summarize
 from scopecast.operators.columns import complete_rows, stack
@@ -103,9 +103,8 @@ def prediction_by_number(models: Mapping[int, LinearModel], number: str = FOLD)
     if not models:
         return F.lit(None).cast("double")
 
-    def looked_up(constants: Mapping[int, float]) -> str:
-        entries = [literal(constants[key]) if key in constants else "NULL" for key in range(max(constants) + 1)]
-        return f"get({array_of(entries)}, {quote(number)})"
+    def looked_up(values: Mapping[int, float]) -> str:
+        return f"get({constants(map(values.get, range(max(values) + 1)))}, {quote(number)})"
 
     first = next(iter(models.values()))
     terms = [looked_up({key: model.value_at(first.mean) for key, model in models.items()})]

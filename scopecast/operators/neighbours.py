@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
-from scopecast.functions.sql_text import array_of, quote
+from scopecast.functions.sql_text import array_of, literal_array, quote
 from scopecast.operators.kd_tree import Node, best_matches, grow
 from scopecast.operators.small import collect_small
 from scopecast.session import materialize
@@ -130,10 +130,10 @@ class _Cells:
 
     def _parts_per_cell(self, census: Sequence[Sequence], max_rows: int) -> Column:
         """Into how many parts each row's cell is split, from rows that start with a cell and its size."""
-        parts = np.zeros(self.n_cells, np.int32)
+        parts = [0] * self.n_cells
         for cell, size, *_ in census:
             parts[cell] = math.ceil(size / max_rows)
-        return F.expr(f"array({', '.join(map(str, parts))})[cell]")
+        return literal_array(parts, "int")[F.col("cell")]
 
 
 def _without_surplus_copies(donors: DataFrame, k: int) -> DataFrame:

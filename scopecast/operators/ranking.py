@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from scopecast.functions.sql_text import literal_array
 from scopecast.operators.joins import Lookup, lookup
 from scopecast.operators.small import collect_small
 from scopecast.session import materialize
@@ -32,7 +33,7 @@ def index_rows(df: DataFrame) -> tuple[DataFrame, int]:
     for number, n_rows, start in sorted(collect_small(_spans(sliced, ()), MAX_SLICES, "partitions")):
         offsets += [0] * (number - len(offsets)) + [n_before - start]
         n_before += n_rows
-    position = F.expr(f"_place + array({', '.join(f'{offset}L' for offset in offsets or [0])})[{_SLICE}]")
+    position = F.col("_place") + literal_array(offsets, "bigint")[F.col(_SLICE)]
     return sliced.withColumn("position", position).drop("_place", _SLICE), n_before
 
 
