@@ -1,10 +1,12 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import posixpath
 import re
 import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +59,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="scopecast-")
-    if context.getCheckpointDir() is None:
+    # A context reads the setting only when it starts, but a session may have been given it later.
+    if posixpath.normpath(urlsplit(folder).path) not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder
 

@@ -15,6 +15,7 @@ from scopecast.models.moments import Moments, collect_summaries, leave_one_out,
 from scopecast.models.robust import EPSILON, HuberSearch
 from scopecast.models.solvers import fit_nonnegative, forward_steps, principal_directions
 from scopecast.models.stages import CategoryEncoder, LeastSquares, PopulationScaler, VarianceSelector
+from scopecast.models.vectors import assemble_features
 from scopecast.operators.small import small_frame
 from tests.brute_force import huber_minimum
 from tests.support import rows_of
@@ -107,6 +108,13 @@ def test_a_rare_mix_gets_a_cluster_and_none_is_left_empty(spark):
     assert rows_of(assigned.groupBy("cluster_id", "squared_distance").count()) == [(0, 0, 498), (1, 0, 1), (2, 0, 1)]
 
 
+def test_a_null_feature_does_not_slip_into_a_vector_as_zero(spark):
+    rows = small_frame(spark, [(1, True, 2.0), (2, False, None)], "id int, flag boolean, size double")
+    assert list(assemble_features(rows.where("id = 1"), ["flag", "size"]).first()[0]) == [1, 2]
+    with pytest.raises(Exception, match="size is null"):
+        assemble_features(rows, ["flag", "size"]).collect()
+
+
 def test_fitted_stages_predict_the_same_after_saving_and_loading(spark, tmp_path):
     schema = "region string, size double, flat double, y double"
     train = small_frame(spark, [("AB"[n % 2], float(n), 1.0, 10.0 * (n % 2) + 2 * n) for n in range(8)], schema)

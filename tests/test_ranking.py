@@ -51,6 +51,13 @@ def test_exact_medians(spark, rows, monkeypatch, window_rows):
     assert_same_rows(to_pandas(medians), expected.replace({np.nan: None}), rtol=0, atol=0)
 
 
+@pytest.mark.parametrize("percent", [1, 90, 100])
+def test_exact_percentiles(spark, rows, percent):
+    found = ranking.exact_percentile(spark.createDataFrame(rows.dropna()), "x", percent, ["grp"])
+    expected = [(name, len(x), sorted(x)[-(-len(x) * percent // 100) - 1]) for name, x in rows.groupby("grp").x]
+    assert rows_of(found) == expected
+
+
 def test_balanced_folds_depend_on_the_seed_but_not_on_the_layout(spark):
     folds = rows_of(assign_balanced_folds(spark.range(12), "id"))
     assert list(np.bincount([fold for _, fold in folds])) == [3, 3, 2, 2, 2]

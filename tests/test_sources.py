@@ -7,7 +7,7 @@ import pytest
 
 from scopecast.operators.small import small_frame
 from scopecast.schema import GOALS, SCHEMAS, SECTORS, SchemaError
-from scopecast.session import shared_folder
+from scopecast.session import materialize, shared_folder
 from scopecast.sources import submission, versions
 from scopecast.sources.csv_files import read_csv, write_csv
 from scopecast.sources.inputs import Inputs, check_stored_schema, read_table
@@ -126,6 +126,14 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert output_folder(spark, None).startswith(spark.conf.get("spark.checkpoint.dir") + "/")
 
 
+def test_checkpoints_follow_the_setting_even_if_the_context_had_another_folder(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    assert materialize(spark.range(3)).count() == 3
+    chosen = spark.sparkContext.getCheckpointDir()
+    assert shared_folder(spark) in chosen and spark.sparkContext.getCheckpointDir() == chosen
+    assert not list(tmp_path.glob("*/rdd-*"))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
