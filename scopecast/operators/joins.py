@@ -21,6 +21,7 @@ MIN_ROWS_PER_SALT = 1_000
 
 _FIELD_BYTES = 16
 _SALT = "_salt"
+_USES = "_uses"
 
 
 def attach(facts: DataFrame, features: DataFrame, key: str, how: str = "left", fill: bool = False) -> DataFrame:
@@ -51,20 +52,33 @@ class Lookup:
 
     The table is computed once and measured. Within the session's broadcast threshold it is broadcast. Otherwise
     both sides are shuffled, with the hot keys salted. Null keys match each other, as they do in a grouping.
+
+    A table that was aggregated from the rows usually knows how many of them have each key. Naming that column as
+    ``uses`` saves counting them again; keys that the table lacks are then taken to be rare.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str]):
+    def __init__(self, table: DataFrame, on: Sequence[str], uses: str | None = None):
         require_columns(table, on)
         self.table = materialize(table)
         self.on = list(on)
-        self.n_rows, n_bytes = self.table.selectExpr("count(*)", f"coalesce(sum({_row_bytes(table)}), 0)").first()
+        self.uses = uses
+        n_uses = quote(uses) if uses else "0"
+        measures = ["count(*)", f"sum({_row_bytes(table)})", f"sum({n_uses})", f"max({n_uses})"]
+        measured = self.table.selectExpr(*[f"coalesce({measure}, 0)" for measure in measures]).first()
+        self.n_rows, n_bytes, self._all_uses, self._most_uses = measured
         self.is_small = n_bytes <= broadcast_limit(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """``rows`` with the table's other columns added; ``how`` is ``"left"`` or ``"inner"``."""
+    def join(self, rows: DataFrame, how: str = "left", keys: DataFrame | None = None) -> DataFrame:
+        """``rows`` with the table's other columns added; ``how`` is ``"left"`` or ``"inner"``.
+
+        Finding the hot keys takes one pass over the key columns. If ``rows`` is costly, ``keys`` can stand in for
+        it in that pass: any table whose keys are about as frequent.
+        """
         if self.is_small:
             return _join_null_safe(rows, F.broadcast(self.table), self.on, how)
-        hot_keys = F.broadcast(self._hot_keys(rows))
+        hot_keys = self._hot_keys(rows if keys is None else keys)
+        if hot_keys is None:
+            return _join_null_safe(rows, self.table.hint("merge"), self.on, how)
         rows_with_heat, table_with_heat = (_join_null_safe(df, hot_keys, self.on, "left") for df in (rows, self.table))
         n_salts = F.coalesce(_SALT, F.lit(1))
         # The salt is a hash of the row rather than a random number, so a retried task sends it the same way.
@@ -77,16 +91,36 @@ class Lookup:
         """Skip the rows with other keys if that takes no shuffle. It saves work; it is not a reliable filter."""
         return _join_null_safe(rows, F.broadcast(self.table), self.on, "left_semi") if self.is_small else rows
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The hot keys, with the number of salts that each needs. There are at most eight per shuffle partition."""
-        partition_rows = rows.count() / int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
-        n_salts = F.ceil(F.count("*") / max(HOT_SHARE * partition_rows, MIN_ROWS_PER_SALT))
-        return materialize(rows.groupBy(*map(column, self.on)).agg(n_salts.alias(_SALT)).where(F.col(_SALT) > 1))
+    def _hot_keys(self, keys: DataFrame) -> DataFrame | None:
+        """The hot keys, if any, with the salts that each needs. There are at most eight per shuffle partition."""
+        if self.uses:
+            counts = self.table.select(*map(column, self.on), column(self.uses).alias(_USES))
+            total, most = self._all_uses, self._most_uses
+        else:
+            counts, total, most = _frequent_keys(keys, self.on)
+        partition_rows = total / int(keys.sparkSession.conf.get(PARTITIONS_SETTING))
+        rows_per_salt = max(HOT_SHARE * partition_rows, MIN_ROWS_PER_SALT)
+        if most <= rows_per_salt:
+            return None
+        hot = counts.where(F.col(_USES) > rows_per_salt)
+        return F.broadcast(hot.withColumn(_SALT, F.ceil(F.col(_USES) / rows_per_salt)).drop(_USES))
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", uses: str | None = None
+) -> DataFrame:
+    """Join a ``Lookup`` that is needed only once."""
+    return Lookup(table, on, uses).join(rows, how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a ``Lookup`` that is needed only once."""
-    return Lookup(table, on).join(rows, how)
+def _frequent_keys(keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, int, int]:
+    """From one pass: the keys that are not rare with their counts, the number of all rows, and the largest count."""
+    counts = keys.groupBy(*map(column, on)).agg(F.count("*").alias(_USES))
+    unless_rare = F.when(F.col(_USES) > MIN_ROWS_PER_SALT, F.struct(*map(column, on))).alias("key")
+    pooled = materialize(counts.groupBy(unless_rare).agg(F.sum(_USES).alias(_USES)))
+    is_frequent = F.col("key").isNotNull()
+    total, most = pooled.agg(F.sum(_USES), F.max(F.when(is_frequent, F.col(_USES)))).first()
+    return pooled.where(is_frequent).select("key.*", _USES), total or 0, most or 0
 
 
 def _row_bytes(df: DataFrame) -> str:

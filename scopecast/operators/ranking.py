@@ -56,9 +56,9 @@ def rank_rows(df: DataFrame, value: str, key: str, group_by: Sequence[str] = ())
     numbered = number_rows(df, [value, key], group_by)
     runs = numbered.groupBy(*group_by, value).agg(F.count("*").alias("_tied"), F.min("position").alias("_first"))
     return (
-        lookup(numbered, runs.where(F.col("_tied") > 1).drop("_tied"), [*group_by, value])
+        lookup(numbered, runs.where(F.col("_tied") > 1), [*group_by, value], uses="_tied")
         .withColumn("rank", F.coalesce("_first", "position") + 1)
-        .drop("_first")
+        .drop("_first", "_tied")
     )
 
 
@@ -67,14 +67,15 @@ def running_totals(
 ) -> DataFrame:
     """Add, for each ``{name: column}`` of ``sums``, the column's total up to and including the row."""
     sliced = _frozen_slices(_sorted(df, [*group_by, *order_by]))
-    per_slice = sliced.groupBy(*group_by, _SLICE).agg(*[F.sum(source).alias(name) for name, source in sums.items()])
+    totals = [F.sum(source).alias(name) for name, source in sums.items()]
+    per_slice = sliced.groupBy(*group_by, _SLICE).agg(F.count("*").alias("_rows"), *totals)
     slices_so_far = _so_far(group_by, [_SLICE])
     carried = per_slice.select(
-        *group_by, _SLICE, *[(F.sum(name).over(slices_so_far) - F.col(name)).alias(name) for name in sums]
+        *group_by, _SLICE, "_rows", *[(F.sum(name).over(slices_so_far) - F.col(name)).alias(name) for name in sums]
     )
     rows_so_far = _so_far([*group_by, _SLICE], order_by)
     return (
-        lookup(sliced, carried, [*group_by, _SLICE], "inner")
+        lookup(sliced, carried, [*group_by, _SLICE], "inner", uses="_rows")
         .withColumns({name: F.col(name) + F.sum(source).over(rows_so_far) for name, source in sums.items()})
         .select(*df.columns, *sums)
     )
@@ -162,11 +163,12 @@ def _number_slices(sliced: DataFrame, group_by: Sequence[str]) -> DataFrame:
     offsets = _spans(sliced, group_by).select(
         *group_by,
         _SLICE,
+        "_rows",
         (rows_before - F.col("_start")).alias("_offset"),
         F.sum("_rows").over(Window.partitionBy(*group_by)).alias("group_size"),
     )
     return (
-        lookup(sliced, offsets, [*group_by, _SLICE], "inner")
+        lookup(sliced, offsets, [*group_by, _SLICE], "inner", uses="_rows")
         .withColumn("position", F.col("_place") + F.col("_offset"))
-        .drop("_place", "_offset", _SLICE)
+        .drop("_place", "_offset", "_rows", _SLICE)
     )

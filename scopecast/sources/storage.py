@@ -2,8 +2,10 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from scopecast.session import shared_folder
 
@@ -47,8 +49,28 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir`` if given; otherwise a new folder on shared storage that lasts as long as the application."""
-    if output_dir:
-        return output_dir.rstrip("/")
+    return output_dir.rstrip("/") if output_dir else _new_folder(spark)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder on shared storage that is removed when the block ends. Nothing may depend on it afterwards."""
+    scratch = _new_folder(spark)
+    try:
+        yield scratch
+    finally:
+        file_system, location = _locate(spark, scratch)
+        file_system.delete(location, True)
+
+
+def as_parquet(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``df`` once and keep it as Parquet. Unlike a checkpoint, it is then read by column and with filters."""
+    path = path or f"{_new_folder(df.sparkSession)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession) -> str:
     scratch = f"{shared_folder(spark).rstrip('/')}/scopecast-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, scratch)
     file_system.mkdirs(location)
