@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 EVENTS = (
     "conv_id bigint, message_no bigint, seq bigint, kind string, role string, text string, position int, n_deleted int"
 )
-START, DELTA, EDIT, REGENERATE, DELETE = KINDS = ("start", "delta", "edit", "regenerate", "delete")
+START, REGENERATE, DELTA, EDIT, DELETE = KINDS = ("start", "regenerate", "delta", "edit", "delete")
 MESSAGES_PER_PART = 256
 
 # The strings that open and close a turn. Any other role is written as [ROLE]name[TEXT]text[/ROLE].
@@ -31,7 +31,7 @@ _CONTROL_TAIL = r"(?=\\*+(?:" + "|".join(re.escape(mark[1:]) for mark in CONTROL
 def fold_events(events: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
     """The final messages of a log of ``EVENTS``: ``conv_id``, ``part``, ``message_no``, ``role`` and ``text``.
 
-    A message's events apply in order of ``seq``, ties by kind and then by content:
+    A message's events apply in order of ``seq``, ties in the order of this list and then by content:
 
     - ``start`` and ``regenerate`` begin it anew with their text, and ``delta`` appends to it.
     - ``edit`` puts its text in the place of ``n_deleted`` code points from ``position``, counted from 0 and clamped
@@ -43,11 +43,13 @@ def fold_events(events: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -
     """
     message = Window.partitionBy(*_PART, "message_no")
     text = F.coalesce(F.col("text"), F.lit("")).alias("text")
+    precedence = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("precedence")
+    event = F.struct("seq", precedence, "kind", text, "position", "n_deleted").alias("event")
     first_role = F.min(F.when(F.col("role").isNotNull(), F.struct("event.seq", "role"))).over(message)["role"]
     last_start = F.max(F.when(F.col("event.kind").isin(START, REGENERATE), F.col("event.seq"))).over(message)
     return (
         events.where(F.col("kind").isin(*KINDS) & F.col("message_no").isNotNull() & F.col("seq").isNotNull())
-        .select("conv_id", "message_no", "role", F.struct("seq", "kind", text, "position", "n_deleted").alias("event"))
+        .select("conv_id", "message_no", "role", event)
         .withColumn("part", F.expr(f"message_no DIV {messages_per_part}"))
         .repartition(*_PART)
         .withColumns({"role": F.coalesce(first_role, F.lit("")), "last_start": last_start})

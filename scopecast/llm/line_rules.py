@@ -99,7 +99,7 @@ def _boilerplate(profiles: DataFrame, lines: DataFrame, rules: LineRules) -> Dat
     counts = lines.groupBy("host", "line").agg(n_texts.alias("n_documents"), F.count("*").alias("n_uses"))
     n_documents = F.col("n_documents")
     recurring = materialize(counts.where(n_documents >= min(rules.min_documents, rules.max_documents + 1)))
-    hosts = profiles.groupBy("host").agg(n_texts.alias("on_host"))
+    hosts = profiles.where(F.col("n_words") > 0).groupBy("host").agg(n_texts.alias("on_host"))
     above_limit = (n_documents > rules.max_documents) | (n_documents > rules.max_host_share * F.col("on_host"))
     return lookup(recurring, hosts, ["host"], "inner").where(above_limit).select("host", "line", "n_uses")
 

@@ -62,7 +62,7 @@ def plan_mix(
     rows = _sized_rows(docs, seed)
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
     sources = Lookup(_with_targets(materialize(weigh(sizes)), share, max_copies), ["source"], uses="n_rows")
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = sources.join(rows, "inner").withColumn("whole", F.floor(rate))
     undecided = rated.select(
         "source",

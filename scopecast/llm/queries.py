@@ -28,7 +28,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boilerplate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the lines that each source repeats across documents, and judge each document by what is left."""
-    return judge_documents(_documents(spark, data_dir)).drop("row_key")
+    verdicts = judge_documents(_documents(spark, data_dir)).withColumn("removed_lines", F.size("removed_lines"))
+    return verdicts.withColumnRenamed("removed_lines", "n_removed_lines").drop("row_key")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
