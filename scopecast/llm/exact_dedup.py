@@ -88,7 +88,8 @@ class Snapshot:
         for number, snapshot in enumerate(earlier):
             positives = self.texts().join(snapshot.screen(self).hint("merge"), "digest", "left_semi")
             stored = snapshot.texts().toDF("digest", "earlier_id", "stored").hint("merge")
-            equal = positives.join(stored, "digest").where(F.col("normalised") == F.col("stored"))
+            # Spark would make a plain equality a second join key, and shuffle both sides by it.
+            equal = positives.join(stored, "digest").where("normalised BETWEEN stored AND stored")
             matches.append(equal.select("digest", "doc_id", F.lit(number), "earlier_id"))
         first = [F.min("snapshot").alias("snapshot"), F.min_by("earlier_id", "snapshot").alias("earlier_id")]
         return reduce(DataFrame.union, matches).groupBy("digest", "doc_id").agg(*first)
