@@ -65,7 +65,7 @@ class Lookup:
         n_uses = quote(uses) if uses else "0"
         measures = ["count(*)", f"sum({_row_bytes(table)})", f"sum({n_uses})", f"max({n_uses})"]
         measured = self.table.selectExpr(*[f"coalesce({measure}, 0)" for measure in measures]).first()
-        self.n_rows, n_bytes, self._all_uses, self._most_uses = measured
+        self.n_rows, n_bytes, self.n_uses, self._most_uses = measured
         self.is_small = n_bytes <= broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "left", keys: DataFrame | None = None) -> DataFrame:
@@ -91,11 +91,16 @@ class Lookup:
         """Skip the rows with other keys if that takes no shuffle. It saves work; it is not a reliable filter."""
         return _join_null_safe(rows, F.broadcast(self.table), self.on, "left_semi") if self.is_small else rows
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What ``prune`` keeps, and the rows that it skips."""
+        others = _join_null_safe(rows, F.broadcast(self.table), self.on, "left_anti") if self.is_small else rows.limit(0)
+        return self.prune(rows), others
+
     def _hot_keys(self, keys: DataFrame) -> DataFrame | None:
         """The hot keys, if any, with the salts that each needs. There are at most eight per shuffle partition."""
         if self.uses:
             counts = self.table.select(*map(column, self.on), column(self.uses).alias(_USES))
-            total, most = self._all_uses, self._most_uses
+            total, most = self.n_uses, self._most_uses
         else:
             counts, total, most = _frequent_keys(keys, self.on)
         partition_rows = total / int(keys.sparkSession.conf.get(PARTITIONS_SETTING))

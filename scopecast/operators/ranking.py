@@ -10,14 +10,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scopecast.functions.sql_text import literal_array
 from scopecast.operators.joins import Lookup, lookup
-from scopecast.operators.small import collect_small
 from scopecast.session import materialize
 
 # The most rows of one group that a plain window is trusted with.
 MAX_WINDOW_ROWS = 1_000_000
-MAX_SLICES = 1_000_000
 
 _SLICE = "_slice"
 _BAND = "_band"
@@ -29,26 +26,20 @@ _LOG_OFFSET = 750
 def index_rows(df: DataFrame) -> tuple[DataFrame, int]:
     """Add ``position``, which counts the rows from 0 as they lie, without sorting. Also returns their number."""
     sliced = _frozen_slices(df)
-    offsets, n_before = [], 0
-    for number, n_rows, start in sorted(collect_small(_spans(sliced, ()), MAX_SLICES, "partitions")):
-        offsets += [0] * (number - len(offsets)) + [n_before - start]
-        n_before += n_rows
-    position = F.col("_place") + literal_array(offsets, "bigint")[F.col(_SLICE)]
-    return sliced.withColumn("position", position).drop("_place", _SLICE), n_before
+    offsets = _offsets(sliced, ())
+    return _with_positions(sliced, offsets).drop("group_size"), offsets.n_uses
 
 
 def number_in_place(df: DataFrame, group_by: Sequence[str], piece: str) -> DataFrame:
     """``number_rows`` without the sort, for groups that lie in ordered pieces, such as the blocks of a file."""
-    return _number_slices(_frozen_slices(df).withColumn(_SLICE, F.col(piece)), group_by)
+    sliced = _frozen_slices(df).withColumn(_SLICE, F.col(piece))
+    return _with_positions(sliced, _offsets(sliced, group_by))
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
     """Add ``position`` (from 0, within the group) and ``group_size``. ``order_by`` should end in a unique key."""
-    ordered = _sorted(df, [*group_by, *order_by])
-    if group_by:
-        return _number_slices(_frozen_slices(ordered), group_by)
-    numbered, n_rows = index_rows(ordered)
-    return numbered.withColumn("group_size", F.lit(n_rows).cast("bigint"))
+    sliced = _frozen_slices(_sorted(df, [*group_by, *order_by]))
+    return _with_positions(sliced, _offsets(sliced, group_by))
 
 
 def rank_rows(df: DataFrame, value: str, key: str, group_by: Sequence[str] = ()) -> DataFrame:
@@ -154,21 +145,20 @@ def _frozen_slices(df: DataFrame) -> DataFrame:
     return materialize(df.withColumns({_SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
 
 
-def _spans(sliced: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    return sliced.groupBy(*group_by, _SLICE).agg(F.count("*").alias("_rows"), F.min("_place").alias("_start"))
-
-
-def _number_slices(sliced: DataFrame, group_by: Sequence[str]) -> DataFrame:
+def _offsets(sliced: DataFrame, group_by: Sequence[str]) -> Lookup:
+    """Per group and slice, what turns a row's place into its position."""
+    spans = sliced.groupBy(*group_by, _SLICE).agg(F.count("*").alias("_rows"), F.min("_place").alias("_start"))
     rows_before = F.sum("_rows").over(_so_far(group_by, [_SLICE])) - F.col("_rows")
-    offsets = _spans(sliced, group_by).select(
+    offsets = spans.select(
         *group_by,
         _SLICE,
         "_rows",
         (rows_before - F.col("_start")).alias("_offset"),
         F.sum("_rows").over(Window.partitionBy(*group_by)).alias("group_size"),
     )
-    return (
-        lookup(sliced, offsets, [*group_by, _SLICE], "inner", uses="_rows")
-        .withColumn("position", F.col("_place") + F.col("_offset"))
-        .drop("_place", "_offset", "_rows", _SLICE)
-    )
+    return Lookup(offsets, [*group_by, _SLICE], uses="_rows")
+
+
+def _with_positions(sliced: DataFrame, offsets: Lookup) -> DataFrame:
+    positioned = offsets.join(sliced, "inner").withColumn("position", F.col("_place") + F.col("_offset"))
+    return positioned.drop("_place", "_offset", "_rows", _SLICE)

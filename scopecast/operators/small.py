@@ -1,6 +1,7 @@
 """Moving small results, such as vocabularies and coefficients, out of the cluster and back."""
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,6 +16,19 @@ class TooLargeError(ValueError):
     """A result that has to be small turned out not to be."""
 
 
+class Limit(NamedTuple):
+    """A bound on what is collected from the cluster. A Spark setting raises it where there is memory for more."""
+
+    setting: str
+    default: int
+    what: str
+
+    def collect(self, df: DataFrame, rows_each: int = 1) -> list[Row]:
+        """All rows of ``df``, in which each of the things counted may take several."""
+        allowed = int(df.sparkSession.conf.get(self.setting, str(self.default)))
+        return collect_small(df, allowed * rows_each, f"{self.what} (see {self.setting})")
+
+
 def collect_small(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of ``df``. If there are more than ``max_rows`` it raises; it never returns a part."""
     rows = df.take(max_rows + 1)
