@@ -35,7 +35,7 @@ EXTENDED_FEATURES = (
 
 def extended_features(inputs: Inputs) -> DataFrame:
     """One row for every train and holdout company, with ``EXTENDED_FEATURES`` and the targets."""
-    exposures = sector_exposures(inputs.companies, inputs.sectors)
+    exposures = sector_exposures(inputs.companies, inputs.positive_shares)
     with_scores = lookup(exposures, sector_scores(exposures), [SECTOR])
     with_peers = lookup(with_scores, out_of_fold_intensities(exposures), [SECTOR, "fold"])
     # A company has a row per sector at most, so it is safe to shuffle first; the joins then reuse this partitioning.
@@ -51,7 +51,7 @@ def extended_features(inputs: Inputs) -> DataFrame:
         )
     )
     activities = activity_totals(inputs.activities, "n_activity_codes", "benefit_total", "penalty_total")
-    rows = attach(rows, main_sector(inputs.sectors, 1, "main_sector"), ENTITY)
+    rows = attach(rows, main_sector(inputs.positive_shares, 1, "main_sector"), ENTITY)
     rows = attach(rows, activities.withColumn("has_activities", F.lit(True)), ENTITY, fill=True)
     rows = attach(rows, count_rows(inputs.goals, ENTITY, "n_goal_rows", {"n_goals": "sdg_id"}), ENTITY, fill=True)
     return rows.select(*COMPANY_KEY, *EXTENDED_FEATURES, *TARGETS)

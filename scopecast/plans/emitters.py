@@ -24,13 +24,13 @@ SUSPECT_FACTOR = 100
 def sector_carbon_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allocate reported emissions and revenue to sectors, and compare their emissions per unit of revenue."""
     inputs = Inputs.from_folder(spark, data_dir)
-    return sector_intensities(inputs.train, inputs.sectors)
+    return sector_intensities(inputs.train, inputs.positive_shares)
 
 
 def top_emitters_per_sector(spark: SparkSession, data_dir: str, count: int = N_TOP_EMITTERS) -> DataFrame:
     """List the largest reporting emitters of each broad sector, with their share of the sector's emissions."""
     inputs = Inputs.from_folder(spark, data_dir)
-    weighted = attach(sector_weights(inputs.sectors, [1]), _operational_emissions(inputs.train), ENTITY, "inner")
+    weighted = attach(sector_weights(inputs.positive_shares, [1]), _operational_emissions(inputs.train), ENTITY, "inner")
     allocated = materialize(weighted.selectExpr(SECTOR, ENTITY, f"{WEIGHT} * emissions AS allocated_emissions"))
     totals = allocated.groupBy(SECTOR).agg(F.sum("allocated_emissions").alias("sector_total"))
     # Spark applies the filter on the row number in each task before it shuffles, so a large sector stays spread out.
@@ -51,7 +51,7 @@ def sector_intensity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs.from_folder(spark, data_dir)
     reporters = _operational_emissions(inputs.train).where(F.col("revenue") > 0)
     intensities = reporters.select(ENTITY, (F.col("emissions") / F.col("revenue")).alias("intensity"))
-    rows = materialize(attach(intensities, main_sector(inputs.sectors, 1), ENTITY, "inner"))
+    rows = materialize(attach(intensities, main_sector(inputs.positive_shares, 1), ENTITY, "inner"))
     ranked = rank_rows(rows, "intensity", ENTITY, [SECTOR])
     in_the_middle = (F.col("position") + 1).between(*middle_ranks(F.col("group_size")))
     medians = ranked.where(in_the_middle).groupBy(SECTOR).agg(F.avg("intensity").alias("sector_median"))

@@ -36,7 +36,7 @@ N_NEAREST = 10
 def peer_median_estimates(spark: SparkSession, data_dir: str, min_peers: int = MIN_PEERS) -> DataFrame:
     """Estimate holdout emissions as revenue times the median intensity of the closest large enough peer group."""
     inputs = Inputs.from_folder(spark, data_dir)
-    sectors = dominant_sectors(inputs.sectors).groupBy(ENTITY).agg(
+    sectors = dominant_sectors(inputs.positive_shares).groupBy(ENTITY).agg(
         *[F.max(F.when(F.col(LEVEL) == level, F.col(SECTOR))).alias(f"sector_{level}") for level in LEVELS]
     )
     facts = inputs.companies.select(
@@ -63,7 +63,7 @@ def per_sector_models(spark: SparkSession, data_dir: str, min_rows: int = MIN_SE
     inputs = Inputs.from_folder(spark, data_dir)
     features = SECTOR_MODEL_FEATURES
     facts = on_log_scale(inputs.companies.select(*COMPANY_KEY, *features, *TARGETS))
-    companies = materialize(attach(facts, main_sector(inputs.sectors, 2), ENTITY))
+    companies = materialize(attach(facts, main_sector(inputs.positive_shares, 2), ENTITY))
     summaries = materialize(summarize(companies.where(F.col(COMPANY_SET) == "train"), features, TARGETS, by=[SECTOR]))
     pooled = {
         target: LinearModel.fit(moments, features)

@@ -43,12 +43,12 @@ def sector_level2_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dominant_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each company's largest sector by revenue share, independently at both classification levels."""
-    return dominant_sectors(Inputs.from_folder(spark, data_dir).sectors)
+    return dominant_sectors(Inputs.from_folder(spark, data_dir).positive_shares)
 
 
 def sector_diversification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how concentrated each company's revenue is across sectors, by Herfindahl index and entropy."""
-    return diversification(Inputs.from_folder(spark, data_dir).sectors)
+    return diversification(Inputs.from_folder(spark, data_dir).positive_shares)
 
 
 def sector_mix_clusters(

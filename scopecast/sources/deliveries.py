@@ -1,4 +1,8 @@
-"""Where delivered CSV lines come from: the files ``deliveries/<input name>/*.csv``, or else a ``csv_lines`` table."""
+"""Where delivered CSV lines come from: the files under ``deliveries/<input name>/``, or else a ``csv_lines`` table.
+
+Every file there is read, whatever its extension, and compressed ones are unpacked; one that is no CSV ends up in the
+quarantine. To be left alone while it is uploaded, a file's name must start with a dot or an underscore.
+"""
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from scopecast.operators.ranking import number_in_place
 from scopecast.schema import CSV_LINES
 from scopecast.sources import storage
-from scopecast.sources.inputs import read_table, stream_table
+from scopecast.sources.inputs import file_stream, read_table, stream_table
 
 FILES_FOLDER = "deliveries"
 
@@ -22,7 +26,7 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines as a stream in which every file arrives whole. Pass each batch to ``with_line_numbers``."""
     if _has_files(spark, data_dir):
-        return _file_lines(spark.readStream, data_dir)
+        return _file_lines(file_stream(spark), data_dir)
     # One delivery's lines may lie in several files of the table, so its batches must not be limited.
     return stream_table(spark, data_dir, CSV_LINES, files_per_batch=None)
 
@@ -41,8 +45,8 @@ def _has_files(spark: SparkSession, data_dir: str) -> bool:
 
 def _file_lines(reader: DataFrameReader | DataStreamReader, data_dir: str) -> DataFrame:
     """The files' lines. ``file_id`` is the ``xxhash64`` of ``<input name>/<file name>``."""
-    lines = reader.text(f"{data_dir}/{FILES_FOLDER}/*/*.csv", lineSep="\n")
-    name = F.substring_index("_metadata.file_path", "/", -2)
+    lines = reader.text(f"{data_dir}/{FILES_FOLDER}", lineSep="\n", recursiveFileLookup=True)
+    name = F.substring_index("_metadata.file_path", f"/{FILES_FOLDER}/", -1)
     return lines.select(
         F.xxhash64(name).alias("file_id"),
         F.substring_index(name, "/", 1).alias("input_name"),

@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from scopecast.operators.columns import missing_as_null
 from scopecast.schema import ACTIVITIES, COMPANY_SET, GOALS, HOLDOUT, SCHEMAS, SECTORS, TRAIN, require_schema
@@ -21,6 +22,8 @@ SAVED = "saved table"
 FILE_NAMES = "file_names.json"
 # A backlog is worked off in batches of this many files, so that a crash does not lose hours of progress.
 FILES_PER_BATCH = 10_000
+# By default Spark ignores a file dated over a week before the newest one, as files that are copied in late are.
+_ANY_FILE_AGE = "36500d"
 
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
@@ -54,15 +57,19 @@ def stream_table(
     path, file_format = find_table(spark, data_dir, name)
     if file_format == SAVED:
         raise ValueError(f"{path} is a saved table; only plain files can be read as a stream.")
-    reader = spark.readStream.format(file_format).schema(SCHEMAS[name])
+    reader = file_stream(spark, files_per_batch).format(file_format).schema(SCHEMAS[name])
     if file_format == "csv":
         reader = reader.options(**READ_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern may also match a single file.
     return reader.load(f"{path[:-1]}[{path[-1]}]")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every file exactly once, however old its modification time is."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def check_stored_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     """Raise ``SchemaError`` if a Parquet table's own columns or types are not the declared ones.
 
@@ -118,6 +125,11 @@ class Inputs:
         """Shares of revenue by sector."""
         return missing_as_null(self.raw(SECTORS))
 
+    @cached_property
+    def positive_shares(self) -> DataFrame:
+        """``sectors`` without shares of zero or less. The filter is on the stored column, so it reaches the scan."""
+        return missing_as_null(self.raw(SECTORS).where(F.col("revenue_pct") > 0))
+
     @cached_property
     def activities(self) -> DataFrame:
         """Activities that move a company's environmental score."""
