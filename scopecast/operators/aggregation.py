@@ -44,6 +44,15 @@ def pivot_sum(df: DataFrame, key: str, category: str, value: str, vocabulary: Vo
     return _per_key(rows, key, cells)
 
 
+def sums_by_category(df: DataFrame, key: str, category: str, value: str | None = None) -> DataFrame:
+    """``pivot_sum`` for any number of categories: ``sums`` maps those that the key has to their sums, or row counts."""
+    rows = _keyed_rows(df, key, [category, *filter(None, [value])]).where(column(category).isNotNull())
+    total = F.coalesce(F.sum(column(value)), F.lit(0)) if value else F.count("*")
+    totals = rows.groupBy(column(key), column(category)).agg(total.alias("_total"))
+    entries = gather(totals, key, {"sums": F.collect_list(F.struct(column(category), "_total"))})
+    return entries.withColumn("sums", F.map_from_entries("sums"))
+
+
 def weighted_average(df: DataFrame, key: str, value: str, weight: str) -> DataFrame:
     """The weighted mean of ``value`` per key, over rows that have both; null if the weights total 0."""
     return _keyed_rows(df, key, [value, weight]).groupBy(column(key)).agg(weighted_mean(value, weight).alias(value))

@@ -12,14 +12,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scopecast.functions.sql_text import column, literal, quote
+from scopecast.functions.sql_text import column, literal, literal_array, quote
 from scopecast.operators.columns import missing_as_null, require_columns
 from scopecast.operators.joins import Lookup
 from scopecast.operators.ranking import number_rows
-from scopecast.operators.small import collect_small, small_frame
+from scopecast.operators.small import Limit, small_frame
 
-# The most categories that may each become a column. ``encode_sparse`` has no limit.
-MAX_CATEGORIES = 4096
+MAX_CATEGORIES = Limit(
+    "spark.scopecast.maxCategories", 4096, "categories to make columns of, where encode_sparse takes any number"
+)
+# A vocabulary up to this size is numbered without a sort on the cluster; a larger one travels in blocks of this size.
+CATEGORIES_PER_BLOCK = 4096
 
 
 class Category(NamedTuple):
@@ -63,7 +66,7 @@ def distinct_values(sources: Sequence[tuple[DataFrame, str]]) -> list[list]:
     tables = [df.select(column(name).alias(slot)) for (df, name), slot in zip(sources, slots, strict=True)]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
     found = missing_as_null(stacked).dropna(how="all").distinct()
-    rows = collect_small(found, MAX_CATEGORIES, "categories to make columns of (encode_sparse takes any number)")
+    rows = MAX_CATEGORIES.collect(found)
     return [[row[slot] for row in rows if row[slot] is not None] for slot in slots]
 
 
@@ -87,10 +90,9 @@ def encode_sparse(df: DataFrame, name: str, learn_from: DataFrame) -> DataFrame:
     This is one-hot encoding that names the true indicator instead of spelling all of them out, so it works for
     any number of categories. ``feature_no`` is null for a null or unseen value.
     """
-    values = missing_as_null(learn_from.select(name)).dropna().distinct()
-    first_values = values.take(MAX_CATEGORIES + 1)
-    if len(first_values) <= MAX_CATEGORIES:
-        places = [(value, place) for place, (value,) in enumerate(sorted(first_values))]
+    values, few = _values_of(learn_from, name)
+    if few is not None:
+        places = [(value, place) for place, value in enumerate(few)]
         table = small_frame(df.sparkSession, places, f"{quote(name)} {values.dtypes[0][1]}, feature_no int")
         encoded, n_features = df.join(F.broadcast(table), name, "left"), len(places)
     else:
@@ -98,3 +100,25 @@ def encode_sparse(df: DataFrame, name: str, learn_from: DataFrame) -> DataFrame:
         index = Lookup(numbered.select(name, F.col("position").cast("int").alias("feature_no")), [name])
         encoded, n_features = index.join(df), index.n_rows
     return encoded.select(*map(column, df.columns), "feature_no", F.lit(n_features).alias("n_features"))
+
+
+def for_each_category(df: DataFrame, name: str, learn_from: DataFrame) -> DataFrame:
+    """Repeat each row for every value of ``name`` in ``learn_from``, as ``category`` with its place ``feature_no``.
+
+    This spells features out as rows instead of columns, so it too works for any number of categories.
+    """
+    values, few = _values_of(learn_from, name)
+    if few is not None:
+        return df.select("*", F.posexplode(literal_array(few, values.dtypes[0][1])).alias("feature_no", "category"))
+    entry = F.struct(F.col("position").cast("int").alias("feature_no"), column(name).alias("category"))
+    in_blocks = number_rows(values, [name]).groupBy(F.expr(f"position DIV {CATEGORIES_PER_BLOCK} AS _block"))
+    blocks = Lookup(in_blocks.agg(F.collect_list(entry).alias("_entries")), ["_block"])
+    repeated = df.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks.n_rows - 1))))
+    return blocks.join(repeated, "inner").select(*map(column, df.columns), F.inline("_entries"))
+
+
+def _values_of(df: DataFrame, name: str) -> tuple[DataFrame, list | None]:
+    """A column's distinct values as a table, and also as a sorted list if they fit in one block."""
+    values = missing_as_null(df.select(column(name))).dropna().distinct()
+    first = [value for (value,) in values.take(CATEGORIES_PER_BLOCK + 1)]
+    return values, sorted(first) if len(first) <= CATEGORIES_PER_BLOCK else None

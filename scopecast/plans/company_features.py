@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from scopecast.features.activities import activity_totals, totals_by_type
 from scopecast.features.scores import weighted_score
-from scopecast.features.spec import GOAL_FAMILY, REGION_FAMILY, SECTOR_FAMILY
-from scopecast.operators.aggregation import count_rows, group_sum, pivot_sum
-from scopecast.operators.columns import to_long
-from scopecast.operators.encoding import encode_sparse, feature_names, fit_vocabulary, one_hot
+from scopecast.features.spec import GOAL_FAMILY, REGION_FAMILY, SECTOR_FAMILY, Family
+from scopecast.operators.aggregation import count_rows, group_sum, sums_by_category
+from scopecast.operators.encoding import encode_sparse, for_each_category
 from scopecast.operators.joins import attach
 from scopecast.schema import ADJUSTMENT, COMPANY_KEY, ENTITY
 from scopecast.sources.inputs import Inputs
@@ -17,9 +16,8 @@ from scopecast.sources.inputs import Inputs
 def region_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode regions as indicators, learned on train and applied alike to holdout; one row per company and region."""
     inputs = Inputs.from_folder(spark, data_dir)
-    regions = fit_vocabulary(inputs.train, *REGION_FAMILY)
-    encoded = one_hot(inputs.companies, "region_code", regions)
-    return to_long(encoded, COMPANY_KEY, feature_names(regions), "boolean").withColumnRenamed("value", "is_set")
+    cells = _cells(inputs.companies.select(*COMPANY_KEY, "region_code"), REGION_FAMILY, inputs.train)
+    return cells.selectExpr(*COMPANY_KEY, "feature_name", "feature_no", "region_code <=> category AS is_set")
 
 
 def country_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +31,10 @@ def country_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll revenue shares up to level-1 sectors: one row per sector and company that has sector rows at all."""
     inputs = Inputs.from_folder(spark, data_dir)
-    sectors = fit_vocabulary(inputs.sectors, *SECTOR_FAMILY)
-    shares = pivot_sum(inputs.sectors, ENTITY, SECTOR_FAMILY.source, "revenue_pct", sectors)
-    cells = to_long(attach(inputs.companies, shares, ENTITY, "inner"), COMPANY_KEY, feature_names(sectors))
-    return cells.select(*COMPANY_KEY, "feature_name", F.col("value").alias("revenue_share"))
+    shares = sums_by_category(inputs.sectors, ENTITY, SECTOR_FAMILY.source, "revenue_pct")
+    companies = attach(inputs.companies.select(*COMPANY_KEY), shares, ENTITY, "inner")
+    cells = _cells(companies, SECTOR_FAMILY, inputs.sectors)
+    return cells.selectExpr(*COMPANY_KEY, "feature_name", "coalesce(sums[category], 0) AS revenue_share")
 
 
 def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +47,9 @@ def activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def goal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each company's pledges for each development goal, with zeros for companies that pledged none."""
     inputs = Inputs.from_folder(spark, data_dir)
-    goals = fit_vocabulary(inputs.goals, *GOAL_FAMILY)
-    pledges = one_hot(inputs.goals.select(ENTITY, GOAL_FAMILY.source), GOAL_FAMILY.source, goals)
-    counts = _for_every_company(inputs, group_sum(pledges, ENTITY))
-    return to_long(counts, COMPANY_KEY, feature_names(goals), "bigint").withColumnRenamed("value", "n_commitments")
+    counts = sums_by_category(inputs.goals, ENTITY, GOAL_FAMILY.source)
+    cells = _cells(attach(inputs.companies.select(*COMPANY_KEY), counts, ENTITY), GOAL_FAMILY, inputs.goals)
+    return cells.selectExpr(*COMPANY_KEY, "feature_name", "feature_no", "coalesce(sums[category], 0) AS n_commitments")
 
 
 def child_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +88,12 @@ def derived_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _cells(companies: DataFrame, family: Family, learn_from: DataFrame) -> DataFrame:
+    """Each company once for every feature of the family, with ``feature_no``, ``category`` and ``feature_name``."""
+    name = F.concat(F.lit(family.prefix), F.col("category").cast("string"), F.lit(family.suffix))
+    return for_each_category(companies, family.source, learn_from).withColumn("feature_name", name)
+
+
 def _for_every_company(inputs: Inputs, *features: DataFrame) -> DataFrame:
     """The key of every company with the features, which are 0 or false where it has none."""
     rows = inputs.companies.select(*COMPANY_KEY)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from scopecast.operators import aggregation, encoding
 from scopecast.operators.small import TooLargeError, small_frame
+from scopecast.plans import company_features as jobs
+from scopecast.schema import GOALS, HOLDOUT, SECTORS, TRAIN
+from tests import made_up
 from tests.support import rows_of
 
 
@@ -29,15 +32,36 @@ def test_columns_stay_apart_where_spark_would_confuse_the_names():
     assert [category.column for category in vocabulary] == ["x_C", "x_a_b", "x_a_b__2", "x_c__2", "x_c__2__2"]
 
 
-def test_too_many_categories_for_columns_can_still_be_encoded_sparsely(spark, monkeypatch):
+def test_too_many_categories_for_columns_can_still_be_encoded_sparsely(spark, monkeypatch, configure):
     table = spark.range(40).select("id", F.format_string("code %02d", "id").alias("code"))
     expected = [(number, f"code {number:02d}", number if number < 30 else None, 30) for number in range(40)]
     assert rows_of(encoding.encode_sparse(table, "code", table.where("id < 30"))) == expected
 
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 5)
+    monkeypatch.setattr(encoding, "CATEGORIES_PER_BLOCK", 5)
+    configure(encoding.MAX_CATEGORIES.setting, 5)
     assert rows_of(encoding.encode_sparse(table, "code", table.where("id < 30"))) == expected
     with pytest.raises(TooLargeError, match="encode_sparse"):
         encoding.fit_vocabulary(table, "code")
+    configure(encoding.MAX_CATEGORIES.setting, 40)
+    assert len(encoding.fit_vocabulary(table, "code")) == 40
+
+
+def test_long_outputs_take_more_codes_than_could_be_columns(spark, tmp_path):
+    codes = range(5000)
+    tables = {
+        TRAIN: [(code, f"{code:04d}", *[None] * 10) for code in codes],
+        HOLDOUT: [(-1, "unseen", *[None] * 8)],
+        SECTORS: [(code, f"{code:04d}", None, None, None, 0.25) for code in [*codes, 4500]],
+        GOALS: [(code, code, None) for code in [*codes, 4500]],
+    }
+    folder = str(made_up.write_tables(tables, tmp_path))
+
+    def cells(job):
+        return rows_of(job(spark, folder).where("entity_id = 4500").drop("company_set", "entity_id"))
+
+    assert cells(jobs.region_indicators) == [(f"region_code_{code:04d}", code, code == 4500) for code in codes]
+    assert cells(jobs.sector_features) == [(f"sect_{code:04d}_pct", 0.5 * (code == 4500)) for code in codes]
+    assert cells(jobs.goal_features) == sorted((f"sdg_id_{code}", code, 2 * (code == 4500)) for code in codes)
 
 
 def test_pivot_skips_null_keys_categories_and_values(spark):
