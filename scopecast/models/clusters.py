@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scopecast.functions.hashing import SEED
 from scopecast.functions.sparse import squared_distances
+from scopecast.models.solvers import NotConvergedError
 from scopecast.operators.small import collect_sample, collect_small
 
 # The fit is done when no centre is farther than this from the mean of its members.
@@ -41,7 +42,7 @@ def fit_centres(df: DataFrame, key: str, vector: str, width: int, k: int, seed:
         if not founders and np.linalg.norm(means - centres[in_use], axis=1).max() <= CENTRE_TOLERANCE:
             return centres[in_use]
         centres = np.vstack([means, _dense(founders, width)])
-    raise RuntimeError(f"The clusters did not settle within {MAX_PASSES} passes.")
+    raise NotConvergedError(f"The clusters did not settle within {MAX_PASSES} passes.")
 
 
 def assign_clusters(df: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:

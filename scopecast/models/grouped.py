@@ -68,7 +68,7 @@ def leave_one_group_out(df: DataFrame, group: str, features: Sequence[str], targ
     features = list(features)
     bucket = F.pmod(F.hash(column(group)), F.lit(_BUCKETS))
     summaries = materialize(summarize(df, features, targets, by=[group]).withColumn(_BUCKET, bucket))
-    buckets = collect_summaries(merge_summaries(summaries, [_BUCKET]))
+    buckets = collect_summaries(merge_summaries(merge_summaries(summaries, [_BUCKET]), [_BUCKET], lanes=1))
     other_buckets = {}
     for target in targets:
         keys = [key for key in buckets if key[-1] == target]

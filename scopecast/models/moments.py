@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StringType
 
 from scopecast.functions.sql_text import quote
-from scopecast.operators.small import arrow_table, collect_small
+from scopecast.operators.small import Limit, arrow_table
 
 TARGET = "target_name"
 SUMMARY = "summary"
@@ -30,7 +30,7 @@ SUMMARY = "summary"
 # Summaries of over a thousand features get fewer lanes, so that a group's lanes together stay within the bytes.
 LANES = 32
 MAX_GROUP_BYTES = 256 * 1024 * 1024
-MAX_COLLECTED_GROUPS = 256
+MAX_COLLECTED_GROUPS = Limit("spark.scopecast.maxSummaryGroups", 256, "summaries")
 
 _LANE = "_lane"
 _BLOCK_ROWS = 2048
@@ -153,7 +153,7 @@ def merge_summaries(summaries: DataFrame, by: Sequence[str] = (), lanes: int = L
 def collect_summaries(summaries: DataFrame) -> dict[tuple, Moments]:
     """One merged summary per ``(*group, target)``, for at most ``MAX_COLLECTED_GROUPS`` groups."""
     parts = defaultdict(list)
-    for *key, content in collect_small(summaries, MAX_COLLECTED_GROUPS * LANES, "summaries"):
+    for *key, content in MAX_COLLECTED_GROUPS.collect(summaries, LANES):
         parts[tuple(key)].append(Moments.from_bytes(content))
     return {key: Moments.merge(group) for key, group in parts.items()}
 

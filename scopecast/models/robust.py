@@ -6,7 +6,6 @@ and far above it. Damped Newton steps therefore need about five passes, shared b
 quasi-Newton solver needs about thirty for each.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -17,8 +16,7 @@ from pyspark.sql import functions as F
 from scopecast.functions.sql_text import column
 from scopecast.models.linear import RANK_TOLERANCE, LinearModel, standardized_system
 from scopecast.models.moments import Moments, collect_summaries, summarize, target_moments
-
-logger = logging.getLogger(__name__)
+from scopecast.models.solvers import NotConvergedError
 
 EPSILON = 1.35
 # The search ends when a full Newton step promises less than this fraction of the objective.
@@ -129,8 +127,8 @@ def fit_huber(df: DataFrame, features: Sequence[str], targets: Sequence[str]) ->
         if not running:
             break
         _advance_all(df, features, running)
-    else:
-        logger.warning("The Huber fit was still improving after %d passes.", MAX_PASSES)
+    if not all(search.done for search in searches.values()):
+        raise NotConvergedError(f"The Huber fit was still improving after {MAX_PASSES} passes.")
     return {target: search.result() for target, search in searches.items()}
 
 

@@ -16,6 +16,11 @@ TIE_TOLERANCE = 1e-9
 
 _LASSO_TOLERANCE = 1e-11
 _MAX_LASSO_SWEEPS = 100_000
+_MAX_STEPS_PER_SLOPE = 10
+
+
+class NotConvergedError(RuntimeError):
+    """An iterative fit ran out of steps before it reached its tolerance."""
 
 
 def fit_lasso(moments: Moments, features: Sequence[str], penalty: float) -> LinearModel:
@@ -34,8 +39,8 @@ def fit_lasso(moments: Moments, features: Sequence[str], penalty: float) -> Line
             unpenalized = coefficients[place] + pull[place] - gram[place] @ coefficients
             coefficients[place] = unpenalized - np.clip(unpenalized, -penalty, penalty)
         if np.abs(coefficients - previous).max() <= tolerance:
-            break
-    return LinearModel.with_coefficients(moments, features, coefficients)
+            return LinearModel.with_coefficients(moments, features, coefficients)
+    raise NotConvergedError(f"The lasso did not settle within {_MAX_LASSO_SWEEPS:,} sweeps.")
 
 
 def forward_steps(moments: Moments, max_steps: int) -> Iterator[tuple[int, float]]:
@@ -68,12 +73,12 @@ def fit_nonnegative(moments: Moments) -> tuple[np.ndarray, float]:
     lengths[lengths == 0] = 1
     design, target = uncentred[:, :-1] / lengths[:-1], uncentred[:, -1] / lengths[-1]
     slopes = _feasible_start(design, target)
-    for _ in range(10 * len(slopes)):
+    for _ in range(_MAX_STEPS_PER_SLOPE * len(slopes)):
         pull = np.where(slopes > 0, 0, design.T @ (target - design @ slopes))
         if pull.max() <= RANK_TOLERANCE:
-            break
+            return slopes * lengths[-1] / lengths[:-1], float(np.square(target - design @ slopes).sum())
         slopes = _best_nonnegative(design, target, slopes, entering=int(pull.argmax()))
-    return slopes * lengths[-1] / lengths[:-1], float(np.square(target - design @ slopes).sum())
+    raise NotConvergedError(f"The non-negative fit did not settle within {_MAX_STEPS_PER_SLOPE} steps per slope.")
 
 
 def principal_directions(moments: Moments, count: int) -> tuple[np.ndarray, np.ndarray]:

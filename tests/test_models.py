@@ -12,8 +12,8 @@ from scopecast.models import moments as moments_module
 from scopecast.models.clusters import assign_clusters, fit_centres
 from scopecast.models.linear import LinearModel, fit_models
 from scopecast.models.moments import Moments, collect_summaries, leave_one_out, summarize
-from scopecast.models.robust import EPSILON, HuberSearch
-from scopecast.models.solvers import fit_nonnegative, forward_steps, principal_directions
+from scopecast.models.robust import EPSILON, HuberSearch, fit_huber
+from scopecast.models.solvers import NotConvergedError, fit_lasso, fit_nonnegative, forward_steps, principal_directions
 from scopecast.models.stages import CategoryEncoder, LeastSquares, PopulationScaler, VarianceSelector
 from scopecast.models.vectors import assemble_features
 from scopecast.operators.small import small_frame
@@ -129,3 +129,15 @@ def test_fitted_stages_predict_the_same_after_saving_and_loading(spark, tmp_path
     scored = PipelineModel.load(str(tmp_path / "chain")).transform(small_frame(spark, [("B", 20.0, 9.0, None)], schema))
     assert "flat" not in scored.columns
     assert scored.first().estimate == pytest.approx(50)
+
+
+def test_a_solver_that_runs_out_of_steps_says_so(spark, monkeypatch):
+    for limit, steps in {"solvers._MAX_LASSO_SWEEPS": 1, "solvers._MAX_STEPS_PER_SLOPE": 0, "robust.MAX_PASSES": 1}.items():
+        monkeypatch.setattr(f"scopecast.models.{limit}", steps)
+    matrix = np.random.default_rng(0).standard_cauchy((50, 3)).cumsum(axis=1)
+    with pytest.raises(NotConvergedError, match="lasso"):
+        fit_lasso(Moments.of(matrix), ["a", "b"], 0.01)
+    with pytest.raises(NotConvergedError, match="non-negative"):
+        fit_nonnegative(Moments.of(matrix))
+    with pytest.raises(NotConvergedError, match="Huber"):
+        fit_huber(small_frame(spark, matrix.tolist(), "a double, b double, y double"), ["a", "b"], ["y"])
