@@ -3,8 +3,9 @@
 See Friedman, Bentley and Finkel, "An algorithm for finding best matches in logarithmic expected time" (1977).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, count
 
 import numpy as np
 
@@ -34,6 +35,26 @@ class Node:
         """The leaves below this node, in the order of their numbers."""
         return [leaf for child in self.children for leaf in child.leaves()] or [self]
 
+    def cuts(self) -> list[float]:
+        """The axis and cut of this node and those below it, parents first. A leaf's axis is -1."""
+        below = [value for child in self.children for value in child.cuts()]
+        return [float(self.axis if self.children else -1), self.cut, *below]
+
+    @classmethod
+    def from_cuts(cls, cuts: Sequence[float], low: np.ndarray, high: np.ndarray) -> "Node":
+        """The inverse of ``cuts``. Each node's box is what the cuts above it leave of the given one."""
+        pairs, numbers = batched(cuts, 2), count()
+
+        def build(low: np.ndarray, high: np.ndarray) -> Node:
+            axis, cut = next(pairs)
+            if axis < 0:
+                return cls(range(0), low=low, high=high, number=next(numbers))
+            on_axis = np.arange(len(low)) == axis
+            halves = build(low, np.where(on_axis, cut, high)), build(np.where(on_axis, cut, low), high)
+            return cls(range(0), int(axis), cut, halves, low, high)
+
+        return build(low, high)
+
     def enclose_leaves(self) -> None:
         """Give every inner node the box around its leaves' boxes."""
         for child in self.children:

@@ -5,12 +5,13 @@ Space is cut into cells of similar population, and both tables are shuffled by c
 1. Each query searches its own cell. Its k-th match there bounds how far away a better one can be.
 2. It is then sent to the few other cells whose bounding box lies within that distance.
 
-A sample only places the cuts; every donor and every query takes part. A crowded cell is split by hash, its
-donors into shards and its queries into lanes, so that no task holds more than a fixed number of rows.
+A sample only places the cuts; every donor and every query takes part. Every task gets the tree of cells, so their
+number is bounded. A cell that is still crowded is cut again on the executors, into shards, and its own tree goes only
+to the tasks that hold its rows. The queries of a crowded shard are split by hash into lanes.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +21,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
 from scopecast.functions.sql_text import array_of, literal_array, quote
+from scopecast.operators.joins import Lookup
 from scopecast.operators.kd_tree import Node, best_matches, grow
 from scopecast.operators.small import collect_small
 from scopecast.session import materialize
 
 DONORS_PER_CELL = 25_000
 MAX_CELLS = 16_384
-MAX_DONORS_PER_TASK = 500_000
+MAX_DONORS_PER_TASK = 100_000
 MAX_QUERIES_PER_TASK = 20_000
 
 _SAMPLE_PER_CELL = 32
 _MIN_SAMPLE = 2_000
+_ROWS_PER_ROUTING_TASK = 500_000
 _BLOCK = ("cell", "shard", "lane")
 
 
@@ -47,12 +50,10 @@ def nearest_neighbours(
     cells = _Cells(materialize(_without_surplus_copies(offered, k)), len(features))
     asking = materialize(cells.locate(queries.selectExpr(f"{quote(key)} AS query_id", point)))
 
-    at_home = materialize(cells.search(asking.withColumns({"shard": F.lit(0), "reach": F.lit(math.inf)}), k))
-    visits = (
-        at_home.select("query_id", "point", "reach", F.col("cell").alias("home"), F.explode("nearby").alias("cell"))
-        .withColumn("shard", _each_below(cells.n_shards))
-        .where("cell != home OR shard > 0")
-    )
+    at_home = materialize(cells.search(cells.to_shards(asking, "query_id").withColumn("reach", F.lit(math.inf)), k))
+    home = F.struct("cell", "shard")
+    trips = at_home.withColumn("home", home).select("query_id", "point", "reach", "home", F.explode("nearby").alias("cell"))
+    visits = cells.to_shards(trips, "query_id").where(F.col("home") != home)
     found = at_home.unionByName(cells.search(visits, k)).select("query_id", F.inline("matches"))
     nearest_first = Window.partitionBy("query_id").orderBy("distance", "peer_id")
     return (
@@ -76,8 +77,9 @@ class _Cells:
         for cell, _, low, high in census:
             leaves[cell].low, leaves[cell].high = np.array(low), np.array(high)
         self.tree.enclose_leaves()
-        self.n_shards = self._parts_per_cell(census, MAX_DONORS_PER_TASK)
-        self.donors = located.withColumn("shard", F.pmod(F.hash("peer_id"), self.n_shards))
+        self.crowded = [cell for cell, size, *_ in census if size > MAX_DONORS_PER_TASK]
+        self.subtrees = _cut_again(located.where(self._is_crowded()), width) if self.crowded else None
+        self.donors = self.to_shards(located, "peer_id")
 
     def locate(self, df: DataFrame) -> DataFrame:
         """Add the ``cell`` in which each row's ``point`` lies."""
@@ -92,17 +94,42 @@ class _Cells:
 
         return df.mapInArrow(add_cell, StructType(list(df.schema)).add("cell", IntegerType()))
 
+    def to_shards(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the ``shard`` of its cell in which each row lies. A row with a ``reach`` comes for each shard within it."""
+        uncut = rows.withColumn("shard", F.lit(0))
+        if not self.crowded:
+            return uncut
+        width, leaves, waiting = self.width, self.tree.leaves(), rows.where(self._is_crowded())
+        lanes = [0] * self.n_cells
+        for cell, size in collect_small(waiting.groupBy("cell").count(), self.n_cells, "cells"):
+            lanes[cell] = math.ceil(size / _ROWS_PER_ROUTING_TASK)
+        n_lanes = literal_array(lanes, "int")[F.col("cell")]
+
+        def route(own: pa.Table, subtree: pa.Table) -> pa.Table:
+            cell, points, everyone = leaves[own["cell"][0].as_py()], _points(own["point"], width), np.arange(len(own))
+            tree = Node.from_cuts(subtree["cuts"][0].as_py(), cell.low, cell.high)
+            if "reach" in own.column_names:
+                places, shards = _by_row(tree.within(points, everyone, own["reach"].to_numpy()))
+            else:
+                places, shards = _by_row(tree.homes(points, everyone))
+            return own.drop_columns("lane").take(places).append_column("shard", pa.array(shards))
+
+        dealt = waiting.withColumn("lane", F.pmod(F.hash(key), n_lanes)).groupBy("cell", "lane")
+        subtrees = self.subtrees.withColumn("lane", _each_below(n_lanes)).groupBy("cell", "lane")
+        routed = dealt.cogroup(subtrees).applyInArrow(route, uncut.schema)
+        return materialize(uncut.where(~self._is_crowded()).union(routed))
+
     def search(self, visits: DataFrame, k: int) -> DataFrame:
         """For each visit of a cell and shard: the best ``matches`` there, the ``reach`` left, the cells ``nearby``."""
         tree, width = self.tree, self.width
-        crowds = visits.groupBy("cell", "shard").count().groupBy("cell").max("count")
-        n_lanes = self._parts_per_cell(collect_small(crowds, self.n_cells, "cells"), MAX_QUERIES_PER_TASK)
+        crowds = Lookup(visits.groupBy("cell", "shard").count(), ["cell", "shard"], uses="count")
+        n_lanes = F.ceil(F.col("count") / MAX_QUERIES_PER_TASK).cast("int")
         lane = F.pmod(F.hash("query_id"), n_lanes).alias("lane")
-        visitors = visits.select("query_id", "point", "cell", "reach", "shard", lane)
-        hosts = self.donors.withColumn("lane", _each_below(n_lanes))
+        visitors = crowds.join(visits, "inner").select("query_id", "point", "cell", "shard", "reach", lane)
+        hosts = crowds.join(self.donors, "inner").withColumn("lane", _each_below(n_lanes)).drop("count")
         peer = hosts.drop("point", *_BLOCK).schema
         schema = (
-            StructType(list(visitors.drop("shard", "lane").schema))
+            StructType(list(visitors.drop("lane").schema))
             .add("matches", ArrayType(StructType(list(peer)).add("distance", DoubleType())))
             .add("nearby", ArrayType(IntegerType()))
         )
@@ -114,26 +141,18 @@ class _Cells:
             offered = offered.sort_by("peer_id")
             owners, peers, distances = best_matches(points, _points(offered["point"], width), reach, k)
             fields = [*(offered[name].take(peers).combine_chunks() for name in peer.names), distances]
-            starts = pa.array(np.searchsorted(owners, np.arange(len(points) + 1)), pa.int32())
-            matches = pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(fields, [*peer.names, "distance"]))
-            nearby = [[] for _ in points]
-            for leaf, rows in tree.within(points, first_visits, reach):
-                for row in rows:
-                    nearby[row].append(leaf.number)
-            unchanged = asking.select(["query_id", "point", "cell"]).columns
+            matches = _lists(len(points), owners, pa.StructArray.from_arrays(fields, [*peer.names, "distance"]))
+            nearby = _lists(len(points), *_by_row(tree.within(points, first_visits, reach)))
+            unchanged = asking.select(["query_id", "point", "cell", "shard"]).columns
             return pa.table([*unchanged, reach, matches, nearby], schema=arrow_schema)
 
         # Left to itself, Spark would size these tasks by their bytes and pack minutes of searching into one.
-        n_tasks = max(visits.sparkSession.sparkContext.defaultParallelism, self.n_cells // 2)
+        n_tasks = max(visits.sparkSession.sparkContext.defaultParallelism, crowds.n_rows // 2)
         visitors, hosts = (side.repartition(n_tasks, *_BLOCK).groupBy(*_BLOCK) for side in (visitors, hosts))
         return visitors.cogroup(hosts).applyInArrow(search_block, schema)
 
-    def _parts_per_cell(self, census: Sequence[Sequence], max_rows: int) -> Column:
-        """Into how many parts each row's cell is split, from rows that start with a cell and its size."""
-        parts = [0] * self.n_cells
-        for cell, size, *_ in census:
-            parts[cell] = math.ceil(size / max_rows)
-        return literal_array(parts, "int")[F.col("cell")]
+    def _is_crowded(self) -> Column:
+        return F.expr(f"cell IN ({', '.join(map(str, self.crowded))})")
 
 
 def _without_surplus_copies(donors: DataFrame, k: int) -> DataFrame:
@@ -154,6 +173,31 @@ def _cut_space(donors: DataFrame, width: int) -> Node:
     return grow(sample, math.ceil(len(sample) / n_cells))[0]
 
 
+def _cut_again(donors: DataFrame, width: int) -> DataFrame:
+    """For each of the donors' cells, the ``cuts`` of a tree that a task grows from a sample of that cell."""
+
+    def cut_cell(sample: pa.Table) -> pa.Table:
+        tree, _ = grow(_points(sample["point"].drop_null(), width), _SAMPLE_PER_CELL)
+        return pa.table({"cell": sample["cell"][:1], "cuts": [tree.cuts()]})
+
+    sample = donors.where(F.pmod(F.xxhash64("peer_id"), DONORS_PER_CELL) < _SAMPLE_PER_CELL).select("cell", "point")
+    with_every_cell = sample.unionByName(donors.select("cell").distinct(), allowMissingColumns=True)
+    return materialize(with_every_cell.groupBy("cell").applyInArrow(cut_cell, "cell int, cuts array<double>"))
+
+
+def _by_row(leaves: Iterable[tuple[Node, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """From leaves with their rows, the pairs of a row and a leaf's number, in the order of the rows."""
+    pairs = (np.stack([rows, np.full(len(rows), leaf.number)]) for leaf, rows in leaves)
+    rows, numbers = np.hstack([np.empty((2, 0), int), *pairs])
+    order = np.argsort(rows, kind="stable")
+    return rows[order], numbers[order].astype(np.int32)
+
+
+def _lists(n_rows: int, owners: np.ndarray, values: pa.Array | np.ndarray) -> pa.Array:
+    """For each row, the list of the values that it owns. ``owners`` is sorted."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owners, np.arange(n_rows + 1)), pa.int32()), values)
+
+
 def _each_below(count: Column) -> Column:
     """A generator of one row for each number from 0 up to, but without, ``count``."""
     return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))

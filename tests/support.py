@@ -95,3 +95,18 @@ def assert_same_rows(
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """How many rows the shuffles wrote when ``df`` was collected."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(children.apply(place)) for place in range(children.size()))
+
+    return written(df._jdf.queryExecution().executedPlan())

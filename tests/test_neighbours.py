@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from scopecast.operators import neighbours
 from scopecast.operators.kd_tree import best_matches
 from scopecast.operators.small import small_frame
-from tests.support import rows_of
+from tests.support import rows_of, shuffled_rows
 
 
 def all_pairs(queries: np.ndarray, donors: np.ndarray, k: int) -> list[tuple]:
@@ -20,12 +20,12 @@ def all_pairs(queries: np.ndarray, donors: np.ndarray, k: int) -> list[tuple]:
     return matches
 
 
-def search(spark, queries: np.ndarray, donors: np.ndarray, k: int) -> list[tuple]:
+def search(spark, queries: np.ndarray, donors: np.ndarray, k: int):
     frames = [
         small_frame(spark, [(number, *point) for number, point in enumerate(points)], "id bigint, x double, y double")
         for points in (queries, donors)
     ]
-    return rows_of(neighbours.nearest_neighbours(*frames, "id", ["x", "y"], k))
+    return neighbours.nearest_neighbours(*frames, "id", ["x", "y"], k)
 
 
 @settings(max_examples=40, deadline=None, database=None, derandomize=True)
@@ -38,17 +38,33 @@ def test_the_search_within_a_task(seed, n_donors, span):
     assert list(zip(*found, strict=True)) == expected
 
 
-def test_cells_shards_and_lanes_lose_nothing(spark, monkeypatch):
+@pytest.mark.parametrize("max_cells", [2, 100])
+def test_cells_shards_and_lanes_lose_nothing(spark, monkeypatch, max_cells):
+    monkeypatch.setattr(neighbours, "MAX_CELLS", max_cells)
+    monkeypatch.setattr(neighbours, "_ROWS_PER_ROUTING_TASK", 50)
     monkeypatch.setattr(neighbours, "DONORS_PER_CELL", 60)
     monkeypatch.setattr(neighbours, "MAX_DONORS_PER_TASK", 25)
     monkeypatch.setattr(neighbours, "MAX_QUERIES_PER_TASK", 20)
     rng = np.random.default_rng(1)
     queries, donors = (rng.integers(30, size=(count, 2)).astype(float) for count in (150, 900))
     queries[::3], donors[::3], queries[1] = 7.0, 7.0, -500.0
-    assert search(spark, queries, donors, 5) == all_pairs(queries, donors, 5)
+    assert rows_of(search(spark, queries, donors, 5)) == all_pairs(queries, donors, 5)
+
+
+def test_the_shuffle_grows_in_proportion_beyond_the_most_cells(spark, monkeypatch):
+    limits = {"MAX_CELLS": 2, "DONORS_PER_CELL": 64, "MAX_DONORS_PER_TASK": 128, "MAX_QUERIES_PER_TASK": 64}
+    for name, value in limits.items():
+        monkeypatch.setattr(neighbours, name, value)
+    shuffled = []
+    for n_donors in (1500, 6000):
+        queries, donors = (np.random.default_rng(count).random((count, 2)) for count in (n_donors // 4, n_donors))
+        found = search(spark, queries, donors, 3)
+        assert rows_of(found) == all_pairs(queries, donors, 3)
+        shuffled.append(shuffled_rows(found))
+    assert 3 < shuffled[1] / shuffled[0] < 5
 
 
 @pytest.mark.parametrize("n_donors", [0, 3])
 def test_fewer_donors_than_wanted(spark, n_donors):
     queries, donors = np.ones((2, 2)), np.arange(2.0 * n_donors).reshape(-1, 2)
-    assert search(spark, queries, donors, 5) == all_pairs(queries, donors, 5)
+    assert rows_of(search(spark, queries, donors, 5)) == all_pairs(queries, donors, 5)
