@@ -10,7 +10,7 @@ from scopecast.features.scores import BEST_SCORE, WORST_SCORE, weighted_score
 from scopecast.features.spec import HAS_SECTORS
 from scopecast.functions.values import settled
 from scopecast.operators.aggregation import group_sum
-from scopecast.operators.columns import stack
+from scopecast.operators.columns import missing_as_null, stack
 from scopecast.operators.encoding import encode_sparse
 from scopecast.operators.joins import Lookup
 from scopecast.operators.small import small_frame
@@ -37,6 +37,8 @@ FIRST_GOAL, LAST_GOAL = 1, 17
 OVERALL_TOLERANCE = 0.001
 SHARE_TOLERANCE = 0.01
 
+_RECORD = "record"
+
 
 def check_data_rules(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, share_total: float = 1.0
@@ -86,7 +88,7 @@ def train_holdout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_offenders(inputs: Inputs, share_total: float = 1.0) -> tuple[list[tuple[str, str]], DataFrame]:
-    """All ``(input_name, rule_name)`` pairs, and a row for each breach, with the offending record as JSON.
+    """All ``(input_name, rule_name)`` pairs, and a row for each breach, with the record as it is stored, in JSON.
 
     A row that comes several times is listed once under ``repeated_row``, with its surplus copies as ``n_breaches``.
     """
@@ -95,14 +97,14 @@ def find_offenders(inputs: Inputs, share_total: float = 1.0) -> tuple[list[tuple
     irregular_ids = _irregular_ids(companies, children)
     checks = []
     for name, table in companies.items():
-        checks.append((name, irregular_ids.join(table), table.columns, _company_rules(table)))
+        rows = missing_as_null(inputs.raw(name).withColumn(_RECORD, F.struct("*")))
+        checks.append((name, irregular_ids.join(rows), _company_rules(table)))
     for name, table in children.items():
-        distinct_rows = table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-        checks.append((name, irregular_ids.join(distinct_rows), table.columns, _child_rules(name)))
-    totals = group_sum(inputs.sectors, ENTITY, ["revenue_pct"])
+        checks.append((name, irregular_ids.join(_distinct_rows(inputs.raw(name)), keys=table), _child_rules(name)))
+    totals = group_sum(inputs.sectors, ENTITY, ["revenue_pct"]).withColumn(_RECORD, F.struct("*"))
     off_total = _exceeds(F.col("revenue_pct") / share_total - 1, SHARE_TOLERANCE)
-    checks.append((SECTORS, totals, totals.columns, {"share_total": off_total}))
-    rules = [(name, rule) for name, _, _, table_rules in checks for rule in table_rules]
+    checks.append((SECTORS, totals, {"share_total": off_total}))
+    rules = [(name, rule) for name, _, table_rules in checks for rule in table_rules]
     return rules, reduce(DataFrame.unionByName, [_breaches(*check) for check in checks])
 
 
@@ -116,6 +118,24 @@ def _irregular_ids(companies: dict[str, DataFrame], children: dict[str, DataFram
     return Lookup(owners.where(F.col("n_owners") != 1), [ENTITY])
 
 
+def _distinct_rows(raw: DataFrame) -> DataFrame:
+    """The rows that differ once missing values are null, each with its ``copies`` and a record of stored values.
+
+    How a missing value was spelled is carried as a number or a flag, which keeps this a hash aggregation.
+    """
+    spellings, stored = {}, []
+    for name, data_type in raw.dtypes:
+        is_text, spelling = data_type == "string", F.col(f"_stored_{name}")
+        spellings[f"_stored_{name}"] = F.col(name) == "" if is_text else F.col(name)
+        stored.append(F.coalesce(name, F.when(spelling, "") if is_text else spelling).alias(name))
+    return (
+        missing_as_null(raw.withColumn("_spellings", F.struct(*[how.alias(name) for name, how in spellings.items()])))
+        .groupBy(*raw.columns)
+        .agg(F.count("*").alias("copies"), *[F.max(f"_spellings.{name}").alias(name) for name in spellings])
+        .select(*raw.columns, "copies", F.struct(*stored).alias(_RECORD))
+    )
+
+
 def _company_rules(table: DataFrame) -> dict[str, Column]:
     return {
         "null_value": F.expr(" OR ".join(f"{name} IS NULL" for name in table.columns)),
@@ -137,9 +157,9 @@ def _exceeds(difference: Column, tolerance: float) -> Column:
     return settled(F.abs(difference)) > tolerance
 
 
-def _breaches(name: str, rows: DataFrame, record: list[str], rules: dict[str, Column]) -> DataFrame:
+def _breaches(name: str, rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """Apply all of a table's rules in one scan. A rule gives a number of breaches, or true for one."""
     counts = {rule: {"n_breaches": count.cast("bigint")} for rule, count in rules.items()}
-    breaches = stack(rows, record, "rule_name", counts).where(F.col("n_breaches") > 0)
-    as_json = F.to_json(F.struct(*record)).alias("record")
+    breaches = stack(rows, [ENTITY, _RECORD], "rule_name", counts).where(F.col("n_breaches") > 0)
+    as_json = F.to_json(_RECORD, {"ignoreNullFields": "false"}).alias(_RECORD)
     return breaches.select(F.lit(name).alias("input_name"), "rule_name", "n_breaches", ENTITY, as_json)

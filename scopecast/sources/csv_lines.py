@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from scopecast.functions.csv_text import line_content, parse_field, split_fields
 from scopecast.functions.sql_text import literal_array
-from scopecast.operators.joins import Lookup, lookup
+from scopecast.operators.joins import Lookup
 from scopecast.schema import ENTITY, SCHEMAS
 
 ACCEPTED = "ok"
@@ -32,7 +32,8 @@ def check_lines(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
     """
     header_of = F.coalesce(*[F.when(_has_columns_of(name), name) for name in tables])
     headers = _header_fields(lines).select("file_id", header_of.alias("header_of"))
-    rows = lookup(_data_fields(lines.where(F.col("input_name").isin(*tables))), headers, ["file_id"])
+    wanted = lines.where(F.col("input_name").isin(*tables))
+    rows = Lookup(headers, ["file_id"]).join(_data_fields(wanted), keys=wanted)
 
     types = {field.name: field.dataType for name in tables for field in SCHEMAS[name]}
     texts = rows.select("*", *[_field_text(name, tables).alias(f"{name}_text") for name in types])

@@ -1,13 +1,17 @@
 """The plans have the shape that keeps them fast on large and skewed tables."""
 
+import json
 import re
 
 import pytest
 
 from scopecast.features.baseline import child_sums
-from scopecast.plans import company_features, emitters, evaluation, ingestion, sector_mix
-from scopecast.sources.inputs import Inputs
-from tests.support import plan_of
+from scopecast.plans import company_features, emitters, evaluation, ingestion, quality, quality_sql, sector_mix
+from scopecast.schema import CHILD_TABLES
+from scopecast.session import BROADCAST_SETTING
+from scopecast.sources.inputs import Inputs, read_table
+from scopecast.sources.versions import SavedTable
+from tests.support import assert_same_rows, plan_of
 
 
 def test_child_rows_are_summed_before_they_are_shuffled_and_no_names_are_read(spark, generated):
@@ -16,6 +20,33 @@ def test_child_rows_are_summed_before_they_are_shuffled_and_no_names_are_read(sp
     assert "_name" not in plan
 
 
+def test_only_positive_shares_are_read(spark, generated, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    assert "GreaterThan(revenue_pct,0.0)" in plan_of(sector_mix.dominant_sector(spark, generated.folder))
+
+
+def test_rules_group_each_table_once_without_broadcasts_and_keep_raw_values(awkward, configure, monkeypatch, tmp_path):
+    spark, distinct_rows = awkward.spark, quality._distinct_rows
+    n_grouped = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_grouped.add(len(batch))
+            yield batch
+
+    def counted(raw):
+        rows = distinct_rows(raw)
+        return rows.mapInArrow(count_rows, rows.schema)
+
+    configure(BROADCAST_SETTING, -1)
+    monkeypatch.setattr("scopecast.operators.joins.MIN_ROWS_PER_SALT", 10)
+    monkeypatch.setattr(quality, "_distinct_rows", counted)
+    assert_same_rows(awkward.run(quality.check_data_rules, tmp_path), awkward.sql(quality_sql.RULE_BREACHES))
+    assert n_grouped.value == sum(distinct_rows(read_table(spark, awkward.folder, name)).count() for name in CHILD_TABLES)
+    offenders = SavedTable(spark, f"{tmp_path}/offenders").read().where("rule_name = 'null_value'").collect()
+    assert {"NaN", "Infinity", "", None} <= {value for row in offenders for value in json.loads(row.record).values()}
+
+
 def test_top_emitters_are_cut_down_before_the_shuffle(spark, generated):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(emitters.top_emitters_per_sector(spark, generated.folder)))
 
