@@ -5,6 +5,10 @@ and the others are arranged in blocks such that similar rows mostly lie together
 pair of blocks, is computed only if its blocks share a mark (see ``shingles``) and their sizes are close enough; no
 other tile can hold a link. A task accumulates a tile's overlaps and discards the pairs below the bound that their
 sizes give. It reports each row's number of links and a spanning forest, so pairs are never emitted.
+
+A crowd of near copies would fill many blocks, and their tiles would grow with its square. But Jaccard distance is a
+metric: the rows within half the allowed distance of the crowd's consensus, its core, all link with each other. Those
+tiles are known to be full, and are counted without being multiplied.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,7 +24,7 @@ from scopecast.llm.components import connected_components, lowest_reachable
 from scopecast.llm.documents import keep_once, row_key
 from scopecast.llm.overlaps import Incidence, overlap_counts
 from scopecast.llm.shingles import FREE_BIT, Similarity, common_marks_at, level_of
-from scopecast.operators.joins import lookup
+from scopecast.operators.joins import Lookup, lookup
 from scopecast.session import PARTITIONS_SETTING, materialize
 from scopecast.sources.storage import as_parquet, scratch_folder
 
@@ -30,6 +34,7 @@ BLOCK_SHINGLES = 1 << 20
 
 # The two halves of a set's 128-bit digest. The first alone routes it; both tell it from all others.
 _SET = ["set_key", "set_check"]
+_LINKS = "set_key bigint, set_check bigint, node bigint, parent bigint, n_links bigint"
 _BUCKETS_PER_PARTITION = 4
 
 
@@ -48,15 +53,14 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity(), block
     doc_id = F.col("row_key.doc_id")
     sets = materialize(
         rows.groupBy(*_SET).agg(
-            F.min(doc_id).alias("node"),
+            F.min(doc_id).cast("bigint").alias("node"),
             F.min_by("row_key.content", doc_id).alias("content"),
             F.max("n_shingles").alias("size"),
             F.count(doc_id).alias("copies"),
             F.count("*").alias("n_rows"),
         )
     )
-    members = _assign_tiles(sets.where(F.col("copies") > 0), _probes(shared), similarity, block_rows)
-    found = materialize(_multiply_tiles(docs, members, similarity))
+    found = _find_links(docs, sets.where(F.col("copies") > 0), _probes(shared), similarity, block_rows)
     components = connected_components(found.where(F.col("node") > F.col("parent")))
     degrees = found.groupBy(*_SET).agg(F.sum("n_links").alias("to_others"))
     classes = (
@@ -160,53 +164,104 @@ def _probes(shared: DataFrame) -> DataFrame:
     )
 
 
-def _assign_tiles(sets: DataFrame, probes: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
-    """The sets that may have links, each with its ``block`` and the ``partners`` that it is multiplied with.
+def _find_links(
+    docs: DataFrame, sets: DataFrame, probes: DataFrame, similarity: Similarity, block_rows: int
+) -> DataFrame:
+    """For each set with links, and each tile or core that has some: its ``node``, a ``parent``, and ``n_links``."""
+    members = materialize(sets.join(probes.select("set_key", "home").distinct().hint("merge"), "set_key"))
+    with scratch_folder(docs.sparkSession) as scratch:
+        matrix = as_parquet(_incidence(docs, members, similarity), f"{scratch}/incidence")
+        core = _core(matrix, _crowds(members, ["home"], block_rows), similarity)
+        flagged = members.join(core.select(*_SET, F.lit(True).alias("in_core")).hint("merge"), _SET, "left")
+        placed = _assign_tiles(flagged.fillna({"in_core": False}), probes, similarity, block_rows)
+        multiplied = _multiply_tiles(matrix.join(placed.hint("merge"), _SET), similarity)
+        return materialize(multiplied.unionByName(_links_in_cores(core)))
+
 
-    The sets of a home form one block, or as many as it takes to keep each block small.
-    """
-    housed = materialize(sets.join(probes.select("set_key", "home").distinct().hint("merge"), "set_key"))
+def _incidence(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members' rows of the matrix, as packed ``grams``. Making these few again is cheaper than keeping all."""
+
+    @F.arrow_udf("binary")
+    def shingle_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([similarity.shingles(text.as_py()).tobytes() for text in texts], pa.binary())
+
+    texts = docs.select(row_key(), "text").selectExpr("BIGINT(row_key.doc_id) AS node", "row_key.content", "text")
+    # Of repeated rows one text is enough. The join reuses the partitioning that finds them.
+    chosen = texts.dropDuplicates(["node", "content"]).join(members.hint("merge"), ["node", "content"])
+    return chosen.select(*_SET, "node", "copies", "home", shingle_texts(_text_bytes()).alias("grams"))
+
+
+def _crowds(members: DataFrame, by: list[str], block_rows: int) -> Lookup:
+    """The groups that do not fit in one block, with the ``n_blocks`` that they need."""
     n_blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / BLOCK_SHINGLES))
-    crowded = housed.groupBy("home").agg(F.count("*").alias("n_sets"), n_blocks.alias("n_blocks")).where("n_blocks > 1")
-    block = F.xxhash64("home", F.pmod("set_check", F.coalesce("n_blocks", F.lit(1))))
-    members = lookup(housed, crowded, ["home"], uses="n_sets").withColumn("block", block)
+    sizes = members.groupBy(*by).agg(F.count("*").alias("n_sets"), n_blocks.alias("n_blocks"))
+    return Lookup(sizes.where("n_blocks > 1"), by, uses="n_sets")
+
+
+def _core(matrix: DataFrame, crowds: Lookup, similarity: Similarity) -> DataFrame:
+    """The rows that are close to their crowd's consensus: the n-grams that most rows of one of its blocks have."""
+
+    def find_consensus(block: pa.Table) -> pa.Table:
+        grams, counts = np.unique(flat_values(block["grams"], np.uint64)[0], return_counts=True)
+        consensus = pa.array([grams[2 * counts > len(block)].tobytes()])
+        return block.select(["home", "n_sets"]).slice(0, 1).append_column("consensus", consensus)
+
+    @F.arrow_udf("boolean")
+    def is_close(sets: pa.Array, centres: pa.Array) -> pa.Array:
+        unpacked = ((np.frombuffer(grams.as_buffer(), np.uint64) for grams in side) for side in (sets, centres))
+        return pa.array(map(similarity.within_half_distance, *unpacked), pa.bool_())
 
-    blocks = members.groupBy("home", "block").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    others = blocks.toDF("other_home", "partner", "other_least", "other_most")
+    columns = [*_SET, "node", "copies", "home"]
+    if not crowds.n_rows:
+        return matrix.select(columns).limit(0)
+    first_blocks = crowds.join(matrix, "inner").where(F.pmod("set_check", "n_blocks") == 0).groupBy("home")
+    centres = first_blocks.applyInArrow(find_consensus, "home bigint, n_sets bigint, consensus binary")
+    compared = lookup(matrix, centres, ["home"], "inner", uses="n_sets")
+    return materialize(compared.where(is_close("grams", "consensus")).select(columns))
+
+
+def _links_in_cores(core: DataFrame) -> DataFrame:
+    totals = core.groupBy("home").agg(
+        F.count("*").alias("n_sets"), F.sum("copies").alias("n_documents"), F.min("node").alias("parent")
+    )
+    linked = lookup(core, totals, ["home"], "inner", uses="n_sets")
+    return linked.selectExpr(*_SET, "node", "parent", "n_documents - copies AS n_links")
+
+
+def _assign_tiles(members: DataFrame, probes: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+    """Each member's ``block`` and the ``partners`` that it is multiplied with.
+
+    The core of a home and its other sets each form one block, or as many as it takes to keep the blocks small.
+    """
+    group = ["home", "in_core"]
+    block = F.xxhash64(*group, F.pmod("set_check", F.coalesce("n_blocks", F.lit(1))))
+    members = _crowds(members, group, block_rows).join(members).withColumn("block", block)
+
+    blocks = members.groupBy(*group, "block").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    others = blocks.toDF("other_home", "other_in_core", "partner", "other_least", "other_most")
     marked = probes.select("mark", "home").distinct()
     neighbours = marked.join(marked.toDF("mark", "other_home").hint("merge"), "mark").drop("mark").distinct()
-    percent = similarity.min_percent
+    either, percent = F.explode(F.lit([False, True])), similarity.min_percent
     partners = (
-        neighbours.join(blocks.hint("merge"), "home")
-        .join(others.hint("merge"), "other_home")
+        neighbours.withColumn("in_core", either)
+        .withColumn("other_in_core", either)
+        .where("NOT (home = other_home AND in_core AND other_in_core)")
+        .join(blocks.hint("merge"), group)
+        .join(others.hint("merge"), ["other_home", "other_in_core"])
         .where(f"100 * most >= {percent} * other_least AND 100 * other_most >= {percent} * least")
         .groupBy("block")
         .agg(F.collect_set("partner").alias("partners"))
     )
-    return members.join(partners.hint("merge"), "block")
-
+    return members.join(partners.hint("merge"), "block").select(*_SET, "block", "partners")
 
-def _multiply_tiles(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each tile and each set with links in it: the set, its ``node``, a ``parent`` it reaches, and ``n_links``."""
-
-    @F.arrow_udf("binary")
-    def shingle_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([similarity.shingles(text.as_py()).tobytes() for text in texts], pa.binary())
 
+def _multiply_tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
     def multiply(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, similarity)
 
-    texts = docs.select(row_key(), "text").select(F.col("row_key.doc_id").alias("node"), "row_key.content", "text")
-    # Of repeated rows one text is enough. The join's partitioning serves to find them.
-    chosen = texts.join(members.hint("merge"), ["node", "content"]).dropDuplicates(["node", "content"])
-    incidence = chosen.select(*_SET, "node", "copies", "block", "partners", shingle_texts(_text_bytes()).alias("grams"))
-    dealt = incidence.select("*", F.explode("partners").alias("partner")).drop("partners")
+    dealt = rows.select(*_SET, "node", "copies", "grams", "block", F.explode("partners").alias("partner"))
     tiles = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return (
-        tiles.withColumn("node", F.col("node").cast("bigint"))
-        .groupBy("low", "high")
-        .applyInArrow(multiply, "set_key bigint, set_check bigint, node bigint, parent bigint, n_links bigint")
-    )
+    return tiles.groupBy("low", "high").applyInArrow(multiply, _LINKS)
 
 
 def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
@@ -221,5 +276,5 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     n_links = np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))
     ids, places = np.unique(nodes, return_inverse=True)
     parents = ids[lowest_reachable(len(ids), places[one], places[other])[places]]
-    found = {name: tile[name] for name in _SET} | {"node": nodes, "parent": parents, "n_links": n_links.astype(np.int64)}
+    found = {name: tile[name] for name in [*_SET, "node"]} | {"parent": parents, "n_links": n_links.astype(np.int64)}
     return pa.table(found).filter(n_links > 0)

@@ -65,6 +65,11 @@ class Similarity:
         """How many n-grams sets of these sizes must share to link."""
         return -(-self.min_percent * (sizes + other_sizes) // (100 + self.min_percent))
 
+    def within_half_distance(self, grams: np.ndarray, centre: np.ndarray) -> bool:
+        """Whether a set is so close to the centre that it links with every other set that is."""
+        shared = len(np.intersect1d(grams, centre, assume_unique=True))
+        return 200 * shared >= (100 + self.min_percent) * (len(grams) + len(centre) - shared)
+
     def _most_differences(self, size: int) -> int:
         return size * (100 - self.min_percent) // self.min_percent
 

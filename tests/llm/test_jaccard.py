@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from scopecast.llm import overlaps, queries, queries_sql
+from scopecast.llm import jaccard, overlaps, queries, queries_sql
 from scopecast.llm.batches import offsets_of
 from scopecast.llm.components import connected_components, lowest_reachable
 from scopecast.llm.jaccard import drop_near_copies, link_documents
@@ -99,6 +99,22 @@ def test_links_equal_brute_force_when_a_crowd_spans_many_blocks(spark):
     assert rows_of(found.drop("row_key")) == links_by_hand(texts, Similarity())
 
 
+def test_a_crowd_of_close_copies_is_not_multiplied_with_itself(spark, monkeypatch):
+    n_dealt = spark.sparkContext.accumulator(0)
+
+    def count_rows(tile, similarity, links_in_tile=jaccard._links_in_tile):
+        n_dealt.add(len(tile))
+        return links_in_tile(tile, similarity)
+
+    monkeypatch.setattr(jaccard, "_links_in_tile", count_rows)
+    words = prose(7, 200).split()
+    texts = [" ".join([*words[: no % 200], f"own{no}", *words[no % 200 :]]) for no in range(600)]
+    texts += [texts[0], " ".join(words[30:]), " ".join(words[:-36])]
+    found = link_documents(documents(spark, enumerate(texts)), Similarity(), block_rows=16)
+    assert rows_of(found.drop("row_key")) == links_by_hand(texts, Similarity())
+    assert 0 < n_dealt.value < 3 * len(texts)
+
+
 def test_the_generated_corpus_equals_sql(corpus):
     assert_same_rows(corpus.run(queries.similar_documents), corpus.sql(queries_sql.SIMILAR_DOCUMENTS))
 
