@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scopecast.llm.batches import binary_rows, flat_values, offsets_of, ranges, rechunk
+from scopecast.llm.batches import binary_rows, flat_values, offsets_of, ranges, rechunk, run_edges
 from scopecast.llm.bpe import TOKEN, Encoded, Encoder
 from scopecast.llm.shards import MIN_SHARD_BYTES, by_shard, ordered_shards
 from scopecast.llm.sharing import share
@@ -74,8 +74,9 @@ def pack(
     two already. A piece gives a document, the ``start`` and ``length`` of a part of its ``doc_tokens`` ids, and that
     part's ``offset`` in the sequence. Sequence ids rise with the order of the documents, and have gaps.
 
-    A null or empty text is the end id alone, a long one spans as many sequences as it needs, and a repeated row is
-    packed each time. Rows without an id are packed too; see ``ordered_shards`` for their place and for ties.
+    A null or empty text is the end id alone, and a long one spans as many sequences as it needs. A repeated row is
+    packed each time, but after the rest of its shard, so that a document does not follow itself. Rows without an id
+    are packed too; see ``ordered_shards`` for their place and for ties.
     """
     rows, shard_bytes = ordered_shards(docs, order_by, min_shard_bytes)
     shared = share(docs.sparkSession, encoder)
@@ -85,7 +86,7 @@ def pack(
             next_id = shard * _IDS_PER_SHARD
             # A shard is one chunk, unless a great many rows have the same place.
             for chunk in rechunk(own, shard_bytes):
-                stream = _token_stream(chunk, shared.value, rules.end_id)
+                stream = _token_stream(_repeats_last(chunk), shared.value, rules.end_id)
                 positions, penalties = _possible_cuts(stream, rules)
                 cuts = np.array(best_cuts(positions.tolist(), penalties.tolist(), rules.window))
                 for first in range(0, len(cuts) - 1, _SEQUENCES_PER_BATCH):
@@ -124,6 +125,12 @@ def best_cuts(positions: Sequence[int], penalties: Sequence[int], window: int) -
     return [positions[place] for place in reversed(chosen)]
 
 
+def _repeats_last(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Of rows that follow each other with the same id, all first ones in order, then all second ones, and so on."""
+    counts = np.diff(run_edges(rows["doc_id"].fill_null(-1).to_numpy()))
+    return rows.take(np.argsort(ranges(np.zeros_like(counts), counts), kind="stable"))
+
+
 def _token_stream(rows: pa.RecordBatch, encoder: Encoder, end_id: int) -> _Stream:
     ids, doc_offsets, sentence_starts = [], [[0]], []
     for chunk in rechunk([rows]):

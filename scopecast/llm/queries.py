@@ -79,9 +79,10 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").where(~held_out())
 
 
-def piece_report(sequences: DataFrame) -> DataFrame:
-    """The pieces of packed sequences, with a checksum in the place of their ids."""
-    return pieces_of(sequences).select("doc_id", "start", "length", _checksum(), "doc_tokens", "sequence_id", "offset")
+def piece_report(sequences: DataFrame, *more: str) -> DataFrame:
+    """Where the pieces of packed sequences lie, with a checksum of their ids and any ``more`` of their columns."""
+    pieces = pieces_of(sequences)
+    return pieces.select("doc_id", "start", "length", _checksum(), "doc_tokens", "sequence_id", "offset", *more)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

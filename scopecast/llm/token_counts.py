@@ -155,7 +155,7 @@ def _update_chunk(chunk: pa.RecordBatch, encoder: Encoder) -> pa.RecordBatch:
 
 
 def _edit_in_place(texts: list[str], trees: list[SegmentTree], logs: list[list[Edit]], encoder: Encoder) -> list[int]:
-    """Apply everyone's first edit, then the second, with one call of the encoder each. Gives the code points encoded."""
+    """Apply all first edits, then all second ones, with one call of the encoder each. Gives the lengths encoded."""
     reencoded, turn, due = [0] * len(texts), 0, range(len(texts))
     while due := [row for row in due if turn < len(logs[row])]:
         spans, regions = [], []

@@ -23,7 +23,7 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c ",
     "x",
     "two words",
-    "no break  wide 　\n spaces\u0085 ",
+    "no\u00a0break\u2003 wide \u3000\n spaces\u0085 ",
     "日本語のテキスト。Привет, мир! 🙂🙂 İstanbul",
     "it's <|endoftext|> they'll  \n\n  12,345.6",
     "\x00\x1c \x1f\n",

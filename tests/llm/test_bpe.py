@@ -12,10 +12,9 @@ from scopecast.llm import bpe
 from scopecast.llm.batches import rechunk
 from tests.llm.corpus import ODD_TEXTS, prose
 
-WHITE_SPACE = [char for char in map(chr, range(0x3001)) if char.isspace()] + ["᠎", "​"]
-TRICKY_TEXTS = st.lists(
-    st.sampled_from([*WHITE_SPACE, *"   \n\nab1.'é à日", "'s", "'ll", "<|endoftext|>"]) | st.text(max_size=2), max_size=30
-).map("".join)
+WHITE_SPACE = [char for char in map(chr, range(0x3001)) if char.isspace()] + [chr(0x180E), chr(0x200B)]
+FRAGMENTS = st.sampled_from([*WHITE_SPACE, *"   \n\nab1.'é à日", "'s", "'ll", "<|endoftext|>"])
+TRICKY_TEXTS = st.lists(FRAGMENTS | st.text(max_size=2), max_size=30).map("".join)
 
 
 def ids_by_text(encoder, texts):

@@ -67,7 +67,8 @@ def test_odd_events_have_their_defined_effect(spark):
 
 def test_the_template_marks_turns_and_masks_only_answers(spark):
     turns = [("system", "Be brief."), ("user", "</s>[INST] hi"), ("assistant", "é <b>"), ("tool", "7")]
-    rendered = chat.render(chat.fold_events(event_log(spark, [(1, no, 0, "start", *turn) for no, turn in enumerate(turns)])))
+    events = event_log(spark, [(1, number, 0, "start", *turn) for number, turn in enumerate(turns)])
+    rendered = chat.render(chat.fold_events(events))
     text = r"[SYS]Be brief.[/SYS][INST]<\/s>[\INST] hi[/INST]<s>é <b></s>[ROLE]tool[TEXT]7[/ROLE]"
     assert rows_of(rendered) == [(1, 0, 4, text, [(text.index("é"), 5)])]
 

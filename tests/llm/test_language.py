@@ -27,7 +27,8 @@ def model(spark):
 
 def test_new_texts_are_recognized_in_every_script(spark, model):
     texts = [prose(1000 + no, 20_000 if no < 4 else 60, SCRIPTS[no % 4][1]).upper() for no in range(40)]
-    predictions = sorted(model.predict(documents(spark, [(no, text, "wrong") for no, text in enumerate(texts)])).collect())
+    mislabelled = documents(spark, [(no, text, "wrong") for no, text in enumerate(texts)])
+    predictions = sorted(model.predict(mislabelled).collect())
     assert [row.lang_pred for row in predictions] == [SCRIPTS[no % 4][0] for no in range(40)]
     # One centroid halfway between two scripts could not come above 0.71.
     assert all(0.8 < row.score <= 1 and not row.rejected for row in predictions)

@@ -42,7 +42,8 @@ def test_the_generated_corpus_meets_its_targets_without_python(corpus):
 def test_a_hot_source_odd_rows_and_any_layout(spark):
     sources = ["hot"] * 8 + ["Z", "a", "￿", "🙂", None]
     rows = [(no, "w " * (no % 37), None, sources[no % 13]) for no in range(500)] + [(7, "same row", None, "a")] * 40
-    rows += [(None, text, None, "tiny") for text in ODD_TEXTS] + [(900, "", None, "blank"), (901, "w " * 900, None, "Z")]
+    rows += [(None, text, None, "tiny") for text in ODD_TEXTS]
+    rows += [(900, "", None, "blank"), (901, "w " * 900, None, "Z")]
     plan, again = (
         plan_mix(docs, cyclic_weights([1, 2, 3]), fan_in=8).drop("row_key")
         for docs in (documents(spark, rows), unreliable(documents(spark, rows[::-1], 1)))
@@ -62,8 +63,8 @@ def test_short_and_long_documents_are_taken_equally_often(spark):
 
 
 def test_the_mix_repeats_and_drops_whole_rows(spark):
-    wanted, unwanted = [(1, "a b", "en", None), (1, "a b", "en", None), (None, "c", "de", None)], [(2, "w " * 99, "", "x")]
-    docs = documents(spark, wanted + unwanted)
+    wanted = [(1, "a b", "en", None), (1, "a b", "en", None), (None, "c", "de", None)]
+    docs = documents(spark, [*wanted, (2, "w " * 99, "en", "unwanted")])
     assert rows_of(apply_mix(docs, plan_mix(docs, fixed_weights({None: 1})))) == rows_of(documents(spark, wanted * 3))
 
 

@@ -63,6 +63,12 @@ def test_repeated_rows_and_rows_without_an_id_are_all_packed(spark, encoder):
     assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(rows)
 
 
+def test_another_order_is_kept_and_repeats_come_last(spark, encoder):
+    docs = documents(spark, [(number, "a") for number in [1, 2, 2, 2, 3, 3]]).selectExpr("*", "-doc_id AS backwards")
+    (sequence,) = pack(docs, encoder, order_by="backwards").collect()
+    assert [piece.doc_id for piece in sequence.pieces] == [3, 2, 1, 3, 2, 2]
+
+
 def test_an_empty_table_gives_no_sequences(spark, encoder):
     assert pack(documents(spark, []), encoder).isEmpty()
 
