@@ -4,8 +4,7 @@ Each stage is a function ``stage(spark, docs, sf_dir)``, where ``sf_dir`` is the
 documents again, with the columns that they were given.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from scopecast.llm.bpe import Encoder
 from scopecast.llm.documents import read_corpus_table
@@ -41,10 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mix into sequences, in a fixed random order so that a document's repeats do not follow each other."""
-    repeat = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))
-    shuffled = docs.select("doc_id", "text", F.xxhash64("doc_id", "text", repeat).alias("draw"))
-    return piece_report(pack(shuffled, Encoder(), order_by="draw"))
+    """Pack the mix into sequences, and list their pieces with the ids that each holds."""
+    return piece_report(pack(docs, Encoder()), "token_ids")
 
 
 STAGES = [
