@@ -93,8 +93,9 @@ class Lookup:
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """What ``prune`` keeps, and the rows that it skips."""
-        others = _join_null_safe(rows, F.broadcast(self.table), self.on, "left_anti") if self.is_small else rows.limit(0)
-        return self.prune(rows), others
+        if not self.is_small:
+            return rows, rows.limit(0)
+        return self.prune(rows), _join_null_safe(rows, F.broadcast(self.table), self.on, "left_anti")
 
     def _hot_keys(self, keys: DataFrame) -> DataFrame | None:
         """The hot keys, if any, with the salts that each needs. There are at most eight per shuffle partition."""

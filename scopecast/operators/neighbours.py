@@ -52,8 +52,8 @@ def nearest_neighbours(
 
     at_home = materialize(cells.search(cells.to_shards(asking, "query_id").withColumn("reach", F.lit(math.inf)), k))
     home = F.struct("cell", "shard")
-    trips = at_home.withColumn("home", home).select("query_id", "point", "reach", "home", F.explode("nearby").alias("cell"))
-    visits = cells.to_shards(trips, "query_id").where(F.col("home") != home)
+    trips = at_home.select("query_id", "point", "reach", home.alias("home"), F.explode("nearby").alias("goal"))
+    visits = cells.to_shards(trips.withColumnRenamed("goal", "cell"), "query_id").where(F.col("home") != home)
     found = at_home.unionByName(cells.search(visits, k)).select("query_id", F.inline("matches"))
     nearest_first = Window.partitionBy("query_id").orderBy("distance", "peer_id")
     return (
@@ -95,7 +95,7 @@ class _Cells:
         return df.mapInArrow(add_cell, StructType(list(df.schema)).add("cell", IntegerType()))
 
     def to_shards(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the ``shard`` of its cell in which each row lies. A row with a ``reach`` comes for each shard within it."""
+        """Add the ``shard`` in which each row lies. A row with a ``reach`` comes once for each shard within it."""
         uncut = rows.withColumn("shard", F.lit(0))
         if not self.crowded:
             return uncut

@@ -24,6 +24,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
     file_system, location = _locate(spark, path)

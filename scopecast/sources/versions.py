@@ -5,6 +5,7 @@ Every write goes to a new numbered folder, such as ``v00000003``, and counts onc
 run cannot damage an earlier result. A location is meant to have one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -15,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scopecast.operators.joins import Lookup
 from scopecast.operators.small import small_frame
 from scopecast.sources import storage
 
 MARKER = "_complete.json"
-# After this many upserts a table is rewritten in one piece, which bounds the cost of reading it.
+# Beyond this many parts a table's newer ones are merged, which bounds the cost of reading it.
 MAX_PARTS = 16
 
 _VERSION_NAME = re.compile(r"v[0-9]{8}")
@@ -48,9 +50,9 @@ def publish_notes(spark: SparkSession, path: str, **notes) -> None:
         pass
 
 
-def complete_versions(spark: SparkSession, path: str) -> Iterator[Version]:
-    """The complete versions, newest first."""
-    for number in sorted(_numbers(spark, path), reverse=True):
+def complete_versions(spark: SparkSession, path: str, below: float = math.inf) -> Iterator[Version]:
+    """The complete versions, or those with a number ``below`` the given one, newest first."""
+    for number in sorted((number for number in _numbers(spark, path) if number < below), reverse=True):
         marker = f"{_folder(path, number)}/{MARKER}"
         if storage.exists(spark, marker):
             yield Version(number, _folder(path, number), storage.read_json(spark, marker))
@@ -72,7 +74,8 @@ class SavedTable:
     """A Parquet table that can be replaced, appended to or, if it has a key, upserted into.
 
     An upsert writes only the changed rows, so it costs as much as the change and not as much as the table.
-    Reading keeps one row per key: the greatest by ``newest_by``, and among equals the one written last.
+    Reading keeps one row per key: the greatest by ``newest_by``, and among equals the one written last. Small parts
+    are merged now and then, and a large one is rewritten only once the newer ones together are half its size.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), newest_by: Sequence[str] = ()):
@@ -97,45 +100,70 @@ class SavedTable:
     def append(self, df: DataFrame, **notes) -> None:
         """Add rows."""
         self._write(df, whole=False, **notes)
+        parts = self._parts()
+        if len(parts) > MAX_PARTS:
+            merged = self._worth_merging(parts)
+            self._write(self._read(merged), whole=merged == parts, since=_first_number(merged[-1]), **notes)
 
     def upsert(self, changes: DataFrame, **notes) -> None:
         """Insert or replace rows by key. ``changes`` has at most one row per key."""
         if not self.key:
             raise ValueError("Only a table with a key can be upserted into.")
         self.append(changes, **notes)
-        if len(self._parts()) > MAX_PARTS:
-            self.replace(self.read(), **notes)
+
+    def news_in(self, offered: DataFrame) -> Lookup:
+        """Those of the offered rows, one per key, whose key is new or that are greater by ``newest_by``."""
+        if not self.exists():
+            return Lookup(offered, self.key)
+        keys, age = Lookup(offered.select(*self.key), self.key), F.struct(*self.key, *self.newest_by)
+        stored = keys.prune(self.read().select(*self.key, age.alias("_stored")))
+        compared = offered.join(stored, list(self.key), "left")
+        newer = compared.where(F.col("_stored").isNull() | (age > F.col("_stored")))
+        return Lookup(newer.select(*offered.columns), self.key)
 
     def read(self) -> DataFrame:
         """The table as of the last complete write. Later writes do not disturb the result."""
-        parts = self._parts()
+        return self._read(self._parts())
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs. They can be removed once no earlier read is still running."""
+        live = {part.number for part in self._parts()}
+        numbers = sorted(set(_numbers(self.spark, self.path)) - live)
+        return [_folder(self.path, number) for number in numbers if number < max(live)]
+
+    def _read(self, parts: Sequence[Version]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(parts[0].notes["schema"]))
         if len(parts) == 1 or not self.key:
             return reader.parquet(*[part.folder for part in parts])
-        numbered = [reader.parquet(part.folder).withColumn("_version", F.lit(part.number)) for part in parts]
+        *newer, base = [reader.parquet(part.folder).withColumn("_version", F.lit(part.number)) for part in parts]
+        changes = reduce(DataFrame.unionByName, newer)
+        # As long as the changed keys can be broadcast, the other rows of the oldest part are never shuffled.
+        touched, untouched = Lookup(changes.select(*self.key).distinct(), self.key).split(base)
         newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, [*self.newest_by, "_version"]))
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .drop("_age", "_version")
-        )
+        winners = changes.unionByName(touched).withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return winners.drop("_age").unionByName(untouched).drop("_version")
 
     def _write(self, df: DataFrame, **notes) -> None:
         with new_version(self.spark, self.path, schema=df.schema.jsonValue(), **notes) as folder:
             df.write.parquet(folder)
 
     def _parts(self) -> list[Version]:
-        """The versions that make up the table: from the newest back to the last one that was written whole."""
-        parts = []
-        for version in complete_versions(self.spark, self.path):
-            parts.append(version)
-            if version.notes["whole"]:
+        """The versions that make up the table, newest first, without those that a later one has taken in."""
+        parts = [latest_version(self.spark, self.path)]
+        while not parts[-1].notes["whole"]:
+            older = next(complete_versions(self.spark, self.path, below=_first_number(parts[-1])), None)
+            if older is None:
                 break
-        if not parts:
-            raise FileNotFoundError(f"Nothing complete has been saved at {self.path}.")
+            parts.append(older)
         return parts
 
+    def _worth_merging(self, parts: list[Version]) -> list[Version]:
+        """The newer half of the parts, and each older one that is at most twice the size of all newer together."""
+        sizes, count = [storage.size_of(self.spark, part.folder) for part in parts], len(parts) // 2 + 1
+        while count < len(parts) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        return parts[:count]
+
 
 def save_table(df: DataFrame, path: str, **notes) -> DataFrame:
     """Replace the table at ``path`` and return it as saved."""
@@ -149,6 +177,11 @@ def save_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str, path:
     return save_table(small_frame(spark, rows, schema).hint("rebalance"), path, **notes)
 
 
+def _first_number(part: Version) -> int:
+    """The oldest version whose rows a part holds."""
+    return part.notes.get("since", part.number)
+
+
 def _numbers(spark: SparkSession, path: str) -> list[int]:
     return [int(name[1:]) for name in storage.list_names(spark, path) if _VERSION_NAME.fullmatch(name)]
 

@@ -8,13 +8,13 @@ import pytest
 from scopecast.operators.small import small_frame
 from scopecast.schema import GOALS, SCHEMAS, SECTORS, SchemaError
 from scopecast.session import materialize, shared_folder
-from scopecast.sources import submission, versions
+from scopecast.sources import versions
 from scopecast.sources.csv_files import read_csv, write_csv
 from scopecast.sources.inputs import Inputs, check_stored_schema, read_table
 from scopecast.sources.storage import output_folder
 from scopecast.sources.submission import IncompleteSubmissionError, read_submission, require_complete, write_submission
 from scopecast.sources.versions import SavedTable, latest_version
-from tests.support import rows_of
+from tests.support import rows_of, shuffled_rows
 
 SECTOR_HEADER = ",".join(SCHEMAS[SECTORS].names)
 
@@ -97,17 +97,37 @@ def test_upserts_give_the_same_table_before_and_after_it_is_rewritten(spark, tmp
     assert rewritten == [False, False, True, False]
 
 
-@pytest.mark.parametrize("single_file_rows", [500, 499])
-def test_a_submission_counts_its_lines_across_files(spark, tmp_path, monkeypatch, single_file_rows):
-    monkeypatch.setattr(submission, "MAX_SINGLE_FILE_ROWS", single_file_rows)
+def test_a_small_change_does_not_shuffle_the_table(spark, tmp_path):
+    table = SavedTable(spark, str(tmp_path), key=["id"])
+    table.replace(spark.range(10_000).selectExpr("id", "0 AS value"))
+    table.upsert(spark.range(9_998, 10_001).selectExpr("id", "1 AS value"))
+    rows = table.read()
+    assert rows_of(rows) == [(number, int(number >= 9_998)) for number in range(10_001)]
+    assert shuffled_rows(rows) == 5
+
+
+def test_appends_are_merged_without_rewriting_a_large_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_PARTS", 3)
+    table = SavedTable(spark, str(tmp_path))
+    table.replace(spark.range(-100_000, 0))
+    for number in range(7):
+        table.append(spark.range(number, number + 1, numPartitions=1), batch_id=number)
+    live = {Path(name).parent.name for name in table.read().inputFiles()}
+    assert len(live) <= 3 and "v00000001" in live and table.notes["batch_id"] == 6
+    assert rows_of(table.read().where("id >= -1")) == [(number,) for number in range(-1, 7)]
+    assert {Path(folder).name for folder in table.superseded()} == {path.name for path in tmp_path.iterdir()} - live
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+def test_a_submission_counts_its_lines_across_files(spark, tmp_path, single_file):
     ids_after_empty_partitions = spark.range(-300, 501, numPartitions=8).where("id > 0")
     predictions = ids_after_empty_partitions.selectExpr(
         "id AS entity_id", "-1 / id AS s1_predictions", "CAST(NULL AS DOUBLE) AS s2_predictions"
     )
-    write_submission(predictions, str(tmp_path))
+    write_submission(predictions, str(tmp_path), single_file)
     paths = sorted(Path(latest_version(spark, str(tmp_path)).folder).glob("*.csv"))
     files = [path.read_text().splitlines() for path in paths]
-    assert (len(files) == 1) == (single_file_rows == 500)
+    assert (len(files) == 1) == single_file
     assert {lines[0] for lines in files} == {",entity_id,s1_predictions,s2_predictions"}
     data_lines = [line for lines in files for line in lines[1:]]
     assert data_lines[0] == "0,1,-1.0,"
