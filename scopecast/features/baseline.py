@@ -8,7 +8,7 @@ plans do not grow with the vocabularies:
 2. One scan of that result finds the vocabularies and every candidate's variance.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -22,14 +22,14 @@ from scopecast.operators.aggregation import gather
 from scopecast.operators.columns import select_columns
 from scopecast.operators.joins import attach
 from scopecast.operators.selection import VARIANCE_THRESHOLD, above_variance
-from scopecast.operators.small import collect_small, small_frame
+from scopecast.operators.small import Limit, small_frame
 from scopecast.operators.statistics import NO_VALUES, Spread, spread_measures
 from scopecast.schema import ADJUSTMENT, COMPANY_KEY, COMPANY_SET, ENTITY, MEASURES, TARGETS
 from scopecast.session import materialize
 from scopecast.sources.inputs import Inputs
 
 # The most candidates whose names and variances are collected. Only the selected ones ever become columns.
-MAX_CANDIDATES = 100_000
+MAX_CANDIDATES = Limit("spark.scopecast.maxCandidates", 100_000, "candidate features")
 
 
 class Tally(NamedTuple):
@@ -112,15 +112,15 @@ class FeatureTables:
         return replace(self, spec=replace(self.spec, selected=tuple(columns)))
 
 
-def child_sums(inputs: Inputs, prune: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+def child_sums(inputs: Inputs) -> DataFrame:
     """Per id in the child tables, ``has_sectors`` and a map from the names of its features to their values.
 
     Rows are summed per feature before they are shuffled, so a company with a third of all rows still has one
-    entry per feature at most. ``prune`` may skip the rows of companies that nobody will ask for.
+    entry per feature at most.
     """
 
     def totals(table: DataFrame, codes: list[str], name: str, value: str) -> DataFrame:
-        summed = prune(table).groupBy(ENTITY, *codes).agg(F.expr(f"coalesce(sum({value}), 0D) AS value"))
+        summed = table.groupBy(ENTITY, *codes).agg(F.expr(f"coalesce(sum({value}), 0D) AS value"))
         return summed.selectExpr(ENTITY, f"{name} AS name", "value")
 
     entries = (
@@ -189,6 +189,6 @@ def _take_census(joined: DataFrame) -> dict[str, Tally]:
         )
     )
     census = dict.fromkeys([*MEASURES, ADJUSTMENT], Tally(False, {"train": 0, "holdout": 0}, NO_VALUES))
-    for name, in_train, n_train, n_holdout, *spread in collect_small(tallies, MAX_CANDIDATES, "candidate features"):
+    for name, in_train, n_train, n_holdout, *spread in MAX_CANDIDATES.collect(tallies):
         census[name] = Tally(in_train, {"train": n_train, "holdout": n_holdout}, Spread(*spread))
     return census

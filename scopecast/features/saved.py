@@ -1,16 +1,23 @@
-"""Saving the modelling tables, and loading them again."""
+"""Saving the modelling tables and the child sums, and using them again for as long as their inputs stay the same."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scopecast.features.baseline import FeatureTables
+from scopecast.features.baseline import FeatureTables, build_features, child_sums
 from scopecast.features.spec import FeatureSpec
 from scopecast.operators.columns import select_columns
-from scopecast.schema import ENTITY, TARGETS
+from scopecast.operators.selection import VARIANCE_THRESHOLD
+from scopecast.schema import CHILD_TABLES, ENTITY, INPUT_TABLES, TARGETS
 from scopecast.session import run_concurrently
-from scopecast.sources.versions import latest_version, new_version
+from scopecast.sources.inputs import Inputs, fingerprint
+from scopecast.sources.versions import SavedTable, latest_notes, latest_version, new_version
+
+# Where these results lie within an output folder.
+FEATURES = "features"
+CHILD_SUMS = "child_sums"
 
 
 class SavedFeatures(NamedTuple):
@@ -22,12 +29,12 @@ class SavedFeatures(NamedTuple):
     holdout: DataFrame
 
 
-def save_features(tables: FeatureTables, path: str, **notes) -> None:
-    """Publish both modelling tables and their specification as one version, so that they always match."""
-    spark, spec = tables.joined.sparkSession, tables.spec
+def save_features(tables: FeatureTables | SavedFeatures, path: str, carry: Sequence[str] = (), **notes) -> None:
+    """Publish both modelling tables, with any columns to ``carry`` at their end, and their specification together."""
+    spark, spec = tables.train.sparkSession, tables.spec
     frames = {
-        "train": select_columns(tables.train, [*spec.selected, ENTITY, *TARGETS]),
-        "holdout": select_columns(tables.holdout, [*spec.selected, ENTITY]),
+        "train": select_columns(tables.train, [*spec.selected, ENTITY, *TARGETS, *carry]),
+        "holdout": select_columns(tables.holdout, [*spec.selected, ENTITY, *carry]),
     }
     schemas = {name: frame.schema.jsonValue() for name, frame in frames.items()}
     with new_version(spark, path, spec=spec.to_json(), n_train=tables.n_train, schemas=schemas, **notes) as folder:
@@ -42,3 +49,54 @@ def load_features(spark: SparkSession, path: str) -> SavedFeatures:
         for name, schema in notes["schemas"].items()
     }
     return SavedFeatures(FeatureSpec.from_json(notes["spec"]), notes["n_train"], **frames)
+
+
+def publish_features(
+    spark: SparkSession, data_dir: str, folder: str, threshold: float = VARIANCE_THRESHOLD, multiline: bool = False
+) -> SavedFeatures:
+    """Build the modelling tables, and save them in an output folder with a note of what they were made from."""
+    recipe = {"inputs": fingerprint(spark, data_dir, INPUT_TABLES), "threshold": threshold, "multiline": multiline}
+    tables = build_features(Inputs.from_folder(spark, data_dir, multiline), threshold=threshold)
+    save_features(tables, f"{folder}/{FEATURES}", **recipe)
+    return load_features(spark, f"{folder}/{FEATURES}")
+
+
+def current_features(
+    spark: SparkSession, data_dir: str, folder: str, threshold: float | None = None, multiline: bool | None = None
+) -> SavedFeatures:
+    """The modelling tables of an output folder, built only if they are absent or out of date.
+
+    They are out of date if the input files that they noted have changed, or if other options are asked for; an
+    option left out stays as it was. The inputs need not exist any more.
+    """
+    notes = latest_notes(spark, f"{folder}/{FEATURES}")
+    noted = {"threshold": notes.get("threshold", VARIANCE_THRESHOLD), "multiline": notes.get("multiline", False)}
+    asked = {name: value for name, value in zip(noted, [threshold, multiline], strict=True) if value is not None}
+    if notes and asked.items() <= notes.items() and not _have_changed(spark, data_dir, notes.get("inputs")):
+        return load_features(spark, f"{folder}/{FEATURES}")
+    return publish_features(spark, data_dir, folder, **noted | asked)
+
+
+def modelling_tables(spark: SparkSession, data_dir: str, output_dir: str | None) -> SavedFeatures | FeatureTables:
+    """The ``current_features`` of an output folder; without one, tables that are built for this job alone."""
+    if output_dir:
+        return current_features(spark, data_dir, output_dir.rstrip("/"))
+    return build_features(Inputs.from_folder(spark, data_dir))
+
+
+def current_child_sums(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The ``child_sums``, computed again only when a child table has changed.
+
+    Each file is sorted by company, so a filter on a range of ids skips most of its pages.
+    """
+    table, source = SavedTable(spark, f"{folder}/{CHILD_SUMS}"), fingerprint(spark, data_dir, CHILD_TABLES)
+    if table.notes.get("inputs") != source:
+        table.replace(child_sums(Inputs.from_folder(spark, data_dir)).sortWithinPartitions(ENTITY), inputs=source)
+    return table.read()
+
+
+def _have_changed(spark: SparkSession, data_dir: str, noted_inputs: str | None) -> bool:
+    try:
+        return noted_inputs is not None and noted_inputs != fingerprint(spark, data_dir, INPUT_TABLES)
+    except FileNotFoundError:
+        return False

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopecast.features.baseline import build_features
-from scopecast.features.saved import SavedFeatures, load_features, save_features
+from scopecast.features.saved import SavedFeatures, current_features, load_features, modelling_tables, publish_features
 from scopecast.features.spec import HAS_SECTORS
 from scopecast.functions.aggregates import mean_absolute_error, mean_squared_error, varies
 from scopecast.functions.hashing import N_FOLDS, SEED
@@ -22,9 +22,10 @@ from scopecast.sources.submission import require_complete, write_submission
 from scopecast.sources.versions import save_rows
 
 # Where each result lies within an output folder.
-FEATURES = "features"
 FOLD_SCORES = "fold_scores"
 MODEL = "model"
+# The jobs that score raw companies can make only the baseline's features, so a model of others is kept apart.
+EXTENDED_MODEL = "extended_model"
 SUBMISSION = "submission"
 
 
@@ -38,7 +39,7 @@ def build_feature_tables(
     tables are saved wide and returned as one row per cell, so that the columns do not depend on the data;
     ``column_no`` is the cell's place in its saved table.
     """
-    saved = _build_and_save(Inputs.from_folder(spark, data_dir), output_folder(spark, output_dir), threshold)
+    saved = publish_features(spark, data_dir, output_folder(spark, output_dir), threshold)
 
     def cells(company_set: str, table: DataFrame) -> DataFrame:
         names = {column: column for column in table.columns} | saved.spec.names
@@ -52,32 +53,46 @@ def validate_baseline_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    threshold: float = VARIANCE_THRESHOLD,
+    threshold: float | None = None,
     n_folds: int = N_FOLDS,
     seed: int = SEED,
+    features_path: str | None = None,
 ) -> DataFrame:
-    """Cross-validate the linear model: each fold's RMSE, with their mean and spread, per scope."""
+    """Cross-validate the linear model: each fold's RMSE, with their mean and spread, per scope.
+
+    It reads the train table saved in the output folder, which is built first only if it is absent, its inputs
+    have changed or another ``threshold`` is asked for. ``features_path`` names other saved tables to use as they are.
+    """
     folder = output_folder(spark, output_dir)
-    saved = _build_and_save(Inputs.from_folder(spark, data_dir), folder, threshold)
+    saved = _saved_features(spark, data_dir, folder, threshold, features_path)
     return save_fold_scores(saved, f"{folder}/{FOLD_SCORES}", n_folds, seed)
 
 
 def estimate_emissions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = VARIANCE_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float | None = None,
+    features_path: str | None = None,
+    single_file: bool = False,
 ) -> DataFrame:
     """Estimate Scope 1 and Scope 2 for the holdout companies with the linear model, and write the submission.
 
-    Companies without sector rows are absent, and those with a missing feature get nulls. Estimates are not
-    clipped and may be negative.
+    The saved tables are found as in ``validate_baseline_model``. Companies without sector rows are absent, and
+    those with a missing feature get nulls. Estimates are not clipped and may be negative.
     """
     folder = output_folder(spark, output_dir)
-    saved = _build_and_save(Inputs.from_folder(spark, data_dir), folder, threshold)
-    predictions = fit_and_save(saved, f"{folder}/{MODEL}").predict(saved.holdout, ENTITY)
-    write_submission(predictions, f"{folder}/{SUBMISSION}")
+    saved = _saved_features(spark, data_dir, folder, threshold, features_path)
+    is_baseline = set(saved.spec.selected) <= saved.spec.candidates.keys()
+    model = fit_and_save(saved, f"{folder}/{MODEL if is_baseline else EXTENDED_MODEL}")
+    predictions = model.predict(saved.holdout, ENTITY)
+    write_submission(predictions, f"{folder}/{SUBMISSION}", single_file)
     return predictions
 
 
-def estimate_every_holdout_company(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def estimate_every_holdout_company(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Write a complete submission: a baseline estimate even for companies with missing sectors or facts.
 
     Missing sectors count as zero shares, and a missing feature takes its training mean. ``sectors_missing``
@@ -90,7 +105,7 @@ def estimate_every_holdout_company(spark: SparkSession, data_dir: str, output_di
     model = EmissionsModel.fit(tables.train, tables.spec)
     predictions = materialize(model.predict(tables.whole_holdout, ENTITY, sectors_missing, n_filled, fill_missing=True))
     require_complete(predictions, inputs.holdout)
-    write_submission(predictions, f"{output_folder(spark, output_dir)}/{SUBMISSION}")
+    write_submission(predictions, f"{output_folder(spark, output_dir)}/{SUBMISSION}", single_file)
     return predictions.select(ENTITY, *PREDICTIONS.values(), "sectors_missing", "n_filled")
 
 
@@ -112,7 +127,7 @@ def training_performance_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 def baseline_coefficients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the fitted models for later scoring, and list the scaling and standardized coefficients they load with."""
-    tables = build_features(Inputs.from_folder(spark, data_dir))
+    tables = modelling_tables(spark, data_dir, output_dir)
     path = f"{output_folder(spark, output_dir)}/{MODEL}"
     EmissionsModel.fit(tables.train, tables.spec).save(spark, path)
     loaded = EmissionsModel.load(spark, path)
@@ -125,9 +140,9 @@ def baseline_coefficients(spark: SparkSession, data_dir: str, output_dir: str |
     return small_frame(spark, terms, f"target_name string, term string, {numbers}")
 
 
-def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_fold_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict each train company with a model that never saw it, for error analysis and blending."""
-    tables = build_features(Inputs.from_folder(spark, data_dir))
+    tables = modelling_tables(spark, data_dir, output_dir)
     rows, features = with_folds(tables.train, ENTITY), tables.spec.selected
     predictions = predict_out_of_fold(rows, features, TARGETS, summarize_folds(rows, features, TARGETS), [ENTITY, FOLD])
     return predictions.select("target_name", ENTITY, FOLD, "actual", "predicted")
@@ -159,6 +174,7 @@ def actual_and_predicted(scored: DataFrame) -> DataFrame:
     return stack(scored, [], "target_name", pairs).dropna()
 
 
-def _build_and_save(inputs: Inputs, folder: str, threshold: float) -> SavedFeatures:
-    save_features(build_features(inputs, threshold=threshold), f"{folder}/{FEATURES}")
-    return load_features(inputs.train.sparkSession, f"{folder}/{FEATURES}")
+def _saved_features(
+    spark: SparkSession, data_dir: str, folder: str, threshold: float | None, path: str | None
+) -> SavedFeatures:
+    return load_features(spark, path) if path else current_features(spark, data_dir, folder, threshold)

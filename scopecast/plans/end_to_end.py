@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopecast import __version__
-from scopecast.features.baseline import build_features
-from scopecast.features.saved import load_features, save_features
+from scopecast.features.saved import FEATURES, current_features
 from scopecast.models.emissions import EmissionsModel
 from scopecast.operators.joins import attach
-from scopecast.plans.baseline import FEATURES, FOLD_SCORES, MODEL, SUBMISSION, fit_and_save, save_fold_scores
-from scopecast.schema import ENTITY, INPUT_TABLES, PREDICTIONS
-from scopecast.sources.inputs import Inputs, fingerprint
+from scopecast.plans.baseline import FOLD_SCORES, MODEL, SUBMISSION, fit_and_save, save_fold_scores
+from scopecast.schema import ENTITY, PREDICTIONS
+from scopecast.sources.inputs import Inputs
 from scopecast.sources.storage import output_folder
 from scopecast.sources.submission import read_submission, require_complete, write_submission
-from scopecast.sources.versions import latest_notes, save_table
+from scopecast.sources.versions import latest_notes, latest_version, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -23,26 +22,28 @@ UNSCORED = "unscored"
 
 
 def emissions_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    multiline: bool = False,
+    single_file: bool = False,
 ) -> DataFrame:
     """Run the whole baseline, from CSV or Parquet inputs to a checked submission, and return that as read back.
 
     The stages write ``features``, ``fold_scores``, ``model``, ``submission`` and ``unscored`` in the output
-    folder. Each notes which input files it was made from, so a restart skips the stages that are finished and
+    folder. Each notes what it was made from, so a restart skips the stages that are finished and
     still current. ``multiline`` allows line breaks inside quoted CSV fields.
     """
     folder = output_folder(spark, output_dir)
     inputs = Inputs.from_folder(spark, data_dir, multiline)
-    source = f"{__version__}:{multiline}:{fingerprint(spark, data_dir, INPUT_TABLES)}"
+    saved = current_features(spark, data_dir, folder, multiline=multiline)
+    source = [__version__, latest_version(spark, f"{folder}/{FEATURES}").number, single_file]
 
     def is_due(stage: str) -> bool:
         due = latest_notes(spark, f"{folder}/{stage}").get("made_from") != source
         logger.info("%s: %s", stage, "running" if due else "up to date")
         return due
 
-    if is_due(FEATURES):
-        save_features(build_features(inputs), f"{folder}/{FEATURES}", made_from=source)
-    saved = load_features(spark, f"{folder}/{FEATURES}")
     if is_due(FOLD_SCORES):
         save_fold_scores(saved, f"{folder}/{FOLD_SCORES}", made_from=source)
     if is_due(MODEL):
@@ -50,7 +51,7 @@ def emissions_end_to_end(
     if is_due(SUBMISSION):
         predictions = EmissionsModel.load(spark, f"{folder}/{MODEL}").predict(saved.holdout, ENTITY)
         require_complete(predictions, saved.holdout)
-        write_submission(predictions, f"{folder}/{SUBMISSION}", made_from=source)
+        write_submission(predictions, f"{folder}/{SUBMISSION}", single_file, made_from=source)
     submission = read_submission(spark, f"{folder}/{SUBMISSION}")
     if is_due(UNSCORED):
         unscored = save_table(_unscored(inputs.holdout, submission), f"{folder}/{UNSCORED}", made_from=source)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scopecast.features.baseline import build_features
+from scopecast.features.saved import modelling_tables
 from scopecast.features.sizes import on_log_scale
 from scopecast.functions.hashing import N_FOLDS, SEED
 from scopecast.models.grouped import leave_one_group_out
@@ -45,9 +46,11 @@ def stratified_validation_split(
     return stratified_split(companies, ENTITY, ["region_code", "size_band"], fraction, seed)
 
 
-def ridge_penalty_search(spark: SparkSession, data_dir: str, penalties: Sequence[float] = RIDGE_PENALTIES) -> DataFrame:
+def ridge_penalty_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, penalties: Sequence[float] = RIDGE_PENALTIES
+) -> DataFrame:
     """Tune a ridge penalty by cross-validation, to steady the log model against nearly collinear features."""
-    tables = build_features(Inputs.from_folder(spark, data_dir))
+    tables = modelling_tables(spark, data_dir, output_dir)
     train = with_folds(on_log_scale(tables.train), ENTITY)
     rows = []
     for target, folds in summarize_folds(train, tables.spec.selected, TARGETS).items():

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopecast.features.baseline import build_features
+from scopecast.features.saved import modelling_tables
 from scopecast.features.sizes import on_log_scale
 from scopecast.features.spec import HAS_SECTORS
 from scopecast.functions.aggregates import total
@@ -25,21 +26,25 @@ from scopecast.sources.submission import write_submission
 COVERAGE_PERCENT = 90
 
 
-def estimate_emissions_log_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def estimate_emissions_log_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Estimate holdout emissions on a log scale, so that the largest companies do not dominate the fit.
 
     Estimates are transformed back without a bias correction, which makes them medians rather than means.
     """
-    tables = build_features(Inputs.from_folder(spark, data_dir))
+    tables = modelling_tables(spark, data_dir, output_dir)
     model = EmissionsModel.fit(tables.train, tables.spec, log_scale=True)
     predictions = materialize(model.predict(tables.holdout, ENTITY))
-    write_submission(predictions, f"{output_folder(spark, output_dir)}/submission")
+    write_submission(predictions, f"{output_folder(spark, output_dir)}/submission", single_file)
     return predictions
 
 
-def prediction_intervals(spark: SparkSession, data_dir: str, percent: int = COVERAGE_PERCENT) -> DataFrame:
+def prediction_intervals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, percent: int = COVERAGE_PERCENT
+) -> DataFrame:
     """Put a range around each holdout estimate that would have covered ``percent`` of the cross-validated errors."""
-    tables = build_features(Inputs.from_folder(spark, data_dir))
+    tables = modelling_tables(spark, data_dir, output_dir)
     train, features = with_folds(on_log_scale(tables.train), ENTITY), tables.spec.selected
     folds = summarize_folds(train, features, TARGETS)
     scored = predict_out_of_fold(train, features, TARGETS, folds, [])
@@ -95,9 +100,9 @@ def emissions_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def robust_emissions_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_emissions_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the log model with a Huber loss, so that zero labels and unit errors do not pull it off course."""
-    tables = build_features(Inputs.from_folder(spark, data_dir))
+    tables = modelling_tables(spark, data_dir, output_dir)
     train = materialize(on_log_scale(tables.train).select(*tables.spec.selected, *TARGETS))
     rows = []
     for target, (model, scale, objective) in fit_huber(train, tables.spec.selected, TARGETS).items():

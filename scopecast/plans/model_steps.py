@@ -3,12 +3,15 @@
 Several of these jobs use the ``pyspark.ml`` stages of ``models.stages``, and double as examples of how to chain them.
 """
 
-from pyspark.ml import Pipeline
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.features.baseline import add_features, build_candidates, build_features, child_sums
+from scopecast.features.baseline import add_features, build_candidates, build_features
+from scopecast.features.saved import current_child_sums, modelling_tables
 from scopecast.features.spec import HAS_SECTORS
 from scopecast.functions.aggregates import mean_squared_error
 from scopecast.models.emissions import EmissionsModel
@@ -50,9 +53,9 @@ def scaled_holdout_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return PopulationScaler(inputCols=MEASURES).fit(inputs.train).transform(inputs.holdout.select(ENTITY, *MEASURES))
 
 
-def training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Gather each complete train company's selected features in one array, apart from its id and labels."""
-    tables = build_features(Inputs.from_folder(spark, data_dir))
+    tables = modelling_tables(spark, data_dir, output_dir)
     features = tables.spec.selected
     rows = assemble_features(complete_rows(tables.train, features), features, [ENTITY, *TARGETS])
     return rows.withColumn(VECTOR, vector_to_array(VECTOR))
@@ -69,21 +72,26 @@ def direct_emissions_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return slope_table(spark, models, MEASURES)
 
 
-def both_scopes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def both_scopes_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit both scopes to the selected features in one pass, and list the coefficients in the features' own units."""
-    tables = build_features(Inputs.from_folder(spark, data_dir))
+    tables = modelling_tables(spark, data_dir, output_dir)
     return slope_table(spark, fit_models(tables.train, tables.spec.selected, TARGETS), tables.spec.names.values())
 
 
-def chained_stage_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def chained_stage_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Chain a scaler and a regression so that both learn from the same rows, and estimate the holdout's Scope 1."""
-    tables = build_features(Inputs.from_folder(spark, data_dir))
-    features = tables.spec.selected
-    regression = LeastSquares(inputCols=features, labelCols=["target_scope_1"], outputCols=["s1_predictions"])
-    chain = Pipeline(stages=[PopulationScaler(inputCols=features), regression]).fit(tables.train)
+    tables = modelling_tables(spark, data_dir, output_dir)
+    chain = fit_scaled_regression(tables.train, tables.spec.selected, "target_scope_1")
     return chain.transform(tables.holdout).select(ENTITY, "s1_predictions")
 
 
+def fit_scaled_regression(train: DataFrame, features: Sequence[str], target: str) -> PipelineModel:
+    """A scaler and a regression, both fitted on the rows that have the target and every feature."""
+    regression = LeastSquares(inputCols=features, labelCols=[target], outputCols=[PREDICTIONS[target]])
+    chain = Pipeline(stages=[PopulationScaler(inputCols=features), regression])
+    return chain.fit(complete_rows(train, [*features, target]))
+
+
 def fact_only_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate both scopes from region, revenue and scores alone, side by side with the holdout company's id.
 
@@ -99,9 +107,10 @@ def fact_only_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the holdout from its raw tables with the model saved in the output folder; fit it first if none is."""
-    inputs = Inputs.from_folder(spark, data_dir)
-    model = EmissionsModel.load_or_fit(inputs, f"{output_folder(spark, output_dir)}/{MODEL}")
-    rows = add_features(inputs.holdout, child_sums(inputs), model.spec)
+    folder, inputs = output_folder(spark, output_dir), Inputs.from_folder(spark, data_dir)
+    sums = current_child_sums(spark, data_dir, folder)
+    model = EmissionsModel.load_or_fit(inputs, f"{folder}/{MODEL}", sums)
+    rows = add_features(inputs.holdout, sums, model.spec)
     return model.predict(rows.where(HAS_SECTORS), ENTITY)
 
 
@@ -112,29 +121,29 @@ def written_submission(spark: SparkSession, data_dir: str, output_dir: str | Non
     return read_submission(spark, f"{folder}/{SUBMISSION}")
 
 
-def validation_fold_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_fold_mse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the baseline outside the validation fold, and measure its mean squared error on that fold."""
-    tables = build_features(Inputs.from_folder(spark, data_dir))
+    tables = modelling_tables(spark, data_dir, output_dir)
     train, is_held_out = with_folds(tables.train, ENTITY), F.col(FOLD) == VALIDATION_FOLD
     scored = EmissionsModel.fit(train.where(~is_held_out), tables.spec).predict(train.where(is_held_out), *TARGETS)
     mse = mean_squared_error("actual", "predicted")
     return actual_and_predicted(scored).groupBy("target_name").agg(F.count("*").alias("n_scored"), mse.alias("mse"))
 
 
-def fold_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_mse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cross-validate the baseline: the mean squared error on each fold of a model fitted on the other four."""
-    tables = build_features(Inputs.from_folder(spark, data_dir))
+    tables = modelling_tables(spark, data_dir, output_dir)
     folds = summarize_folds(with_folds(tables.train, ENTITY), tables.spec.selected, TARGETS)
     scores = [(target, *score) for target in folds for score in folds[target].scores()]
     return small_frame(spark, scores, "target_name string, fold int, n_scored bigint, mse double")
 
 
-def fold_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def fold_rmse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring each fold's error back to the target's units."""
-    return fold_mse(spark, data_dir).select("target_name", FOLD, F.sqrt("mse").alias("rmse"))
+    return fold_mse(spark, data_dir, output_dir).select("target_name", FOLD, F.sqrt("mse").alias("rmse"))
 
 
-def rmse_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rmse_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sum up the cross-validation by the unweighted mean and population standard deviation of the folds' RMSE."""
-    per_target = fold_rmse(spark, data_dir).groupBy("target_name")
+    per_target = fold_rmse(spark, data_dir, output_dir).groupBy("target_name")
     return per_target.agg(F.avg("rmse").alias("mean_rmse"), F.stddev_pop("rmse").alias("std_rmse"))

@@ -12,20 +12,21 @@ from scopecast.features.intensity import (
     sector_exposures,
     sector_scores,
 )
+from scopecast.features.saved import SavedFeatures, save_features
 from scopecast.features.sectors import SECTOR
+from scopecast.features.spec import FeatureSpec
 from scopecast.functions.aggregates import weight_used
 from scopecast.operators.joins import lookup
-from scopecast.schema import COMPANY_KEY, COMPANY_SET, TARGETS
-from scopecast.session import materialize, run_concurrently
+from scopecast.schema import COMPANY_KEY, COMPANY_SET
+from scopecast.session import materialize
 from scopecast.sources.inputs import Inputs
 from scopecast.sources.storage import output_folder
-from scopecast.sources.versions import new_version
 
 
 def share_weighted_peer_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each company the environmental score typical of its level-2 sectors, weighted by its revenue shares."""
     inputs = Inputs.from_folder(spark, data_dir)
-    exposures = sector_exposures(inputs.companies, inputs.sectors)
+    exposures = sector_exposures(inputs.companies, inputs.positive_shares)
     return (
         lookup(exposures, sector_scores(exposures), [SECTOR])
         .groupBy(*COMPANY_KEY)
@@ -36,7 +37,7 @@ def share_weighted_peer_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_fold_intensity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each company the carbon intensity expected from its sector mix, without leaking its own targets."""
     inputs = Inputs.from_folder(spark, data_dir)
-    exposures = sector_exposures(inputs.companies, inputs.sectors)
+    exposures = sector_exposures(inputs.companies, inputs.positive_shares)
     with_intensities = lookup(exposures, out_of_fold_intensities(exposures), [SECTOR, "fold"])
     return with_intensities.groupBy(*COMPANY_KEY).agg(*expected_intensities())
 
@@ -49,10 +50,9 @@ def country_intensity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def extended_company_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine size, sector, activity, goal and intensity features into saved tables that lose no company."""
     rows = materialize(extended_features(Inputs.from_folder(spark, data_dir)))
-    tables = {
-        "train": rows.where(F.col(COMPANY_SET) == "train").drop(COMPANY_SET),
-        "holdout": rows.where(F.col(COMPANY_SET) == "holdout").drop(COMPANY_SET, *TARGETS),
-    }
-    with new_version(spark, f"{output_folder(spark, output_dir)}/extended_features") as folder:
-        run_concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
+    train, holdout = (rows.where(F.col(COMPANY_SET) == name) for name in ("train", "holdout"))
+    numeric = tuple(name for name in EXTENDED_FEATURES if dict(rows.dtypes)[name] != "string")
+    tables = SavedFeatures(FeatureSpec((), (), (), selected=numeric), train.count(), train, holdout)
+    others = [name for name in EXTENDED_FEATURES if name not in numeric]
+    save_features(tables, f"{output_folder(spark, output_dir)}/extended_features", others)
     return rows.select(*COMPANY_KEY, *EXTENDED_FEATURES)

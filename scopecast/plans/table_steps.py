@@ -6,8 +6,8 @@ Columns named after codes depend on the data; see ``operators.encoding.Category`
 from pyspark.sql import DataFrame, SparkSession
 
 from scopecast.features.activities import activity_type_columns
-from scopecast.features.baseline import build_candidates, build_features
-from scopecast.features.saved import load_features, save_features
+from scopecast.features.baseline import build_candidates
+from scopecast.features.saved import current_features, publish_features
 from scopecast.features.sectors import SECTOR, sector_totals
 from scopecast.features.sizes import SIZES
 from scopecast.features.spec import SECTOR_FAMILY
@@ -27,7 +27,6 @@ from scopecast.operators.joins import attach, presence_flag
 from scopecast.schema import ADJUSTMENT, COMPANY_KEY, ENTITY, TARGETS
 from scopecast.sources.inputs import Inputs
 from scopecast.sources.storage import output_folder
-from scopecast.sources.versions import latest_notes
 
 
 def reported_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +68,14 @@ def adjustments_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shares_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pivot the revenue shares to one row per company and one column per level-1 sector."""
-    sectors, code = Inputs.from_folder(spark, data_dir).sectors, SECTOR_FAMILY.source
-    return pivot_sum(sectors, ENTITY, code, "revenue_pct", fit_vocabulary(sectors, code, prefix=""))
+    return _pivoted_shares(Inputs.from_folder(spark, data_dir).sectors, suffix="")
 
 
 def named_sector_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the pivoted shares their feature names, such as ``sect_C_pct`` for sector C."""
-    return affix_columns(shares_by_sector(spark, data_dir), SECTOR_FAMILY.prefix, SECTOR_FAMILY.suffix, keep=[ENTITY])
+    # The vocabulary adds the suffix, because the number that tells clashing names apart has to come after it.
+    shares = _pivoted_shares(Inputs.from_folder(spark, data_dir).sectors, SECTOR_FAMILY.suffix)
+    return affix_columns(shares, SECTOR_FAMILY.prefix, keep=[ENTITY])
 
 
 def companies_with_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def goal_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the train companies' environmental score per level-2 sector, weighted by revenue share."""
     inputs = Inputs.from_folder(spark, data_dir)
-    rows = attach(sector_totals(inputs.sectors, [2]), inputs.train, ENTITY, "inner")
+    rows = attach(sector_totals(inputs.positive_shares, [2]), inputs.train, ENTITY, "inner")
     return weighted_average(rows, SECTOR, "environmental_score", "revenue_share")
 
 
@@ -130,14 +130,14 @@ def logged_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_feature_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save both feature tables, replacing earlier ones, and return the train table as it was saved."""
-    path = f"{output_folder(spark, output_dir)}/features"
-    save_features(build_features(Inputs.from_folder(spark, data_dir)), path)
-    return load_features(spark, path).train
+    return publish_features(spark, data_dir, output_folder(spark, output_dir)).train
 
 
 def read_holdout_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the holdout feature table that an earlier run saved in the output folder; build it first if none did."""
-    folder = output_folder(spark, output_dir)
-    if not latest_notes(spark, f"{folder}/features"):
-        write_feature_tables(spark, data_dir, folder)
-    return load_features(spark, f"{folder}/features").holdout
+    return current_features(spark, data_dir, output_folder(spark, output_dir)).holdout
+
+
+def _pivoted_shares(sectors: DataFrame, suffix: str) -> DataFrame:
+    vocabulary = fit_vocabulary(sectors, SECTOR_FAMILY.source, prefix="", suffix=suffix)
+    return pivot_sum(sectors, ENTITY, SECTOR_FAMILY.source, "revenue_pct", vocabulary)

@@ -1,12 +1,13 @@
 """Scoring companies, and refitting the model, as companies arrive.
 
-The child tables stand still during a run, so they are summed once rather than again for every batch.
+The child tables change rarely, so their sums are saved and serve all batches and later runs until they do.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.features.baseline import add_features, build_features, child_sums
+from scopecast.features.baseline import add_features, build_features
+from scopecast.features.saved import current_child_sums
 from scopecast.features.sizes import on_log_scale
 from scopecast.features.spec import HAS_SECTORS, FeatureSpec
 from scopecast.models.emissions import EmissionsModel
@@ -30,7 +31,7 @@ def stream_score_holdout(spark: SparkSession, data_dir: str, output_dir: str | N
     Companies without sector rows get no estimate and are recorded in ``scoring/without_sectors``.
     """
     folder, inputs = output_folder(spark, output_dir), Inputs.from_folder(spark, data_dir)
-    sums = materialize(child_sums(inputs))
+    sums = current_child_sums(spark, data_dir, folder)
     model = EmissionsModel.load_or_fit(inputs, f"{folder}/model", sums)
 
     def score_batch(companies: DataFrame, batch_id: int) -> None:
@@ -56,8 +57,8 @@ def stream_refit_model(spark: SparkSession, data_dir: str, output_dir: str | Non
     a batch is merged into that, which gives the same fit as starting afresh. Returns the coefficients of the
     unstandardized features.
     """
-    path, inputs = f"{output_folder(spark, output_dir)}/running_model", Inputs.from_folder(spark, data_dir)
-    sums = materialize(child_sums(inputs))
+    folder, inputs = output_folder(spark, output_dir), Inputs.from_folder(spark, data_dir)
+    path, sums = f"{folder}/running_model", current_child_sums(spark, data_dir, folder)
     if not latest_notes(spark, path):
         unfitted = EmissionsModel(build_features(inputs, sums=sums).spec, {}, log_scale=True)
         unfitted.save(spark, path, batch_id=-1, summaries={})
@@ -82,4 +83,5 @@ def stream_refit_model(spark: SparkSession, data_dir: str, output_dir: str | Non
 def _with_features(batch: DataFrame, sums: DataFrame, spec: FeatureSpec) -> DataFrame:
     """A batch of companies with their features. A small batch picks its sums out without shuffling the rest."""
     arrived = Lookup(batch.select(ENTITY), [ENTITY])
-    return add_features(missing_as_null(batch), arrived.prune(sums), spec)
+    in_range = sums.where(F.col(ENTITY).between(*arrived.table.agg(F.min(ENTITY), F.max(ENTITY)).first()))
+    return add_features(missing_as_null(batch), arrived.prune(in_range), spec)

@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from scopecast.features.baseline import build_candidates
+from scopecast.features.baseline import build_candidates, build_features
 from scopecast.operators.encoding import feature_names, make_vocabulary
 from scopecast.plans import model_steps, table_steps
 from scopecast.plans.company_features_sql import ACTIVITY_TYPE_TOTALS
@@ -38,10 +38,20 @@ def test_feature_families(run, awkward):
     assert_same_rows(run(table_steps.companies_with_filled_goals)[goals], train[goals])
 
 
-def test_pivoted_shares_are_joined_to_the_companies_that_have_any(awkward):
-    result = awkward.run(table_steps.companies_with_shares).filter(regex="^entity_id$|^sect_.*_pct$")
-    expected = awkward.train[["entity_id", *family(awkward, "sect_")]]
-    assert_same_rows(result.set_axis(expected.columns, axis=1), expected)
+def test_pivoted_shares_are_joined_to_the_companies_that_have_any(run, awkward):
+    assert {"sect_C_pct", "sect_c_pct__2"} < set(table_steps.named_sector_shares(awkward.spark, awkward.folder).columns)
+    result = run(table_steps.companies_with_shares).filter(regex="^entity_id$|^sect_")
+    assert_same_rows(result, awkward.train[["entity_id", *family(awkward, "sect_")]])
+
+
+def test_the_scaler_and_the_regression_learn_from_the_same_rows(awkward):
+    tables = build_features(Inputs.from_folder(awkward.spark, awkward.folder))
+    scaler, regression = model_steps.fit_scaled_regression(tables.train, tables.spec.selected, TARGETS[0]).stages
+    rows = awkward.train.dropna(subset=[*awkward.selected, TARGETS[0]])
+    counts, means, *_ = zip(*(scaler.state()[column] for column in tables.spec.selected), strict=True)
+    assert set(counts) == {len(rows)} and means == pytest.approx(list(rows[awkward.selected].mean()))
+    fitted = regression.models()["s1_predictions"]
+    assert fitted.n_fit == len(rows) and fitted.mean == pytest.approx(0, abs=1e-9)
 
 
 def test_pledge_counts_are_the_summed_indicators(run):
