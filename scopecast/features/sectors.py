@@ -78,12 +78,14 @@ def diversification(sectors: DataFrame, levels: Sequence[int] = LEVELS) -> DataF
     )
 
 
-def sector_mixes(sectors: DataFrame, level: int) -> tuple[DataFrame, list[str]]:
-    """Each company's weights as a sparse vector ``mix``, and the sector codes that its positions stand for."""
-    (found,) = distinct_values([(sectors, code_column(level))])
-    codes = sorted(found)
+def sector_mixes(sectors: DataFrame, level: int, codes: Sequence[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """Each company's weights as a sparse vector ``mix``, and the sector codes that its positions stand for.
+
+    By default these are all codes in the table. If some are given, other sectors are left out of the vectors.
+    """
+    codes = sorted(*distinct_values([(sectors, code_column(level))])) if codes is None else list(codes)
     position = (F.array_position(literal_array(codes, "string"), F.col(SECTOR)) - 1).cast("int")
-    entries = F.collect_list(F.struct(position.alias("position"), F.col(WEIGHT).alias("value")))
+    entries = F.collect_list(F.when(position >= 0, F.struct(position.alias("position"), F.col(WEIGHT).alias("value"))))
     mixes = gather(sector_weights(sectors, [level]), ENTITY, {"mix": entries})
     return mixes.withColumn("mix", F.sort_array("mix")), codes
 

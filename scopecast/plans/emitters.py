@@ -30,7 +30,8 @@ def sector_carbon_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_emitters_per_sector(spark: SparkSession, data_dir: str, count: int = N_TOP_EMITTERS) -> DataFrame:
     """List the largest reporting emitters of each broad sector, with their share of the sector's emissions."""
     inputs = Inputs.from_folder(spark, data_dir)
-    weighted = attach(sector_weights(inputs.positive_shares, [1]), _operational_emissions(inputs.train), ENTITY, "inner")
+    weights = sector_weights(inputs.positive_shares, [1])
+    weighted = attach(weights, _operational_emissions(inputs.train), ENTITY, "inner")
     allocated = materialize(weighted.selectExpr(SECTOR, ENTITY, f"{WEIGHT} * emissions AS allocated_emissions"))
     totals = allocated.groupBy(SECTOR).agg(F.sum("allocated_emissions").alias("sector_total"))
     # Spark applies the filter on the row number in each task before it shuffles, so a large sector stays spread out.
