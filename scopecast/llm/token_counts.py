@@ -22,7 +22,6 @@ from scopecast.llm.bpe import Encoder
 from scopecast.llm.documents import whole_text
 from scopecast.llm.sharing import share
 from scopecast.operators.ranking import number_rows
-from scopecast.session import materialize
 from scopecast.sources.storage import as_parquet
 
 EDITS = "doc_id bigint, seq bigint, position bigint, n_deleted bigint, inserted string"
@@ -33,6 +32,8 @@ WORDS_PER_LEAF = 16
 # One document's edits must be applied in turn. A longer history takes further passes, so no row grows without bound.
 EDITS_PER_PASS = 100_000
 
+_EDIT_ORDER = ("seq", "at", "n_deleted", "inserted")
+
 # The code points and the tokens of a run of text.
 Leaf = tuple[int, int]
 # A position, the number of code points deleted there, and the text inserted instead.
@@ -111,17 +112,25 @@ def _edited(rows: DataFrame, edits: DataFrame | None, encoder: Encoder) -> DataF
     rows = rows.withColumns(dict.fromkeys(CHANGES, F.lit(0).cast("bigint")))
     if edits is None:
         return _run_pass(rows, shared)
-    complete = edits.dropna(subset=["doc_id", "seq", "position"]).fillna({"n_deleted": 0, "inserted": ""})
-    log = complete.select("doc_id", "seq", F.col("position").alias("at"), "n_deleted", "inserted").distinct()
-    log = materialize(number_rows(log, log.columns[1:], ["doc_id"]))
-    for first in range(0, log.agg(F.max("group_size")).first()[0] or 1, EDITS_PER_PASS):
-        due = log.where(F.col("position").between(first, first + EDITS_PER_PASS - 1))
-        in_order = F.sort_array(F.collect_list(F.struct("position", "at", "n_deleted", "inserted"))).alias("edits")
-        rows = as_parquet(rows) if first else rows
+    in_order = F.sort_array(F.collect_list(F.struct(*_EDIT_ORDER))).alias("edits")
+    for number, due in enumerate(_passes(edits)):
+        rows = as_parquet(rows) if number else rows
         rows = _run_pass(rows.join(due.groupBy("doc_id").agg(in_order).hint("merge"), "doc_id", "left"), shared)
     return rows
 
 
+def _passes(edits: DataFrame) -> list[DataFrame]:
+    """The usable edits, cut so that no document has more than ``EDITS_PER_PASS`` at a time."""
+    complete = edits.select("doc_id", "seq", F.col("position").alias("at"), "n_deleted", "inserted")
+    log = as_parquet(complete.fillna({"n_deleted": 0, "inserted": ""}).dropna().distinct())
+    longest = log.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0
+    if longest <= EDITS_PER_PASS:
+        return [log]
+    numbered = number_rows(log, _EDIT_ORDER, ["doc_id"])
+    firsts = range(0, longest, EDITS_PER_PASS)
+    return [numbered.where(F.col("position").between(first, first + EDITS_PER_PASS - 1)) for first in firsts]
+
+
 def _run_pass(rows: DataFrame, encoder: Broadcast) -> DataFrame:
     def update_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_update_chunk(chunk, encoder.value) for chunk in rechunk(batches))
