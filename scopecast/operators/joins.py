@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from scopecast.functions.sql_text import column, quote
 from scopecast.operators.columns import fill_null, require_columns, select_columns
-from scopecast.session import PARTITIONS_SETTING, broadcast_limit, materialize
+from scopecast.session import PARTITIONS_SETTING, broadcast_limit, in_fewer_tasks, materialize
 
 # A key is hot if it would fill more than this part of a shuffle partition, and has more rows than the minimum.
 HOT_SHARE = 1 / 8
 MIN_ROWS_PER_SALT = 1_000
 
 _FIELD_BYTES = 16
+_BYTES_PER_TASK = 4 << 20
 _SALT = "_salt"
 _USES = "_uses"
 
@@ -59,13 +60,14 @@ class Lookup:
 
     def __init__(self, table: DataFrame, on: Sequence[str], uses: str | None = None):
         require_columns(table, on)
-        self.table = materialize(table)
+        table = materialize(table)
         self.on = list(on)
         self.uses = uses
         n_uses = quote(uses) if uses else "0"
         measures = ["count(*)", f"sum({_row_bytes(table)})", f"sum({n_uses})", f"max({n_uses})"]
-        measured = self.table.selectExpr(*[f"coalesce({measure}, 0)" for measure in measures]).first()
+        measured = table.selectExpr(*[f"coalesce({measure}, 0)" for measure in measures]).first()
         self.n_rows, n_bytes, self.n_uses, self._most_uses = measured
+        self.table = in_fewer_tasks(table, n_bytes / _BYTES_PER_TASK)
         self.is_small = n_bytes <= broadcast_limit(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "left", keys: DataFrame | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import posixpath
 import re
 import tempfile
@@ -71,10 +72,19 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared folder, where it survives the loss of any executor."""
+def materialize(df: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared folder, where it survives the loss of any executor.
+
+    It keeps its partitions, however empty. With ``rows_per_task``, later reads take several of them together.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    kept = df.checkpoint()
+    return in_fewer_tasks(kept, kept.count() / rows_per_task) if rows_per_task else kept
+
+
+def in_fewer_tasks(df: DataFrame, n_tasks: float) -> DataFrame:
+    """Read ``df`` with at most so many tasks. Two remain, or Spark would run all later steps in a single one."""
+    return df.coalesce(max(2, math.ceil(n_tasks)))
 
 
 def run_concurrently(
