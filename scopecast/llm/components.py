@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from scopecast.operators.joins import Lookup
 from scopecast.session import materialize
 
+_EDGES_PER_TASK = 100_000
+
 
 def lowest_reachable(n_nodes: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
     """For the nodes 0 to ``n_nodes - 1``, the lowest node that these edges connect each with."""
@@ -28,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges are aggregated before they are shuffled, and salted when they are joined.
     """
     while True:
-        edges = materialize(edges.select("node", "parent").distinct())
+        edges = materialize(edges.select("node", "parent").distinct(), _EDGES_PER_TASK)
         ends = edges.union(edges.select("parent", F.lit(None)))
         per_node = ends.groupBy("node").agg(
             F.min("parent").alias("lowest"), F.count("parent").alias("n_parents"), F.count("*").alias("n_edges")

@@ -34,8 +34,11 @@ BLOCK_SHINGLES = 1 << 20
 
 # The two halves of a set's 128-bit digest. The first alone routes it; both tell it from all others.
 _SET = ["set_key", "set_check"]
+# The core of a home, and its other sets, are each a group that is cut into blocks.
+_GROUP = ["home", "in_core"]
 _LINKS = "set_key bigint, set_check bigint, node bigint, parent bigint, n_links bigint"
 _BUCKETS_PER_PARTITION = 4
+_NARROW_ROWS_PER_TASK = 100_000
 
 
 def link_documents(docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -48,18 +51,17 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity(), block
     with scratch_folder(docs.sparkSession) as scratch:
         sketches = docs.select(row_key(), _sketch(similarity).alias("sketch")).select("row_key", "sketch.*")
         sketches = as_parquet(sketches, f"{scratch}/sketches")
-        rows = materialize(sketches.select("row_key", *_SET, "n_shingles"))
-        shared = materialize(_shared_marks(sketches))
+        rows = materialize(sketches.select("row_key", *_SET, "n_shingles"), _NARROW_ROWS_PER_TASK)
+        shared = materialize(_shared_marks(sketches), _NARROW_ROWS_PER_TASK)
     doc_id = F.col("row_key.doc_id")
-    sets = materialize(
-        rows.groupBy(*_SET).agg(
-            F.min(doc_id).cast("bigint").alias("node"),
-            F.min_by("row_key.content", doc_id).alias("content"),
-            F.max("n_shingles").alias("size"),
-            F.count(doc_id).alias("copies"),
-            F.count("*").alias("n_rows"),
-        )
+    equal_rows = rows.groupBy(*_SET).agg(
+        F.min(doc_id).cast("bigint").alias("node"),
+        F.min_by("row_key.content", doc_id).alias("content"),
+        F.max("n_shingles").alias("size"),
+        F.count(doc_id).alias("copies"),
+        F.count("*").alias("n_rows"),
     )
+    sets = materialize(equal_rows, _NARROW_ROWS_PER_TASK)
     found = _find_links(docs, sets.where(F.col("copies") > 0), _probes(shared), similarity, block_rows)
     components = connected_components(found.where(F.col("node") > F.col("parent")))
     degrees = found.groupBy(*_SET).agg(F.sum("n_links").alias("to_others"))
@@ -155,27 +157,34 @@ def _probes(shared: DataFrame) -> DataFrame:
     marks = shared.groupBy("mark").agg(F.count("*").alias("n_sets"), F.min("set_key").alias("lowest"))
     level = level_of(F.col("mark"))
     frequent_first = Window.partitionBy("set_key", level).orderBy(F.desc("n_sets"), "mark")
-    return materialize(
+    probes = (
         lookup(shared, marks, ["mark"], "inner", uses="n_sets")
         .repartition("set_key")
         .withColumn("rank", F.dense_rank().over(frequent_first))
         .where(F.col("rank") >= common_marks_at(level))
         .select("mark", "set_key", F.min("lowest").over(Window.partitionBy("set_key")).alias("home"))
     )
+    return materialize(probes, _NARROW_ROWS_PER_TASK)
 
 
 def _find_links(
     docs: DataFrame, sets: DataFrame, probes: DataFrame, similarity: Similarity, block_rows: int
 ) -> DataFrame:
     """For each set with links, and each tile or core that has some: its ``node``, a ``parent``, and ``n_links``."""
-    members = materialize(sets.join(probes.select("set_key", "home").distinct().hint("merge"), "set_key"))
-    with scratch_folder(docs.sparkSession) as scratch:
-        matrix = as_parquet(_incidence(docs, members, similarity), f"{scratch}/incidence")
-        core = _core(matrix, _crowds(members, ["home"], block_rows), similarity)
-        flagged = members.join(core.select(*_SET, F.lit(True).alias("in_core")).hint("merge"), _SET, "left")
-        placed = _assign_tiles(flagged.fillna({"in_core": False}), probes, similarity, block_rows)
-        multiplied = _multiply_tiles(matrix.join(placed.hint("merge"), _SET), similarity)
-        return materialize(multiplied.unionByName(_links_in_cores(core)))
+    homes = probes.select("set_key", "home").distinct()
+    members = materialize(sets.join(homes.hint("merge"), "set_key"), _NARROW_ROWS_PER_TASK)
+    crowded = members.groupBy("home").agg(*_extent(block_rows)).where("n_blocks > 1")
+    matrix = materialize(_incidence(docs, members, similarity), block_rows)
+    matrix = _with_cores(matrix, Lookup(crowded, ["home"], uses="n_sets"), similarity)
+
+    sizes = [F.min("size").alias("least"), F.max("size").alias("most")]
+    totals = [F.sum("copies").alias("n_documents"), F.min("node").alias("parent")]
+    groups = Lookup(matrix.groupBy(*_GROUP).agg(*_extent(block_rows), *sizes, *totals), _GROUP, uses="n_sets")
+    with_partners = groups.table.join(_partners(groups.table, probes, similarity).hint("merge"), _GROUP, "left")
+    multiplied = _multiply_tiles(lookup(matrix, with_partners, _GROUP, "inner", uses="n_sets"), similarity)
+    cores = groups.join(matrix.where("in_core").drop("grams"), "inner")
+    counted = cores.selectExpr(*_SET, "node", "parent", "n_documents - copies AS n_links")
+    return materialize(multiplied.unionByName(counted), _NARROW_ROWS_PER_TASK)
 
 
 def _incidence(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -188,18 +197,17 @@ def _incidence(docs: DataFrame, members: DataFrame, similarity: Similarity) -> D
     texts = docs.select(row_key(), "text").selectExpr("BIGINT(row_key.doc_id) AS node", "row_key.content", "text")
     # Of repeated rows one text is enough. The join reuses the partitioning that finds them.
     chosen = texts.dropDuplicates(["node", "content"]).join(members.hint("merge"), ["node", "content"])
-    return chosen.select(*_SET, "node", "copies", "home", shingle_texts(_text_bytes()).alias("grams"))
+    return chosen.select(*_SET, "node", "copies", "size", "home", shingle_texts(_text_bytes()).alias("grams"))
 
 
-def _crowds(members: DataFrame, by: list[str], block_rows: int) -> Lookup:
-    """The groups that do not fit in one block, with the ``n_blocks`` that they need."""
+def _extent(block_rows: int) -> list[Column]:
+    """Aggregates: how many sets a group has, and how many blocks it takes to keep each of them small."""
     n_blocks = F.ceil(F.greatest(F.count("*") / block_rows, F.sum("size") / BLOCK_SHINGLES))
-    sizes = members.groupBy(*by).agg(F.count("*").alias("n_sets"), n_blocks.alias("n_blocks"))
-    return Lookup(sizes.where("n_blocks > 1"), by, uses="n_sets")
+    return [F.count("*").alias("n_sets"), n_blocks.alias("n_blocks")]
 
 
-def _core(matrix: DataFrame, crowds: Lookup, similarity: Similarity) -> DataFrame:
-    """The rows that are close to their crowd's consensus: the n-grams that most rows of one of its blocks have."""
+def _with_cores(matrix: DataFrame, crowds: Lookup, similarity: Similarity) -> DataFrame:
+    """Add ``in_core``: whether a row is close to its crowd's consensus, the n-grams that most rows of a block have."""
 
     def find_consensus(block: pa.Table) -> pa.Table:
         grams, counts = np.unique(flat_values(block["grams"], np.uint64)[0], return_counts=True)
@@ -208,58 +216,43 @@ def _core(matrix: DataFrame, crowds: Lookup, similarity: Similarity) -> DataFram
 
     @F.arrow_udf("boolean")
     def is_close(sets: pa.Array, centres: pa.Array) -> pa.Array:
-        unpacked = ((np.frombuffer(grams.as_buffer(), np.uint64) for grams in side) for side in (sets, centres))
+        unpacked = ((np.frombuffer(grams.as_py() or b"", np.uint64) for grams in side) for side in (sets, centres))
         return pa.array(map(similarity.within_half_distance, *unpacked), pa.bool_())
 
-    columns = [*_SET, "node", "copies", "home"]
     if not crowds.n_rows:
-        return matrix.select(columns).limit(0)
+        return matrix.withColumn("in_core", F.lit(False))
     first_blocks = crowds.join(matrix, "inner").where(F.pmod("set_check", "n_blocks") == 0).groupBy("home")
     centres = first_blocks.applyInArrow(find_consensus, "home bigint, n_sets bigint, consensus binary")
-    compared = lookup(matrix, centres, ["home"], "inner", uses="n_sets")
-    return materialize(compared.where(is_close("grams", "consensus")).select(columns))
-
-
-def _links_in_cores(core: DataFrame) -> DataFrame:
-    totals = core.groupBy("home").agg(
-        F.count("*").alias("n_sets"), F.sum("copies").alias("n_documents"), F.min("node").alias("parent")
-    )
-    linked = lookup(core, totals, ["home"], "inner", uses="n_sets")
-    return linked.selectExpr(*_SET, "node", "parent", "n_documents - copies AS n_links")
+    compared = lookup(matrix, centres, ["home"], uses="n_sets")
+    return materialize(compared.select(*matrix.columns, is_close("grams", "consensus").alias("in_core")))
 
 
-def _assign_tiles(members: DataFrame, probes: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
-    """Each member's ``block`` and the ``partners`` that it is multiplied with.
-
-    The core of a home and its other sets each form one block, or as many as it takes to keep the blocks small.
-    """
-    group = ["home", "in_core"]
-    block = F.xxhash64(*group, F.pmod("set_check", F.coalesce("n_blocks", F.lit(1))))
-    members = _crowds(members, group, block_rows).join(members).withColumn("block", block)
-
-    blocks = members.groupBy(*group, "block").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    others = blocks.toDF("other_home", "other_in_core", "partner", "other_least", "other_most")
+def _partners(groups: DataFrame, probes: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each group, the blocks that its own are multiplied with: those of groups that share a mark and a size."""
+    own = groups.select(*_GROUP, "least", "most")
+    others = groups.select([F.col(name).alias(f"other_{name}") for name in [*own.columns, "n_blocks"]])
     marked = probes.select("mark", "home").distinct()
     neighbours = marked.join(marked.toDF("mark", "other_home").hint("merge"), "mark").drop("mark").distinct()
     either, percent = F.explode(F.lit([False, True])), similarity.min_percent
-    partners = (
+    return (
         neighbours.withColumn("in_core", either)
         .withColumn("other_in_core", either)
         .where("NOT (home = other_home AND in_core AND other_in_core)")
-        .join(blocks.hint("merge"), group)
         .join(others.hint("merge"), ["other_home", "other_in_core"])
+        .join(own.hint("merge"), _GROUP)
         .where(f"100 * most >= {percent} * other_least AND 100 * other_most >= {percent} * least")
-        .groupBy("block")
-        .agg(F.collect_set("partner").alias("partners"))
+        .withColumn("number", F.explode(F.expr("sequence(0L, other_n_blocks - 1)")))
+        .groupBy(*_GROUP)
+        .agg(F.collect_list(F.xxhash64("other_home", "other_in_core", "number")).alias("partners"))
     )
-    return members.join(partners.hint("merge"), "block").select(*_SET, "block", "partners")
 
 
 def _multiply_tiles(rows: DataFrame, similarity: Similarity) -> DataFrame:
     def multiply(tile: pa.Table) -> pa.Table:
         return _links_in_tile(tile, similarity)
 
-    dealt = rows.select(*_SET, "node", "copies", "grams", "block", F.explode("partners").alias("partner"))
+    block = F.xxhash64(*_GROUP, F.pmod("set_check", "n_blocks")).alias("block")
+    dealt = rows.select(*_SET, "node", "copies", "grams", block, F.explode("partners").alias("partner"))
     tiles = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     return tiles.groupBy("low", "high").applyInArrow(multiply, _LINKS)
 
