@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
-CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 
 # Words are separated by ASCII white space. These are also the bytes at which ``bytes.split`` cuts.
 SPACES = b" \t\n\x0b\x0c\r"

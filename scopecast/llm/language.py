@@ -14,12 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scopecast.functions.hashing import SEED
 from scopecast.llm.batches import binary_rows, flat_values, offsets_of, rechunk, run_edges
 from scopecast.llm.documents import whole_text
+from scopecast.llm.model_files import load_arrays, save_arrays
 from scopecast.llm.sharing import share
 from scopecast.operators.joins import Lookup
 from scopecast.operators.small import TooLargeError
@@ -118,6 +119,16 @@ class LanguageModel:
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
         return texts.mapInArrow(classify, "doc_id bigint, lang_pred string, score double, rejected boolean")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model as a new version at ``path``."""
+        save_arrays(spark, path, vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The newest saved model."""
+        arrays = load_arrays(spark, path)
+        return cls(**arrays | {"languages": arrays["languages"].tolist()})
+
     def _classify(self, texts: pa.Array) -> dict[str, pa.Array | np.ndarray]:
         vectors = _count_ngrams(texts).weighted(self.idf)
         # A last column of zeros stands for "undetermined". It loses every tie.

@@ -10,17 +10,18 @@ import math
 import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from itertools import pairwise
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopecast.functions.hashing import SEED
 from scopecast.llm.batches import binary_rows, flat_values
+from scopecast.llm.model_files import load_arrays, save_arrays
 from scopecast.operators.joins import Lookup
 from scopecast.session import materialize
 
@@ -133,6 +134,18 @@ class QualityModel:
 
         return score_statistics(statistics)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model as a new version at ``path``."""
+        arrays = dict(vars(self))
+        save_arrays(spark, path, vars(arrays.pop("fourier")) | arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """The newest saved model."""
+        arrays = load_arrays(spark, path)
+        fourier = FourierMap(*[arrays.pop(field.name) for field in fields(FourierMap)])
+        return cls(fourier, **arrays)
+
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Learn from the labelled documents, and keep every row that scores at least ``threshold``. No text is shuffled."""

@@ -19,10 +19,13 @@ SCRIPTS = [
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def model(spark, tmp_path_factory):
+    """A model as it comes back from its files."""
     rows = [(no, prose(no, 80, SCRIPTS[no % 4][1]), SCRIPTS[no % 4][0]) for no in range(400)]
     rows += [(None, None, "dd"), (1, "123", "dd"), (2, "unlabelled", None), *[rows[0]] * 200]
-    return LanguageModel.fit(unreliable(documents(spark, rows)), sample_size=60)
+    path = str(tmp_path_factory.mktemp("model"))
+    LanguageModel.fit(unreliable(documents(spark, rows)), sample_size=60).save(spark, path)
+    return LanguageModel.load(spark, path)
 
 
 def test_new_texts_are_recognized_in_every_script(spark, model):

@@ -39,12 +39,13 @@ def test_pooling_equals_the_min_max_formula(bins):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_summed_equations_give_the_ridge_fit_and_every_text_a_score(spark, monkeypatch):
+def test_summed_equations_give_the_ridge_fit_and_every_text_a_score(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(quality, "_EXAMPLES_PER_TASK", 40)
     docs = unreliable(documents(spark, [(number, made_up_text(number)) for number in range(200)]))
     labels = small_frame(spark, [(number, 1 - number % 2, 0) for number in range(200)], LABELS)
     measured = docs.select("doc_id", text_statistics())
-    model = QualityModel.fit(measured, labels, n_features=32, penalty=0.5)
+    QualityModel.fit(measured, labels, n_features=32, penalty=0.5).save(spark, str(tmp_path))
+    model = QualityModel.load(spark, str(tmp_path))
 
     features = model.fourier.features(np.array([row.statistics for row in sorted(measured.collect())]))
     weights = np.linalg.solve(features.T @ features + 0.5 * np.eye(33), features.T @ (1 - np.arange(200) % 2))
