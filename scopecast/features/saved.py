@@ -1,5 +1,6 @@
 """Saving the modelling tables and the child sums, and using them again for as long as their inputs stay the same."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ from scopecast.session import run_concurrently
 from scopecast.sources.inputs import Inputs, fingerprint
 from scopecast.sources.versions import SavedTable, latest_notes, latest_version, new_version
 
+logger = logging.getLogger(__name__)
+
 # Where these results lie within an output folder.
 FEATURES = "features"
 CHILD_SUMS = "child_sums"
@@ -98,5 +101,6 @@ def current_child_sums(spark: SparkSession, data_dir: str, folder: str) -> DataF
 def _have_changed(spark: SparkSession, data_dir: str, noted_inputs: str | None) -> bool:
     try:
         return noted_inputs is not None and noted_inputs != fingerprint(spark, data_dir, INPUT_TABLES)
-    except FileNotFoundError:
+    except FileNotFoundError as absent:
+        logger.warning("Using the saved feature tables as they are: %s", absent)
         return False

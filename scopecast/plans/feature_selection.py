@@ -5,7 +5,8 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from scopecast.features.baseline import build_candidates, build_features
+from scopecast.features.baseline import build_candidates
+from scopecast.features.saved import modelling_tables
 from scopecast.features.sizes import on_log_scale
 from scopecast.features.spec import FeatureSpec
 from scopecast.models.moments import Moments, feature_moments, target_moments
@@ -79,9 +80,9 @@ def forward_feature_selection(spark: SparkSession, data_dir: str, max_features:
     return small_frame(spark, rows, "target_name string, round_no int, feature_name string, rmse double")
 
 
-def permutation_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Explain the log model by how much its error on the validation fold grows when one feature is shuffled."""
-    tables = build_features(Inputs.from_folder(spark, data_dir))
+    tables = modelling_tables(spark, data_dir, output_dir)
     train = with_folds(on_log_scale(tables.train), ENTITY)
     rows = []
     for target, folds in summarize_folds(train, tables.spec.selected, TARGETS).items():

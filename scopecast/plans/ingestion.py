@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from scopecast.schema import CHILD_TABLES, COMPANY_TABLES
-from scopecast.session import materialize, run_concurrently
+from scopecast.session import run_concurrently
 from scopecast.sources.csv_lines import check_lines, infer_column_types, sort_out
 from scopecast.sources.deliveries import read_deliveries
-from scopecast.sources.storage import output_folder
+from scopecast.sources.storage import as_parquet, output_folder
 from scopecast.sources.versions import SavedTable
 
 
@@ -33,7 +33,7 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest(lines: DataFrame, tables: Sequence[str], folder: str, label: str) -> DataFrame:
     """Parse the lines once, then save a table per input and ``<label>_quarantine`` side by side."""
     spark = lines.sparkSession
-    checked = materialize(check_lines(lines, tables))
+    checked = as_parquet(check_lines(lines, tables))
     accepted, rejected = sort_out(checked, tables)
     outputs = {**accepted, f"{label}_quarantine": rejected}
     run_concurrently(spark, lambda name: SavedTable(spark, f"{folder}/{name}").replace(outputs[name]), outputs)
