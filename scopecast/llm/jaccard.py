@@ -124,8 +124,10 @@ def _shared_marks(sketches: DataFrame) -> DataFrame:
             order = np.argsort(marks)
             marks, keys = marks[order], np.repeat(keys, np.diff(offsets))[order]
             edges = run_edges(marks)
-            routes, counts = marks ^ keys, np.diff(edges)
-            routes[edges[:-1]] = marks[edges[:-1]]
+            counts = np.diff(edges)
+            # Processors order ties differently, so the entry is chosen by its key: a retry must deal the same way.
+            is_chosen = keys == np.repeat(np.minimum.reduceat(keys, edges[:-1]), counts)
+            routes = np.where(is_chosen, marks, marks ^ keys)
             marks[np.repeat(counts > 1, counts)] |= FREE_BIT
             buckets = (routes >> 8) % n_buckets
             # Within a bucket the keys stay sorted, so that they compress well.
