@@ -132,7 +132,8 @@ def test_fitted_stages_predict_the_same_after_saving_and_loading(spark, tmp_path
 
 
 def test_a_solver_that_runs_out_of_steps_says_so(spark, monkeypatch):
-    for limit, steps in {"solvers._MAX_LASSO_SWEEPS": 1, "solvers._MAX_STEPS_PER_SLOPE": 0, "robust.MAX_PASSES": 1}.items():
+    limits = {"solvers._MAX_LASSO_SWEEPS": 1, "solvers._MAX_STEPS_PER_SLOPE": 0, "robust.MAX_PASSES": 1}
+    for limit, steps in limits.items():
         monkeypatch.setattr(f"scopecast.models.{limit}", steps)
     matrix = np.random.default_rng(0).standard_cauchy((50, 3)).cumsum(axis=1)
     with pytest.raises(NotConvergedError, match="lasso"):

@@ -42,7 +42,8 @@ def test_rules_group_each_table_once_without_broadcasts_and_keep_raw_values(awkw
     monkeypatch.setattr("scopecast.operators.joins.MIN_ROWS_PER_SALT", 10)
     monkeypatch.setattr(quality, "_distinct_rows", counted)
     assert_same_rows(awkward.run(quality.check_data_rules, tmp_path), awkward.sql(quality_sql.RULE_BREACHES))
-    assert n_grouped.value == sum(distinct_rows(read_table(spark, awkward.folder, name)).count() for name in CHILD_TABLES)
+    n_distinct = sum(distinct_rows(read_table(spark, awkward.folder, name)).count() for name in CHILD_TABLES)
+    assert n_grouped.value == n_distinct
     offenders = SavedTable(spark, f"{tmp_path}/offenders").read().where("rule_name = 'null_value'").collect()
     assert {"NaN", "Infinity", "", None} <= {value for row in offenders for value in json.loads(row.record).values()}
 
