@@ -52,7 +52,7 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity(), block
         sketches = docs.select(row_key(), _sketch(similarity).alias("sketch")).select("row_key", "sketch.*")
         sketches = as_parquet(sketches, f"{scratch}/sketches")
         rows = materialize(sketches.select("row_key", *_SET, "n_shingles"), _NARROW_ROWS_PER_TASK)
-        shared = materialize(_shared_marks(sketches), _NARROW_ROWS_PER_TASK)
+        probes = as_parquet(_probes(as_parquet(_shared_marks(sketches), f"{scratch}/shared")))
     doc_id = F.col("row_key.doc_id")
     equal_rows = rows.groupBy(*_SET).agg(
         F.min(doc_id).cast("bigint").alias("node"),
@@ -62,7 +62,7 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity(), block
         F.count("*").alias("n_rows"),
     )
     sets = materialize(equal_rows, _NARROW_ROWS_PER_TASK)
-    found = _find_links(docs, sets.where(F.col("copies") > 0), _probes(shared), similarity, block_rows)
+    found = _find_links(docs, sets.where(F.col("copies") > 0), probes, similarity, block_rows)
     components = connected_components(found.where(F.col("node") > F.col("parent")))
     degrees = found.groupBy(*_SET).agg(F.sum("n_links").alias("to_others"))
     classes = (
@@ -159,14 +159,13 @@ def _probes(shared: DataFrame) -> DataFrame:
     marks = shared.groupBy("mark").agg(F.count("*").alias("n_sets"), F.min("set_key").alias("lowest"))
     level = level_of(F.col("mark"))
     frequent_first = Window.partitionBy("set_key", level).orderBy(F.desc("n_sets"), "mark")
-    probes = (
+    return (
         lookup(shared, marks, ["mark"], "inner", uses="n_sets")
         .repartition("set_key")
         .withColumn("rank", F.dense_rank().over(frequent_first))
         .where(F.col("rank") >= common_marks_at(level))
         .select("mark", "set_key", F.min("lowest").over(Window.partitionBy("set_key")).alias("home"))
     )
-    return materialize(probes, _NARROW_ROWS_PER_TASK)
 
 
 def _find_links(
