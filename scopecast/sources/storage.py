@@ -32,15 +32,21 @@ def size_of(spark: SparkSession, path: str) -> int:
 
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a JSON file that appears whole or not at all. An existing file is never replaced."""
-    file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(json.dumps(content, indent=1).encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"Another writer has already created {path}.")
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name. An existing file is never replaced."""
+    (file_system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise FileExistsError(f"Another writer has already created {new_path}.")
 
 
 def read_json(spark: SparkSession, path: str) -> dict:

@@ -127,7 +127,7 @@ def test_a_submission_counts_its_lines_across_files(spark, tmp_path, single_file
     write_submission(predictions, str(tmp_path), single_file)
     paths = sorted(Path(latest_version(spark, str(tmp_path)).folder).glob("*.csv"))
     files = [path.read_text().splitlines() for path in paths]
-    assert (len(files) == 1) == single_file
+    assert (len(files) == 1) == (paths[0].name == "submission.csv") == single_file
     assert {lines[0] for lines in files} == {",entity_id,s1_predictions,s2_predictions"}
     data_lines = [line for lines in files for line in lines[1:]]
     assert data_lines[0] == "0,1,-1.0,"
