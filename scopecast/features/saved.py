@@ -5,14 +5,17 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scopecast.features.baseline import FeatureTables, build_features, child_sums
+from scopecast.features.extended import EXTENDED_FEATURES, extended_features
 from scopecast.features.spec import FeatureSpec
 from scopecast.operators.columns import select_columns
 from scopecast.operators.selection import VARIANCE_THRESHOLD
-from scopecast.schema import CHILD_TABLES, ENTITY, INPUT_TABLES, TARGETS
-from scopecast.session import run_concurrently
+from scopecast.schema import CHILD_TABLES, COMPANY_SET, ENTITY, INPUT_TABLES, TARGETS
+from scopecast.session import materialize, run_concurrently
+from scopecast.sources import storage
 from scopecast.sources.inputs import Inputs, fingerprint
 from scopecast.sources.versions import SavedTable, latest_notes, latest_version, new_version
 
@@ -20,6 +23,7 @@ logger = logging.getLogger(__name__)
 
 # Where these results lie within an output folder.
 FEATURES = "features"
+EXTENDED = "extended_features"
 CHILD_SUMS = "child_sums"
 
 
@@ -54,6 +58,14 @@ def load_features(spark: SparkSession, path: str) -> SavedFeatures:
     return SavedFeatures(FeatureSpec.from_json(notes["spec"]), notes["n_train"], **frames)
 
 
+def load_table_pair(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """A train and a holdout table: as a job saved them, or any ``train.parquet`` and ``holdout.parquet`` there."""
+    if storage.exists(spark, f"{path}/train.parquet"):
+        return spark.read.parquet(f"{path}/train.parquet"), spark.read.parquet(f"{path}/holdout.parquet")
+    saved = load_features(spark, path)
+    return saved.train, saved.holdout
+
+
 def publish_features(
     spark: SparkSession, data_dir: str, folder: str, threshold: float = VARIANCE_THRESHOLD, multiline: bool = False
 ) -> SavedFeatures:
@@ -87,6 +99,25 @@ def modelling_tables(spark: SparkSession, data_dir: str, output_dir: str | None)
     return build_features(Inputs.from_folder(spark, data_dir))
 
 
+def publish_extended_features(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Build the ``extended_features``, and save them in an output folder with a note of what they were made from."""
+    source = fingerprint(spark, data_dir, INPUT_TABLES)
+    rows = materialize(extended_features(Inputs.from_folder(spark, data_dir)))
+    train, holdout = (rows.where(F.col(COMPANY_SET) == name) for name in ("train", "holdout"))
+    texts = [name for name in EXTENDED_FEATURES if dict(rows.dtypes)[name] == "string"]
+    spec = FeatureSpec((), (), (), selected=tuple(name for name in EXTENDED_FEATURES if name not in texts))
+    save_features(SavedFeatures(spec, train.count(), train, holdout), f"{folder}/{EXTENDED}", texts, inputs=source)
+    return rows
+
+
+def current_extended_features(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """The path of an output folder's extended features, built only if they are absent or their inputs have changed."""
+    notes = latest_notes(spark, f"{folder}/{EXTENDED}")
+    if not notes or _have_changed(spark, data_dir, notes.get("inputs")):
+        publish_extended_features(spark, data_dir, folder)
+    return f"{folder}/{EXTENDED}"
+
+
 def current_child_sums(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The ``child_sums``, computed again only when a child table has changed.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from scopecast.functions.sql_text import literal
 from scopecast.operators.encoding import Category, Vocabulary, feature_names, make_vocabulary
-from scopecast.schema import ADJUSTMENT, MEASURES
+from scopecast.schema import ADJUSTMENT, MEASURES, SCORES
 
 HAS_SECTORS = "has_sectors"
 SUMS = "child_sums"
@@ -70,6 +70,18 @@ class FeatureSpec:
         candidates = self.candidates
         return {column: candidates[column] for column in self.selected}
 
+    @property
+    def families(self) -> dict[str, list[str]]:
+        """The columns of the candidate features, by what they describe."""
+        return {
+            "revenue": ["revenue"],
+            "scores": list(SCORES),
+            "region": list(feature_names(self.regions)),
+            "sectors": list(feature_names(self.sectors)),
+            "activities": [ADJUSTMENT],
+            "goals": list(feature_names(self.goals)),
+        }
+
     def expand(self, rows: DataFrame) -> DataFrame:
         """Give companies that are joined to their ``child_sums`` a column for each selected feature."""
         regions = {region.column: f"region_code <=> {literal(region.value)}" for region in self.regions}

@@ -76,14 +76,19 @@ class LinearModel(NamedTuple):
 
     def prediction(self, fill_missing: bool = False) -> Column:
         """The model's value, unclipped. A null feature makes it null, or with ``fill_missing`` takes its mean."""
-        terms = [
-            f"{literal(slope)} * (CAST({quote(name)} AS DOUBLE) - {literal(mean)})"
-            for name, slope, mean in zip(self.features, self.slopes, self.mean, strict=True)
-        ]
-        if fill_missing:
-            terms = [f"coalesce({term}, 0D)" for term in terms]
+        terms = [f"coalesce({term}, 0D)" if fill_missing else term for term in self._terms().values()]
         return F.expr(sum_of([literal(self.intercept), *terms]))
 
+    def contribution(self, features: Collection[str]) -> Column:
+        """By how much the model's value exceeds what it would be with these features at their means."""
+        return F.expr(sum_of(["0D", *[term for name, term in self._terms().items() if name in features]]))
+
+    def _terms(self) -> dict[str, str]:
+        return {
+            name: f"{literal(slope)} * (CAST({quote(name)} AS DOUBLE) - {literal(mean)})"
+            for name, slope, mean in zip(self.features, self.slopes, self.mean, strict=True)
+        }
+
     def centred_errors(self, moments: Moments) -> np.ndarray:
         """The summarized rows' errors less their mean, as one more column of ``moments.factor``."""
         return moments.factor[:, :-1] @ self.slopes - moments.factor[:, -1]

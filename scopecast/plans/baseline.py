@@ -1,5 +1,7 @@
 """The baseline: build feature tables, cross-validate a linear model per scope, and estimate the holdout."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from scopecast.functions.aggregates import mean_absolute_error, mean_squared_err
 from scopecast.functions.hashing import N_FOLDS, SEED
 from scopecast.functions.sql_text import sum_of
 from scopecast.models.emissions import EmissionsModel, report_left_out
-from scopecast.models.validation import FOLD, mean_and_spread, predict_out_of_fold, summarize_folds, with_folds
+from scopecast.models.validation import FOLD, Folds, mean_and_spread, predict_out_of_fold, summarize_folds, with_folds
 from scopecast.operators.columns import stack, to_long
 from scopecast.operators.selection import VARIANCE_THRESHOLD
 from scopecast.operators.small import small_frame
@@ -151,13 +153,18 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str, output_dir: str
 def save_fold_scores(saved: SavedFeatures, path: str, n_folds: int = N_FOLDS, seed: int = SEED, **notes) -> DataFrame:
     """Cross-validate on a saved train table, and save the scores with the number of rows left out for nulls."""
     folds = summarize_folds(with_folds(saved.train, ENTITY, n_folds, seed), saved.spec.selected, TARGETS)
+    return save_scores(saved.train.sparkSession, folds, saved.n_train, path, **notes)
+
+
+def save_scores(spark: SparkSession, folds: Mapping[str, Folds], n_train: int, path: str, **notes) -> DataFrame:
+    """Save each target's fold scores, with how many of the ``n_train`` rows were left out for nulls."""
     rows = []
     for target, target_folds in folds.items():
         scores = target_folds.scores()
         rows += [(target, score.fold, score.n_scored, score.rmse, *mean_and_spread(scores)) for score in scores]
     schema = "target_name string, fold int, n_scored bigint, rmse double, mean_rmse double, std_rmse double"
-    left_out = report_left_out(saved.n_train, {target: folds[target].whole.n_rows for target in folds})
-    return save_rows(saved.train.sparkSession, rows, schema, path, left_out=left_out, **notes)
+    left_out = report_left_out(n_train, {target: folds[target].whole.n_rows for target in folds})
+    return save_rows(spark, rows, schema, path, left_out=left_out, **notes)
 
 
 def fit_and_save(saved: SavedFeatures, path: str, **notes) -> EmissionsModel:

@@ -1,6 +1,6 @@
 """Jobs built on the linear model with revenue and emissions on a log scale."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopecast.features.baseline import build_features
@@ -10,10 +10,10 @@ from scopecast.features.spec import HAS_SECTORS
 from scopecast.functions.aggregates import total
 from scopecast.functions.values import non_negative, or_unknown
 from scopecast.models.emissions import EmissionsModel
-from scopecast.models.linear import prediction_of
+from scopecast.models.linear import LinearModel, prediction_of
 from scopecast.models.robust import fit_huber
 from scopecast.models.validation import predict_out_of_fold, summarize_folds, with_folds
-from scopecast.operators.columns import stack
+from scopecast.operators.columns import complete_rows, stack
 from scopecast.operators.joins import lookup
 from scopecast.operators.ranking import exact_percentile
 from scopecast.operators.small import small_frame
@@ -25,6 +25,11 @@ from scopecast.sources.submission import write_submission
 
 COVERAGE_PERCENT = 90
 
+_EXPLANATIONS = (
+    "target_name string, entity_id bigint, feature_family string, "
+    "contribution double, base_value double, predicted double"
+)
+
 
 def estimate_emissions_log_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
@@ -40,6 +45,30 @@ def estimate_emissions_log_model(
     return predictions
 
 
+def explain_company_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show how much its revenue, scores, region, sectors, activities and goals each add to a company's estimate.
+
+    A family's ``contribution``, in log units, compares the company with one that has the training means in that
+    family alone; it is 0 if none of its features is selected. With ``base_value``, the mean logged target, the six add
+    up to ln(1 + ``predicted``). Companies and targets for which the log model has no estimate are absent.
+    """
+    tables = modelling_tables(spark, data_dir, output_dir)
+    models = EmissionsModel.fit(tables.train, tables.spec, log_scale=True).models
+    if not models:
+        return small_frame(spark, [], _EXPLANATIONS)
+
+    def explained(model: LinearModel) -> dict[str, Column]:
+        parts = [
+            F.struct(F.lit(family).alias("feature_family"), model.contribution(columns).alias("contribution"))
+            for family, columns in tables.spec.families.items()
+        ]
+        return {"parts": F.array(parts), "base_value": F.lit(model.intercept), "predicted": F.expm1(model.prediction())}
+
+    companies = complete_rows(on_log_scale(tables.holdout), tables.spec.selected)
+    rows = stack(companies, [ENTITY], "target_name", {target: explained(model) for target, model in models.items()})
+    return rows.select("target_name", ENTITY, F.inline("parts"), "base_value", "predicted")
+
+
 def prediction_intervals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, percent: int = COVERAGE_PERCENT
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scopecast.features.extended import EXTENDED_FEATURES, extended_features
+from scopecast.features.extended import EXTENDED_FEATURES
 from scopecast.features.intensity import (
     country_encodings,
     expected_intensities,
@@ -12,13 +12,11 @@ from scopecast.features.intensity import (
     sector_exposures,
     sector_scores,
 )
-from scopecast.features.saved import SavedFeatures, save_features
+from scopecast.features.saved import publish_extended_features
 from scopecast.features.sectors import SECTOR
-from scopecast.features.spec import FeatureSpec
 from scopecast.functions.aggregates import weight_used
 from scopecast.operators.joins import lookup
-from scopecast.schema import COMPANY_KEY, COMPANY_SET
-from scopecast.session import materialize
+from scopecast.schema import COMPANY_KEY
 from scopecast.sources.inputs import Inputs
 from scopecast.sources.storage import output_folder
 
@@ -49,10 +47,5 @@ def country_intensity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extended_company_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Combine size, sector, activity, goal and intensity features into saved tables that lose no company."""
-    rows = materialize(extended_features(Inputs.from_folder(spark, data_dir)))
-    train, holdout = (rows.where(F.col(COMPANY_SET) == name) for name in ("train", "holdout"))
-    numeric = tuple(name for name in EXTENDED_FEATURES if dict(rows.dtypes)[name] != "string")
-    tables = SavedFeatures(FeatureSpec((), (), (), selected=numeric), train.count(), train, holdout)
-    others = [name for name in EXTENDED_FEATURES if name not in numeric]
-    save_features(tables, f"{output_folder(spark, output_dir)}/extended_features", others)
+    rows = publish_extended_features(spark, data_dir, output_folder(spark, output_dir))
     return rows.select(*COMPANY_KEY, *EXTENDED_FEATURES)

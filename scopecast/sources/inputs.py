@@ -104,6 +104,10 @@ class Inputs:
         """The tables of a data folder. ``multiline`` allows line breaks inside quoted CSV fields."""
         return cls(lambda name: read_table(spark, data_dir, name, multiline))
 
+    def replacing(self, name: str, table: DataFrame) -> "Inputs":
+        """The same inputs with another table in the place of one."""
+        return Inputs(lambda asked: table if asked == name else self.raw(asked))
+
     @cached_property
     def train(self) -> DataFrame:
         """Companies that report emissions."""
