@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scopecast.functions.hashing import SEED
@@ -19,10 +19,12 @@ from scopecast.functions.sql_text import literal_array
 from scopecast.llm.documents import WORD_PATTERN, one_row_per_key, row_key
 from scopecast.operators.joins import Lookup
 from scopecast.operators.ranking import number_rows
-from scopecast.session import materialize
+from scopecast.session import PARTITIONS_SETTING, materialize
 
 # The documents in a leaf of the reduction tree, on average, and the children of any other node.
 FAN_IN = 128
+# A row that is repeated more often than this is made by several tasks.
+COPIES_PER_LANE = 10_000
 
 # Adds a ``weight`` to a table with one row per ``source``.
 Weigher = Callable[[DataFrame], DataFrame]
@@ -81,17 +83,32 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, each as often as the plan takes it."""
-    wanted = plan.groupBy("row_key").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
+    wanted = materialize(plan.groupBy("row_key").agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0))
     taken = one_row_per_key(docs, row_key("source")).join(wanted.hint("merge"), "row_key")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return _repeated(taken, _most_copies(wanted)).select("row.*")
 
 
 def _sized_rows(docs: DataFrame, seed: int) -> DataFrame:
     """Each row's size, a unique ``row`` number, and its ``luck``: a hash that also tells repeated rows apart."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
-    occurrence = F.row_number().over(Window.partitionBy("row_key").orderBy("size"))
-    drawn = {"luck": F.xxhash64(F.lit(seed), "row_key", occurrence), "row": F.monotonically_increasing_id()}
-    return materialize(docs.select(row_key("source"), "source", size.alias("size")).withColumns(drawn))
+    sized = docs.select(row_key("source"), "source", size.alias("size"))
+    distinct = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("copies")))
+    drawn = {"luck": F.xxhash64(F.lit(seed), "row_key", "occurrence"), "row": F.monotonically_increasing_id()}
+    return materialize(_repeated(distinct, _most_copies(distinct)).withColumns(drawn).drop("occurrence"))
+
+
+def _most_copies(rows: DataFrame) -> int:
+    return rows.agg(F.max("copies")).first()[0] or 0
+
+
+def _repeated(rows: DataFrame, most_copies: int) -> DataFrame:
+    """Each row as often as its ``copies`` say, with an ``occurrence`` that counts from 1."""
+    lanes = rows.withColumn("first", F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_LANE))))
+    if most_copies > COPIES_PER_LANE:
+        # Lanes are small until they are filled. Without a number, Spark would merge them into one partition again.
+        lanes = lanes.repartition(int(rows.sparkSession.conf.get(PARTITIONS_SETTING)), "row_key", "first")
+    last = F.least("copies", F.col("first") + COPIES_PER_LANE - 1)
+    return lanes.withColumn("occurrence", F.explode(F.sequence("first", last))).drop("first", "copies")
 
 
 def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:

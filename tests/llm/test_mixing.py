@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scopecast.llm.mixing import apply_mix, cyclic_weights, fixed_weights, plan_mix
 from scopecast.llm.queries import source_mix
@@ -68,6 +69,15 @@ def test_the_mix_repeats_and_drops_whole_rows(spark):
     assert rows_of(apply_mix(docs, plan_mix(docs, fixed_weights({None: 1})))) == rows_of(documents(spark, wanted * 3))
 
 
+def test_a_row_that_fills_the_table_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr("scopecast.llm.mixing.COPIES_PER_LANE", 7)
+    docs = documents(spark, [(None, "same row", None, "a")] * 600 + [(1, "a b", None, "b")] * 100)
+    mixed = apply_mix(docs, plan_mix(docs, fixed_weights({"a": 9, "b": 1.5}), share=1.5))
+    made = to_pandas(mixed.select("source", F.spark_partition_id().alias("task")))
+    assert made.source.value_counts().to_dict() == {"a": 900, "b": 150}
+    assert made.task.value_counts().max() < len(made) / 3
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = documents(spark, [])
     assert apply_mix(docs, plan_mix(docs, cyclic_weights([1]))).isEmpty()
