@@ -84,7 +84,7 @@ def pack(
     def pack_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, own in by_shard(batches):
             next_id = shard * _IDS_PER_SHARD
-            # A shard is one chunk, unless a great many rows have the same place.
+            # A shard is one chunk, unless a row is repeated a great many times.
             for chunk in rechunk(own, shard_bytes):
                 stream = _token_stream(_repeats_last(chunk), shared.value, rules.end_id)
                 positions, penalties = _possible_cuts(stream, rules)

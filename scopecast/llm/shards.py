@@ -22,9 +22,11 @@ from scopecast.operators.ranking import running_totals
 from scopecast.session import PARTITIONS_SETTING, materialize
 
 MIN_SHARD_BYTES = 1 << 20
-# Shards grow rather than exceed this number, so one figure for each is at most 8 MB and may be broadcast.
+# Shards grow rather than exceed this number, so a figure for each takes at most 8 MB, and a few may be broadcast.
 MAX_SHARDS = 1 << 20
 
+_ORDER = ("place", "tie", "content")
+
 
 class Shards(NamedTuple):
     """``rows`` has ``shard``, ``doc_id`` and ``text``. Partitions hold whole shards, and all are in order."""
@@ -36,27 +38,30 @@ class Shards(NamedTuple):
 def ordered_shards(docs: DataFrame, order_by: str = "doc_id", min_bytes: int = MIN_SHARD_BYTES) -> Shards:
     """Sort documents by an integer column, with one shuffle of the texts.
 
-    Ties go by id and then by text. A row with null in that column takes the place that the hash of its text gives.
+    Ties go by id and then by the hash of the text, and are cut into shards like any other rows; only a wholly
+    repeated row stays in one. A null in that column, or a null id, counts as that hash.
     """
-    place = F.coalesce(column(order_by).cast("bigint"), F.xxhash64("text")).alias("place")
+    content = F.xxhash64("text")
+    leading = [F.coalesce(column(name).cast("bigint"), content) for name in (order_by, "doc_id")]
+    keys = [key.alias(name) for key, name in zip([*leading, content], _ORDER, strict=True)]
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
-    sizes = materialize(docs.groupBy(place).agg(F.sum(n_bytes).alias("n_bytes")))
+    sizes = materialize(docs.groupBy(*keys).agg(F.sum(n_bytes).alias("n_bytes")))
     shard_bytes = max(min_bytes, math.ceil((sizes.agg(F.sum("n_bytes")).first()[0] or 0) / (MAX_SHARDS - 1)))
-    closing = running_totals(sizes, ["place"], {"reached": "n_bytes"}).where(f"reached % {shard_bytes} < n_bytes")
-    last_places = np.sort(closing.select("place").toArrow()["place"].to_numpy())
-    shared = docs.sparkSession.sparkContext.broadcast(last_places)
+    closing = running_totals(sizes, _ORDER, {"reached": "n_bytes"}).where(f"reached % {shard_bytes} < n_bytes")
+    last_keys = np.sort(_records(closing.select(*_ORDER).toArrow().columns))
+    shared = docs.sparkSession.sparkContext.broadcast(last_keys)
 
     @F.arrow_udf("bigint")
-    def shard_of(places: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(shared.value, places.to_numpy()))
+    def shard_of(places: pa.Array, ties: pa.Array, contents: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(shared.value, _records([places, ties, contents])))
 
-    n_shards = len(last_places) + 1
+    n_shards = len(last_keys) + 1
     n_tasks = min(n_shards, int(docs.sparkSession.conf.get(PARTITIONS_SETTING)))
     rows = (
-        docs.select(place, F.col("doc_id").cast("bigint"), whole_text())
-        .withColumn("shard", shard_of("place"))
+        docs.select(*keys, F.col("doc_id").cast("bigint"), whole_text())
+        .withColumn("shard", shard_of(*_ORDER))
         .repartitionById(n_tasks, F.expr(f"CAST(shard * {n_tasks} DIV {n_shards} AS INT)"))
-        .sortWithinPartitions("place", "doc_id", "text")
+        .sortWithinPartitions(*_ORDER, "text")
     )
     return Shards(rows.select("shard", "doc_id", "text"), shard_bytes)
 
@@ -66,3 +71,8 @@ def by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[
     parts = (part for batch in batches for part in runs_of(batch, batch["shard"].to_numpy()))
     for shard, own in groupby(parts, itemgetter(0)):
         yield shard, map(itemgetter(1), own)
+
+
+def _records(keys: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+    """Several columns as one array, whose entries compare as tuples do."""
+    return np.asarray(np.rec.fromarrays([key.to_numpy() for key in keys], names=_ORDER))
