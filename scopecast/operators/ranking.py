@@ -15,6 +15,8 @@ from scopecast.session import materialize
 
 # The most rows of one group that a plain window is trusted with.
 MAX_WINDOW_ROWS = 1_000_000
+# The most groups whose range of wanted bands is broadcast, as three numbers each.
+MAX_BROADCAST_GROUPS = 50_000
 
 _SLICE = "_slice"
 _BAND = "_band"
@@ -93,8 +95,9 @@ def order_statistic(
         .withColumn("_below_band", F.sum("_in_band").over(_so_far(group_by, [_BAND])) - F.col("_in_band"))
         .withColumn("n_values", F.sum("_in_band").over(Window.partitionBy(*group_by)))
     )
-    bands = Lookup(histogram.where(holds_a_rank(F.col("_below_band"), F.col("_in_band"))), band_key)
-    distinct = bands.join(banded, "inner").groupBy(*band_key, "_below_band", "n_values", value).count()
+    bands = Lookup(histogram.where(holds_a_rank(F.col("_below_band"), F.col("_in_band"))), band_key, uses="_in_band")
+    candidates = banded if bands.is_small else _skip_other_bands(banded, bands.table, group_by)
+    distinct = bands.join(candidates, "inner").groupBy(*band_key, "_below_band", "n_values", value).count()
     if bands.table.where(F.col("_in_band") > MAX_WINDOW_ROWS).isEmpty():
         counted = distinct.withColumn("_reached", F.sum("count").over(_so_far(band_key, [value])))
     else:
@@ -132,6 +135,27 @@ def _band_of(value: Column) -> Column:
     return F.floor(F.signum(value) * magnitude * _BANDS_PER_LOG_UNIT)
 
 
+def _skip_other_bands(banded: DataFrame, bands: DataFrame, group_by: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, the rows of the largest groups that lie outside their group's ``bands``.
+
+    Any further groups keep all their rows; each has too small a share of the table to crowd a task. Groups are
+    matched by hash, so long keys add nothing to the broadcast, and groups with the same hash share one wider range.
+    """
+    group = F.xxhash64(F.struct(*group_by)).alias("_group")
+    ranges = (
+        bands.groupBy(group)
+        .agg(F.min(_BAND).alias("_lowest"), F.max(_BAND).alias("_highest"), F.max("n_values").alias("_size"))
+        .orderBy(F.desc("_size"), "_group")
+        .limit(MAX_BROADCAST_GROUPS)
+    )
+    return (
+        banded.select("*", group)
+        .join(F.broadcast(ranges.drop("_size")), "_group", "left")
+        .where(F.col("_lowest").isNull() | F.col(_BAND).between(F.col("_lowest"), F.col("_highest")))
+        .drop("_group", "_lowest", "_highest")
+    )
+
+
 def _so_far(group_by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

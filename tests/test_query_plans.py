@@ -7,11 +7,22 @@ import pytest
 
 from scopecast.features.baseline import child_sums
 from scopecast.plans import company_features, emitters, evaluation, ingestion, quality, quality_sql, sector_mix
-from scopecast.schema import CHILD_TABLES
+from scopecast.plans.peer_estimates import peer_median_estimates
+from scopecast.plans.peer_estimates_sql import PEER_MEDIAN_ESTIMATES
+from scopecast.schema import CHILD_TABLES, INPUT_TABLES
 from scopecast.session import BROADCAST_SETTING
 from scopecast.sources.inputs import Inputs, read_table
 from scopecast.sources.versions import SavedTable
-from tests.support import assert_same_rows, plan_of
+from tests import made_up
+from tests.support import DataSet, assert_same_rows, plan_of
+
+
+@pytest.fixture
+def repeated(spark, tmp_path):
+    """The awkward tables with every third row twice, those of companies too."""
+    tables = made_up.awkward_tables()
+    with_repeats = {name: tables[name] + tables[name][::3] for name in INPUT_TABLES}
+    return DataSet(spark, made_up.write_tables(with_repeats, tmp_path))
 
 
 def test_child_rows_are_summed_before_they_are_shuffled_and_no_names_are_read(spark, generated):
@@ -48,6 +59,11 @@ def test_rules_group_each_table_once_without_broadcasts_and_keep_raw_values(awkw
     assert {"NaN", "Infinity", "", None} <= {value for row in offenders for value in json.loads(row.record).values()}
 
 
+def test_peer_medians_give_a_repeated_company_one_estimate_per_target_in_shuffled_joins(repeated, configure):
+    configure(BROADCAST_SETTING, -1)
+    assert_same_rows(repeated.run(peer_median_estimates), repeated.sql(PEER_MEDIAN_ESTIMATES).drop_duplicates())
+
+
 def test_top_emitters_are_cut_down_before_the_shuffle(spark, generated):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(emitters.top_emitters_per_sector(spark, generated.folder)))
 

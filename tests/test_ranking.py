@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from scopecast.functions.hashing import fold_of
 from scopecast.operators import ranking
 from scopecast.operators.splitting import assign_balanced_folds, stratified_split
-from tests.support import assert_same_rows, rows_of, to_pandas
+from scopecast.session import BROADCAST_SETTING
+from tests.support import assert_same_rows, rows_of, shuffled_rows, to_pandas
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -51,6 +52,35 @@ def test_exact_medians(spark, rows, monkeypatch, window_rows):
     assert_same_rows(to_pandas(medians), expected.replace({np.nan: None}), rtol=0, atol=0)
 
 
+def test_only_rows_near_a_median_are_shuffled(spark, configure):
+    configure(BROADCAST_SETTING, -1)
+    values = spark.range(30_000).selectExpr("id % 3 AS grp", "IF(id < 10000, 0D, id) AS x")
+    medians = ranking.exact_median(values, "x", ["grp"])
+    assert rows_of(medians) == [(0, 10_000, 14998.5), (1, 10_000, 14999.5), (2, 10_000, 15000.5)]
+    assert shuffled_rows(medians) < 3_000
+
+
+def test_the_largest_groups_are_filtered_first(spark, configure, monkeypatch):
+    configure(BROADCAST_SETTING, -1)
+    monkeypatch.setattr(ranking, "MAX_BROADCAST_GROUPS", 1)
+    values = spark.range(30_000).selectExpr("IF(id < 100, id % 2, NULL) AS grp", "CAST(id AS DOUBLE) AS x")
+    medians = ranking.exact_median(values, "x", ["grp"])
+    assert rows_of(medians) == [(None, 29_900, 15049.5), (0, 50, 49.0), (1, 50, 50.0)]
+    assert shuffled_rows(medians) < 3_000
+
+
+def test_filtered_medians_with_null_keys_odd_values_and_no_rows(spark, configure):
+    configure(BROADCAST_SETTING, -1)
+    # Hashing skips nulls, so the first two groups have the same hash.
+    groups = {("a", None): [-5.0, 1.0, 1.0, None], (None, "a"): [-8.0, 90.0], (None, None): [0.0], ("", ""): [None]}
+    cells = [(*key, value) for key, values in groups.items() for value in values]
+    df = spark.createDataFrame(cells, "a string, b string, x double")
+    medians = ranking.exact_median(df, "x", ["a", "b"])
+    assert rows_of(medians) == [(None, None, 1, 0.0), (None, "a", 2, 41.0), ("a", None, 3, 1.0)]
+    assert rows_of(ranking.exact_median(df, "x", [])) == [(6, 0.5)]
+    assert rows_of(ranking.exact_median(df.where("x IS NULL"), "x", ["a"])) == []
+
+
 @pytest.mark.parametrize("percent", [1, 90, 100])
 def test_exact_percentiles(spark, rows, percent):
     found = ranking.exact_percentile(spark.createDataFrame(rows.dropna()), "x", percent, ["grp"])
