child_counts: count both sector levels in one shuffle

Symptom: child_counts shuffled 205 MB for 0.10 GB of input.
Evidence: two distinct counts on sector_shares made Spark copy each row three times and shuffle the copies twice (84 and 50 MB); 1.97 million rows became 8.3 million shuffled ones.
Fix: count_rows counts several columns as sets of codes per company, combined before a single shuffle, so a busy company sends one row per task and its sets are bounded by the code lists. A single column keeps count(DISTINCT), which can spill. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 430 -> 329 s, shuffle 2.12 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 772 -> 470 MB; at 6 GB of input CPU 1951 -> 1374 s, shuffle 13.26 -> 7.31 GB, spill 5.46 -> 0.00 GB, read 2.04 -> 2.04 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 885 -> 772 MB; with hot keys, at 1 GB of input CPU 357 -> 389 s, shuffle 2.00 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 772 -> 369 MB.

@@ -59,8 +59,14 @@ def weighted_average(df: DataFrame, key: str, value: str, weight: str) -> DataFr
 
 
 def count_rows(df: DataFrame, key: str, rows_name: str, distinct: Mapping[str, str]) -> DataFrame:
-    """Per key its rows, and for each ``{name: column}`` of ``distinct`` the exact number of different values."""
-    counts = {name: f"count(DISTINCT {quote(source)})" for name, source in distinct.items()}
+    """Per key its rows, and for each ``{name: column}`` of ``distinct`` the exact number of different values.
+
+    With several ``count(DISTINCT)``, Spark copies every row for each of them and shuffles the copies twice. Several
+    columns are therefore counted as sets, in one shuffle. A key's sets cannot spill, so those columns should hold
+    codes from a list; count a column of ids or free text in a call of its own.
+    """
+    n_values = "CAST(size(collect_set({})) AS BIGINT)" if len(distinct) > 1 else "count(DISTINCT {})"
+    counts = {name: n_values.format(quote(source)) for name, source in distinct.items()}
     return _per_key(_keyed_rows(df, key, list(distinct.values())), key, {rows_name: "count(*)", **counts})
 
 

@@ -6,7 +6,9 @@ import re
 import pytest
 
 from scopecast.features.baseline import child_sums
+from scopecast.operators import aggregation
 from scopecast.plans import company_features, emitters, evaluation, ingestion, quality, quality_sql, sector_mix
+from scopecast.plans.company_features_sql import CHILD_COUNTS
 from scopecast.plans.peer_estimates import peer_median_estimates
 from scopecast.plans.peer_estimates_sql import PEER_MEDIAN_ESTIMATES
 from scopecast.schema import CHILD_TABLES, INPUT_TABLES
@@ -14,7 +16,7 @@ from scopecast.session import BROADCAST_SETTING
 from scopecast.sources.inputs import Inputs, read_table
 from scopecast.sources.versions import SavedTable
 from tests import made_up
-from tests.support import DataSet, assert_same_rows, plan_of
+from tests.support import DataSet, assert_same_rows, plan_of, rows_of, shuffled_rows
 
 
 @pytest.fixture
@@ -31,6 +33,27 @@ def test_child_rows_are_summed_before_they_are_shuffled_and_no_names_are_read(sp
     assert "_name" not in plan
 
 
+def test_several_codes_are_counted_with_one_shuffled_row_per_key_and_task(spark):
+    rows = spark.range(6000, numPartitions=2).selectExpr("least(id % 5, 2) AS key", "id % 7 AS a", "id % 11 AS b")
+    counts = aggregation.count_rows(rows, "key", "n_rows", {"n_a": "a", "n_b": "b"})
+    assert rows_of(counts) == [(0, 1200, 7, 11), (1, 1200, 7, 11), (2, 3600, 7, 11)]
+    assert shuffled_rows(counts) == 3 * 2
+
+
+def test_counts_include_repeated_rows_but_no_null_keys_or_missing_codes(spark):
+    cells = [(1, "C", "01"), (1, "C", "01"), (1, "c", "1"), (1, "C ", None), (2, "", ""), (2, None, None)]
+    rows = spark.createDataFrame([*cells, (None, "C", "01")], "key bigint, a string, b string")
+    counts = aggregation.count_rows(rows, "key", "n_rows", {"n_a": "a", "n_b": "b"})
+    assert rows_of(counts) == [(1, 4, 3, 2), (2, 2, 0, 0)]
+    assert {data_type for _, data_type in counts.dtypes} == {"bigint"}
+    assert aggregation.count_rows(rows.where("key > 2"), "key", "n_rows", {"n_a": "a", "n_b": "b"}).isEmpty()
+
+
+def test_child_counts_copy_no_child_rows_and_keep_repeated_companies(spark, repeated):
+    assert "Expand" not in plan_of(company_features.child_counts(spark, repeated.folder))
+    assert_same_rows(repeated.run(company_features.child_counts), repeated.sql(CHILD_COUNTS))
+
+
 def test_only_positive_shares_are_read(spark, generated, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
     assert "GreaterThan(revenue_pct,0.0)" in plan_of(sector_mix.dominant_sector(spark, generated.folder))
