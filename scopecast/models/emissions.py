@@ -11,6 +11,7 @@ from scopecast.features.baseline import build_features
 from scopecast.features.sizes import on_log_scale
 from scopecast.features.spec import FeatureSpec
 from scopecast.models.linear import LinearModel, fit_models, prediction_of
+from scopecast.models.moments import Parts
 from scopecast.operators.columns import undo_log_transform
 from scopecast.schema import PREDICTIONS, TARGETS
 from scopecast.sources.inputs import Inputs
@@ -28,9 +29,15 @@ class EmissionsModel:
     log_scale: bool = False
 
     @classmethod
-    def fit(cls, train: DataFrame, spec: FeatureSpec, log_scale: bool = False) -> "EmissionsModel":
-        """Fit both scopes in one pass. On the log scale the largest companies do not dominate the fit."""
-        return cls(spec, fit_models(on_log_scale(train) if log_scale else train, spec.selected, TARGETS), log_scale)
+    def fit(
+        cls, train: DataFrame, spec: FeatureSpec, log_scale: bool = False, parts: Parts | None = None
+    ) -> "EmissionsModel":
+        """Fit both scopes in one pass. On the log scale the largest companies do not dominate the fit.
+
+        The ``parts`` of ``train``, summarized on the same scale, spare that pass.
+        """
+        rows = on_log_scale(train) if log_scale else train
+        return cls(spec, fit_models(rows, spec.selected, TARGETS, parts=parts), log_scale)
 
     def predict(self, rows: DataFrame, *keep: str | Column, fill_missing: bool = False) -> DataFrame:
         """The columns ``keep`` and both estimates in the targets' own units, unclipped.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scopecast.functions.sql_text import literal, quote, sum_of
-from scopecast.models.moments import Moments, target_moments
+from scopecast.models.moments import Moments, Parts, target_moments
 from scopecast.operators.small import small_frame
 
 # Directions whose singular value is below this fraction of the largest are rounding noise, not signal.
@@ -117,10 +117,10 @@ def standardized_system(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_models(
-    df: DataFrame, features: Sequence[str], targets: Sequence[str], penalty: float = 0.0
+    df: DataFrame, features: Sequence[str], targets: Sequence[str], penalty: float = 0.0, parts: Parts | None = None
 ) -> dict[str, LinearModel]:
-    """A model per target, each on the rows that have it and all features, from one pass over ``df``."""
-    summaries = target_moments(df, features, targets)
+    """A model per target, each on the rows that have it and all features, from one pass or from ``parts``."""
+    summaries = target_moments(df, features, targets, parts=parts)
     return {target: LinearModel.fit(moments, features, penalty) for target, moments in summaries.items()}
 
 

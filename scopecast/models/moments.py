@@ -109,6 +109,10 @@ class Moments(NamedTuple):
         return cls(int(numbers[0]), rows[0], rows[1], rows[2], rows[3:])
 
 
+# Per target, the summaries of groups that together hold every row of a table once, such as its folds.
+Parts = Mapping[str, Iterable[Moments]]
+
+
 def summarize(
     df: DataFrame,
     features: Sequence[str],
@@ -164,9 +168,18 @@ def feature_moments(df: DataFrame, features: Sequence[str], sparse: Mapping[str,
 
 
 def target_moments(
-    df: DataFrame, features: Sequence[str], targets: Sequence[str], sparse: Mapping[str, int] | None = None
+    df: DataFrame,
+    features: Sequence[str],
+    targets: Sequence[str],
+    sparse: Mapping[str, int] | None = None,
+    parts: Parts | None = None,
 ) -> dict[str, Moments]:
-    """The summary of the features and the target, for each target that has complete rows."""
+    """The summary of the features and the target, for each target that has complete rows.
+
+    If the ``parts`` of ``df`` are at hand for the same features, they are merged and ``df`` is not read.
+    """
+    if parts is not None:
+        return {target: Moments.merge(parts[target]) for target in targets if target in parts}
     found = collect_summaries(summarize(df, features, targets, sparse=sparse))
     return {target: found[target,] for target in targets if (target,) in found}
 

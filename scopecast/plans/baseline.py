@@ -150,9 +150,24 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str, output_dir: str
     return predictions.select("target_name", ENTITY, FOLD, "actual", "predicted")
 
 
-def save_fold_scores(saved: SavedFeatures, path: str, n_folds: int = N_FOLDS, seed: int = SEED, **notes) -> DataFrame:
-    """Cross-validate on a saved train table, and save the scores with the number of rows left out for nulls."""
-    folds = summarize_folds(with_folds(saved.train, ENTITY, n_folds, seed), saved.spec.selected, TARGETS)
+def train_folds(saved: SavedFeatures, n_folds: int = N_FOLDS, seed: int = SEED) -> dict[str, Folds]:
+    """One pass over a saved train table that gives all that validating and fitting need."""
+    return summarize_folds(with_folds(saved.train, ENTITY, n_folds, seed), saved.spec.selected, TARGETS)
+
+
+def save_fold_scores(
+    saved: SavedFeatures,
+    path: str,
+    n_folds: int = N_FOLDS,
+    seed: int = SEED,
+    folds: Mapping[str, Folds] | None = None,
+    **notes,
+) -> DataFrame:
+    """Cross-validate on a saved train table, and save the scores with the number of rows left out for nulls.
+
+    ``folds`` are its ``train_folds`` if at hand; they take the place of ``n_folds`` and ``seed``.
+    """
+    folds = train_folds(saved, n_folds, seed) if folds is None else folds
     return save_scores(saved.train.sparkSession, folds, saved.n_train, path, **notes)
 
 
@@ -167,9 +182,13 @@ def save_scores(spark: SparkSession, folds: Mapping[str, Folds], n_train: int, p
     return save_rows(spark, rows, schema, path, left_out=left_out, **notes)
 
 
-def fit_and_save(saved: SavedFeatures, path: str, **notes) -> EmissionsModel:
-    """Fit on a saved train table, and save the model with the number of rows left out for nulls."""
-    fitted = EmissionsModel.fit(saved.train, saved.spec)
+def fit_and_save(saved: SavedFeatures, path: str, folds: Mapping[str, Folds] | None = None, **notes) -> EmissionsModel:
+    """Fit on a saved train table, and save the model with the number of rows left out for nulls.
+
+    ``folds`` are its ``train_folds`` if at hand; the table is then not read again.
+    """
+    parts = None if folds is None else {target: folds[target].held_out.values() for target in folds}
+    fitted = EmissionsModel.fit(saved.train, saved.spec, parts=parts)
     left_out = report_left_out(saved.n_train, {target: model.n_fit for target, model in fitted.models.items()})
     fitted.save(saved.train.sparkSession, path, left_out=left_out, **notes)
     return fitted

@@ -1,6 +1,7 @@
 """One restartable run from the five input files to a checked submission."""
 
 import logging
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from scopecast import __version__
 from scopecast.features.saved import FEATURES, current_features
 from scopecast.models.emissions import EmissionsModel
 from scopecast.operators.joins import attach
-from scopecast.plans.baseline import FOLD_SCORES, MODEL, SUBMISSION, fit_and_save, save_fold_scores
+from scopecast.plans.baseline import FOLD_SCORES, MODEL, SUBMISSION, fit_and_save, save_fold_scores, train_folds
 from scopecast.schema import ENTITY, PREDICTIONS
 from scopecast.sources.inputs import Inputs
 from scopecast.sources.storage import output_folder
@@ -44,10 +45,12 @@ def emissions_end_to_end(
         logger.info("%s: %s", stage, "running" if due else "up to date")
         return due
 
+    # Validation and the final fit share one pass over the train table, which is made only if one of them is due.
+    folds = cache(lambda: train_folds(saved))
     if is_due(FOLD_SCORES):
-        save_fold_scores(saved, f"{folder}/{FOLD_SCORES}", made_from=source)
+        save_fold_scores(saved, f"{folder}/{FOLD_SCORES}", folds=folds(), made_from=source)
     if is_due(MODEL):
-        fit_and_save(saved, f"{folder}/{MODEL}", made_from=source)
+        fit_and_save(saved, f"{folder}/{MODEL}", folds=folds(), made_from=source)
     if is_due(SUBMISSION):
         predictions = EmissionsModel.load(spark, f"{folder}/{MODEL}").predict(saved.holdout, ENTITY)
         require_complete(predictions, saved.holdout)
